@@ -44,7 +44,7 @@ def customer_segment_migration(spark: SparkSession, source: str, *, months: int
 
     A customer without a sale in one of the two periods is ``Inactive`` there.
     """
-    days = _revenue_per_customer_and_day(open_mart(spark, source).recent(2 * months))
+    days = customer_days(open_mart(spark, source).recent(2 * months))
     border = _period_start(days, months)
     periods = {"previous": (months_before(border, months), border), "current": (border, None)}
 
@@ -67,7 +67,7 @@ def customer_segment_migration(spark: SparkSession, source: str, *, months: int
 
 def recent_revenue(mart: Mart, months: int) -> DataFrame:
     """``total_revenue`` per customer with a sale since ``months`` before the latest fact."""
-    days = _revenue_per_customer_and_day(mart.recent(months))
+    days = customer_days(mart.recent(months))
     return _revenue_between(days, _period_start(days, months), None)
 
 
@@ -76,7 +76,8 @@ def _buyer() -> Column:
     return F.when(is_sale(), F.col("customer_id")).alias("customer_id")
 
 
-def _revenue_per_customer_and_day(mart: Mart) -> DataFrame:
+def customer_days(mart: Mart) -> DataFrame:
+    """Stored ``revenue`` per buyer and ``order_date``; other dated facts have a null customer."""
     days = (
         mart.amounts("customer_id")
         .where(F.isnotnull("order_date"))
