@@ -14,11 +14,6 @@ def line_total(quantity: Column, price: Column) -> Column:
     return (quantity * price).try_cast(AMOUNT)
 
 
-def total_overflows(quantity: Column, price: Column) -> Column:
-    """Whether a priced line has a total too large to be stored as an amount."""
-    return F.isnotnull(price) & F.isnull(line_total(quantity, price))
-
-
 def total(amount: Column | str) -> Column:
     """The sum of the amounts; null if there is nothing to add."""
     return F.sum(amount).cast(TOTAL)

@@ -30,7 +30,7 @@ _DAY_FIRST = _padded(rf"([0-9]{{1,2}})([/.])([0-9]{{1,2}})\2({_YEAR})")
 
 def parse_id(text: Column) -> Column:
     """An optional sign and ASCII digits as BIGINT: ``7``, ``+7`` and `` 007``, but not ``7.0``."""
-    digits = F.when(ends_within(text, b"0", b"9"), text).when(text.rlike(_ID), strip_padded(text))
+    digits = F.when(ends_within(text, "0", "9"), text).when(text.rlike(_ID), strip_padded(text))
     return digits.try_cast("bigint")
 
 
@@ -61,7 +61,7 @@ def _number_text(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real day written as year-month-day, day/month/year or day.month.year."""
-    year_first = F.when(text.rlike(_YEAR_FIRST), strip(text)).when(
-        text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$4-$3-$1")
-    )
-    return year_first.try_cast("date")
+    year_first = F.when(text.rlike(_YEAR_FIRST), strip(text))
+    # Any other text falls to the second alternative, which leaves nothing but the two dashes.
+    turned_around = F.regexp_replace(text, rf"{_DAY_FIRST}|(?s).++", "$4-$3-$1")
+    return F.when(text.contains("-"), year_first).otherwise(turned_around).try_cast("date")

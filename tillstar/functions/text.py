@@ -14,14 +14,14 @@ _WORD = r"\P{IsWhite_Space}++"
 _ALPHANUMERIC = r"\p{L}\p{Nd}"
 
 
-def ends_within(text: Column, lowest: bytes, highest: bytes) -> Column:
-    """Whether the first and the last byte of the text both lie in an ASCII range.
+def ends_within(text: Column, lowest: str, highest: str) -> Column:
+    """Whether the first and the last character of the text both lie in an ASCII range.
 
     This costs a fraction of a regular expression, and lets tidy values bypass one.
     """
-    encoded = text.cast("binary")
-    first, last = F.substring(encoded, 1, 1), F.substring(encoded, -1, 1)
-    return (F.least(first, last) >= lowest) & (F.greatest(first, last) <= highest)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    starts_within = (text >= lowest) & (text < chr(ord(highest) + 1))
+    return starts_within & last_byte.between(lowest.encode(), highest.encode())
 
 
 def strip_padded(text: Column) -> Column:
@@ -31,7 +31,7 @@ def strip_padded(text: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """The text without white space at either end."""
-    return F.when(ends_within(text, b"!", b"~"), text).otherwise(strip_padded(text))
+    return F.when(ends_within(text, "!", "~"), text).otherwise(strip_padded(text))
 
 
 def is_blank(text: Column) -> Column:

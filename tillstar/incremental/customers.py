@@ -15,7 +15,7 @@ from tillstar.operators.joins import join_lookup
 from tillstar.operators.ranking import number_in_order
 from tillstar.operators.staging import stage
 from tillstar.plans import gold
-from tillstar.plans.cleaning import Screened, screen_customers
+from tillstar.plans.cleaning import type_customers
 from tillstar.plans.silver import CleanedTables
 from tillstar.sources.layouts import CUSTOMER_UPDATES
 from tillstar.sources.published import TableGroup
@@ -69,9 +69,9 @@ def merge_updates(tables: TableGroup, raw_updates: DataFrame) -> None:
 
     Existing customers keep their key. New ones get the next keys in order of their ids.
     """
-    screened = screen_customers(raw_updates, CUSTOMER_UPDATES)
+    updates = type_customers(raw_updates, CUSTOMER_UPDATES)
     latest = first_per_key(
-        _valid(screened), ["customer_id"], [F.desc("received_at"), F.desc("line_no")]
+        _valid(updates), ["customer_id"], [F.desc("received_at"), F.desc("line_no")]
     ).select("customer_id", *ATTRIBUTES, F.struct("received_at", "line_no").alias("as_of"))
     with tables.publish() as draft:
         stored = DIMENSION.read(draft).select(
@@ -92,7 +92,7 @@ def merge_updates(tables: TableGroup, raw_updates: DataFrame) -> None:
             "customer_key", F.col("customer_key") + draft.notes["last_key"]
         )
         DIMENSION.upsert(draft, newer.where(~is_new).unionByName(inserted))
-        rejected = screened.rows.where(F.isnotnull("fault")).select("line_no", "fault.*")
+        rejected = updates.where(F.isnotnull("fault")).select("line_no", "fault.*")
         REJECTED_UPDATES.upsert(draft, rejected)
         draft.notes["last_key"] += added
 
@@ -104,9 +104,8 @@ def dim_customer_history(spark: SparkSession, source: str, target: str | None =
     changes a value; of updates received at the same instant only the last counts.
     """
     cleaned = CleanedTables.open(spark, source)
-    updates = first_per_key(
-        _valid(cleaned.screened(CUSTOMER_UPDATES)), ["customer_id", "received_at"], [F.desc("line_no")]
-    )
+    valid = _valid(cleaned.typed(CUSTOMER_UPDATES))
+    updates = first_per_key(valid, ["customer_id", "received_at"], [F.desc("line_no")])
     states = (
         gold.master_attributes(cleaned, "dim_customer")
         .unionByName(updates, allowMissingColumns=True)
@@ -145,8 +144,8 @@ def _with_neighbour(rows: DataFrame, step: int, column: str, name: str) -> DataF
     return rows.join(neighbours.toDF("customer_id", "place", name), ["customer_id", "place"], "left")
 
 
-def _valid(updates: Screened) -> DataFrame:
-    return updates.rows.where(F.isnull("fault")).withColumnRenamed("name", "full_name")
+def _valid(updates: DataFrame) -> DataFrame:
+    return updates.where(F.isnull("fault")).withColumnRenamed("name", "full_name")
 
 
 def _state() -> Column:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.incremental.feeds import merge_sales
+from tillstar.incremental.feeds import facts_of, log_sales
 from tillstar.incremental.keyed import KeyedTable
 from tillstar.operators.concurrency import for_each
 from tillstar.operators.joins import join_lookup
@@ -56,14 +56,16 @@ class IncrementalFacts:
         if delivery in self.applied_deliveries():
             logger.info("Delivery %s was already applied", delivery)
             return False
-        orders = cleaning.screen_orders(raw_orders, self._lookups["customers"])
-        lines = cleaning.screen_order_items(raw_order_items, self._lookups["products"])
         with self._tables.publish() as draft:
-            before, after = merge_sales(draft, orders, lines)
-            facts = join_lookup(after, self._lookups["stores"], "store_id").withColumn(
-                "store_id", F.when(F.col("store_is_known"), F.col("store_id"))
+            orders, lines = log_sales(
+                draft,
+                cleaning.type_orders(raw_orders, self._lookups["customers"]),
+                cleaning.type_order_items(raw_order_items, self._lookups["products"]),
             )
-            FACTS.upsert(draft, facts.select(*FACT_COLUMNS), replacing=before)
+            facts = join_lookup(
+                facts_of(orders.after, lines.after), self._lookups["stores"], "store_id"
+            ).withColumn("store_id", F.when(F.col("store_is_known"), F.col("store_id")))
+            FACTS.upsert(draft, facts.select(*FACT_COLUMNS), replacing=lines.before)
             draft.notes.setdefault("deliveries", []).append(delivery)
         logger.info("Delivery %s is merged", delivery)
         return True

@@ -1,14 +1,15 @@
 """Merge deliveries of the order and line feeds, in any order, without rebuilding anything.
 
-For each feed a log keeps the first row that every delivery had for a key. The lowest ``line_no``
-wins whenever it arrives, so a merge looks up the logged rows of the keys it touches and cleans
-them again with the batch rules. It returns those rows as they were before and as they are now;
-callers apply the difference to their own tables. Merging the same rows twice changes nothing.
+For each feed a log keeps the first typed row that every delivery had for a key. The lowest
+``line_no`` wins whenever it arrives, so a merge looks up the logged rows of the ids it touches.
+It returns those rows as they were before and as they are now; callers clean both with the batch
+rules and apply the difference to their own tables. Merging the same rows twice changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,9 +19,9 @@ from tillstar.incremental.keyed import rows_with_ids
 from tillstar.operators.concurrency import for_each
 from tillstar.operators.joins import join_lookup
 from tillstar.operators.staging import stage
-from tillstar.plans.cleaning import Screened, drop_resends
 from tillstar.plans.gold import fact_lines
-from tillstar.sources.layouts import ORDER_ITEMS, ORDERS, Layout
+from tillstar.plans.survivors import accepted, drop_resends
+from tillstar.sources.layouts import EXPORTS, ORDER_ITEMS, ORDERS, Layout
 from tillstar.sources.published import Draft
 
 
@@ -30,6 +31,11 @@ class Change(NamedTuple):
     before: DataFrame
     after: DataFrame
 
+    @classmethod
+    def adding(cls, arrived: DataFrame, to: DataFrame | None = None) -> Change:
+        """Rows that join those already known, if there are any."""
+        return cls(arrived.limit(0), arrived) if to is None else cls(to, to.unionByName(arrived))
+
     def map(self, transform: Callable[[DataFrame], DataFrame]) -> Change:
         """Apply the same transformation to both sides."""
         return Change(transform(self.before), transform(self.after))
@@ -40,60 +46,48 @@ class Change(NamedTuple):
         return retracted.unionByName(self.after.withColumn("sign", F.lit(1)))
 
 
-def merge_first_rows(draft: Draft, delivery: Screened) -> Change:
-    """Log a delivery; return the first row of each key text, for all spellings of its ids."""
-    layout = delivery.layout
-    arrived = _log(draft, delivery)
+def log_delivery(draft: Draft, layout: Layout, typed: DataFrame) -> Change:
+    """Log a delivery of one feed; return the logged rows of its keys, in all their spellings."""
+    arrived = _log(draft, layout, typed)
     if _log_name(layout) not in draft.previous:
-        return Change(arrived.limit(0), arrived)
+        return Change.adding(arrived)
     logged = draft.previous.read(_log_name(layout))
     no_id = F.isnull(layout.id_column)
     same_id = rows_with_ids(logged, arrived, layout.id_column)
     same_text = logged.where(no_id).join(arrived.where(no_id), "spelling", "left_semi")
-    before = stage(drop_resends(same_id.unionByName(same_text), layout), "known-rows")
-    return Change(before, drop_resends(before.unionByName(arrived), layout))
+    return Change.adding(arrived, to=stage(same_id.unionByName(same_text), "known-rows"))
 
 
-def merge_sales(draft: Draft, orders: Screened, order_items: Screened) -> Change:
-    """Log a delivery of both feeds; return the facts of its lines and of its orders' lines.
+def log_sales(draft: Draft, orders: DataFrame, order_items: DataFrame) -> tuple[Change, Change]:
+    """Log a delivery of both feeds; return the orders and lines behind the facts it affects.
 
-    A fact has the columns of the cleaned line and those of its order, null while that is missing.
+    Those are the facts of the delivered lines, and of all lines of the delivered orders.
     """
-    feeds = {delivery.layout.table: delivery for delivery in (orders, order_items)}
-    new_orders, new_lines = for_each(draft.spark, feeds, lambda n: _log(draft, feeds[n])).values()
+    feeds = {ORDERS.table: orders, ORDER_ITEMS.table: order_items}
+    logged = for_each(draft.spark, feeds, lambda table: _log(draft, EXPORTS[table], feeds[table]))
+    new_orders, new_lines = logged.values()
     if _log_name(ORDERS) not in draft.previous:
-        facts = _facts(new_orders, new_lines)
-        return Change(facts.limit(0), facts)
-
-    logged_orders = draft.previous.read(_log_name(ORDERS))
-    logged_lines = draft.previous.read(_log_name(ORDER_ITEMS))
-    waiting = stage(rows_with_ids(logged_lines, new_orders, "order_id").select("item_id"), "waiting")
-    touched_items = waiting.union(new_lines.select("item_id"))
-    known_lines = stage(rows_with_ids(logged_lines, touched_items, "item_id"), "known-lines")
-    all_lines = known_lines.unionByName(new_lines)
-    known_orders = stage(rows_with_ids(logged_orders, all_lines, "order_id"), "known-orders")
-    all_orders = known_orders.unionByName(new_orders)
-    return Change(
-        _facts(drop_resends(known_orders, ORDERS), drop_resends(known_lines, ORDER_ITEMS)),
-        _facts(drop_resends(all_orders, ORDERS), drop_resends(all_lines, ORDER_ITEMS)),
-    )
+        return Change.adding(new_orders), Change.adding(new_lines)
 
+    old_orders = draft.previous.read(_log_name(ORDERS))
+    old_lines = draft.previous.read(_log_name(ORDER_ITEMS))
+    waiting = stage(rows_with_ids(old_lines, new_orders, "order_id").select("item_id"), "waiting")
+    known_lines = rows_with_ids(old_lines, waiting.union(new_lines.select("item_id")), "item_id")
+    lines = Change.adding(new_lines, to=stage(known_lines, "known-lines"))
+    return Change.adding(new_orders, to=rows_with_ids(old_orders, lines.after, "order_id")), lines
 
-def _log_name(layout: Layout) -> str:
-    return f"{layout.table}_log"
 
+def facts_of(logged_orders: DataFrame, logged_lines: DataFrame) -> DataFrame:
+    """The cleaned lines with the columns of their order, which are null while that is missing."""
+    headers = accepted(logged_orders, ORDERS).drop("line_no", "spelling", "received_at")
+    lines = fact_lines(accepted(logged_lines, ORDER_ITEMS))
+    return join_lookup(lines, headers.withColumnRenamed("status", "order_status"), "order_id")
 
-def _log(draft: Draft, delivery: Screened) -> DataFrame:
-    layout = delivery.layout
-    return draft.append(_log_name(layout), delivery.rows, lambda rows: drop_resends(rows, layout))
+
+def _log_name(layout: Layout) -> str:
+    return f"{layout.table}_log"
 
 
-def _facts(first_orders: DataFrame, first_lines: DataFrame) -> DataFrame:
-    headers = (
-        Screened(ORDERS, first_orders)
-        .accepted()
-        .drop("line_no", "spelling", "received_at")
-        .withColumnRenamed("status", "order_status")
-    )
-    lines = fact_lines(Screened(ORDER_ITEMS, first_lines).accepted())
-    return join_lookup(lines, headers, "order_id")
+def _log(draft: Draft, layout: Layout, typed: DataFrame) -> DataFrame:
+    first_rows = partial(drop_resends, layout=layout)
+    return draft.append(_log_name(layout), first_rows(typed), first_rows)

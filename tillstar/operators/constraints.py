@@ -1,49 +1,87 @@
-"""Key and not-null constraints, checked as queries on tables that are about to be published.
+"""Keys, required values and foreign keys, checked on tables that are about to be published.
 
-Every check is a DataFrame with one row per violation, naming the broken ``rule``.
+All constraints of a layer are checked by one query that reads each table once and needs no join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.id_blocks import block_of, mask_of
 from tillstar.operators.frames import union_all
-from tillstar.operators.joins import orphans
 
 
-class ConstraintError(RuntimeError):
-    """A table breaks a constraint. ``violations`` counts the cases per rule."""
-
-    def __init__(self, violations: dict[str, int]):
-        super().__init__("; ".join(f"{rule}: {n} violations" for rule, n in violations.items()))
-        self.violations = violations
-
+@dataclass(frozen=True)
+class Constraints:
+    """What must hold for a table. Keys are whole numbers or dates.
 
-def unique(rows: DataFrame, table: str, column: str) -> DataFrame:
-    """The column is a key: never null, and no value occurs twice."""
-    broken = rows.groupBy(column).count().where((F.col("count") > 1) | F.isnull(column))
-    return _violations(broken, f"{table}.{column} must be a key")
+    ``keys`` are never null and hold no value twice. ``required`` columns are never null.
+    ``foreign_keys`` maps a column, which may be null, to the table that has it as a key.
+    """
 
+    keys: tuple[str, ...]
+    required: tuple[str, ...] = ()
+    foreign_keys: Mapping[str, str] = field(default_factory=dict)
 
-def required(rows: DataFrame, table: str, column: str) -> DataFrame:
-    """The column is never null."""
-    return _violations(rows.where(F.isnull(column)), f"{table}.{column} must not be null")
 
+class ConstraintError(RuntimeError):
+    """Tables break their constraints. ``violations`` counts the cases per column and problem."""
 
-def known(rows: DataFrame, table: str, column: str, parent: DataFrame) -> DataFrame:
-    """Every non-null value of the column occurs in the parent's column of the same name."""
-    return _violations(orphans(rows, parent, column), f"{table}.{column} must be a known key")
+    def __init__(self, violations: dict[tuple[str, str], int]):
+        found = (f"{column}: {n} {problem}" for (column, problem), n in sorted(violations.items()))
+        super().__init__("; ".join(found))
+        self.violations = violations
 
 
-def enforce(checks: Iterable[DataFrame]) -> None:
-    """Run the checks as one query and raise :class:`ConstraintError` if any of them fails."""
-    violations = dict(union_all(checks).groupBy("rule").count().collect())
+def enforce(read: Callable[[str], DataFrame], declared: Mapping[str, Constraints]) -> None:
+    """Raise :class:`ConstraintError` if a value is ``missing``, ``repeated`` or ``unknown``.
+
+    An unknown value of a foreign key is reported under the key that lacks it.
+    """
+    columns = [(t, c) for t, rules in declared.items() for c in (*rules.keys, *rules.required)]
+    mentions = union_all(
+        _mentions(read(table), table, rules, columns.index) for table, rules in declared.items()
+    )
+    value, defines = F.col("value"), F.col("defines")
+    blocks = mentions.groupBy("column", block_of(value)).agg(
+        F.count_if(defines & F.isnull(value)).alias("nulls"),
+        F.count_if(defines & F.isnotnull(value)).alias("definitions"),
+        mask_of(F.when(defines, value)).alias("defined"),
+        mask_of(F.when(~defines, value)).alias("used"),
+    )
+    problems = {
+        "missing": F.sum("nulls"),
+        "repeated": F.sum(F.expr("definitions - bit_count(defined)")),
+        "unknown": F.sum(F.expr("bit_count(used & ~defined)")),
+    }
+    violations = {
+        (".".join(columns[column]), problem): count
+        for column, *counts in blocks.groupBy("column").agg(*problems.values()).collect()
+        for problem, count in zip(problems, counts)
+        if count
+    }
     if violations:
         raise ConstraintError(violations)
 
 
-def _violations(rows: DataFrame, rule: str) -> DataFrame:
-    return rows.select(F.lit(rule).alias("rule"))
+def _mentions(
+    rows: DataFrame, table: str, rules: Constraints, number: Callable[[tuple[str, str]], int]
+) -> DataFrame:
+    """A row for each value that the table defines or uses, under the number of its column."""
+    kinds = dict(rows.dtypes)
+
+    def value(column: str) -> str:
+        return f"bigint(unix_date({column}))" if kinds[column] == "date" else f"bigint({column})"
+
+    mentions = [
+        *(f"{number((table, key))}, {value(key)}, true" for key in rules.keys),
+        *(f"{number((table, name))}, bigint(NULL), {name} IS NULL" for name in rules.required),
+        *(f"{number((of, key))}, {value(key)}, false" for key, of in rules.foreign_keys.items()),
+    ]
+    return rows.selectExpr(
+        f"stack({len(mentions)}, {', '.join(mentions)}) AS (`column`, value, defines)"
+    )

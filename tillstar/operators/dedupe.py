@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SALTS = 4096
+# Crowded keys are looked for in this share of the rows, and at most this many are broadcast.
+_PROBED_SHARE = 0.001
+_MAX_CROWDED_KEYS = 10_000
 
 
 def first_per_key(
@@ -22,18 +25,37 @@ def first_per_key(
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def flag_first(
-    rows: DataFrame, key: str, position: str, eligible: Column, flag: str, *, salted: bool = True
-) -> DataFrame:
+def thin_out_crowds(rows: DataFrame, key: str, position: str) -> DataFrame:
+    """Drop nearly all later rows of the keys that have very many, ahead of a de-duplication.
+
+    The rows can then be gathered by key without a sort on the map side and without a hot task.
+    A probe of two columns finds the crowded keys and an early row of each. A row goes only if it
+    follows such a row with the same key, so every key's first row stays whatever the probe saw.
+    About a thousand rows of a crowded key are left for the exact de-duplication to decide.
+    """
+    crowded = (
+        rows.select(F.col(key).alias("crowded_key"), position)
+        .sample(_PROBED_SHARE, seed=0)
+        .groupBy("crowded_key")
+        .agg(F.min(position).alias("seen_at"), F.count("*").alias("times_seen"))
+        .where("times_seen > 1")
+        .orderBy(F.desc("times_seen"))
+        .limit(_MAX_CROWDED_KEYS)
+    )
+    is_later_copy = F.expr(f"{key} = crowded_key AND {position} > seen_at")
+    return rows.join(F.broadcast(crowded), is_later_copy, "left_anti")
+
+
+def flag_first(rows: DataFrame, key: str, position: str, eligible: Column, flag: str) -> DataFrame:
     """Keep all rows, and add ``flag``: whether the row is the first eligible one of its key.
 
-    ``position`` is a unique BIGINT. With ``salted``, a key's rows first compete in separate
-    lanes and only the lane winners meet, so no task sees all rows of a hot key. Rows that are
-    out of the running each get a lane of their own and spread evenly.
+    ``position`` is a unique BIGINT. A key's rows first compete in salted lanes and only the lane
+    winners meet, so no task sees all rows of a hot key. Rows that are out of the running each
+    get a lane of their own and spread evenly.
     """
     flagged = rows.withColumn(flag, eligible)
     running = F.col(flag)
-    for lanes in (_SALTS, 1) if salted else (1,):
+    for lanes in (_SALTS, 1):
         lane = F.when(running, F.pmod(F.xxhash64(position), lanes)).otherwise(F.col(position))
         place = F.row_number().over(Window.partitionBy(key, flag, lane).orderBy(position))
         flagged = flagged.withColumn(flag, running & (place == 1))

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def group_by_all_of(rows: DataFrame, column: str, labels: Iterable[str]) -> GroupedData:
+    """Group by a column of labels, with a group even for the labels that no row has.
+
+    Each group gets one extra row of nulls, so count a column rather than rows.
+    """
+    present = small_table(rows.sparkSession, zip(labels), f"{column} string")
+    return rows.unionByName(present, allowMissingColumns=True).groupBy(column)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few Python tuples as a DataFrame with the DDL ``columns``.
 

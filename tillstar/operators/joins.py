@@ -1,6 +1,6 @@
 """Many-to-one joins that survive hot keys.
 
-No join in the library forces a broadcast. Spark broadcasts a side only if its size is below
+These joins never force a broadcast. Spark broadcasts a side only if its size is below
 ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
 """
 
@@ -29,9 +29,3 @@ def last_row_lookup(master: DataFrame, match_text: Column, id_column: str) -> Da
     return master.groupBy(match_text.alias("match_text")).agg(
         F.max_by(id_column, "line_no").alias(id_column), F.count("*").alias("candidates")
     )
-
-
-def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The non-null values of ``key`` that the parent lacks, each with its ``row_count``."""
-    used = child.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("row_count"))
-    return used.join(parent.select(key), key, "left_anti")

@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.id_blocks import block_of, mask_of, members_from
 from tillstar.operators.joins import join_lookup
-from tillstar.operators.staging import stage
+from tillstar.operators.staging import stage, stage_measured
 
 # monotonically_increasing_id holds the partition above this bit and the row number below it.
 _ROW_BITS = 33
@@ -31,44 +32,66 @@ class Ordered(NamedTuple):
 
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> Ordered:
     """Number the rows 1 to N. If ``order`` has no ties, the numbers are the same on every run."""
-    ranges = _sorted_ranges(rows, order)
-    before, count = _range_offsets(ranges, F.count("*"), "bigint")
-    within = F.col("_slot").bitwiseAND(2**_ROW_BITS - 1) + 1
-    return Ordered(ranges.withColumn(name, before + within).drop("_slot", "_range"), count)
+    ranges, [before], [count] = _sorted_ranges(rows, order, F.count("*"))
+    return Ordered(ranges.withColumn(name, before + _row_in_range()).drop("_slot"), count)
 
 
 def running_total(
     rows: DataFrame, order: Sequence[Column | str], amount: str, name: str, place: str | None = None
 ) -> Ordered:
     """Add the sum of ``amount`` up to and including each row, and optionally its ``place``."""
-    ranges = _sorted_ranges(rows, order)
-    sum_type = rows.select(F.sum(amount)).dtypes[0][1]
-    before, total = _range_offsets(ranges, F.sum(amount), sum_type)
-    in_range = Window.partitionBy("_range").orderBy("_slot")
+    ranges, [before, rows_before], [total, _] = _sorted_ranges(
+        rows, order, F.sum(amount), F.count("*")
+    )
+    in_range = Window.partitionBy(_range()).orderBy("_slot")
     added = {name: before + F.sum(amount).over(in_range)}
     if place:
-        rows_before, _ = _range_offsets(ranges, F.count("*"), "bigint")
-        added[place] = rows_before + F.row_number().over(in_range)
-    return Ordered(ranges.withColumns(added).drop("_slot", "_range"), total)
+        added[place] = rows_before + _row_in_range()
+    return Ordered(ranges.withColumns(added).drop("_slot"), total)
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """The sorted rows with their slots, stored so that no later pass can see other borders."""
-    slotted = rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id())
-    return stage(slotted, "sorted").withColumn(
-        "_range", F.shiftright("_slot", _ROW_BITS).cast("int")
+def number_by_id(rows: DataFrame, id_column: str, name: str) -> DataFrame:
+    """Number stored rows 1 to N by a unique BIGINT. Only its blocks are sorted, not the rows."""
+    id_value = F.col(id_column)
+    in_blocks = rows.withColumn("_block", block_of(id_value))
+    blocks = in_blocks.groupBy("_block").agg(
+        mask_of(id_value).alias("_mask"), F.count("*").alias("_members")
     )
+    counted = running_total(blocks, ["_block"], "_members", "_last_number").rows
+    number = F.col("_last_number") + 1 - members_from(F.col("_mask"), id_value)
+    return in_blocks.join(counted, "_block", "left").select(*rows.columns, number.alias(name))
+
+
+def _sorted_ranges(
+    rows: DataFrame, order: Sequence[Column | str], *sums: Column
+) -> tuple[DataFrame, list[Column], list[int | Decimal]]:
+    """The sorted rows; each sum over the ranges before a row's own; and each over all ranges.
+
+    The rows are stored with their ``_slot``, so that no later pass can see other borders.
+    """
+    slotted = rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id())
+    ranges, (last_range, *totals) = stage_measured(slotted, "sorted", F.max(_range()), *sums)
+    totals = [total or 0 for total in totals]
+    if not last_range:
+        return ranges, [F.lit(0) for _ in sums], totals
+
+    per_range = ranges.groupBy(_range()).agg(*sums)
+    found = {index: values for index, *values in per_range.collect()}
+    sizes = zip(*(found.get(index, [0] * len(sums)) for index in range(last_range)))
+    before = []
+    for values, (_, data_type) in zip(sizes, per_range.dtypes[1:]):
+        offsets = accumulate((value or 0 for value in values), initial=0)
+        constant = F.split(F.lit(",".join(map(str, offsets))), ",").cast(f"array<{data_type}>")
+        before.append(F.get(constant, _range()))
+    return ranges, before, totals
+
+
+def _range() -> Column:
+    return F.shiftright("_slot", _ROW_BITS).cast("int")
 
 
-def _range_offsets(
-    ranges: DataFrame, measure: Column, data_type: str
-) -> tuple[Column, int | Decimal]:
-    """The measure summed over the ranges before a row's own, and over all ranges."""
-    sizes = dict(ranges.groupBy("_range").agg(measure).collect())
-    in_order = (sizes.get(index) or 0 for index in range(max(sizes, default=0) + 1))
-    offsets = list(accumulate(in_order, initial=0))
-    constant = F.split(F.lit(",".join(map(str, offsets))), ",").cast(f"array<{data_type}>")
-    return F.get(constant, "_range"), offsets[-1]
+def _row_in_range() -> Column:
+    return F.col("_slot").bitwiseAND(2**_ROW_BITS - 1) + 1
 
 
 def tile_label(place: Column, row_count: int, labels: Sequence[str]) -> Column:

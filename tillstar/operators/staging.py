@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillstar.sources.filesystem import OwnFolder
 
+Written = TypeVar("Written")
+
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 
@@ -34,6 +37,21 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_measured(rows: DataFrame, label: str, *measures: Column) -> tuple[DataFrame, tuple]:
+    """Like :func:`stage`, and also return the values of some aggregates over the rows."""
+    return write_measured(lambda observed: stage(observed, label), rows, *measures)
+
+
+def write_measured(
+    write: Callable[[DataFrame], Written], rows: DataFrame, *measures: Column
+) -> tuple[Written, tuple]:
+    """Call ``write(rows)``, taking aggregates on the way instead of in a second pass."""
+    observation = Observation()
+    named = (measure.alias(f"measure_{index}") for index, measure in enumerate(measures))
+    written = write(rows.observe(observation, *named))
+    return written, tuple(observation.get.values())
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving the block, the scratch folders that were made inside it.

@@ -4,24 +4,32 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.concurrency import for_each
 from tillstar.operators.frames import union_all
-from tillstar.operators.ranking import number_in_order, running_total
+from tillstar.operators.ranking import number_by_id
+from tillstar.operators.staging import write_measured
 from tillstar.sources import uploads
 from tillstar.sources.layouts import EXPORTS, Layout
-from tillstar.sources.published import Draft, Snapshot
+from tillstar.sources.published import Draft
 from tillstar.sources.raw import read_raw
 from tillstar.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+LOADED_FILES = "loaded_files"
 REFUSED_FILES = "refused_files"
-FILE_COLUMNS = ("file_id", "file_name", "verdict", "record_count", "bad_records", "first_bad_record")
-_CATALOG_COLUMNS = {table: layout.columns for table, layout in EXPORTS.items()}
+
+_TEXT_COLUMNS = {table: layout.columns for table, layout in EXPORTS.items()}
+_FILE_COLUMNS = ("file_id", "file_name", *uploads.FINDINGS)
+_UPLOAD_TABLES = {
+    **{t: ("file_id", "record_no", *text, "received_at") for t, text in _TEXT_COLUMNS.items()},
+    **dict.fromkeys((LOADED_FILES, REFUSED_FILES), (*_FILE_COLUMNS, "received_at")),
+}
 
 
 def read_exports(spark: SparkSession, source: str) -> dict[str, DataFrame]:
@@ -33,11 +41,12 @@ def refresh_staging(warehouse: Warehouse, exports: Mapping[str, DataFrame]) -> N
     """Replace the five staging tables, all or none."""
 
     def load(table: str) -> None:
-        logger.info("stg.%s holds %d rows", table, draft.replace(table, exports[table]).count())
+        _, [rows] = write_measured(partial(draft.replace, table), exports[table], F.count("*"))
+        logger.info("stg.%s: %d rows loaded", table, rows)
 
     with warehouse.stg.publish() as draft:
         for_each(warehouse.spark, EXPORTS, load)
-    warehouse.stg.register(_CATALOG_COLUMNS)
+    warehouse.stg.register(_TEXT_COLUMNS)
 
 
 def load_exports(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -47,25 +56,16 @@ def load_exports(spark: SparkSession, source: str, target: str | None = None) ->
     staged = warehouse.stg.current()
 
     def listing(table: str) -> DataFrame:
-        return _with_row_no(staged.read(table)).select(
+        return number_by_id(staged.read(table), "line_no", "row_no").select(
             F.lit(table).alias("table_name"), "row_no", *_numbered_fields(EXPORTS[table])
         )
 
     return union_all(for_each(spark, EXPORTS, listing).values())
 
 
-def _with_row_no(staged: DataFrame) -> DataFrame:
-    """Close the gaps in ``line_no``. Rows from CSV have none within a piece and need no sort."""
-    if "piece" not in staged.columns:
-        return number_in_order(staged, ["line_no"], "row_no").rows
-    pieces = running_total(staged.groupBy("piece").count(), ["piece"], "count", "rows_so_far").rows
-    shifts = pieces.select("piece", F.expr("rows_so_far - count - piece").alias("shift"))
-    return staged.join(shifts, "piece", "left").withColumn("row_no", F.expr("line_no + shift"))
-
-
 def validate_uploaded_files(spark: SparkSession, source: str) -> DataFrame:
     """Tell for every uploaded file whether it fits its layout, and where it first breaks."""
-    return uploads.validate(uploads.read_uploads(spark, source)).select(*FILE_COLUMNS)
+    return uploads.validate(uploads.read_uploads(spark, source)).select(*_FILE_COLUMNS)
 
 
 def load_uploaded_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -74,14 +74,9 @@ def load_uploaded_files(spark: SparkSession, source: str, target: str | None = N
     A file is loaded completely or not at all; the refused ones are listed in ``refused_files``.
     """
     warehouse = Warehouse.at(spark, target)
-    files = uploads.validate(uploads.read_uploads(spark, source))
     with warehouse.stg.publish() as draft:
-        stage_records(draft, files, append=False)
-        refused = files.where(F.col("verdict") != uploads.OK).select(*FILE_COLUMNS, "received_at")
-        draft.replace(REFUSED_FILES, refused)
-        for table, rows in for_each(spark, draft, lambda name: draft.read(name).count()).items():
-            logger.info("stg.%s holds %d rows", table, rows)
-    warehouse.stg.register({**_CATALOG_COLUMNS, REFUSED_FILES: FILE_COLUMNS})
+        stage_uploads(draft, uploads.read_uploads(spark, source), append=False)
+    warehouse.stg.register({**_UPLOAD_TABLES, **_TEXT_COLUMNS})
     staged = warehouse.stg.current()
     return union_all(
         staged.read(table).select(
@@ -91,19 +86,30 @@ def load_uploaded_files(spark: SparkSession, source: str, target: str | None = N
     )
 
 
-def stage_records(draft: Draft, validated_files: DataFrame, *, append: bool) -> None:
-    """Write the records of the good files to the staging tables, reading the files once."""
+def stage_uploads(draft: Draft, files: DataFrame, *, append: bool) -> None:
+    """In one pass, stage the good files' records and list every file as loaded or refused."""
     table_name = F.col("table_name")
+    destination = (
+        F.when(F.col("record_no") > 0, F.substring_index("file_name", ".", 1))
+        .when(F.col("verdict") == uploads.OK, LOADED_FILES)
+        .otherwise(REFUSED_FILES)
+    )
     origins: dict[str, list[Column]] = {}
-    for table, layout in EXPORTS.items():
-        for column, field in zip(layout.columns, uploads.FIELDS):
+    for table, columns in _TEXT_COLUMNS.items():
+        for column, field in zip(columns, uploads.FIELDS):
             origins.setdefault(column, []).append(F.when(table_name == table, F.col(field)))
-    place = ("file_id", "record_no", "received_at")
-    named = uploads.records(validated_files).select(
-        table_name, *place, *(F.coalesce(*fields).alias(name) for name, fields in origins.items())
+    named = (
+        uploads.files_and_records(uploads.validate(files))
+        .withColumn("table_name", destination)
+        .withColumns({column: F.coalesce(*fields) for column, fields in origins.items()})
+    )
+    _, counts = write_measured(
+        lambda rows: draft.distribute(rows, table_name, _UPLOAD_TABLES, append=append),
+        named,
+        *(F.count_if(table_name == table) for table in _UPLOAD_TABLES),
     )
-    columns = {table: (*place, *layout.columns) for table, layout in EXPORTS.items()}
-    draft.distribute(named, table_name, columns, append=append)
+    for table, rows in zip(_UPLOAD_TABLES, counts):
+        logger.info("stg.%s: %d rows loaded", table, rows)
 
 
 def _numbered_fields(layout: Layout) -> list[Column]:

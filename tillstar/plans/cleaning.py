@@ -1,4 +1,4 @@
-"""The rules that turn raw text rows into typed rows. Batch, incremental and stream jobs share them.
+"""The rules that turn raw text rows into typed rows, shared by batch, incremental and stream jobs.
 
 Every raw row meets exactly one fate:
 
@@ -7,21 +7,23 @@ Every raw row meets exactly one fate:
 * *rejected*: a value is missing or unreadable, or an earlier valid row has the same id;
 * *accepted*.
 
-Values are typed and looked up before the first shuffle, so that only compact rows travel. Raw
-text goes along only where a report needs it: on faulty rows and on failed lookups.
+This module looks at one row at a time; :mod:`tillstar.plans.survivors` then compares the rows.
+Besides its values a typed row has ``fault``, its first failing column or null, and ``spelling``,
+its key as written unless that is simply the id's digits. Typing comes before any shuffle, so that
+only compact rows travel. Raw text goes along only on faulty rows and on failed lookups.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import total_overflows
+from tillstar.functions.money import line_total
 from tillstar.functions.parsing import parse_amount, parse_date, parse_id, parse_whole_number
 from tillstar.functions.text import is_blank, name_key, strip, strip_to_null, title_case
-from tillstar.operators.dedupe import first_per_key, flag_first
 from tillstar.operators.joins import join_lookup, last_row_lookup
 from tillstar.sources.layouts import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, Layout
 
@@ -29,195 +31,136 @@ from tillstar.sources.layouts import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, S
 DEFAULT_REGION = "West"
 DEFAULT_QUANTITY = 1
 
-REJECT_COLUMNS = ("line_no", "reason", "column_name", "raw_value")
+# Building the expressions of an export takes longer than planning them, so each is built once.
+Rules = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class Screened:
-    """The typed rows of an export that were neither skipped nor repeated.
+def type_stores(raw: DataFrame, default_region: str = DEFAULT_REGION) -> DataFrame:
+    """Stores with title case and a default region."""
+    return _store_rules(default_region)(raw)
 
-    Besides their values they have ``fault``, the first failing column or null, and
-    ``spelling``, the key as written unless that is simply the id's digits.
-    """
-
-    layout: Layout
-    rows: DataFrame
-
-    def accepted(self) -> DataFrame:
-        """The cleaned table: per id, the first row without a fault."""
-        valid = self.rows.where(F.isnull("fault")).drop("fault")
-        return first_per_key(valid, [self.layout.id_column], ["line_no"])
-
-    def judged(self) -> DataFrame:
-        """All rows with ``accepted``, and the :data:`REJECT_COLUMNS` of those that are not."""
-        # Without its resends, an order or a line has only one row per spelling left.
-        may_be_crowded = self.layout not in (ORDERS, ORDER_ITEMS)
-        flagged = flag_first(
-            self.rows,
-            self.layout.id_column,
-            "line_no",
-            F.isnull("fault"),
-            "accepted",
-            salted=may_be_crowded,
-        )
-        taken = _fault(~F.col("accepted"), "duplicate_key", self.layout.key, key_text(self.layout))
-        return flagged.withColumn("fault", F.coalesce("fault", taken)).select("*", "fault.*").drop(
-            "fault"
-        )
-
-
-def key_text(layout: Layout) -> Column:
-    """The key of a screened or cleaned row, exactly as it was written."""
-    return F.coalesce("spelling", F.col(layout.id_column).cast("string"))
 
-
-def with_typed_key(raw: DataFrame, layout: Layout) -> DataFrame:
-    """Replace the text key by its id value, null if unreadable, and its ``spelling``."""
-    return (
-        raw.withColumnRenamed(layout.key, "spelling")
-        .withColumn(layout.id_column, parse_id(F.col("spelling")))
-        .withColumn("spelling", F.nullif("spelling", F.col(layout.id_column).cast("string")))
-    )
-
-
-def drop_resends(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Per exact key text the first row, whatever the later ones hold."""
-    return first_per_key(rows, [layout.id_column, "spelling"], ["line_no"])
-
-
-def screen_stores(raw: DataFrame, default_region: str = DEFAULT_REGION) -> Screened:
-    """Stores with title case and a default region. Rows that are then equal count once."""
+@cache
+def _store_rules(default_region: str) -> Rules:
     no_region = F.coalesce("region", F.lit("")) == ""
-    typed = with_typed_key(raw.where(has_key(STORES)), STORES).select(
-        "line_no",
-        "store_id",
-        "spelling",
-        title_case(F.col("title")).alias("title"),
-        "city",
-        F.when(no_region, default_region).otherwise(F.col("region")).alias("region"),
-        no_region.alias("region_is_default"),
-        _unreadable_key(STORES).alias("fault"),
+    return _rules(
+        STORES,
+        values={
+            "title": title_case(F.col("title")),
+            "city": F.col("city"),
+            "region": F.when(no_region, default_region).otherwise(F.col("region")),
+            "region_is_default": no_region,
+        },
     )
-    never_equal_if_faulty = F.when(F.isnotnull("fault"), F.col("line_no"))
-    content = ["store_id", "title", "city", "region", never_equal_if_faulty]
-    return Screened(STORES, first_per_key(typed, content, ["line_no"]))
 
 
-def screen_products(raw: DataFrame) -> Screened:
+def type_products(raw: DataFrame) -> DataFrame:
     """Products with a required title and an optional cost. Their text stays as it is."""
-    cost = F.col("cost")
-    parsed = with_typed_key(raw.where(has_key(PRODUCTS)), PRODUCTS).withColumn(
-        "amount", parse_amount(cost)
-    )
-    fault = F.coalesce(
-        _unreadable_key(PRODUCTS),
-        _fault(F.isnull("title"), "missing", "title"),
-        _fault(F.isnull("amount") & (cost != ""), "unreadable", "cost"),
-    )
-    typed = parsed.select(
-        "line_no",
-        "product_id",
-        "spelling",
-        "title",
-        "category",
-        F.col("amount").alias("cost"),
-        fault.alias("fault"),
+    return _product_rules()(raw)
+
+
+@cache
+def _product_rules() -> Rules:
+    return _rules(
+        PRODUCTS,
+        parsed={"amount": parse_amount(F.col("cost"))},
+        values={"title": F.col("title"), "category": F.col("category"), "cost": F.col("amount")},
+        faults=[
+            fault(F.isnull("title"), "missing", "title"),
+            fault(F.isnull("amount") & (F.col("cost") != ""), "unreadable", "cost"),
+        ],
     )
-    return Screened(PRODUCTS, typed)
 
 
-def screen_customers(raw: DataFrame, layout: Layout = CUSTOMERS) -> Screened:
+def type_customers(raw: DataFrame, layout: Layout = CUSTOMERS) -> DataFrame:
     """Customers, or updates to them, with a required name. A bad date is null, not a fault."""
-    fault = F.coalesce(_unreadable_key(layout), _fault(F.isnull("name"), "missing", "name"))
-    typed = with_typed_key(raw.where(has_key(layout)), layout).select(
-        "line_no",
-        "customer_id",
-        "spelling",
-        strip(F.col("name")).alias("name"),
-        strip_to_null(F.col("city")).alias("city"),
-        parse_date(F.col("registration_date")).alias("registration_date"),
-        strip_to_null(F.col("type")).alias("customer_type"),
-        *(["received_at"] if layout.timed else []),
-        fault.alias("fault"),
+    return _customer_rules(layout)(raw)
+
+
+@cache
+def _customer_rules(layout: Layout) -> Rules:
+    return _rules(
+        layout,
+        values={
+            "name": strip(F.col("name")),
+            "city": strip_to_null(F.col("city")),
+            "registration_date": parse_date(F.col("registration_date")),
+            "customer_type": strip_to_null(F.col("type")),
+        },
+        faults=[fault(F.isnull("name"), "missing", "name")],
     )
-    return Screened(layout, typed)
 
 
-def screen_orders(raw: DataFrame, customer_ids: DataFrame | None = None) -> Screened:
-    """The first row of every order, typed.
+def type_orders(raw: DataFrame, customer_ids: DataFrame | None = None) -> DataFrame:
+    """Orders with a required customer name and a lower-case status. A bad date is null.
 
     Given a :func:`customer_lookup`, the rows also get ``customer_id`` and, where that is null,
     ``unmatched_name``.
     """
+    return _look_up(_order_rules()(raw), customer_ids, "customer_id", "unmatched_name")
+
+
+@cache
+def _order_rules() -> Rules:
     name, store = F.col("customer_name"), F.col("store")
-    rows = with_typed_key(raw.where(has_key(ORDERS)), ORDERS).withColumn(
-        "store_id", parse_whole_number(store, "bigint")
-    )
-    buyer = []
-    if customer_ids is not None:
-        rows = join_lookup(rows.withColumn("match_text", name_key(name)), customer_ids, "match_text")
-        buyer = ["customer_id", F.when(F.isnull("customer_id"), name).alias("unmatched_name")]
-    fault = F.coalesce(
-        _unreadable_key(ORDERS),
-        _fault(F.isnull(name), "missing", "customer_name"),
-        _fault(F.isnull("store_id") & ~is_blank(store), "unreadable", "store"),
-    )
-    typed = rows.select(
-        "line_no",
-        "order_id",
-        "spelling",
-        *buyer,
-        "store_id",
-        parse_date(F.col("order_date")).alias("order_date"),
-        F.lower(strip_to_null(F.col("status"))).alias("status"),
-        "received_at",
-        fault.alias("fault"),
+    return _rules(
+        ORDERS,
+        parsed={"store_id": parse_whole_number(store, "bigint")},
+        values={
+            "match_text": name_key(name),
+            "unmatched_name": name,
+            "store_id": F.col("store_id"),
+            "order_date": parse_date(F.col("order_date")),
+            "status": F.lower(strip_to_null(F.col("status"))),
+        },
+        faults=[
+            fault(F.isnull(name), "missing", "customer_name"),
+            fault(F.isnull("store_id") & ~is_blank(store), "unreadable", "store"),
+        ],
     )
-    return Screened(ORDERS, drop_resends(typed, ORDERS))
 
 
-def screen_order_items(raw: DataFrame, product_ids: DataFrame | None = None) -> Screened:
-    """The first row of every order line, typed.
+def type_order_items(raw: DataFrame, product_ids: DataFrame | None = None) -> DataFrame:
+    """Order lines with a required order, a default quantity, and their ``line_total``.
 
     ``oversized_qty`` is the raw quantity of a line whose total is too large for the fact table.
     Given a :func:`product_lookup`, the rows also get ``product_id`` and, where that is null,
-    ``unmatched_title``.
+    ``unmatched_title``. A blank title matches nothing.
     """
+    titled = None if product_ids is None else product_ids.where("match_text != ''")
+    return _look_up(_order_item_rules()(raw), titled, "product_id", "unmatched_title")
+
+
+@cache
+def _order_item_rules() -> Rules:
     order_nr, qty, price = F.col("order_nr"), F.col("qty"), F.col("price")
     quantity = F.when(is_blank(qty), DEFAULT_QUANTITY).otherwise(parse_whole_number(qty, "int"))
-    rows = with_typed_key(raw.where(has_key(ORDER_ITEMS)), ORDER_ITEMS).withColumns(
-        {"order_id": parse_id(order_nr), "quantity": quantity, "amount": parse_amount(price)}
-    )
-    product = []
-    if product_ids is not None:
-        titled = rows.withColumn("match_text", strip(F.col("product")))
-        rows = join_lookup(titled, product_ids.where("match_text != ''"), "match_text")
-        unmatched = F.when(F.isnull("product_id"), F.coalesce("match_text", F.lit("")))
-        product = ["product_id", unmatched.alias("unmatched_title")]
-    fault = F.coalesce(
-        _unreadable_key(ORDER_ITEMS),
-        _fault(
-            F.isnull("order_id"),
-            F.when(is_blank(order_nr), "missing").otherwise("unreadable"),
-            "order_nr",
-        ),
-        _fault(F.isnull("quantity"), "unreadable", "qty"),
-        _fault(F.isnull("amount") & ~is_blank(price), "unreadable", "price"),
+    total = line_total(F.col("quantity"), F.col("amount"))
+    why_no_order = F.when(is_blank(order_nr), "missing").otherwise("unreadable")
+    return _rules(
+        ORDER_ITEMS,
+        parsed={
+            "order_id": parse_id(order_nr),
+            "title": strip(F.col("product")),
+            "quantity": quantity,
+            "amount": parse_amount(price),
+        },
+        values={
+            "order_id": F.col("order_id"),
+            "match_text": F.col("title"),
+            "unmatched_title": F.coalesce("title", F.lit("")),
+            "quantity": F.col("quantity"),
+            "price": F.col("amount"),
+            "line_total": total,
+            "quantity_is_default": is_blank(qty),
+            "oversized_qty": F.when(F.isnull(total) & F.isnotnull("amount"), qty),
+        },
+        faults=[
+            fault(F.isnull("order_id"), why_no_order, "order_nr"),
+            fault(F.isnull("quantity"), "unreadable", "qty"),
+            fault(F.isnull("amount") & ~is_blank(price), "unreadable", "price"),
+        ],
     )
-    typed = rows.select(
-        "line_no",
-        "item_id",
-        "spelling",
-        "order_id",
-        *product,
-        "quantity",
-        F.col("amount").alias("price"),
-        is_blank(qty).alias("quantity_is_default"),
-        F.when(total_overflows(F.col("quantity"), F.col("amount")), qty).alias("oversized_qty"),
-        "received_at",
-        fault.alias("fault"),
-    )
-    return Screened(ORDER_ITEMS, drop_resends(typed, ORDER_ITEMS))
 
 
 def customer_lookup(customers: DataFrame) -> DataFrame:
@@ -240,16 +183,51 @@ def has_key(layout: Layout) -> Column:
     return F.isnotnull(key) & (key != "") if layout in (PRODUCTS, STORES) else ~is_blank(key)
 
 
-def _unreadable_key(layout: Layout) -> Column:
-    return _fault(F.isnull(layout.id_column), "unreadable", layout.key, F.col("spelling"))
+def key_text(layout: Layout) -> Column:
+    """The key of a typed row, exactly as it was written."""
+    return F.coalesce("spelling", F.col(layout.id_column).cast("string"))
 
 
-def _fault(
+def fault(
     condition: Column, reason: Column | str, column: str, raw_value: Column | None = None
 ) -> Column:
+    """Where the condition holds: why the row is rejected, in which raw column, and its text."""
     details = F.struct(
         F.lit(reason).alias("reason"),
         F.lit(column).alias("column_name"),
         (F.col(column) if raw_value is None else raw_value).alias("raw_value"),
     )
     return F.when(condition, details)
+
+
+def _rules(
+    layout: Layout,
+    *,
+    values: Mapping[str, Column],
+    parsed: Mapping[str, Column] | None = None,
+    faults: Sequence[Column] = (),
+) -> Rules:
+    """The key is typed alike in all exports. ``values`` and ``faults`` may use ``parsed``."""
+    keyed, key = has_key(layout), F.col(layout.key)
+    first_step = {"key_text": key, layout.id_column: parse_id(key), **(parsed or {})}
+    as_written, id_value = F.col("key_text"), F.col(layout.id_column)
+    unreadable_key = fault(F.isnull(id_value), "unreadable", layout.key, as_written)
+    typed = [
+        F.col("line_no"),
+        id_value,
+        F.nullif(as_written, id_value.cast("string")).alias("spelling"),
+        *(value.alias(name) for name, value in values.items()),
+        *([F.col("received_at")] if layout.timed else []),
+        F.coalesce(unreadable_key, *faults).alias("fault"),
+    ]
+    return lambda raw: raw.where(keyed).withColumns(first_step).select(*typed)
+
+
+def _look_up(rows: DataFrame, lookup: DataFrame | None, found: str, unmatched: str) -> DataFrame:
+    if lookup is None:
+        return rows.drop("match_text", unmatched)
+    return (
+        join_lookup(rows, lookup, "match_text")
+        .withColumn(unmatched, F.expr(f"if({found} IS NULL, {unmatched}, NULL)"))
+        .drop("match_text", "candidates")
+    )

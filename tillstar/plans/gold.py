@@ -10,14 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import TOTAL, line_total
+from tillstar.functions.money import TOTAL
 from tillstar.functions.periods import day_literal, day_name, month_name
-from tillstar.operators import constraints
 from tillstar.operators.concurrency import for_each
-from tillstar.operators.frames import union_all
+from tillstar.operators.constraints import Constraints, enforce
+from tillstar.operators.frames import group_by_all_of, union_all
 from tillstar.operators.joins import join_lookup
-from tillstar.operators.ranking import number_in_order
-from tillstar.plans.rejects import rejects_table, review_rejects
+from tillstar.operators.ranking import number_by_id, number_in_order
+from tillstar.operators.staging import write_measured
+from tillstar.plans.rejects import Violations, rejects_table, review_rejects
 from tillstar.plans.silver import CleanedTables
 from tillstar.sources.layouts import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
 from tillstar.sources.published import Draft
@@ -38,6 +39,13 @@ DIMENSIONS = {
     "dim_store": ("store_key", "store_id"),
     "dim_date": ("date_key", "full_date"),
 }
+CONSTRAINTS = {
+    **{dimension: Constraints(keys) for dimension, keys in DIMENSIONS.items()},
+    FACTS: Constraints(
+        keys=("sales_key", "item_id"),
+        foreign_keys={key: dimension for dimension, (key, _) in DIMENSIONS.items()},
+    ),
+}
 # The cleaned table behind each master dimension, and the attributes taken from it.
 _MASTERS = {
     "dim_customer": (
@@ -93,7 +101,7 @@ def build_dimension(cleaned: CleanedTables, dimension: str) -> DataFrame:
 
 def _calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
     day = F.date_add(day_literal(first), F.col("id").cast("int"))
-    return spark.range((last - first).days + 1).select(
+    return spark.range(0, (last - first).days + 1, numPartitions=1).select(
         (F.col("id") + 1).alias("date_key"),
         day.alias("full_date"),
         F.year(day).alias("year"),
@@ -106,11 +114,7 @@ def _calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
 
 def fact_lines(order_items: DataFrame) -> DataFrame:
     """The cleaned lines that become facts, with ``unit_price`` and ``line_total``."""
-    return (
-        order_items.where(F.isnull("oversized_qty"))
-        .withColumn("line_total", line_total(F.col("quantity"), F.col("price")))
-        .withColumnRenamed("price", "unit_price")
-    )
+    return order_items.where("oversized_qty IS NULL").withColumnRenamed("price", "unit_price")
 
 
 def oversized_lines(order_items: DataFrame) -> DataFrame:
@@ -122,8 +126,8 @@ def oversized_lines(order_items: DataFrame) -> DataFrame:
 def build_facts(cleaned: CleanedTables, read_dimension: Callable[[str], DataFrame]) -> DataFrame:
     """A fact per order line. An unknown order, customer, product, store or date gives nulls.
 
-    Orders find their three keys before they are multiplied by their lines. The facts are
-    numbered in date order, which lets reports on recent periods skip most of the stored files.
+    Orders find their three keys before they are multiplied by their lines. ``sales_key`` follows
+    ``item_id``. Every file is in date order, so reports on recent periods skip most of its pages.
     """
 
     def with_key(rows: DataFrame, dimension: str) -> DataFrame:
@@ -135,18 +139,13 @@ def build_facts(cleaned: CleanedTables, read_dimension: Callable[[str], DataFram
     )
     for dimension in ("dim_store", "dim_date", "dim_customer"):
         orders = with_key(orders, dimension)
-    lines = with_key(fact_lines(cleaned.table(ORDER_ITEMS)), "dim_product")
-    facts = join_lookup(lines, orders, "order_id").select(
-        "order_id",
-        "item_id",
+    lines = number_by_id(fact_lines(cleaned.table(ORDER_ITEMS)), "item_id", "sales_key")
+    facts = join_lookup(with_key(lines, "dim_product"), orders, "order_id").select(
+        *("sales_key", "order_id", "item_id"),
         *(key for key, _ in DIMENSIONS.values()),
-        "order_status",
-        "quantity",
-        "unit_price",
-        "line_total",
+        *("order_status", "quantity", "unit_price", "line_total"),
     )
-    numbered = number_in_order(facts, ["date_key", "item_id"], "sales_key")
-    return numbered.rows.select("sales_key", *facts.columns)
+    return facts.sortWithinPartitions("date_key")
 
 
 def refresh_gold(
@@ -164,38 +163,32 @@ def refresh_gold(
     with warehouse.gold.publish() as draft:
         for_each(warehouse.spark, DIMENSIONS, partial(_write_dimension, draft, cleaned))
         notify("gold.dimensions")
-        draft.replace(rejects_table(FACTS), oversized_lines(cleaned.table(ORDER_ITEMS)))
-        review_rejects(draft, warehouse.gold.name, [FACTS], strict=strict)
-        _write_facts(draft, cleaned)
+        review_rejects(warehouse.gold.name, {FACTS: _write_rejects(draft, cleaned)}, strict=strict)
+        draft.replace(FACTS, build_facts(cleaned, draft.read))
         notify("gold.facts")
+        enforce(draft.read, CONSTRAINTS)
     register_star_schema(warehouse.gold)
 
 
 def _write_dimension(draft: Draft, cleaned: CleanedTables, dimension: str) -> None:
-    written = draft.replace(dimension, build_dimension(cleaned, dimension))
-    constraints.enforce(constraints.unique(written, dimension, key) for key in DIMENSIONS[dimension])
+    draft.replace(dimension, build_dimension(cleaned, dimension))
     logger.info("gold.%s is built", dimension)
 
 
-def _write_facts(draft: Draft, cleaned: CleanedTables) -> None:
-    facts = draft.replace(FACTS, build_facts(cleaned, draft.read))
-    constraints.enforce(
-        [
-            constraints.unique(facts, FACTS, "sales_key"),
-            constraints.unique(facts, FACTS, "item_id"),
-            *(
-                constraints.known(facts, FACTS, key, draft.read(dimension))
-                for dimension, (key, _) in DIMENSIONS.items()
-            ),
-        ]
+def _write_rejects(draft: Draft, cleaned: CleanedTables) -> Violations:
+    _, rejected = write_measured(
+        partial(draft.replace, rejects_table(FACTS)),
+        oversized_lines(cleaned.table(ORDER_ITEMS)),
+        F.count("*"),
+        F.min("line_no"),
     )
-    logger.info("gold.%s is built", FACTS)
+    return Violations(*rejected)
 
 
 def register_star_schema(gold: Layer) -> None:
     """Name the published tables in the catalog, and create or replace the revenue view."""
     published = gold.current()
-    gold.register({table: published.read(table).columns for table in published})
+    gold.register({table: published.schema(table).names for table in published})
     if FACTS in published:
         dated_facts = (
             "(SELECT full_date AS order_date, order_status, line_total AS revenue"
@@ -208,27 +201,27 @@ def register_star_schema(gold: Layer) -> None:
 def refresh_star_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the star schema; return each table's size and key range, and how facts use it."""
     published = _refreshed(spark, source, target).current()
-    nothing = F.lit(None).cast("bigint")
-
-    def describe(table: str, key: str) -> DataFrame:
-        keys = published.read(table).select(F.col(key).alias("own"))
-        used, without = nothing, nothing
-        if table in DIMENSIONS:
-            usage = published.read(FACTS).groupBy(F.col(key).alias("used")).count()
-            keys = keys.unionByName(usage, allowMissingColumns=True)
-            used = F.count("used")
-            without = F.coalesce(F.sum(F.when(F.isnull("used"), F.col("count"))), F.lit(0))
-        return keys.select(
-            F.lit(table).alias("table_name"),
-            F.count("own").alias("row_count"),
-            F.min("own").alias("min_key"),
-            F.max("own").alias("max_key"),
-            used.alias("keys_used"),
-            without.alias("facts_without"),
-        )
-
-    own_keys = {table: key for table, (key, _) in DIMENSIONS.items()} | {FACTS: "sales_key"}
-    return union_all(describe(table, key) for table, key in own_keys.items())
+    own_keys = union_all(
+        published.read(table).selectExpr(f"'{table}' AS table_name", f"{rules.keys[0]} AS own")
+        for table, rules in CONSTRAINTS.items()
+    )
+    used_keys = (
+        published.read(FACTS)
+        .withColumnsRenamed(dict(CONSTRAINTS[FACTS].foreign_keys))
+        .unpivot([], list(DIMENSIONS), "table_name", "used")
+        .groupBy("table_name", "used")
+        .count()
+    )
+    is_dimension = F.col("table_name") != FACTS
+    without = F.coalesce(F.sum(F.when(F.isnull("used"), F.col("count"))), F.lit(0))
+    keys = own_keys.unionByName(used_keys, allowMissingColumns=True)
+    return group_by_all_of(keys, "table_name", CONSTRAINTS).agg(
+        F.count("own").alias("row_count"),
+        F.min("own").alias("min_key"),
+        F.max("own").alias("max_key"),
+        F.when(is_dimension, F.count("used")).alias("keys_used"),
+        F.when(is_dimension, without).alias("facts_without"),
+    )
 
 
 def fact_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -271,5 +264,6 @@ def _refresh_dimension(
         return _refreshed(spark, source, target).current().read(dimension)
     with gold.publish() as draft:
         _write_dimension(draft, CleanedTables.open(spark, source), dimension)
+        enforce(draft.read, {dimension: CONSTRAINTS[dimension]})
     register_star_schema(gold)
     return gold.current().read(dimension)

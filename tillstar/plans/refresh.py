@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import TOTAL, total
-from tillstar.operators.frames import small_table, union_all
+from tillstar.functions.money import total
+from tillstar.operators.frames import group_by_all_of, small_table, union_all
 from tillstar.plans.bronze import read_exports, refresh_staging
 from tillstar.plans.gold import DIMENSIONS, FACTS, REVENUE_VIEW, refresh_gold
 from tillstar.plans.rejects import RowsRejected, Violations
@@ -25,21 +25,23 @@ LAYER_TABLES = {"stg": tuple(EXPORTS), "slv": tuple(EXPORTS), "gold": (*DIMENSIO
 
 # The money column that serves as a table's control total.
 _CONTROL_TOTALS = {
-    ("slv", "order_items"): "price",
-    ("gold", FACTS): "line_total",
-    ("gold", REVENUE_VIEW): "revenue",
+    "slv.order_items": "price",
+    f"gold.{FACTS}": "line_total",
+    f"gold.{REVENUE_VIEW}": "revenue",
 }
 
 
 def refresh_warehouse(
     warehouse: Warehouse,
-    exports: Mapping[str, DataFrame],
+    exports: Mapping[str, DataFrame] | None,
     *,
     strict: bool = False,
     on_step: Callable[[str], None] | None = None,
 ) -> None:
     """Rebuild ``stg``, ``slv`` and ``gold`` in order, each from the layer before it.
 
+    Without ``exports`` the staging layer is taken as it is, for example as filled from uploads.
+
     If a layer fails, the finished ones stay published, it keeps its previous version, and the
     error is logged and raised. Running again is all that recovery takes. With ``strict``, a
     single rejected row is such a failure. ``on_step`` follows the progress: it is called with
@@ -50,7 +52,8 @@ def refresh_warehouse(
     try:
         for layer in warehouse.layers:
             layer.create_namespace()
-        refresh_staging(warehouse, exports)
+        if exports is not None:
+            refresh_staging(warehouse, exports)
         notify("stg")
         staged = CleanedTables(spark, partial(read_staged, warehouse))
         refresh_silver(warehouse, staged, strict=strict)
@@ -112,18 +115,24 @@ def inventory(warehouse: Warehouse, *, with_view: bool = False) -> DataFrame:
         published = layer.current()
         for table in LAYER_TABLES[layer.name]:
             if table in published:
-                tables[layer.name, table] = published.read(table)
+                tables[f"{layer.name}.{table}"] = published.read(table)
     if with_view:
         view = warehouse.spark.table(f"{warehouse.gold.namespace}.{REVENUE_VIEW}")
-        tables[warehouse.gold.name, REVENUE_VIEW] = view
-
-    def describe(layer: str, table: str, rows: DataFrame) -> DataFrame:
-        money = _CONTROL_TOTALS.get((layer, table))
-        return rows.select(
-            F.lit(layer).alias("layer"),
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-            (total(money) if money else F.lit(None).cast(TOTAL)).alias("amount"),
-        )
+        tables[f"{warehouse.gold.name}.{REVENUE_VIEW}"] = view
 
-    return union_all(describe(layer, table, rows) for (layer, table), rows in tables.items())
+    rows = union_all(
+        table.selectExpr(
+            f"'{name}' AS name", "true AS is_row", f"{_CONTROL_TOTALS.get(name, 'NULL')} AS amount"
+        )
+        for name, table in tables.items()
+    )
+    return (
+        group_by_all_of(rows, "name", tables)
+        .agg(
+            F.substring_index("name", ".", 1).alias("layer"),
+            F.substring_index("name", ".", -1).alias("table_name"),
+            F.count("is_row").alias("row_count"),
+            total("amount").alias("amount"),
+        )
+        .drop("name")
+    )

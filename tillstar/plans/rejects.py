@@ -3,14 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import functions as F
-
-from tillstar.operators.frames import union_all
-from tillstar.sources.published import Draft
-
 logger = logging.getLogger(__name__)
 
 
@@ -39,16 +34,12 @@ def rejects_table(table: str) -> str:
     return f"{table}_rejects"
 
 
-def review_rejects(draft: Draft, layer: str, tables: Iterable[str], *, strict: bool) -> None:
+def review_rejects(layer: str, tables: Mapping[str, Violations], *, strict: bool) -> None:
     """Log the rejected rows of the tables or, with ``strict``, raise :class:`RowsRejected`."""
-    rejects = union_all(
-        draft.read(rejects_table(table)).select(F.lit(table).alias("table"), "line_no")
-        for table in tables
-    )
-    counts = rejects.groupBy("table").agg(F.count("*"), F.min("line_no")).collect()
-    if not counts:
+    affected = {table: found for table, found in tables.items() if found.rows}
+    if not affected:
         return
-    finding = RowsRejected(layer, {table: Violations(rows, first) for table, rows, first in counts})
+    finding = RowsRejected(layer, affected)
     if strict:
         raise finding
     logger.warning("%s", finding)

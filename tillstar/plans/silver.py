@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators import constraints
 from tillstar.operators.concurrency import for_each
-from tillstar.operators.frames import union_all
-from tillstar.operators.staging import stage
-from tillstar.plans import cleaning
-from tillstar.plans.rejects import rejects_table, review_rejects
+from tillstar.operators.constraints import Constraints, enforce
+from tillstar.operators.dedupe import thin_out_crowds
+from tillstar.operators.frames import group_by_all_of, union_all
+from tillstar.operators.staging import stage, write_measured
+from tillstar.plans import cleaning, survivors
+from tillstar.plans.rejects import Violations, rejects_table, review_rejects
+from tillstar.plans.survivors import REJECT_COLUMNS
 from tillstar.sources.layouts import (
     CUSTOMERS,
     EXPORTS,
+    FEEDS,
     ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
@@ -41,10 +45,16 @@ COLUMNS = {
     "orders": ("order_id", "customer_id", "store_id", "order_date", "status"),
     "order_items": ("item_id", "order_id", "product_id", "quantity", "price"),
 }
-_REQUIRED = {"products": ("title",), "customers": ("name",), "order_items": ("order_id",)}
+CONSTRAINTS = {
+    "stores": Constraints(keys=("store_id",)),
+    "products": Constraints(keys=("product_id",), required=("title",)),
+    "customers": Constraints(keys=("customer_id",), required=("name",)),
+    "orders": Constraints(keys=("order_id",)),
+    "order_items": Constraints(keys=("item_id",), required=("order_id",)),
+}
 _CATALOG_COLUMNS = {
     **COLUMNS,
-    **{rejects_table(table): cleaning.REJECT_COLUMNS for table in COLUMNS},
+    **{rejects_table(table): REJECT_COLUMNS for table in COLUMNS},
     UNMATCHED_ORDERS: ("order_id", "order_nr", "customer_name"),
 }
 
@@ -69,26 +79,28 @@ class CleanedTables:
         stored = {table: published.read(table) for table in EXPORTS if table in published}
         return cls(spark, partial(read_raw, spark, source), stored)
 
-    def screened(self, layout: Layout, *, look_up: bool = True) -> cleaning.Screened:
+    def typed(self, layout: Layout, *, look_up: bool = True) -> DataFrame:
         """An export's typed rows. ``look_up`` finds an order's customer or a line's product."""
         raw = self.raw(layout)
+        if layout in FEEDS:
+            raw = thin_out_crowds(raw, layout.key, "line_no")
         if layout == ORDERS:
             lookup = cleaning.customer_lookup(self.table(CUSTOMERS)) if look_up else None
-            return cleaning.screen_orders(raw, lookup)
+            return cleaning.type_orders(raw, lookup)
         if layout == ORDER_ITEMS:
             lookup = cleaning.product_lookup(self.table(PRODUCTS)) if look_up else None
-            return cleaning.screen_order_items(raw, lookup)
+            return cleaning.type_order_items(raw, lookup)
         if layout == PRODUCTS:
-            return cleaning.screen_products(raw)
+            return cleaning.type_products(raw)
         if layout == STORES:
-            return cleaning.screen_stores(raw)
-        return cleaning.screen_customers(raw, layout)
+            return cleaning.type_stores(raw)
+        return cleaning.type_customers(raw, layout)
 
     def table(self, layout: Layout, *, look_up: bool = True) -> DataFrame:
         """A cleaned table, with the columns that trace each row back to its export."""
         if layout.table in self.stored:
             return self.stored[layout.table]
-        return self.screened(layout, look_up=look_up).accepted()
+        return survivors.accepted(self.typed(layout, look_up=look_up), layout)
 
     def materialized(self, *layouts: Layout) -> CleanedTables:
         """The same tables, with the given ones computed now for repeated use."""
@@ -110,31 +122,36 @@ def refresh_silver(
     :class:`~tillstar.plans.rejects.RowsRejected` instead and nothing is published.
     """
     with warehouse.slv.publish() as draft:
-        built = for_each(warehouse.spark, tables, partial(_write_table, draft, cleaned))
-        review_rejects(draft, warehouse.slv.name, built, strict=strict)
+        rejected = for_each(warehouse.spark, tables, partial(_write_table, draft, cleaned))
+        review_rejects(warehouse.slv.name, rejected, strict=strict)
+        enforce(draft.read, {table: CONSTRAINTS[table] for table in rejected})
     warehouse.slv.register(_CATALOG_COLUMNS)
 
 
-def _write_table(draft: Draft, cleaned: CleanedTables, table: str) -> None:
+def _write_table(draft: Draft, cleaned: CleanedTables, table: str) -> Violations:
+    """Write a table and its rejects in one pass."""
     layout = EXPORTS[table]
-    screened = cleaned.screened(layout)
-    draft.distribute(
-        screened.judged(),
-        F.when(F.col("accepted"), table).otherwise(rejects_table(table)),
-        {table: screened.rows.drop("fault").columns, rejects_table(table): cleaning.REJECT_COLUMNS},
-    )
-    written = draft.read(table)
-    constraints.enforce(
-        [
-            constraints.unique(written, table, layout.id_column),
-            *(constraints.required(written, table, name) for name in _REQUIRED.get(table, ())),
-        ]
+    typed = cleaned.typed(layout)
+    destination = F.when(F.col("accepted"), table).otherwise(rejects_table(table))
+    columns = {table: typed.drop("fault").columns, rejects_table(table): REJECT_COLUMNS}
+    rejected_line = F.when(~F.col("accepted"), F.col("line_no"))
+    _, rejected = write_measured(
+        lambda rows: draft.distribute(rows, destination, columns),
+        survivors.judged(typed, layout),
+        F.count(rejected_line),
+        F.min(rejected_line),
     )
     if layout == ORDERS:
-        unmatched = draft.replace(UNMATCHED_ORDERS, unmatched_orders(written)).count()
-        if unmatched:
-            logger.warning("%d orders name no known customer; see %s", unmatched, UNMATCHED_ORDERS)
+        _report_unmatched(draft)
     logger.info("slv.%s is built", table)
+    return Violations(*rejected)
+
+
+def _report_unmatched(draft: Draft) -> None:
+    unmatched = unmatched_orders(draft.read(ORDERS.table))
+    _, [orders] = write_measured(partial(draft.replace, UNMATCHED_ORDERS), unmatched, F.count("*"))
+    if orders:
+        logger.warning("%d orders name no known customer; see slv.%s", orders, UNMATCHED_ORDERS)
 
 
 def unmatched_orders(orders: DataFrame) -> DataFrame:
@@ -153,28 +170,27 @@ def refresh_cleaned_layer(spark: SparkSession, source: str, target: str | None =
     refresh_silver(warehouse, cleaned)
     published = warehouse.slv.current()
 
-    def account(layout: Layout) -> DataFrame:
+    def fates(layout: Layout) -> Iterator[DataFrame]:
+        table = layout.table
         raw_fate = F.when(cleaning.has_key(layout), "keyed").otherwise("skipped")
-        fates = union_all(
-            [
-                cleaned.raw(layout).select(raw_fate.alias("fate")),
-                published.read(rejects_table(layout.table)).selectExpr("'rejected' AS fate"),
-                published.read(layout.table).selectExpr("'written' AS fate"),
-            ]
-        )
-        keyed, skipped, rejected, written = (
-            F.count_if(F.col("fate") == fate) for fate in ("keyed", "skipped", "rejected", "written")
-        )
-        return fates.select(
-            F.lit(layout.table).alias("table_name"),
-            (keyed + skipped).alias("rows_read"),
-            skipped.alias("rows_skipped"),
-            (keyed - rejected - written).alias("rows_repeated"),
-            rejected.alias("rows_rejected"),
-            written.alias("rows_written"),
-        )
-
-    return union_all(map(account, EXPORTS.values()))
+        for rows, fate in (
+            (cleaned.raw(layout), raw_fate),
+            (published.read(rejects_table(table)), F.lit("rejected")),
+            (published.read(table), F.lit("written")),
+        ):
+            yield rows.select(F.lit(table).alias("table_name"), fate.alias("fate"))
+
+    keyed, skipped, rejected, written = (
+        F.count_if(F.col("fate") == fate) for fate in ("keyed", "skipped", "rejected", "written")
+    )
+    rows = union_all(chain.from_iterable(map(fates, EXPORTS.values())))
+    return group_by_all_of(rows, "table_name", EXPORTS).agg(
+        (keyed + skipped).alias("rows_read"),
+        skipped.alias("rows_skipped"),
+        (keyed - rejected - written).alias("rows_repeated"),
+        rejected.alias("rows_rejected"),
+        written.alias("rows_written"),
+    )
 
 
 def clean_stores(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -1,5 +1,5 @@
 -- uses: facts
-SELECT row_number() OVER (ORDER BY date_key NULLS FIRST, item_id) AS sales_key,
+SELECT row_number() OVER (ORDER BY item_id) AS sales_key,
     order_id, item_id, customer_key, product_key, store_key, date_key,
     order_status, quantity, unit_price, line_total
 FROM facts

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import union_all
-from tillstar.plans.cleaning import REJECT_COLUMNS
 from tillstar.plans.gold import OVERSIZED
 from tillstar.plans.silver import CleanedTables
+from tillstar.plans.survivors import REJECT_COLUMNS, judged
 from tillstar.sources.layouts import EXPORTS, ORDER_ITEMS, ORDERS, STORES, Layout
 from tillstar.sources.warehouse import table_group_at
 
@@ -24,7 +24,7 @@ def rejected_rows(spark: SparkSession, source: str, target: str | None = None) -
     cleaned = CleanedTables.from_raw(spark, source)
 
     def rejects(layout: Layout) -> DataFrame:
-        rows = cleaned.screened(layout, look_up=False).judged()
+        rows = judged(cleaned.typed(layout, look_up=False), layout)
         if layout == ORDER_ITEMS:
             oversized = F.col("accepted") & F.isnotnull("oversized_qty")
             rows = rows.withColumns(

@@ -36,4 +36,4 @@ def sales_wide_export(spark: SparkSession, source: str, target: str | None = Non
     with export.publish() as draft:
         # Rebalancing gives a small month one file and splits a large one over many tasks.
         draft.replace(WIDE_TABLE, wide.hint("rebalance", "month_start"), ["month_start"])
-    return export.current().read(WIDE_TABLE)
+    return export.current().read(WIDE_TABLE).select(*wide.columns)

@@ -1,15 +1,15 @@
 """Read a CSV export as text, keeping every row's place in it.
 
-An export is one file, or a folder of that name whose files follow each other in name order
-(``part-2`` before ``part-10``). Every file starts with a header line, which is skipped.
+An export is one uncompressed file, or a folder of that name whose files follow each other in
+name order (``part-2`` before ``part-10``). Every file starts with a header line, which is skipped.
 
-Values may hold line breaks, so a byte range alone does not tell where its records start.
-Small files are read whole, one per row, without a shuffle. Large files are read in blocks by
-many tasks, after a first pass has counted the quotes before each block.
+Values may hold line breaks, so a byte range alone does not tell where its records start, and
+Spark's CSV reader gives such a file to a single task. Here only small files are read whole.
+Large ones are read line by line by many tasks, and the few lines that share a record are joined
+up afterwards.
 
-A *piece* is a small file or a block, named by its byte offset in the whole export. A row's
-``line_no`` is its piece plus its number in the piece: unique and ordered, with gaps between
-pieces.
+A row's ``line_no`` counts on from the byte offset at which its file starts in the whole export.
+That makes it unique and ordered, with gaps.
 """
 
 from __future__ import annotations
@@ -18,12 +18,14 @@ import re
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import csv_text
 from tillstar.operators.frames import small_table
-from tillstar.operators.ranking import running_total
+from tillstar.operators.joins import join_lookup
+from tillstar.operators.ranking import number_in_order, running_total
+from tillstar.operators.staging import stage
 from tillstar.sources.filesystem import Entry, Location
 from tillstar.sources.layouts import Layout
 
@@ -37,23 +39,24 @@ class MalformedExport(ValueError):
 def read_export(
     spark: SparkSession, folder: str, layout: Layout, *, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The export's rows: ``line_no``, the layout's text columns, ``received_at`` and ``piece``.
+    """The export's rows: ``line_no``, the layout's text columns and ``received_at``.
 
     ``received_at`` is when the file was last written. A record with the wrong number of fields,
     text that is not UTF-8 or a quote that is never closed fails the job that reads the rows.
     """
     path = f"{folder}/{layout.file_name}"
-    location = Location(spark, path)
-    files = sorted((entry for entry in location.entries() if entry.is_file), key=_name_order)
+    files = sorted((e for e in Location(spark, path).entries() if e.is_file), key=_name_order)
+    if not any(file.size for file in files):
+        raise MalformedExport(f"{path} is missing or lacks even its header line")
     starts = accumulate((file.size for file in files), initial=0)
     file_starts = small_table(
         spark, zip((file.name for file in files), starts), "file_name string, file_start bigint"
     )
-    records = _records_of_small_files(spark, path, file_starts, whole_file_bytes)
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    records = _records_of_files(spark.read.text(path, wholetext=True).where(is_small), file_starts)
     if any(file.size > whole_file_bytes for file in files):
-        records = records.unionByName(
-            _records_of_large_files(spark, path, file_starts, whole_file_bytes)
-        )
+        lines = _numbered_lines(spark.read.text(path).where(~is_small), file_starts)
+        records = records.unionByName(_records_of_lines(lines))
     return _to_columns(records, layout)
 
 
@@ -62,88 +65,72 @@ def _name_order(file: Entry) -> list[str | int]:
     return [int(chunk) if index % 2 else chunk for index, chunk in enumerate(chunks)]
 
 
-def _records_of_small_files(
-    spark: SparkSession, path: str, file_starts: DataFrame, max_bytes: int
-) -> DataFrame:
-    bodies = (
-        spark.read.text(path, wholetext=True)
-        .where(F.col("_metadata.file_size") <= max_bytes)
-        .select(
-            "_metadata.file_name",
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.validate_utf8("value").alias("content"),
-        )
-        .join(file_starts, "file_name", "left")
-        .withColumn("body", csv_text.file_body(F.col("content")))
+def _located(texts: DataFrame, file_starts: DataFrame, *more: Column) -> DataFrame:
+    named = texts.select(
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.validate_utf8("value").alias("text"),
+        *more,
     )
+    return join_lookup(named, file_starts, "file_name")
+
+
+def _records_of_files(files: DataFrame, file_starts: DataFrame) -> DataFrame:
     body = F.col("body")
     records = F.when(
         csv_text.has_open_quote(body), _fail("A quote is never closed in %s", F.col("file_name"))
     ).otherwise(csv_text.split_records(body))
-    return bodies.select(
-        F.col("file_start").alias("piece"),
-        "received_at",
-        F.posexplode(records).alias("index", "record"),
-    ).select("piece", F.expr("piece + index + 1").alias("line_no"), "received_at", "record")
+    return (
+        _located(files, file_starts)
+        .withColumn("body", csv_text.file_body(F.col("text")))
+        .select("file_start", "received_at", F.posexplode(records).alias("index", "record"))
+        .selectExpr("file_start + index + 1 AS line_no", "received_at", "record")
+    )
 
 
-def _records_of_large_files(
-    spark: SparkSession, path: str, file_starts: DataFrame, min_bytes: int
-) -> DataFrame:
-    lines = (
-        spark.read.text(path)
-        .where(F.col("_metadata.file_size") > min_bytes)
-        .select(
-            "_metadata.file_name",
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.monotonically_increasing_id().alias("slot"),
-            F.validate_utf8("value").alias("line"),
-            csv_text.has_open_quote(F.col("value")).cast("int").alias("toggle"),
-        )
-    )
-    so_far = Window.partitionBy("piece").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
-    toggles_before = F.col("toggles_before_block") + F.sum("toggle").over(so_far) - F.col("toggle")
-    starts_record = F.col("toggles_before") % 2 == 0
-    placed = (
-        lines.join(_quoting_at_block_starts(lines, file_starts, path), ["file_name", "block"])
-        .withColumn("is_header", (F.col("block") == 0) & (F.row_number().over(so_far) == 1))
-        .where(~F.col("is_header"))
-        .withColumn("toggles_before", toggles_before)
-        .withColumn("line_no", F.col("piece") + F.count_if(starts_record).over(so_far))
+def _numbered_lines(lines: DataFrame, file_starts: DataFrame) -> DataFrame:
+    """The lines below the headers, with a ``line_no`` that has no gaps within a file.
+
+    They are stored first, because Spark may cut a file into other blocks on another pass.
+    """
+    block = F.col("_metadata.file_block_start").alias("block")
+    slot = F.monotonically_increasing_id().alias("slot")
+    stored = stage(_located(lines, file_starts, block, slot), "lines")
+    blocks = stored.groupBy("file_start", "block").agg(
+        F.min("slot").alias("first_slot"), F.count("*").alias("lines")
     )
-    is_whole_record = starts_record & (F.col("toggle") == 0)
-    single_line = placed.where(is_whole_record).select(
-        "piece", "line_no", "received_at", F.col("line").alias("record")
+    blocks = running_total(blocks, ["file_start", "block"], "lines", "lines_so_far").rows
+    blocks = blocks.withColumn("before_block", F.expr("lines_so_far - lines"))
+    files = blocks.groupBy("file_start").agg(F.min("before_block").alias("before_file"))
+    shifts = blocks.join(files, "file_start").selectExpr(
+        "file_start", "block", "file_start + before_block - before_file - first_slot AS shift"
     )
-    # The lines from one toggle to the next make up one record, possibly across blocks.
-    in_order = F.sort_array(F.collect_list(F.struct("piece", "slot", "line")))
-    multi_line = (
-        placed.where(~is_whole_record)
-        .groupBy(F.shiftright("toggles_before", 1).alias("span"))
-        .agg(
-            *(F.min(name).alias(name) for name in ("piece", "line_no", "received_at")),
-            F.array_join(in_order["line"], "\n").alias("record"),
-        )
-        .drop("span")
+    return (
+        stored.join(stage(shifts, "blocks"), ["file_start", "block"])
+        .where("slot + shift > file_start")
+        .selectExpr("slot + shift AS line_no", "file_name", "received_at", "text")
     )
-    return single_line.unionByName(multi_line)
 
 
-def _quoting_at_block_starts(lines: DataFrame, file_starts: DataFrame, path: str) -> DataFrame:
-    """Per block, how many earlier lines toggle quoting. Odd means it starts inside a value."""
-    in_header = F.when(F.col("block") == 0, F.min_by("toggle", "slot")).otherwise(0)
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg((F.sum("toggle") - in_header).alias("toggles"))
-        .join(file_starts, "file_name")
-        .withColumn("piece", F.col("file_start") + F.col("block"))
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """A record of several lines starts and ends on a line with an odd number of quotes."""
+    odd_lines = lines.where(csv_text.has_open_quote(F.col("text"))).select("line_no", "file_name")
+    ends = number_in_order(odd_lines, ["line_no"], "end_no").rows
+    unclosed = ends.groupBy("file_name").count().where("count % 2 = 1").first()
+    if unclosed:
+        raise MalformedExport(f"A quote is never closed in {unclosed.file_name}")
+    spans = ends.groupBy(F.expr("(end_no + 1) DIV 2")).agg(
+        F.min("line_no").alias("first"), F.max("line_no").alias("last")
+    )
+    shared = stage(spans.selectExpr("first", "explode(sequence(first, last)) AS line_no"), "spans")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    joined_up = (
+        lines.join(shared, "line_no")
+        .groupBy("first", "received_at")
+        .agg(F.array_join(in_order["text"], "\n"))
     )
-    blocks, toggles = running_total(blocks, ["piece"], "toggles", "toggles_so_far")
-    blocks = blocks.withColumn("toggles_before_block", F.col("toggles_so_far") - F.col("toggles"))
-    if toggles % 2 or not blocks.where("block = 0 AND toggles_before_block % 2 = 1").isEmpty():
-        raise MalformedExport(f"A quote is never closed in {path}")
-    return blocks.select("file_name", "block", "piece", "toggles_before_block")
+    single = lines.join(shared, "line_no", "left_anti").select("line_no", "received_at", "text")
+    return single.union(joined_up).withColumnRenamed("text", "record")
 
 
 def _to_columns(records: DataFrame, layout: Layout) -> DataFrame:
@@ -161,7 +148,7 @@ def _to_columns(records: DataFrame, layout: Layout) -> DataFrame:
         csv_text.field_value(F.get(fields, index)).alias(name)
         for index, name in enumerate(layout.columns)
     ]
-    return checked.select("line_no", *values, "received_at", "piece")
+    return checked.select("line_no", *values, "received_at")
 
 
 def _fail(message: str, *details: Column) -> Column:

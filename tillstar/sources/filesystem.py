@@ -20,8 +20,8 @@ class Location:
     """A path on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -57,9 +57,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Make a new small file appear whole; raise ``FileExistsError`` if the name is taken."""
-        pending = self._spark._jvm.org.apache.hadoop.fs.Path(
-            self._path.getParent(), f"_pending-{uuid.uuid4().hex}"
-        )
+        pending = self._new_path(self._path.getParent(), f"_pending-{uuid.uuid4().hex}")
         stream = self._fs.create(pending, False)
         try:
             stream.write(text.encode())

@@ -61,4 +61,6 @@ STORES = Layout("stores", ("store_id", "title", "city", "region"), "store_id")
 CUSTOMER_UPDATES = Layout("customer_updates", CUSTOMERS.columns, "customer_id", timed=True)
 
 EXPORTS = {layout.table: layout for layout in (CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, STORES)}
+# The exports whose rows may be sent again; the first row of a key counts.
+FEEDS = (ORDERS, ORDER_ITEMS)
 WIDEST = max(len(layout.columns) for layout in EXPORTS.values())

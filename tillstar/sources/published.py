@@ -18,6 +18,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,17 +49,22 @@ class Snapshot:
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
 
+    def schema(self, table: str) -> StructType:
+        """The table's columns."""
+        return StructType.fromJson(self._entry(table)["schema"])
+
     def folders(self, table: str) -> list[str]:
         """The folders that hold the table, oldest first."""
-        if table not in self:
-            raise LookupError(f"No table {table!r} is published in {self.root}")
-        return [f"{self.root}/data/{part['path']}" for part in self._tables[table]["parts"]]
+        return [f"{self.root}/data/{part['path']}" for part in self._entry(table)["parts"]]
 
     def read(self, table: str, parts: slice = slice(None)) -> DataFrame:
-        """The table, or a slice of its folders."""
-        folders = self.folders(table)[parts]
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+        """The table, or a slice of its folders. Partition columns come last."""
+        return self.spark.read.schema(self.schema(table)).parquet(*self.folders(table)[parts])
+
+    def _entry(self, table: str) -> dict[str, Any]:
+        if table not in self:
+            raise LookupError(f"No table {table!r} is published in {self.root}")
+        return self._tables[table]
 
 
 class Draft(Snapshot):
@@ -93,7 +99,9 @@ class Draft(Snapshot):
         append: bool = False,
     ) -> None:
         """Fill several tables in one pass over the rows. ``columns`` lists each table's own."""
-        path = self._write(next(iter(columns)), rows.withColumn("table", table_of_row), ["table"])
+        wanted = dict.fromkeys(chain.from_iterable(columns.values()))
+        routed = rows.select(*wanted, table_of_row.alias("table"))
+        path = self._write(next(iter(columns)), routed, ["table"])
         for table, names in columns.items():
             if append:
                 self._merge_small_folders(table, None)
@@ -112,6 +120,8 @@ class Draft(Snapshot):
 
     def _attach(self, table: str, schema: StructType, path: str, *, append: bool) -> None:
         parts = self._tables[table]["parts"] if append and table in self else []
+        if parts and set(schema.names) != set(self.schema(table).names):
+            raise ValueError(f"Cannot append to {table}, whose columns are not {schema.names}")
         self._tables[table] = {
             "schema": schema.jsonValue(),
             "parts": [*parts, {"path": path, "generation": 0}],

@@ -24,6 +24,7 @@ UPLOADS_SCHEMA = StructType(
     ]
 )
 FIELDS = tuple(f"field_{number}" for number in range(1, WIDEST + 1))
+FINDINGS = ("verdict", "record_count", "bad_records", "first_bad_record")
 OK = "ok"
 
 
@@ -66,18 +67,16 @@ def validate(files: DataFrame) -> DataFrame:
     )
 
 
-def records(validated: DataFrame) -> DataFrame:
-    """One row per record of the ``ok`` files, with its ``table_name`` and numbered fields."""
-    loadable = F.when(F.col("verdict") == OK, csv_text.split_records(F.col("body")))
-    exploded = validated.select(
-        "file_id", "file_name", "received_at", F.posexplode(loadable).alias("index", "record")
-    ).withColumn("fields", csv_text.split_fields(F.col("record")))
-    return exploded.select(
-        "file_id",
-        (F.col("index") + 1).cast("bigint").alias("record_no"),
-        F.substring_index("file_name", ".", 1).alias("table_name"),
+def files_and_records(validated: DataFrame) -> DataFrame:
+    """A row for every file, with ``record_no`` 0, and one with the fields of each ``ok`` record."""
+    loadable = F.when(F.col("verdict") == OK, F.col("body")).otherwise("")
+    records = F.array_prepend(csv_text.split_records(loadable), F.lit(""))
+    of_file = ("file_id", "file_name", *FINDINGS, "received_at")
+    exploded = validated.select(*of_file, F.posexplode(records).alias("index", "record"))
+    return exploded.withColumn("fields", csv_text.split_fields(F.col("record"))).select(
+        *of_file,
+        F.col("index").cast("bigint").alias("record_no"),
         *(csv_text.field_value(F.get("fields", at)).alias(name) for at, name in enumerate(FIELDS)),
-        "received_at",
     )
 
 

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tillstar.operators.staging import scratch_folder
 from tillstar.sources.published import TableGroup
@@ -33,13 +34,15 @@ class Layer(TableGroup):
         """
         self.create_namespace()
         snapshot = self.current()
+        listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").collect()
+        known = {row.tableName for row in listed}
         for table in (table for table in columns if table in snapshot):
             name = f"{self.namespace}.{table}"
-            ddl = snapshot.read(table).select(*columns[table]).schema.toDDL()
             (location,) = map(_quoted, snapshot.folders(table))
-            if self.spark.catalog.tableExists(name):
+            if table in known:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             else:
+                ddl = StructType([snapshot.schema(table)[c] for c in columns[table]]).toDDL()
                 self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION {location}")
 
 

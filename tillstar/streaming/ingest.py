@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.periods import month_start, utc_day
-from tillstar.operators.frames import union_all
-from tillstar.plans.bronze import FILE_COLUMNS, REFUSED_FILES, stage_records
+from tillstar.plans.bronze import LOADED_FILES, REFUSED_FILES, stage_uploads
 from tillstar.sources import uploads
-from tillstar.sources.layouts import EXPORTS
-from tillstar.sources.published import Draft, Snapshot
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.runner import CATCH_UP, Pace, read_table_stream, run
 
-LOADED_FILES = "loaded_files"
-
 
 def ingest_files(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
@@ -26,32 +23,15 @@ def ingest_files(
     Returns the files and records taken in so far, per file name and UTC month of arrival.
     """
     files = read_table_stream(spark, source, uploads.UPLOADS_TABLE, uploads.UPLOADS_SCHEMA, pace)
-    return _monthly_intake(run(files, Warehouse.at(spark, target).stg, _stage_batch, pace))
-
-
-def _stage_batch(draft: Draft, files: DataFrame) -> None:
-    validated = uploads.validate(files)
-    stage_records(draft, validated, append=True)
-    listed = (*FILE_COLUMNS, "received_at")
-    draft.distribute(
-        validated.select(*listed),
-        F.when(F.col("verdict") == uploads.OK, LOADED_FILES).otherwise(REFUSED_FILES),
-        {LOADED_FILES: listed, REFUSED_FILES: listed},
-        append=True,
-    )
-
-
-def _monthly_intake(staged: Snapshot) -> DataFrame:
-    sources = [
-        ("files_loaded", LOADED_FILES, F.col("file_name")),
-        ("files_refused", REFUSED_FILES, F.col("file_name")),
-        *(("records_loaded", table, F.lit(layout.file_name)) for table, layout in EXPORTS.items()),
-    ]
-    counted = union_all(
-        staged.read(table).select(F.lit(measure).alias("measure"), name.alias("file_name"), "received_at")
-        for measure, table, name in sources
-    )
-    measures = dict.fromkeys(measure for measure, _, _ in sources)
-    return counted.groupBy("file_name", month_start(utc_day("received_at")).alias("month_start")).agg(
-        *(F.count_if(F.col("measure") == measure).alias(measure) for measure in measures)
+    staged = run(files, Warehouse.at(spark, target).stg, partial(stage_uploads, append=True), pace)
+    is_loaded = F.col("verdict") == uploads.OK
+    return (
+        staged.read(LOADED_FILES)
+        .unionByName(staged.read(REFUSED_FILES))
+        .groupBy("file_name", month_start(utc_day("received_at")).alias("month_start"))
+        .agg(
+            F.count_if(is_loaded).alias("files_loaded"),
+            F.count_if(~is_loaded).alias("files_refused"),
+            F.sum(F.when(is_loaded, F.col("record_count")).otherwise(0)).alias("records_loaded"),
+        )
     )

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.parsing import parse_date
 from tillstar.functions.periods import quarter_index, utc_day
-from tillstar.incremental.feeds import merge_first_rows
+from tillstar.incremental.feeds import log_delivery
 from tillstar.incremental.keyed import KeyedTable, rows_with_ids
 from tillstar.operators.staging import stage
-from tillstar.plans import cleaning
-from tillstar.plans.cleaning import Screened
+from tillstar.plans import cleaning, survivors
 from tillstar.plans.mart import sales
 from tillstar.plans.silver import COLUMNS, CleanedTables
 from tillstar.sources.layouts import CUSTOMERS, ORDERS
@@ -37,10 +36,10 @@ def clean_orders(
     customer_ids = _customer_ids(spark, source)
 
     def apply_batch(draft: Draft, raw: DataFrame) -> None:
-        before, after = merge_first_rows(draft, cleaning.screen_orders(raw, customer_ids))
-        judged = stage(Screened(ORDERS, after).judged(), "judged-orders")
+        before, after = log_delivery(draft, ORDERS, cleaning.type_orders(raw, customer_ids))
+        judged = stage(survivors.judged(after, ORDERS), "judged-orders")
         accepted = judged.where("accepted").select(*COLUMNS["orders"], "line_no")
-        rejected = judged.where("NOT accepted").select(*cleaning.REJECT_COLUMNS)
+        rejected = judged.where("NOT accepted").select(*survivors.REJECT_COLUMNS)
         CLEAN_ORDERS.upsert(draft, accepted, replacing=before.where(F.isnotnull("order_id")))
         REJECTED_ORDERS.upsert(draft, rejected, replacing=before)
 
@@ -64,18 +63,20 @@ def daily_intake_monitor(
     arrival_day = utc_day("received_at").alias("arrival_day")
     has_key = cleaning.has_key(ORDERS)
     order_date = parse_date(F.col("order_date"))
+    is_late = F.datediff("arrival_day", "order_date") > late_after_days
 
     def apply_batch(draft: Draft, raw: DataFrame) -> None:
-        rows = raw.select("line_no", "order_nr", arrival_day, order_date.alias("order_date"))
+        rows = raw.select("order_nr", arrival_day, order_date.alias("order_date"))
         arrived = rows.groupBy("arrival_day").agg(
             F.count("*").alias("row_count"),
             F.count_if(~has_key).alias("keyless_rows"),
             F.count_if(has_key).alias("resent_rows"),
             F.count_if(F.isnull("order_date")).alias("undated_rows"),
-            F.count_if(F.datediff("arrival_day", "order_date") > late_after_days).alias("late_rows"),
+            F.count_if(is_late).alias("late_rows"),
         )
-        keys = cleaning.with_typed_key(rows.where(has_key).drop("order_date"), ORDERS)
-        firsts = merge_first_rows(draft, Screened(ORDERS, cleaning.drop_resends(keys, ORDERS)))
+        keys = cleaning.type_orders(raw).select("line_no", "order_id", "spelling", arrival_day)
+        logged = log_delivery(draft, ORDERS, keys)
+        firsts = logged.map(lambda known: survivors.drop_resends(known, ORDERS))
         credits = firsts.signed().groupBy("arrival_day").agg((-F.sum("sign")).alias("resent_rows"))
         changes = arrived.unionByName(credits, allowMissingColumns=True)
         add_to_totals(draft, DAILY_INTAKE, "arrival_day", changes)
@@ -94,12 +95,12 @@ def repeat_customers(
     """
     customer_ids = _customer_ids(spark, source)
 
-    def counted(first_rows: DataFrame) -> DataFrame:
-        orders = Screened(ORDERS, first_rows).accepted().withColumnRenamed("status", "order_status")
+    def counted(logged: DataFrame) -> DataFrame:
+        orders = survivors.accepted(logged, ORDERS).withColumnRenamed("status", "order_status")
         return sales(orders, "customer_id", "order_date").select("customer_id", "order_date")
 
     def apply_batch(draft: Draft, raw: DataFrame) -> None:
-        change = merge_first_rows(draft, cleaning.screen_orders(raw, customer_ids)).map(counted)
+        change = log_delivery(draft, ORDERS, cleaning.type_orders(raw, customer_ids)).map(counted)
         signed = change.signed().withColumnRenamed("sign", "orders")
         touched = draft.append(ORDER_DAYS, _net_order_days(signed), _net_order_days)
         days = _net_order_days(rows_with_ids(draft.read(ORDER_DAYS), touched, "customer_id"))

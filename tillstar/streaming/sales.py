@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import total
 from tillstar.functions.parsing import parse_id
 from tillstar.functions.periods import month_start
-from tillstar.incremental.feeds import merge_sales
+from tillstar.incremental.feeds import Change, facts_of, log_sales
 from tillstar.incremental.keyed import KeyedTable
 from tillstar.operators.staging import stage
 from tillstar.plans import cleaning
@@ -49,11 +49,12 @@ def _book_revenue(draft: Draft, batch: DataFrame) -> None:
     def rows_of(layout: Layout) -> DataFrame:
         return batch.where(F.col("feed") == layout.table).select(*layout.raw_schema.names)
 
-    facts = merge_sales(
+    orders, lines = log_sales(
         draft,
-        cleaning.screen_orders(rows_of(ORDERS)),
-        cleaning.screen_order_items(rows_of(ORDER_ITEMS)),
+        cleaning.type_orders(rows_of(ORDERS)),
+        cleaning.type_order_items(rows_of(ORDER_ITEMS)),
     )
+    facts = Change(facts_of(orders.before, lines.before), facts_of(orders.after, lines.after))
     changes = (
         sales(facts.signed(), "order_date")
         .groupBy(month_start("order_date").alias("month_start"))
