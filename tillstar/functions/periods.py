@@ -27,6 +27,11 @@ def quarter_start(day: Column | str) -> Column:
     return F.trunc(day, "quarter")
 
 
+def month_index(day: Column | str) -> Column:
+    """A number for the day's month that rises by one per month, also across year ends."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def quarter_index(day: Column | str) -> Column:
     """A number for the day's quarter that rises by one per quarter, also across year ends."""
     return F.year(day) * 4 + F.quarter(day)

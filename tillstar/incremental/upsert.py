@@ -1,4 +1,4 @@
-"""Two ways to take in later customer deliveries: overwrite the dimension, or keep its history.
+"""Merge later customer deliveries into the dimension while its surrogate keys stay stable.
 
 Updates are cleaned like the customer master, except that an id may come many times. Each update
 is the customer's whole new state.
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillstar.incremental.keyed import KeyedTable
 from tillstar.operators.dedupe import first_per_key
-from tillstar.operators.joins import join_lookup
 from tillstar.operators.ranking import number_in_order
 from tillstar.operators.staging import stage
 from tillstar.plans import gold
@@ -24,7 +23,6 @@ from tillstar.sources.warehouse import table_group_at
 ATTRIBUTES = ("full_name", "city", "customer_type", "registration_date")
 DIMENSION = KeyedTable("dim_customer", "customer_id")
 REJECTED_UPDATES = KeyedTable("customer_updates_rejects", "line_no")
-HISTORY = "dim_customer_history"
 
 
 def dim_customer_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -39,7 +37,7 @@ def dim_customer_upsert(spark: SparkSession, source: str, target: str | None = N
         store_dimension(tables, gold.build_dimension(cleaned, "dim_customer"))
     merge_updates(tables, cleaned.raw(CUSTOMER_UPDATES))
     change = (
-        F.when(F.isnull("as_of") | (F.col("original") == _state()), "unchanged")
+        F.when(F.isnull("as_of") | (F.col("original") == customer_state()), "unchanged")
         .when(F.isnull("original"), "inserted")
         .otherwise("updated")
     )
@@ -56,7 +54,7 @@ def store_dimension(tables: TableGroup, dimension: DataFrame) -> None:
     untouched = dimension.withColumns(
         {
             "as_of": F.lit(None).cast("struct<received_at: timestamp_ltz, line_no: bigint>"),
-            "original": F.when(F.lit(False), _state()),
+            "original": F.when(F.lit(False), customer_state()),
         }
     )
     with tables.publish() as draft:
@@ -71,14 +69,15 @@ def merge_updates(tables: TableGroup, raw_updates: DataFrame) -> None:
     """
     updates = type_customers(raw_updates, CUSTOMER_UPDATES)
     latest = first_per_key(
-        _valid(updates), ["customer_id"], [F.desc("received_at"), F.desc("line_no")]
+        valid_updates(updates), ["customer_id"], [F.desc("received_at"), F.desc("line_no")]
     ).select("customer_id", *ATTRIBUTES, F.struct("received_at", "line_no").alias("as_of"))
+    original = F.when(F.isnull("as_of"), customer_state()).otherwise(F.col("original"))
     with tables.publish() as draft:
         stored = DIMENSION.read(draft).select(
             "customer_id",
             "customer_key",
             F.col("as_of").alias("stored_as_of"),
-            F.when(F.isnull("as_of"), _state()).otherwise(F.col("original")).alias("original"),
+            original.alias("original"),
         )
         newer = stage(
             latest.join(stored, "customer_id", "left")
@@ -97,56 +96,11 @@ def merge_updates(tables: TableGroup, raw_updates: DataFrame) -> None:
         draft.notes["last_key"] += added
 
 
-def dim_customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish and return every version of each customer with its period of validity.
-
-    The master row is version 1 and has no ``valid_from``. An update starts a version if it
-    changes a value; of updates received at the same instant only the last counts.
-    """
-    cleaned = CleanedTables.open(spark, source)
-    valid = _valid(cleaned.typed(CUSTOMER_UPDATES))
-    updates = first_per_key(valid, ["customer_id", "received_at"], [F.desc("line_no")])
-    states = (
-        gold.master_attributes(cleaned, "dim_customer")
-        .unionByName(updates, allowMissingColumns=True)
-        .select("customer_id", F.col("received_at").alias("valid_from"), _state().alias("state"))
-    )
-    tables = table_group_at(spark, target, "customer-history")
-    with tables.publish() as draft:
-        draft.replace(HISTORY, _versions(states))
-    return tables.current().read(HISTORY)
-
-
-def _versions(states: DataFrame) -> DataFrame:
-    """Number the changes of state per customer, and end each where the next begins.
-
-    Neighbours are found by their place in one global order rather than with a window per
-    customer, so a customer with a flood of updates is still spread over many tasks.
-    """
-    in_time = number_in_order(states, ["customer_id", "valid_from"], "place").rows
-    changes = _with_neighbour(in_time, -1, "state", "earlier").where("NOT state <=> earlier")
-    versions = number_in_order(changes.drop("earlier"), ["place"], "place").rows
-    first_places = versions.groupBy("customer_id").agg(F.min("place").alias("first_place"))
-    closed = _with_neighbour(versions, 1, "valid_from", "valid_to")
-    return join_lookup(closed, first_places, "customer_id").select(
-        "customer_id",
-        F.expr("int(place - first_place + 1)").alias("version_no"),
-        "state.*",
-        "valid_from",
-        "valid_to",
-        F.isnull("valid_to").alias("is_current"),
-    )
-
-
-def _with_neighbour(rows: DataFrame, step: int, column: str, name: str) -> DataFrame:
-    """Add, as ``name``, the column of the same customer's row ``step`` places away."""
-    neighbours = rows.select("customer_id", F.col("place") - step, column)
-    return rows.join(neighbours.toDF("customer_id", "place", name), ["customer_id", "place"], "left")
-
-
-def _valid(updates: DataFrame) -> DataFrame:
-    return updates.where(F.isnull("fault")).withColumnRenamed("name", "full_name")
+def valid_updates(typed: DataFrame) -> DataFrame:
+    """The typed updates without a fault, under the dimension's column names."""
+    return typed.where(F.isnull("fault")).withColumnRenamed("name", "full_name")
 
 
-def _state() -> Column:
+def customer_state() -> Column:
+    """Everything about a customer that an update replaces."""
     return F.struct(*ATTRIBUTES)

@@ -65,7 +65,7 @@ def learned_customer_linkage(spark: SparkSession, source: str) -> DataFrame:
     profiles, account_count = number_in_order(_profiles(accounts, visits), ["customer_id"], "place")
     score = _learn(certain, profiles, account_count, visits, towns)
     readings = _readings(doubtful, names, certain.count())
-    fields = _fields(profiles, readings, visits, towns, score)
+    fields = _fields(_under_aliases(profiles, readings), visits, towns, score)
     return _best_links(doubtful, readings, fields, towns)
 
 
@@ -84,7 +84,10 @@ def _inputs(cleaned: CleanedTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     town = F.lower(strip_to_null(F.col("city")))
     masters = {
         "accounts": cleaned.table(CUSTOMERS).select(
-            "customer_id", _plain_name(F.col("name")).alias("text"), town.alias("home"), "customer_type"
+            "customer_id",
+            _plain_name(F.col("name")).alias("text"),
+            town.alias("home"),
+            "customer_type",
         ),
         "towns": cleaned.table(STORES).select("store_id", town.alias("town")),
     }
@@ -178,50 +181,52 @@ def _readings(doubtful: DataFrame, names: DataFrame, certain_orders: int) -> Dat
     return readings.select("text", "alias", "name_match", weight.alias("name_weight"))
 
 
+def _under_aliases(profiles: DataFrame, readings: DataFrame) -> DataFrame:
+    """The accounts once per alias in use: the name itself, or an abbreviation marked by a dot."""
+    name = F.col("text")
+    short_forms = F.transform(_abbreviations(name), lambda form: F.concat(form, F.lit(".")))
+    aliased = profiles.withColumn("alias", F.explode(F.array_append(short_forms, name)))
+    in_use = readings.select("alias").distinct()
+    return stage(join_lookup(aliased, in_use, "alias", "left_semi"), "aliases")
+
+
 def _fields(
-    profiles: DataFrame, readings: DataFrame, visits: DataFrame, towns: DataFrame, score: LinearScore
+    aliased: DataFrame, visits: DataFrame, towns: DataFrame, score: LinearScore
 ) -> DataFrame:
-    """Per alias, kind of order and scope: the best account, and the odds that the scope adds."""
-    short_forms = F.transform(_abbreviations(F.col("text")), lambda form: F.concat(form, F.lit(".")))
-    aliased = profiles.withColumn("alias", F.explode(F.array_append(short_forms, F.col("text"))))
-    anywhere = join_lookup(aliased, readings.select("alias").distinct(), "alias", "left_semi")
-    anywhere = anywhere.withColumn("is_bulk", F.explode(F.lit([False, True])))
-    at_store = join_lookup(anywhere.join(visits, "customer_id"), towns, "store_id")
-
-    def scoped(rows: DataFrame, scope: Column, forget: str | None) -> DataFrame:
-        """Score the rows, and again without the piece of evidence that the scope contributes."""
-        scored = _with_features(rows).withColumns({"odds": F.exp(score.log_odds()), "scope": scope})
-        known_before = F.lit(0)
-        if forget:
-            scored = _with_features(scored.withColumn(forget, F.lit(None)))
-            known_before = F.exp(score.log_odds())
-        return scored.select(
-            *("alias", "is_bulk", "scope", "customer_id", "odds"),
-            (F.col("odds") - known_before).alias("added_odds"),
-            F.lit(0 if forget else 1).alias("accounts"),
-        )
+    """Per alias, kind of order and scope: the best account, and the odds that the scope adds.
 
-    no_evidence = {"visits": F.lit(None), "town": F.lit(None)}
+    An account is scored anywhere, in its home town and at each store it has ordered at. What a
+    scope adds is the difference that its own piece of evidence makes to the odds.
+    """
     everywhere, in_town, in_store = _scopes()
+    at_store = join_lookup(aliased.join(visits, "customer_id"), towns, "store_id")
+    places = (
+        at_store.withColumn("scope", in_store),
+        aliased.withColumn("town", F.col("home")).withColumn("scope", in_town),
+        aliased.withColumn("scope", everywhere),
+    )
+    scoped = union_all(places, fill_missing=True).withColumn(
+        "is_bulk", F.explode(F.lit([False, True]))
+    )
+    odds, is_everywhere = F.col("odds"), F.col("scope") == everywhere
+    evidence = F.when(F.isnull("visits"), score.weights["same_town"]).otherwise(
+        score.weights["log_visits"] * F.col("log_visits")
+    )
+    added_odds = F.when(is_everywhere, odds).otherwise(odds - odds / F.exp(evidence))
     return (
-        union_all(
-            [
-                scoped(anywhere.withColumns(no_evidence), everywhere, None),
-                scoped(anywhere.withColumns({**no_evidence, "town": F.col("home")}), in_town, "town"),
-                scoped(at_store, in_store, "visits"),
-            ]
-        )
+        _with_features(scoped)
+        .withColumn("odds", F.exp(score.log_odds()))
         .groupBy("alias", "is_bulk", "scope")
         .agg(
             F.max(F.struct("odds", "customer_id")).alias("best"),
-            F.sum("added_odds").alias("added_odds"),
-            F.sum("accounts").alias("accounts"),
+            F.sum(added_odds).alias("added_odds"),
+            F.count_if(is_everywhere).alias("accounts"),
         )
     )
 
 
 def _scopes() -> tuple[Column, Column, Column]:
-    return F.lit("anywhere"), F.concat(F.lit("town "), "town"), F.concat(F.lit("store "), "store_id")
+    return F.lit("anywhere"), F.expr("'town ' || town"), F.expr("'store ' || store_id")
 
 
 def _best_links(

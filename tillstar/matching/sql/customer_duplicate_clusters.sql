@@ -21,4 +21,6 @@ reach(customer_id, reached) AS (
     UNION
     SELECT customer_id, there FROM reach JOIN links ON here = reached
 )
-SELECT customer_id, min(reached) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY customer_id
+SELECT customer_id, min(reached) AS cluster_id, count(*) AS cluster_size
+FROM reach
+GROUP BY customer_id

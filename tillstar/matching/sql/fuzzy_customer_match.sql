@@ -6,7 +6,8 @@ WITH folded AS (
     FROM readings
 ),
 accounts AS (
-    SELECT c.customer_id, line_no, key, unnest([length(key) - 1, length(key), length(key) + 1]) AS fits
+    SELECT c.customer_id, line_no, key,
+        unnest([length(key) - 1, length(key), length(key) + 1]) AS fits
     FROM judged_customers c JOIN raw_customers r USING (line_no) JOIN folded ON text = r.name
     WHERE fault IS NULL AND key <> ''
 ),

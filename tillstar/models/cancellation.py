@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstar.models.logistic import fit_binary, logit
 from tillstar.operators.joins import join_lookup
-from tillstar.operators.staging import stage
+from tillstar.operators.staging import stage_measured
 from tillstar.plans.gold import CANCELLED
-from tillstar.plans.mart import CleanedMart, last_complete_quarter, latest_date
+from tillstar.plans.mart import CleanedMart, last_complete_quarter
 from tillstar.plans.silver import CleanedTables
 from tillstar.sources.layouts import ORDERS
 
@@ -26,7 +26,7 @@ def order_cancellation_risk(spark: SparkSession, source: str) -> DataFrame:
     ``was_cancelled`` is the real outcome, null where the status is missing.
     """
     cleaned = CleanedTables.open(spark, source)
-    orders = stage(
+    orders, [latest] = stage_measured(
         cleaned.table(ORDERS)
         .where(F.isnotnull("order_date"))
         .join(CleanedMart(cleaned).order_sums(), "order_id", "left")
@@ -39,9 +39,9 @@ def order_cancellation_risk(spark: SparkSession, source: str) -> DataFrame:
             "revenue",
         ),
         "orders",
+        F.max(F.when(F.col("line_count") > 0, F.col("order_date"))),
     )
-    test_start = last_complete_quarter(latest_date(orders.where("line_count > 0")))
-    is_recent = F.col("order_date") >= test_start
+    is_recent = F.col("order_date") >= last_complete_quarter(latest)
     history = orders.where(~is_recent & F.isnotnull("was_cancelled"))
     cancelled, seen = history.agg(F.count_if("was_cancelled"), F.count("*")).first()
     overall_rate = (cancelled + 1) / (seen + 2)
@@ -56,8 +56,8 @@ def order_cancellation_risk(spark: SparkSession, source: str) -> DataFrame:
             if own_outcome is not None:
                 others_cancelled, others = others_cancelled - own_outcome.cast("int"), others - 1
             rate = (others_cancelled + prior * overall_rate) / (others + prior)
-            risk = logit(F.coalesce(rate, F.lit(overall_rate)))
-            rows = join_lookup(rows, record, key).select(*rows.columns, risk.alias(f"risk_of_{key}"))
+            risk = logit(F.coalesce(rate, F.lit(overall_rate))).alias(f"risk_of_{key}")
+            rows = join_lookup(rows, record, key).select(*rows.columns, risk)
         return rows.withColumns(
             {
                 "log_lines": F.log1p(F.coalesce("line_count", F.lit(0))),

@@ -35,7 +35,8 @@ def customer_type_inference(
         examples = training.withColumn("class", F.array_position(F.lit(types), F.col("known_type")))
         scores = fit_classes(examples, features, "class")
         odds = F.array(*(scores[number].log_odds() for number in range(1, len(types) + 1)))
-        predicted = F.element_at(F.lit(types), F.array_position(odds, F.array_max(odds)).cast("int"))
+        likeliest = F.array_position(odds, F.array_max(odds)).cast("int")
+        predicted = F.element_at(F.lit(types), likeliest)
     return buyers.where(~in_training).select(
         "customer_id", "known_type", predicted.alias("predicted_type")
     )

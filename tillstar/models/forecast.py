@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import or_zero
 from tillstar.functions.periods import day_literal
 from tillstar.operators.staging import stage
-from tillstar.plans.mart import is_sale, latest_date, open_mart
+from tillstar.plans.mart import is_sale, open_mart, stage_with_latest_date
 
 # How many days of history set a region's level.
 LEVEL_DAYS = 182
@@ -21,7 +21,7 @@ def regional_revenue_forecast(spark: SparkSession, source: str, *, days: int = 2
     cannot distort. A region's level is the median of its recent daily revenue with those factors
     taken out. ``actual`` is the real revenue, to measure the ``forecast`` against.
     """
-    daily = stage(
+    daily, latest = stage_with_latest_date(
         open_mart(spark, source)
         .orders("region")
         .where(F.isnotnull("order_date"))
@@ -29,7 +29,7 @@ def regional_revenue_forecast(spark: SparkSession, source: str, *, days: int = 2
         .agg(F.sum("revenue").alias("revenue"), F.count("*").alias("orders")),
         "region-days",
     )
-    last_day = day_literal(latest_date(daily))
+    last_day = day_literal(latest)
     days_before_test = F.datediff(last_day, "order_date") - (days - 1)
     calendar = stage(
         daily.where(F.isnotnull("region") & (days_before_test > 0))

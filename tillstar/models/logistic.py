@@ -46,11 +46,11 @@ def fit_classes(examples: DataFrame, features: Sequence[str], label: str) -> dic
         array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
         (F.array_position(F.lit(list(sizes)), F.col("label")) - 1).alias("label"),
     )
-    model = LogisticRegression(regParam=PENALTY / sum(sizes.values()), standardization=False).fit(vectors)
-    scores = [
-        LinearScore(round(intercept, DIGITS), dict(zip(features, weights.round(DIGITS).tolist())))
-        for intercept, weights in zip(model.interceptVector.tolist(), model.coefficientMatrix.toArray())
-    ]
+    learner = LogisticRegression(regParam=PENALTY / sum(sizes.values()), standardization=False)
+    model = learner.fit(vectors)
+    intercepts = model.interceptVector.toArray().round(DIGITS).tolist()
+    weights = model.coefficientMatrix.toArray().round(DIGITS).tolist()
+    scores = [LinearScore(base, dict(zip(features, own))) for base, own in zip(intercepts, weights)]
     if len(sizes) == 2:
         scores.insert(0, LinearScore(0.0, {}))
     return dict(zip(sizes, scores))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import join_lookup
 from tillstar.operators.ranking import number_in_order
 from tillstar.operators.staging import stage
-from tillstar.plans.mart import is_sale, last_complete_quarter, latest_date, open_mart
+from tillstar.plans.mart import is_sale, last_complete_quarter, open_mart, stage_with_latest_date
 
 # A customer's taste is blended with this many purchases in everybody's proportions.
 PRIOR_PURCHASES = 10
@@ -24,14 +24,14 @@ def product_recommendations(spark: SparkSession, source: str, *, slots: int = 5)
     """
     mart = open_mart(spark, source)
     is_purchase = is_sale() & F.isnotnull("product_id")
-    purchases = stage(
+    purchases, latest = stage_with_latest_date(
         mart.lines("customer_id", "product_id")
         .where(F.isnotnull("order_date"))
         .groupBy(F.when(is_purchase, F.col("customer_id")).alias("customer_id"), "product_id")
         .agg(F.min("order_date").alias("first_date"), F.max("order_date").alias("order_date")),
         "purchases",
     )
-    test_start = last_complete_quarter(latest_date(purchases))
+    test_start = last_complete_quarter(latest)
     bought = purchases.where(F.isnotnull("customer_id") & (F.col("first_date") < test_start))
     later = purchases.where(F.col("order_date") >= test_start)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.models.logistic import fit_binary
-from tillstar.plans.mart import last_complete_quarter, latest_date, open_mart
+from tillstar.plans.mart import last_complete_quarter, open_mart
 from tillstar.reports.customers import customer_days
 
 
@@ -16,8 +16,8 @@ def repeat_purchase_prediction(spark: SparkSession, source: str) -> DataFrame:
     The model learns by stepping back one more quarter: from what was known of each customer at
     that quarter's start, and who then bought in it. It never sees the quarter it is tested on.
     """
-    days = customer_days(open_mart(spark, source))
-    test_quarter = last_complete_quarter(latest_date(days))
+    days, latest = customer_days(open_mart(spark, source))
+    test_quarter = last_complete_quarter(latest)
     examples = _buyers_before(days, F.add_months(test_quarter, -3))
     features = examples.drop("customer_id", "bought_again").columns
     model = fit_binary(examples, features, "bought_again")
@@ -28,11 +28,11 @@ def repeat_purchase_prediction(spark: SparkSession, source: str) -> DataFrame:
 
 def _buyers_before(days: DataFrame, quarter: Column) -> DataFrame:
     """Each buyer's history up to the quarter's first day, and whether they bought in it."""
-    days_ago = F.col("days_ago")
-    in_quarter = (F.col("order_date") >= quarter) & (F.col("order_date") < F.add_months(quarter, 3))
+    day, days_ago = F.col("order_date"), F.col("days_ago")
+    in_quarter = (day >= quarter) & (day < F.add_months(quarter, 3))
     return (
         days.where(F.isnotnull("customer_id"))
-        .withColumn("days_ago", F.when(F.col("order_date") < quarter, F.datediff(quarter, "order_date")))
+        .withColumn("days_ago", F.when(day < quarter, F.datediff(quarter, day)))
         .groupBy("customer_id")
         .agg(
             F.log(F.min(days_ago)).alias("log_days_idle"),

@@ -18,6 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.id_blocks import mask_of
 from tillstar.operators.frames import union_all
 from tillstar.operators.joins import join_lookup
 from tillstar.operators.ranking import number_in_order
@@ -116,12 +117,9 @@ def _count_pairs(baskets: DataFrame, min_count: int, widest: int) -> DataFrame:
     # A pair that reaches the minimum is in at least one basket besides the `spare` largest.
     size = F.size("basket")
     largest = baskets.where(size > GIANT_ITEMS).orderBy(size.desc(), "basket_id").limit(spare)
-    giants = number_in_order(largest, ["basket_id"], "bit").rows
-    masks = (
-        giants.select(F.explode("basket").alias("item"), F.expr("shiftleft(1L, int(bit) - 1) AS bit"))
-        .groupBy("item")
-        .agg(F.bit_or("bit"))
-    )
+    giants = number_in_order(largest, ["basket_id"], "giant_no").rows
+    giant_items = giants.select(F.explode("basket").alias("item"), "giant_no")
+    masks = giant_items.groupBy("item").agg(mask_of(F.col("giant_no")))
     proposed = _count_in_tiles(baskets.join(giants, "basket_id", "left_anti"), widest)
     for side in "ab":
         proposed = join_lookup(proposed, masks.toDF(f"item_{side}", f"in_{side}"), f"item_{side}")
@@ -155,7 +153,8 @@ def _tiles(baskets: DataFrame) -> DataFrame:
         .withColumn("upper", block_starts(F.col("lower")))
         .select(
             F.xxhash64("basket_id", "lower", "upper").alias("tile"),
-            *(F.slice("basket", F.col(side), TILE_ITEMS).alias(side) for side in ("lower", "upper")),
+            F.slice("basket", F.col("lower"), TILE_ITEMS).alias("lower"),
+            F.slice("basket", F.col("upper"), TILE_ITEMS).alias("upper"),
         )
         .repartition(partitions, "tile")
         .drop("tile")

@@ -11,9 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, with columns matched by name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
+    """All rows of the frames, with columns matched by name and optionally filled with nulls."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def group_by_all_of(rows: DataFrame, column: str, labels: Iterable[str]) -> GroupedData:

@@ -71,6 +71,7 @@ def _patterns(texts: DataFrame, block: Sequence[str] = ()) -> DataFrame:
 
 
 def _confirmed(hits: DataFrame, probe_texts: DataFrame, texts: DataFrame) -> DataFrame:
-    with_texts = join_lookup(join_lookup(hits, probe_texts, "probe_id", "inner"), texts, "id", "inner")
+    with_probes = join_lookup(hits, probe_texts, "probe_id", "inner")
+    with_texts = join_lookup(with_probes, texts, "id", "inner")
     distance = F.levenshtein("probe_text", "text", threshold=1)
     return with_texts.withColumn("distance", distance).where("distance >= 0")

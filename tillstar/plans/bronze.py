@@ -46,7 +46,19 @@ def refresh_staging(warehouse: Warehouse, exports: Mapping[str, DataFrame]) -> N
 
     with warehouse.stg.publish() as draft:
         for_each(warehouse.spark, EXPORTS, load)
-    warehouse.stg.register(_TEXT_COLUMNS)
+    register_staging(warehouse)
+
+
+def refresh_staging_from_uploads(warehouse: Warehouse, files: DataFrame) -> None:
+    """Replace the five staging tables and the two lists of files, all or none."""
+    with warehouse.stg.publish() as draft:
+        stage_uploads(draft, files, append=False)
+    register_staging(warehouse)
+
+
+def register_staging(warehouse: Warehouse) -> None:
+    """Name the published staging tables in the catalog."""
+    warehouse.stg.register({**_UPLOAD_TABLES, **_TEXT_COLUMNS})
 
 
 def load_exports(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -74,9 +86,7 @@ def load_uploaded_files(spark: SparkSession, source: str, target: str | None = N
     A file is loaded completely or not at all; the refused ones are listed in ``refused_files``.
     """
     warehouse = Warehouse.at(spark, target)
-    with warehouse.stg.publish() as draft:
-        stage_uploads(draft, uploads.read_uploads(spark, source), append=False)
-    warehouse.stg.register({**_UPLOAD_TABLES, **_TEXT_COLUMNS})
+    refresh_staging_from_uploads(warehouse, uploads.read_uploads(spark, source))
     staged = warehouse.stg.current()
     return union_all(
         staged.read(table).select(

@@ -21,8 +21,8 @@ from tillstar.operators.staging import write_measured
 from tillstar.plans.rejects import Violations, rejects_table, review_rejects
 from tillstar.plans.silver import CleanedTables
 from tillstar.sources.layouts import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
-from tillstar.sources.published import Draft
-from tillstar.sources.warehouse import Layer, Warehouse
+from tillstar.sources.published import Draft, Snapshot
+from tillstar.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -167,7 +167,7 @@ def refresh_gold(
         draft.replace(FACTS, build_facts(cleaned, draft.read))
         notify("gold.facts")
         enforce(draft.read, CONSTRAINTS)
-    register_star_schema(warehouse.gold)
+    register_star_schema(warehouse)
 
 
 def _write_dimension(draft: Draft, cleaned: CleanedTables, dimension: str) -> None:
@@ -185,8 +185,9 @@ def _write_rejects(draft: Draft, cleaned: CleanedTables) -> Violations:
     return Violations(*rejected)
 
 
-def register_star_schema(gold: Layer) -> None:
+def register_star_schema(warehouse: Warehouse) -> None:
     """Name the published tables in the catalog, and create or replace the revenue view."""
+    gold = warehouse.gold
     published = gold.current()
     gold.register({table: published.schema(table).names for table in published})
     if FACTS in published:
@@ -200,7 +201,7 @@ def register_star_schema(gold: Layer) -> None:
 
 def refresh_star_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the star schema; return each table's size and key range, and how facts use it."""
-    published = _refreshed(spark, source, target).current()
+    published = _refreshed(spark, source, target)
     own_keys = union_all(
         published.read(table).selectExpr(f"'{table}' AS table_name", f"{rules.keys[0]} AS own")
         for table, rules in CONSTRAINTS.items()
@@ -226,13 +227,13 @@ def refresh_star_schema(spark: SparkSession, source: str, target: str | None = N
 
 def fact_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the fact table together with the dimensions its keys point to, and return it."""
-    return _refreshed(spark, source, target).current().read(FACTS)
+    return _refreshed(spark, source, target).read(FACTS)
 
 
-def _refreshed(spark: SparkSession, source: str, target: str | None) -> Layer:
+def _refreshed(spark: SparkSession, source: str, target: str | None) -> Snapshot:
     warehouse = Warehouse.at(spark, target)
     refresh_gold(warehouse, CleanedTables.open(spark, source).materialized(ORDERS, ORDER_ITEMS))
-    return warehouse.gold
+    return warehouse.gold.current()
 
 
 def dim_customer(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -259,11 +260,11 @@ def _refresh_dimension(
     spark: SparkSession, source: str, target: str | None, dimension: str
 ) -> DataFrame:
     """Rebuild one dimension. New keys would strand published facts, so those are rebuilt too."""
-    gold = Warehouse.at(spark, target).gold
-    if FACTS in gold.current():
-        return _refreshed(spark, source, target).current().read(dimension)
-    with gold.publish() as draft:
+    warehouse = Warehouse.at(spark, target)
+    if FACTS in warehouse.gold.current():
+        return _refreshed(spark, source, target).read(dimension)
+    with warehouse.gold.publish() as draft:
         _write_dimension(draft, CleanedTables.open(spark, source), dimension)
         enforce(draft.read, {dimension: CONSTRAINTS[dimension]})
-    register_star_schema(gold)
-    return gold.current().read(dimension)
+    register_star_schema(warehouse)
+    return warehouse.gold.current().read(dimension)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.periods import day_literal, quarter_start
 from tillstar.operators.joins import join_lookup
+from tillstar.operators.staging import stage_measured
 from tillstar.plans import gold
 from tillstar.plans.silver import CleanedTables
 from tillstar.sources.layouts import ORDER_ITEMS, ORDERS
@@ -32,9 +33,9 @@ _LINE_COLUMNS = ("item_id", *_ORDER_COLUMNS, "quantity", "unit_price", "line_tot
 _MEASURES = ("line_count", "unpriced_lines", "units", "revenue")
 
 
-def is_sale() -> Column:
+def is_sale(status: str = "order_status") -> Column:
     """Whether a fact counts as a sale: its order has a status, and that is not cancelled."""
-    return F.isnotnull("order_status") & (F.col("order_status") != gold.CANCELLED)
+    return F.isnotnull(status) & (F.col(status) != gold.CANCELLED)
 
 
 def sales(facts: DataFrame, *known: str) -> DataFrame:
@@ -45,9 +46,10 @@ def sales(facts: DataFrame, *known: str) -> DataFrame:
     return facts.where(condition)
 
 
-def latest_date(facts: DataFrame) -> date | None:
-    """The latest date of any fact, whatever its status. Reports count their periods from it."""
-    return facts.agg(F.max("order_date")).first()[0]
+def stage_with_latest_date(summary: DataFrame, label: str) -> tuple[DataFrame, date | None]:
+    """Store a summary of facts of any status, and find the date that reports count back from."""
+    stored, [latest] = stage_measured(summary, label, F.max("order_date"))
+    return stored, latest
 
 
 def last_complete_quarter(latest: date | None) -> Column:

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import total
+from tillstar.operators.concurrency import for_each
 from tillstar.operators.frames import group_by_all_of, small_table, union_all
-from tillstar.plans.bronze import read_exports, refresh_staging
-from tillstar.plans.gold import DIMENSIONS, FACTS, REVENUE_VIEW, refresh_gold
+from tillstar.plans.bronze import (
+    read_exports,
+    refresh_staging,
+    refresh_staging_from_uploads,
+    register_staging,
+)
+from tillstar.plans.gold import DIMENSIONS, FACTS, REVENUE_VIEW, refresh_gold, register_star_schema
 from tillstar.plans.rejects import RowsRejected, Violations
-from tillstar.plans.silver import CleanedTables, refresh_silver
+from tillstar.plans.silver import CleanedTables, refresh_silver, register_cleaned
 from tillstar.sources.layouts import EXPORTS
 from tillstar.sources.raw import read_staged
+from tillstar.sources.uploads import read_uploads
 from tillstar.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -55,8 +61,8 @@ def refresh_warehouse(
         if exports is not None:
             refresh_staging(warehouse, exports)
         notify("stg")
-        staged = CleanedTables(spark, partial(read_staged, warehouse))
-        refresh_silver(warehouse, staged, strict=strict)
+        staged = for_each(spark, EXPORTS, lambda table: read_staged(warehouse, EXPORTS[table]))
+        refresh_silver(warehouse, CleanedTables.of(spark, staged), strict=strict)
         notify("slv")
         cleaned = CleanedTables.open(spark, warehouse.root)
         refresh_gold(warehouse, cleaned, strict=strict, on_step=notify)
@@ -76,6 +82,17 @@ def full_refresh(spark: SparkSession, source: str, target: str | None = None) ->
     return inventory(warehouse, with_view=True)
 
 
+def refresh_from_uploads(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Refresh the warehouse from the files that branches uploaded, read in order of arrival.
+
+    Files that do not fit their layout are refused whole. Returns the :func:`inventory`.
+    """
+    warehouse = Warehouse.at(spark, target)
+    refresh_staging_from_uploads(warehouse, read_uploads(spark, source))
+    refresh_warehouse(warehouse, None)
+    return inventory(warehouse, with_view=True)
+
+
 def strict_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Refresh the warehouse without tolerating a bad row, and report how far that got.
 
@@ -108,6 +125,15 @@ def strict_refresh(spark: SparkSession, source: str, target: str | None = None)
     )
 
 
+def attach(warehouse: Warehouse) -> None:
+    """Make a published warehouse known to SQL in a session whose catalog does not have it yet."""
+    if not any(layer.current().version for layer in warehouse.layers):
+        raise FileNotFoundError(f"Nothing is published in {warehouse.root}")
+    register_staging(warehouse)
+    register_cleaned(warehouse)
+    register_star_schema(warehouse)
+
+
 def inventory(warehouse: Warehouse, *, with_view: bool = False) -> DataFrame:
     """Per table published right now: its ``row_count`` and, if it has one, a control ``amount``."""
     tables = {}
@@ -134,5 +160,6 @@ def inventory(warehouse: Warehouse, *, with_view: bool = False) -> DataFrame:
             F.count("is_row").alias("row_count"),
             total("amount").alias("amount"),
         )
+        .orderBy(F.array_position(F.lit(list(tables)), F.col("name")))
         .drop("name")
     )

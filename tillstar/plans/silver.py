@@ -67,6 +67,11 @@ class CleanedTables:
     raw: Callable[[Layout], DataFrame]
     stored: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, spark: SparkSession, exports: Mapping[str, DataFrame]) -> CleanedTables:
+        """Clean raw rows that are given by table name."""
+        return cls(spark, lambda layout: exports[layout.table])
+
     @classmethod
     def from_raw(cls, spark: SparkSession, source: str) -> CleanedTables:
         """Clean the raw data in ``source`` afresh."""
@@ -80,7 +85,10 @@ class CleanedTables:
         return cls(spark, partial(read_raw, spark, source), stored)
 
     def typed(self, layout: Layout, *, look_up: bool = True) -> DataFrame:
-        """An export's typed rows. ``look_up`` finds an order's customer or a line's product."""
+        """An export's typed rows, which in a feed may already lack some of the resends.
+
+        ``look_up`` finds an order's customer or a line's product.
+        """
         raw = self.raw(layout)
         if layout in FEEDS:
             raw = thin_out_crowds(raw, layout.key, "line_no")
@@ -125,6 +133,11 @@ def refresh_silver(
         rejected = for_each(warehouse.spark, tables, partial(_write_table, draft, cleaned))
         review_rejects(warehouse.slv.name, rejected, strict=strict)
         enforce(draft.read, {table: CONSTRAINTS[table] for table in rejected})
+    register_cleaned(warehouse)
+
+
+def register_cleaned(warehouse: Warehouse) -> None:
+    """Name the published cleaned tables and their rejects in the catalog."""
     warehouse.slv.register(_CATALOG_COLUMNS)
 
 

@@ -16,10 +16,12 @@ WITH typed AS (
 ),
 once AS (
     SELECT * FROM typed
-    QUALIFY store_id IS NULL OR line_no = min(line_no) OVER (PARTITION BY store_id, title, city, region)
+    QUALIFY store_id IS NULL
+        OR line_no = min(line_no) OVER (PARTITION BY store_id, title, city, region)
 )
 SELECT *, CASE
     WHEN store_id IS NULL THEN ['unreadable', 'store_id', key_text]
-    WHEN line_no > min(line_no) OVER (PARTITION BY store_id) THEN ['duplicate_key', 'store_id', key_text]
+    WHEN line_no > min(line_no) OVER (PARTITION BY store_id)
+    THEN ['duplicate_key', 'store_id', key_text]
 END AS fault
 FROM once

@@ -1,7 +1,8 @@
 -- Every distinct text in the five exports, and how it reads as an id, number, date or name.
 WITH texts(text) AS (
     SELECT unnest([customer_id, name, city, registration_date, type]) FROM raw_customers
-    UNION SELECT unnest([customer_id, name, city, registration_date, type]) FROM raw_customer_updates
+    UNION SELECT unnest([customer_id, name, city, registration_date, type])
+        FROM raw_customer_updates
     UNION SELECT unnest([order_nr, customer_name, store, order_date, status]) FROM raw_orders
     UNION SELECT unnest([item, order_nr, product, qty, price]) FROM raw_order_items
     UNION SELECT unnest([product_id, title, category, cost]) FROM raw_products

@@ -81,7 +81,7 @@ def default_value_impact(spark: SparkSession, source: str) -> DataFrame:
             total_or_zero("amount").alias("revenue"),
             F.sum("default_lines").alias("default_qty_lines"),
             total_or_zero("default_amount").alias("default_qty_revenue"),
-            F.sum(F.when(default_region, F.col("lines")).otherwise(0)).alias("default_region_lines"),
+            F.sum(F.expr("if(region_is_default, lines, 0)")).alias("default_region_lines"),
             _total_where(default_region, "amount").alias("default_region_revenue"),
         )
     )

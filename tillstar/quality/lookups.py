@@ -43,11 +43,11 @@ def unmatched_product_titles(spark: SparkSession, source: str) -> DataFrame:
 def ambiguous_lookups(spark: SparkSession, source: str) -> DataFrame:
     """Names and titles that fit several master rows, and how many rows went to the last one."""
     cleaned = CleanedTables.open(spark, source)
-    customers = _contested("customer", customer_lookup(cleaned.table(CUSTOMERS)), cleaned.table(ORDERS))
-    products = _contested(
-        "product", product_lookup(cleaned.table(PRODUCTS)), cleaned.table(ORDER_ITEMS)
+    names = customer_lookup(cleaned.table(CUSTOMERS))
+    titles = product_lookup(cleaned.table(PRODUCTS))
+    return _contested("customer", names, cleaned.table(ORDERS)).unionByName(
+        _contested("product", titles, cleaned.table(ORDER_ITEMS))
     )
-    return customers.unionByName(products)
 
 
 def _contested(kind: str, lookup: DataFrame, assigned: DataFrame) -> DataFrame:

@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.parsing import parse_date, parse_id
+from tillstar.functions.parsing import parse_date
 from tillstar.functions.text import is_blank, strip
-from tillstar.operators.concurrency import for_each
 from tillstar.operators.frames import small_table, union_all
-from tillstar.operators.joins import join_lookup
-from tillstar.operators.staging import stage
-from tillstar.plans.cleaning import has_key
-from tillstar.sources.layouts import CUSTOMERS, EXPORTS, ORDER_ITEMS, ORDERS, Layout
+from tillstar.sources.layouts import CUSTOMERS, EXPORTS, ORDERS, Layout
 from tillstar.sources.raw import read_raw
 
 _DATE_COLUMNS = {CUSTOMERS: "registration_date", ORDERS: "order_date"}
@@ -92,72 +88,3 @@ def date_formats(spark: SparkSession, source: str) -> DataFrame:
             F.sum(F.when(is_ambiguous, F.col("count")).otherwise(0)).alias("swappable"),
         )
     )
-
-
-def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Ids that occur on several raw rows. More than one of ``versions`` means they conflict.
-
-    The repeated ids are found from the key column alone; only their rows are then compared.
-    """
-
-    def duplicates(layout: Layout) -> DataFrame:
-        rows = read_raw(spark, source, layout).withColumn("key_id", parse_id(F.col(layout.key)))
-        repeated = rows.groupBy("key_id").count().where("count > 1")
-        return join_lookup(rows, repeated, "key_id", "left_semi").select(
-            F.lit(layout.raw_name).alias("table_name"),
-            "key_id",
-            "line_no",
-            F.col(layout.key).alias("spelling"),
-            F.array(*layout.payload).alias("version"),
-        )
-
-    return (
-        union_all(map(duplicates, EXPORTS.values()))
-        .groupBy("table_name", "key_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("spelling").alias("spellings"),
-            F.count_distinct("version").alias("versions"),
-            F.min("line_no").alias("first_line_no"),
-            F.max("line_no").alias("last_line_no"),
-        )
-    )
-
-
-def conflicting_resends(spark: SparkSession, source: str) -> DataFrame:
-    """Every value in a resent order or line that differs from the first row, which is kept."""
-
-    def conflicts(table: str) -> DataFrame:
-        layout = EXPORTS[table]
-        rows = (
-            read_raw(spark, source, layout)
-            .where(has_key(layout))
-            .select(
-                "line_no",
-                F.col(layout.key).alias("key_text"),
-                F.array(*layout.payload).alias("values"),
-            )
-        )
-        resent_keys = (
-            rows.groupBy("key_text")
-            .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies"))
-            .where("copies > 1")
-        )
-        copies = stage(join_lookup(rows, resent_keys, "key_text", "inner"), "resends")
-        firsts = copies.where("line_no = first_line_no").selectExpr("key_text", "values AS firsts")
-        return (
-            join_lookup(copies.where("line_no > first_line_no"), firsts, "key_text")
-            .select("*", F.posexplode("values").alias("position", "resent_value"))
-            .select(
-                F.lit(layout.raw_name).alias("table_name"),
-                "line_no",
-                F.get(F.lit(list(layout.payload)), "position").alias("column_name"),
-                "key_text",
-                "first_line_no",
-                F.get("firsts", "position").alias("first_value"),
-                "resent_value",
-            )
-            .where("first_value IS DISTINCT FROM resent_value")
-        )
-
-    return union_all(for_each(spark, (ORDERS.table, ORDER_ITEMS.table), conflicts).values())

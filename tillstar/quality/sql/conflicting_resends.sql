@@ -7,7 +7,8 @@ WITH copies AS (
 ),
 cells AS (
     SELECT 'raw_' || table_name AS table_name, line_no, unnest(names) AS column_name,
-        text AS key_text, first_line_no, unnest(firsts) AS first_value, unnest(fields) AS resent_value
+        text AS key_text, first_line_no,
+        unnest(firsts) AS first_value, unnest(fields) AS resent_value
     FROM copies
 )
 SELECT * FROM cells WHERE first_value IS DISTINCT FROM resent_value

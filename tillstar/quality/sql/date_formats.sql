@@ -13,7 +13,8 @@ forms AS (
     END AS date_form
     FROM dates LEFT JOIN readings USING (text)
 )
-SELECT table_name, date_form, count(*) AS row_count, min(parsed) AS first_date, max(parsed) AS last_date,
+SELECT table_name, date_form, count(*) AS row_count,
+    min(parsed) AS first_date, max(parsed) AS last_date,
     count(*) FILTER (date_form <> 'iso' AND day(parsed) <= 12 AND day(parsed) <> month(parsed))
         AS swappable
 FROM forms

@@ -1,6 +1,8 @@
 -- uses: clean_order_items
 WITH priced AS (
-    SELECT item_id, product_id, price FROM clean_order_items WHERE product_id IS NOT NULL AND price > 0
+    SELECT item_id, product_id, price
+    FROM clean_order_items
+    WHERE product_id IS NOT NULL AND price > 0
 ),
 medians AS (
     SELECT product_id, list(price ORDER BY price)[(count(*) + 1) // 2] AS median_price

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,7 @@ from tillstar.functions.money import or_zero, percent, total, total_or_zero
 from tillstar.functions.periods import day_literal, months_before, quarter_index, quarter_start
 from tillstar.operators.concurrency import for_each
 from tillstar.operators.ranking import number_in_order, running_total, tile_label
-from tillstar.operators.staging import stage
-from tillstar.plans.mart import Mart, is_sale, latest_date, open_mart, sales
+from tillstar.plans.mart import Mart, is_sale, open_mart, sales, stage_with_latest_date
 
 # The value segments, from the highest revenue down.
 SEGMENTS = ("High Value", "Mid Value", "Low Value")
@@ -44,8 +44,8 @@ def customer_segment_migration(spark: SparkSession, source: str, *, months: int
 
     A customer without a sale in one of the two periods is ``Inactive`` there.
     """
-    days = customer_days(open_mart(spark, source).recent(2 * months))
-    border = _period_start(days, months)
+    days, latest = customer_days(open_mart(spark, source).recent(2 * months))
+    border = months_before(latest or date.max, months)
     periods = {"previous": (months_before(border, months), border), "current": (border, None)}
 
     def segments_in(period: str) -> DataFrame:
@@ -67,8 +67,8 @@ def customer_segment_migration(spark: SparkSession, source: str, *, months: int
 
 def recent_revenue(mart: Mart, months: int) -> DataFrame:
     """``total_revenue`` per customer with a sale since ``months`` before the latest fact."""
-    days = customer_days(mart.recent(months))
-    return _revenue_between(days, _period_start(days, months), None)
+    days, latest = customer_days(mart.recent(months))
+    return _revenue_between(days, months_before(latest or date.max, months), None)
 
 
 def _buyer() -> Column:
@@ -76,19 +76,15 @@ def _buyer() -> Column:
     return F.when(is_sale(), F.col("customer_id")).alias("customer_id")
 
 
-def customer_days(mart: Mart) -> DataFrame:
-    """Stored ``revenue`` per buyer and ``order_date``; other dated facts have a null customer."""
+def customer_days(mart: Mart) -> tuple[DataFrame, date | None]:
+    """Stored ``revenue`` per buyer and ``order_date``, and the latest date of any fact."""
     days = (
         mart.amounts("customer_id")
         .where(F.isnotnull("order_date"))
         .groupBy(_buyer(), "order_date")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    return stage(days, "customer-days")
-
-
-def _period_start(days: DataFrame, months: int) -> date:
-    return months_before(latest_date(days) or date.max, months)
+    return stage_with_latest_date(days, "customer-days")
 
 
 def _revenue_between(days: DataFrame, start: date, end: date | None) -> DataFrame:
@@ -190,7 +186,7 @@ def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
 
 def rfm_measures(mart: Mart) -> DataFrame:
     """Per customer with a dated sale: ``recency_days``, ``order_count`` and ``revenue``, stored."""
-    buyers = stage(
+    buyers, latest = stage_with_latest_date(
         mart.orders("customer_id")
         .where(F.isnotnull("order_date"))
         .groupBy(_buyer())
@@ -201,7 +197,7 @@ def rfm_measures(mart: Mart) -> DataFrame:
         ),
         "rfm",
     )
-    recency = F.datediff(day_literal(latest_date(buyers)), "order_date")
+    recency = F.datediff(day_literal(latest), "order_date")
     return buyers.where(F.isnotnull("customer_id")).select(
         "customer_id", recency.alias("recency_days"), "order_count", "revenue"
     )
@@ -219,13 +215,22 @@ def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
         "frequency_score": F.col("order_count"),
         "revenue_score": F.col("revenue"),
     }
-    scores = for_each(spark, merits, lambda name: _score(buyers, merits[name]))
+    borders = _level_borders(buyers, list(merits.values()))
+    scores = {
+        name: sum(((merit > F.lit(border)).cast("int") for border in own), F.lit(1))
+        for (name, merit), own in zip(merits.items(), borders)
+    }
     return buyers.withColumns(scores)
 
 
-def _score(buyers: DataFrame, merit: Column) -> Column:
-    histogram = buyers.groupBy(merit.alias("merit")).count()
-    ascending, count = running_total(histogram, ["merit"], "count", "reached")
-    covered = (F.col("reached") * RFM_LEVELS >= level * count for level in range(1, RFM_LEVELS))
-    borders = ascending.agg(*(F.min(F.when(enough, F.col("merit"))) for enough in covered)).first()
-    return sum(((merit > F.lit(border)).cast("int") for border in borders), F.lit(1))
+def _level_borders(buyers: DataFrame, merits: Sequence[Column]) -> list[list[Decimal]]:
+    """Per merit, the lowest values that 1, 2, 3 and 4 fifths of the buyers do not exceed."""
+    values = buyers.select(F.posexplode(F.array(*merits)).alias("measure", "merit"))
+    histogram = values.groupBy("measure", "merit").count()
+    ascending, all_values = running_total(histogram, ["measure", "merit"], "count", "so_far")
+    count = all_values // len(merits)
+    reached = F.col("so_far") - F.col("measure").cast("bigint") * count
+    covered = (reached * RFM_LEVELS >= level * count for level in range(1, RFM_LEVELS))
+    lowest = (F.min(F.when(enough, F.col("merit"))) for enough in covered)
+    found = dict(ascending.groupBy("measure").agg(F.array(*lowest)).collect())
+    return [found.get(measure, []) for measure in range(len(merits))]

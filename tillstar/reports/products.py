@@ -15,8 +15,14 @@ from tillstar.functions.money import or_zero, share, total, total_or_zero
 from tillstar.functions.periods import quarter_index, quarter_start
 from tillstar.operators.joins import join_lookup
 from tillstar.operators.ranking import rank_within, running_total
-from tillstar.operators.staging import stage
-from tillstar.plans.mart import Mart, is_sale, last_complete_quarter, latest_date, open_mart, sales
+from tillstar.plans.mart import (
+    Mart,
+    is_sale,
+    last_complete_quarter,
+    open_mart,
+    sales,
+    stage_with_latest_date,
+)
 
 
 def top_products_by_region(spark: SparkSession, source: str, *, top: int = 5) -> DataFrame:
@@ -48,7 +54,7 @@ def top_products_every_quarter(spark: SparkSession, source: str, *, top: int = 5
 
 def _quarterly_title_revenue(mart: Mart) -> tuple[DataFrame, date | None]:
     """Revenue per quarter, region and title, and the latest date, from one pass over the facts."""
-    summary = stage(
+    summary, latest = stage_with_latest_date(
         mart.amounts("region", "product_id")
         .where(F.isnotnull("order_date"))
         .groupBy(
@@ -65,7 +71,7 @@ def _quarterly_title_revenue(mart: Mart) -> tuple[DataFrame, date | None]:
         .groupBy("quarter_start", "region", "product_title")
         .agg(total("revenue").alias("revenue"))
     )
-    return revenue, latest_date(summary)
+    return revenue, latest
 
 
 def _quarters_earlier(quarters: int, value: str, *series: str) -> Column:
@@ -145,7 +151,9 @@ def product_abc_classes(
     )
     above = (F.col("cumulative") - F.col("revenue")) * 100
     abc_class = (
-        F.when(above < overall * a_percent, "A").when(above < overall * b_percent, "B").otherwise("C")
+        F.when(above < overall * a_percent, "A")
+        .when(above < overall * b_percent, "B")
+        .otherwise("C")
     )
     return ranked.select(
         "product_id",

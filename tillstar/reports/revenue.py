@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import TOTAL, or_zero, percent, total, total_or_zero
-from tillstar.functions.periods import day_literal, day_name, quarter_start
+from tillstar.functions.money import TOTAL, or_zero, percent, share, total, total_or_zero
+from tillstar.functions.periods import (
+    day_literal,
+    day_name,
+    month_index,
+    month_start,
+    quarter_start,
+)
 from tillstar.operators.frames import small_table
 from tillstar.operators.joins import join_lookup
 from tillstar.plans.gold import CANCELLED, REVENUE_VIEW, REVENUE_VIEW_QUERY
@@ -37,12 +43,12 @@ def revenue_subtotals_by_store(spark: SparkSession, source: str) -> DataFrame:
     ).withColumn("year", F.year("order_date"))
     # A rollup of no rows has no grand total; this row provides one and adds nothing to it.
     nothing = small_table(spark, [(None,)], "order_id bigint")
-    level = F.coalesce(*(F.when(F.grouping_id() == n, name) for n, name in _SUBTOTAL_LEVELS.items()))
+    levels = (F.when(F.grouping_id() == number, name) for number, name in _SUBTOTAL_LEVELS.items())
     return (
         orders.unionByName(nothing, allowMissingColumns=True)
         .rollup("year", "region", "store_id")
         .agg(
-            level.alias("level"),
+            F.coalesce(*levels).alias("level"),
             total("revenue").alias("revenue"),
             F.count("order_id").alias("order_count"),
             F.count_distinct("customer_id").alias("customer_count"),
@@ -86,6 +92,31 @@ def _days_of_regions(mart: Mart) -> DataFrame:
     )
 
 
+def like_for_like_growth(spark: SparkSession, source: str) -> DataFrame:
+    """Each region's monthly growth over the year before, without the effect of new or shut stores.
+
+    Only the ``store_count`` stores with a sale in both months are compared. Months in which a
+    region has none are absent.
+    """
+    amounts = open_mart(spark, source).amounts("store_id", "region")
+    by_month = Window.partitionBy("store_id").orderBy(month_index("month_start"))
+    revenue, prior = F.col("revenue"), F.col("prior_year_revenue")
+    return (
+        sales(amounts, "order_date", "store_id")
+        .groupBy("region", "store_id", month_start("order_date").alias("month_start"))
+        .agg(total_or_zero("revenue").alias("revenue"))
+        .withColumn("prior_year_revenue", F.first(revenue).over(by_month.rangeBetween(-12, -12)))
+        .where(F.isnotnull(prior))
+        .groupBy("region", "month_start")
+        .agg(
+            F.count("*").alias("store_count"),
+            total(revenue).alias("revenue"),
+            total(prior).alias("prior_year_revenue"),
+        )
+        .withColumn("growth", share(revenue - prior, prior))
+    )
+
+
 def weekday_sales_by_customer_type(spark: SparkSession, source: str) -> DataFrame:
     """Orders, units, revenue and average order value per customer type and day of the week."""
     orders = open_mart(spark, source).orders("customer_id", "customer_type")

@@ -1,6 +1,7 @@
 -- uses: product_pair_affinity
 WITH RECURSIVE links AS (
-    SELECT unnest([product_id_a, product_id_b]) AS here, unnest([product_id_b, product_id_a]) AS there
+    SELECT unnest([product_id_a, product_id_b]) AS here,
+        unnest([product_id_b, product_id_a]) AS there
     FROM product_pair_affinity
     WHERE pair_count * 20 >= count_a + count_b - pair_count
 ),

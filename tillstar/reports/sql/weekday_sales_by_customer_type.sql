@@ -6,6 +6,7 @@ WITH totals AS (
     WHERE full_date IS NOT NULL AND customer_id IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, (sign(revenue) * (((abs(revenue) * 200)::BIGINT + order_count) // (2 * order_count)) * 0.01)
+SELECT *,
+    (sign(revenue) * (((abs(revenue) * 200)::BIGINT + order_count) // (2 * order_count)) * 0.01)
     ::DECIMAL(20, 2) AS avg_order_value
 FROM totals

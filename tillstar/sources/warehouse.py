@@ -30,7 +30,8 @@ class Layer(TableGroup):
         """Point ``<namespace>.<table>`` at the current version of each published table given.
 
         The catalog moves one table at a time. Readers that need several tables of one version
-        during a refresh take them from :meth:`current`.
+        during a refresh take them from :meth:`current`. So do readers of a table that a stream
+        appends to: it has no single folder to point at, and gets no name.
         """
         self.create_namespace()
         snapshot = self.current()
@@ -38,7 +39,9 @@ class Layer(TableGroup):
         known = {row.tableName for row in listed}
         for table in (table for table in columns if table in snapshot):
             name = f"{self.namespace}.{table}"
-            (location,) = map(_quoted, snapshot.folders(table))
+            location, *appended = map(_quoted, snapshot.folders(table))
+            if appended:
+                continue
             if table in known:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             else:

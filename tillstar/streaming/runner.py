@@ -23,12 +23,12 @@ from tillstar.sources.published import Draft, Snapshot, TableGroup
 class Pace:
     """How a stream advances.
 
-    It takes at most ``files_per_batch`` new files of each input at a time. Without ``every``
-    it stops when it has caught up; with an interval such as ``"5 minutes"`` it keeps running.
+    Without ``every`` it stops when it has caught up; with an interval such as ``"5 minutes"`` it
+    keeps running. It takes at most ``files_per_batch`` new files of each input at a time.
     """
 
-    files_per_batch: int = 1000
     every: str | None = None
+    files_per_batch: int = 1000
 
 
 CATCH_UP = Pace()

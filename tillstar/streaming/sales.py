@@ -73,9 +73,9 @@ def overdue_order_headers(
     target: str | None = None,
     pace: Pace = CATCH_UP,
     *,
-    grace: timedelta = timedelta(hours=24),
+    grace_hours: int = 24,
 ) -> DataFrame:
-    """Keep and return the orders whose header came more than ``grace`` after their first line.
+    """Keep and return the orders whose header came over ``grace_hours`` after their first line.
 
     Spark's state store holds two timestamps per order. Orders still without a header when the
     stream stops are returned as overdue; while it runs, :func:`alerts_due` spares those that
@@ -91,7 +91,8 @@ def overdue_order_headers(
         updated = stage(updated_orders, "order-arrivals")
         alerts = updated.where("due_at IS NOT NULL AND (header_at IS NULL OR header_at > due_at)")
         earlier = HEADER_ALERTS.read(draft) if HEADER_ALERTS.name in draft else alerts.limit(0)
-        HEADER_ALERTS.upsert(draft, alerts, replacing=updated.join(earlier, "order_id", "left_semi"))
+        reviewed = updated.join(earlier, "order_id", "left_semi")
+        HEADER_ALERTS.upsert(draft, alerts, replacing=reviewed)
 
     first_arrivals = (
         arrivals(ORDER_ITEMS, "first_line_at")
@@ -100,11 +101,12 @@ def overdue_order_headers(
         .groupBy("order_id")
         .agg(F.min("first_line_at").alias("first_line_at"), F.min("header_at").alias("header_at"))
     )
-    # Counted in microseconds: an interval of days would stretch over a change of the clocks.
-    due_at = F.timestamp_micros(F.unix_micros("first_line_at") + grace // timedelta(microseconds=1))
+    # Counted in microseconds: an interval of a day would stretch over a change of the clocks.
+    grace = timedelta(hours=grace_hours) // timedelta(microseconds=1)
+    due_at = F.timestamp_micros(F.unix_micros("first_line_at") + grace)
     tables = table_group_at(spark, target, "header-alerts")
-    published = run(first_arrivals.withColumn("due_at", due_at), tables, apply_batch, pace, "update")
-    return HEADER_ALERTS.read(published).drop("due_at")
+    deadlines = first_arrivals.withColumn("due_at", due_at)
+    return HEADER_ALERTS.read(run(deadlines, tables, apply_batch, pace, "update")).drop("due_at")
 
 
 def alerts_due(published: Snapshot, now: datetime) -> DataFrame:

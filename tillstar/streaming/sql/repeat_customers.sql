@@ -1,7 +1,8 @@
 -- uses: clean_orders
 WITH counted AS (
     SELECT customer_id, order_date,
-        dense_rank() OVER (PARTITION BY customer_id ORDER BY date_trunc('quarter', order_date)) AS nth
+        dense_rank() OVER (PARTITION BY customer_id ORDER BY date_trunc('quarter', order_date))
+            AS nth
     FROM clean_orders
     WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND status <> 'cancelled'
 )
