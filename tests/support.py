@@ -1,8 +1,10 @@
-"""Writing small raw tables, and comparing results with their SQL definitions."""
+"""Writing small raw tables, and comparing results with each other and with SQL definitions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import logging
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -10,10 +12,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillstar.definitions import definition
+from tillstar.session import build_session
 from tillstar.sources.layouts import CUSTOMER_UPDATES, EXPORTS
 from tillstar.sources.uploads import UPLOADS_SCHEMA, UPLOADS_TABLE
 
@@ -21,12 +24,58 @@ LAYOUTS = {**EXPORTS, CUSTOMER_UPDATES.table: CUSTOMER_UPDATES}
 SCHEMAS = {layout.raw_name: to_arrow_schema(layout.raw_schema) for layout in LAYOUTS.values()}
 SCHEMAS[UPLOADS_TABLE] = to_arrow_schema(UPLOADS_SCHEMA)
 
+SPREAD_OUT = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def local_session(folder: Path) -> SparkSession:
+    """A quiet local session that keeps its files in ``folder``."""
+    logging.getLogger("py4j").setLevel(logging.ERROR)
+    spark = build_session(
+        "local[*]",
+        {
+            "spark.driver.memory": "4g",
+            # Hundreds of short queries never earn back the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.shuffle.partitions": "3",
+            "spark.checkpoint.dir": str(folder / "checkpoints"),
+            "spark.sql.warehouse.dir": str(folder / "catalog"),
+        },
+    )
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def at(moment: str) -> datetime:
     """A point in time in UTC."""
     return datetime.fromisoformat(moment).replace(tzinfo=UTC)
 
 
+def numbered(rows: Iterable[Sequence]) -> list[tuple]:
+    """Put ``line_no`` 10, 20, ... before the rows, and a time of arrival after those without."""
+    return [(10 * number, *row, at("2024-01-01")) for number, row in enumerate(rows, start=1)]
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Write complete rows of a raw table to one Parquet file."""
     schema = SCHEMAS[table]
@@ -35,20 +84,22 @@ def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
 
 
 def write_raw(folder: Path, files: Iterable[Sequence] = (), **tables: Iterable[Sequence]) -> str:
-    """Write all raw tables; those not given are empty.
+    """Write all raw tables, :func:`numbered`; those not given are empty.
 
-    A row is its text fields and optionally its time of arrival. Rows get ``line_no`` 10, 20, ...
-    in the order given and are stored in reverse, so that nothing can rely on physical order.
+    Rows are stored in reverse, so that nothing can rely on their physical order.
     """
-    for table, layout in LAYOUTS.items():
-        given = enumerate(tables.get(table, ()), start=1)
-        rows = [(10 * number, *row, at("2024-01-01")) for number, row in given]
-        write_rows(folder / f"{layout.raw_name}.parquet", layout.raw_name, reversed(rows))
-    uploads = [(number, *row, at("2024-01-01")) for number, row in enumerate(files, start=1)]
-    write_rows(folder / f"{UPLOADS_TABLE}.parquet", UPLOADS_TABLE, uploads)
+    given = {layout.raw_name: tables.get(table, ()) for table, layout in LAYOUTS.items()}
+    for name, rows in {**given, UPLOADS_TABLE: files}.items():
+        write_rows(folder / f"{name}.parquet" / "first.parquet", name, reversed(numbered(rows)))
     return str(folder)
 
 
+def deliver(source: str, table: str, rows: Iterable[Sequence]) -> None:
+    """Add a file of complete rows to a raw table made by :func:`write_raw`."""
+    folder = Path(source) / f"{table}.parquet"
+    write_rows(folder / f"later-{len(list(folder.iterdir()))}.parquet", table, rows)
+
+
 def run_sql(source: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the raw tables in ``source``."""
     with duckdb.connect() as connection:
@@ -59,33 +110,42 @@ def run_sql(source: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def defined(source: str, name: str) -> pa.Table:
-    """The rows that the SQL definition ``name`` gives for the raw tables in ``source``."""
-    return run_sql(source, definition(name))
+def defined(source: str, name: str, select: str = "SELECT * FROM result") -> pa.Table:
+    """What the SQL definition ``name`` gives for ``source``, or a query over that ``result``."""
+    return run_sql(source, f"WITH result AS ({definition(name)}) {select}")
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with nulls first and timestamps as microseconds."""
-    table = _plain(rows.toArrow() if isinstance(rows, DataFrame) else rows)
-    values = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(values, key=lambda row: [(value is not None, value) for value in row])
+    return in_order(zip(*(column.to_pylist() for column in _plain(rows).columns)))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Sort rows that may hold nulls."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names, types and rows. Only floating-point values may differ, slightly."""
-    actual, expected = (_plain(t.toArrow() if isinstance(t, DataFrame) else t) for t in (actual, expected))
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
+    actual, expected = _plain(actual), _plain(expected)
+    assert actual.schema == expected.schema, f"\n{actual.schema}\n!=\n{expected.schema}"
     for got, wanted in zip(tuples(actual), tuples(expected)):
-        if got != wanted:
-            assert got == tuple(pytest.approx(v, rel=1e-9) if type(v) is float else v for v in wanted)
-    assert actual.num_rows == expected.num_rows
+        close = (pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
+        assert got == wanted or got == tuple(close), f"{got} != {wanted}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run the query, and return the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def _plain(table: pa.Table) -> pa.Table:
-    def plain_type(kind: pa.DataType) -> pa.DataType:
-        if pa.types.is_timestamp(kind):
-            return pa.int64()
-        return pa.string() if pa.types.is_large_string(kind) else kind
+def _plain(rows: DataFrame | pa.Table) -> pa.Table:
+    def plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
+        if pa.types.is_timestamp(column.type):
+            return column.cast(pa.int64())
+        return column.cast(pa.string()) if pa.types.is_large_string(column.type) else column
 
-    return pa.table({name: c.cast(plain_type(c.type)) for name, c in zip(table.schema.names, table)})
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return pa.table([plain(column) for column in table.columns], table.schema.names)

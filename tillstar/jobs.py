@@ -1,4 +1,4 @@
-"""Find the library's jobs: the functions of ``(spark, source, ...)`` that return a DataFrame."""
+"""Find the library's jobs: functions that need only ``(spark, source)`` and give a DataFrame."""
 
 from __future__ import annotations
 
@@ -43,8 +43,9 @@ def _is_job(member: object, module: ModuleType) -> bool:
     if not inspect.isfunction(member) or member.__module__ != module.__name__:
         return False
     signature = inspect.signature(member)
+    needed = [name for name, p in signature.parameters.items() if p.default is p.empty]
     return (
         not member.__name__.startswith("_")
-        and list(signature.parameters)[:2] == ["spark", "source"]
+        and needed == ["spark", "source"]
         and signature.return_annotation in (DataFrame, "DataFrame")
     )

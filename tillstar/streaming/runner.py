@@ -68,6 +68,8 @@ def run(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= tables.current().notes.get("batch_id", -1):
+            # Stateful operators save their state only while the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
             return
         # The batch is an ordinary DataFrame, but its session has adaptive execution turned off.
         batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
