@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -9,7 +10,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, settings
+from tests.support import at, settings, tuples
 from tillstar.functions import money, parsing, periods, text
 from tillstar.functions.accents import without_accents
 from tillstar.operators.frames import small_table
@@ -88,6 +89,18 @@ def test_reading_text(spark, reading, ansi):
     assert dict(zip(*table.to_pydict().values())) == expected
 
 
+def test_accent_removal_agrees_with_unicode_decomposition(spark):
+    def plain(character: str) -> str:
+        parts = unicodedata.normalize("NFD", character)
+        return "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
+
+    # Characters this old are known to every version of Java and Python.
+    old = [c for c in map(chr, range(0x30000)) if unicodedata.ucd_3_2_0.category(c)[0] in "LM"]
+    table = small_table(spark, zip(old), "text string").repartition(3)
+    removed = tuples(table.select("text", without_accents(F.col("text"))))
+    assert [row for row in removed if row[1] != plain(row[0])] == []
+
+
 def test_line_total_is_null_when_it_does_not_fit(spark):
     prices = [(3, Decimal("1.10")), (2, Decimal("50000000")), (-1, Decimal("0.01")), (1, None)]
     rows = small_table(spark, prices, "quantity int, price decimal(10,2)")

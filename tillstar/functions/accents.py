@@ -1,18 +1,51 @@
-"""Accent removal. Spark has no Unicode normalisation, so this one step runs in Python."""
+"""Accent removal. Spark has no Unicode normalisation, so its table comes from ``unicodedata``."""
+
+from __future__ import annotations
+
+import sys
+import unicodedata
+from functools import cache
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+# Hangul syllables are numbered through all combinations of these three sets of letters.
+_FIRST_SYLLABLE, _LAST_SYLLABLE = "\uac00", "\ud7a3"
+_LEADS = [chr(code) for code in range(0x1100, 0x1113)]
+_VOWELS = [chr(code) for code in range(0x1161, 0x1176)]
+_TAILS = ["", *(chr(code) for code in range(0x11A8, 0x11C3))]
 
 
 def without_accents(text: Column) -> Column:
     """The text after canonical decomposition, with all combining marks removed."""
+    unmarked = F.translate(F.regexp_replace(_hangul_spelt_out(text), r"\p{M}", ""), *_bases())
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(unmarked)
+
+
+@cache
+def _bases() -> tuple[str, str]:
+    """The characters that decompose into one other and perhaps marks, and those others."""
+    bases = {}
+    for character in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
+        parts = unicodedata.normalize("NFD", character)
+        base = "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
+        if len(base) == 1 and base != character:
+            bases[character] = base
+    return "".join(bases), "".join(bases.values())
+
+
+def _hangul_spelt_out(text: Column) -> Column:
+    """Syllables of Hangul decompose into two or three letters, which no table can translate."""
 
-    # Defined here so that it is shipped by value and executors need not import the library.
-    @F.pandas_udf(StringType())
-    def decompose(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFD")
+    def letters(character: Column) -> Column:
+        number = F.ascii(character) - ord(_FIRST_SYLLABLE)
+        parts, step = [], 1
+        for choices in (_TAILS, _VOWELS, _LEADS):
+            choice = (number / step).cast("int") % len(choices)
+            parts.insert(0, F.get(F.split(F.lit(",".join(choices)), ","), choice))
+            step *= len(choices)
+        is_syllable = character.between(_FIRST_SYLLABLE, _LAST_SYLLABLE)
+        return F.when(is_syllable, F.concat(*parts)).otherwise(character)
 
-    beyond_ascii = F.when(F.octet_length(text) > F.length(text), text)
-    return F.coalesce(F.regexp_replace(decompose(beyond_ascii), r"\p{M}", ""), text)
+    spelt_out = F.array_join(F.transform(F.split(text, ""), letters), "")
+    return F.when(text.rlike(f"[{_FIRST_SYLLABLE}-{_LAST_SYLLABLE}]"), spelt_out).otherwise(text)

@@ -17,12 +17,22 @@ def block_of(id_value: Column | str) -> Column:
     return F.shiftright(id_value, _BITS)
 
 
+def ids_spanned(first_block: int, last_block: int) -> tuple[int, int]:
+    """The lowest and the highest id that a run of blocks can hold."""
+    return first_block << _BITS, ((last_block + 1) << _BITS) - 1
+
+
 def mask_of(id_value: Column) -> Column:
     """Aggregate the non-null ids of one block into its mask."""
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _place_in_block(id_value))
     return F.coalesce(F.bit_or(bit), F.lit(0))
 
 
+def is_member(mask: Column, id_value: Column) -> Column:
+    """Whether the id is in the mask of its block."""
+    return F.getbit(mask, _place_in_block(id_value)) == 1
+
+
 def members_from(mask: Column, id_value: Column) -> Column:
     """How many members of the id's block are that id or higher."""
     return F.bit_count(F.call_function("shiftrightunsigned", mask, _place_in_block(id_value)))

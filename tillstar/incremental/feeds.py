@@ -71,7 +71,7 @@ def log_sales(draft: Draft, orders: DataFrame, order_items: DataFrame) -> tuple[
 
     old_orders = draft.previous.read(_log_name(ORDERS))
     old_lines = draft.previous.read(_log_name(ORDER_ITEMS))
-    waiting = stage(rows_with_ids(old_lines, new_orders, "order_id").select("item_id"), "waiting")
+    waiting = rows_with_ids(old_lines, new_orders, "order_id").select("item_id")
     known_lines = rows_with_ids(old_lines, waiting.union(new_lines.select("item_id")), "item_id")
     lines = Change.adding(new_lines, to=stage(known_lines, "known-lines"))
     return Change.adding(new_orders, to=rows_with_ids(old_orders, lines.after, "order_id")), lines

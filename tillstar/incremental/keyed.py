@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.id_blocks import block_of, ids_spanned, is_member, mask_of
 from tillstar.operators.dedupe import first_per_key
 from tillstar.operators.joins import join_lookup
+from tillstar.operators.staging import stage_measured
 from tillstar.sources.published import Draft, Snapshot
 
 
@@ -45,10 +47,20 @@ class KeyedTable:
 
 
 def rows_with_ids(stored: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """The stored rows whose id occurs in ``wanted``, which should be cheap to read twice.
+    """The stored rows whose id occurs in ``wanted``.
 
-    Ids mostly rise with time, so their range lets the scan skip the files of older deliveries.
+    The wanted ids are stored as block masks. Those of all but huge deliveries are then small
+    enough for Spark to broadcast, and the stored rows need no shuffle. Ids mostly rise with time,
+    so their range also lets the scan skip the files of older deliveries.
     """
-    lowest, highest = wanted.agg(F.min(id_column), F.max(id_column)).first()
-    in_range = stored.where(F.col(id_column).between(F.lit(lowest), F.lit(highest)))
-    return join_lookup(in_range, wanted.select(id_column).distinct(), id_column, "left_semi")
+    id_value, block = F.col(id_column), block_of(id_column).alias("_block")
+    blocks = wanted.groupBy(block).agg(mask_of(id_value).alias("_mask"))
+    blocks, block_range = stage_measured(blocks, "wanted-ids", F.min("_block"), F.max("_block"))
+    if None in block_range:
+        return stored.limit(0)
+    in_range = stored.where(id_value.between(*ids_spanned(*block_range))).select("*", block)
+    return (
+        join_lookup(in_range, blocks, "_block", "inner")
+        .where(is_member(F.col("_mask"), id_value))
+        .select(*stored.columns)
+    )

@@ -16,19 +16,21 @@ from tillstar.plans.cleaning import has_key, type_orders
 from tillstar.plans.mart import CleanedMart, is_sale
 from tillstar.plans.silver import CleanedTables
 from tillstar.sources import uploads
-from tillstar.sources.layouts import EXPORTS, FEEDS, ORDERS, Layout
+from tillstar.sources.layouts import EXPORTS, FEEDS, ORDERS
 from tillstar.sources.raw import read_raw
 
 
 def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
     """Ids that occur on several raw rows. More than one of ``versions`` means they conflict.
 
-    The repeated ids are found from the key column alone; only their rows are then compared.
+    The repeated ids are found from the key column alone, and stored so that Spark can see whether
+    they are few enough to broadcast. Only their rows are then compared.
     """
 
-    def duplicates(layout: Layout) -> DataFrame:
+    def duplicates(table: str) -> DataFrame:
+        layout = EXPORTS[table]
         rows = read_raw(spark, source, layout).withColumn("key_id", parse_id(F.col(layout.key)))
-        repeated = rows.groupBy("key_id").count().where("count > 1")
+        repeated = stage(rows.groupBy("key_id").count().where("count > 1"), "repeated-ids")
         return join_lookup(rows, repeated, "key_id", "left_semi").select(
             F.lit(layout.raw_name).alias("table_name"),
             "key_id",
@@ -38,7 +40,7 @@ def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
         )
 
     return (
-        union_all(map(duplicates, EXPORTS.values()))
+        union_all(for_each(spark, EXPORTS, duplicates).values())
         .groupBy("table_name", "key_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -64,10 +66,11 @@ def conflicting_resends(spark: SparkSession, source: str) -> DataFrame:
                 F.array(*layout.payload).alias("values"),
             )
         )
-        resent_keys = (
+        resent_keys = stage(
             rows.groupBy("key_text")
             .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies"))
-            .where("copies > 1")
+            .where("copies > 1"),
+            "resent-keys",
         )
         copies = stage(join_lookup(rows, resent_keys, "key_text", "inner"), "resends")
         firsts = copies.where("line_no = first_line_no").selectExpr("key_text", "values AS firsts")
