@@ -31,10 +31,10 @@ SPREAD_OUT = {
 
 
 def local_session(folder: Path) -> SparkSession:
-    """A quiet local session that keeps its files in ``folder``."""
+    """A quiet local session that keeps its files in ``folder`` and retries a failed task once."""
     logging.getLogger("py4j").setLevel(logging.ERROR)
     spark = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             # Hundreds of short queries never earn back the JVM's optimising compiler.

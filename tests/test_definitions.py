@@ -26,6 +26,7 @@ BUILDERS = {
     "plans.dim_store": "dim_store",
     "plans.dim_date": "dim_date",
     "plans.fact_sales": "fact_sales",
+    "incremental.merge_delivery": "delivered_facts",
     "incremental.dim_customer_upsert": "dim_customer_upsert",
     "incremental.dim_customer_history": "dim_customer_history",
     "incremental.order_customer_versions": "order_customer_versions",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -29,7 +30,7 @@ from tillstar.sources.layouts import CUSTOMER_UPDATES, FEEDS, Layout
 from tillstar.sources.published import TableGroup
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import ingest, orders, sales
-from tillstar.streaming.runner import Pace
+from tillstar.streaming.runner import LostCheckpoint, Pace
 
 STREAMS = {
     "kept_order_rows": orders.clean_orders,
@@ -159,6 +160,18 @@ def test_a_stream_without_any_file_publishes_empty_tables(spark, tmp_path):
     assert tuples(orders.daily_intake_monitor(spark, str(tmp_path))) == []
 
 
+def test_a_stream_refuses_a_source_that_is_not_there(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="raw_orders.parquet"):
+        orders.daily_intake_monitor(spark, str(tmp_path))
+
+
+def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, masters, target, tmp_path):
+    orders.daily_intake_monitor(spark, masters, target)
+    copy = shutil.copytree(target, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(LostCheckpoint):
+        orders.daily_intake_monitor(spark, masters, str(copy))
+
+
 def test_uploads_are_staged_exactly_once(spark, sample, masters, target, monkeypatch):
     files = [tuple(row.values()) for row in run_sql(sample, "FROM export_files").to_pylist()]
     files += [(-1, "stores.csv", None, at("2024-01-31 23:59")), (-2, "x", "", at("2024-02-01"))]

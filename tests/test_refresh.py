@@ -7,13 +7,14 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tests.brute_force import WIDTHS, csv_text, write_exports
 from tests.support import assert_same, at, tuples, write_raw
 from tillstar.cli import main
 from tillstar.plans import gold
-from tillstar.plans.bronze import read_exports
+from tillstar.plans.bronze import read_exports, refresh_staging
 from tillstar.plans.refresh import (
     attach,
     full_refresh,
@@ -176,6 +177,23 @@ def test_a_stopped_refresh_keeps_whole_layers_and_a_restart_completes_it(
         assert_same(restarted.read(table), undisturbed.read(table))
 
 
+def test_tasks_that_die_halfway_double_neither_rows_nor_counts(spark, exports, tmp_path, caplog):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    flaky = {
+        table: rows.mapInArrow(die_on_first_attempt, rows.schema)
+        for table, rows in read_exports(spark, exports).items()
+    }
+    warehouse = Warehouse(spark, str(tmp_path))
+    with caplog.at_level(logging.INFO, "tillstar"):
+        refresh_staging(warehouse, flaky)
+    assert "stg.order_items: 13 rows loaded" in caplog.text
+    assert _row_counts(warehouse) == {f"stg.{table}": len(rows) for table, rows in SHOP.items()}
+
+
 def test_one_malformed_export_keeps_all_five_out_of_staging(spark, tmp_path):
     broken = write_exports(tmp_path / "exports", **_with("stores", ("3", "Too Short")))
     with pytest.raises(PySparkException, match="stores.csv needs 4 fields"):
@@ -252,6 +270,23 @@ def test_command_line_fails_a_strict_refresh_with_a_bad_row(spark, tmp_path):
     assert [layer.current().version for layer in layers] == [1, 0, 0]
 
 
+def test_command_line_explains_what_is_wrong(published, tmp_path, caplog):
+    assert main(["sql", published, "--query", "SELECT absent FROM gold.dim_store"]) == 1
+    assert "`absent` cannot be resolved" in caplog.text
+    assert main(["refresh", str(tmp_path)]) == 1
+    assert "No table 'customers' is published" in caplog.text
+
+
+def test_command_line_lists_jobs_and_replaced_versions(spark, tmp_path, capsys):
+    for _ in range(2):
+        with Warehouse(spark, str(tmp_path)).stg.publish() as draft:
+            draft.replace("stores", spark.range(1))
+    assert main(["unused", str(tmp_path)]) == main(["jobs"]) == 0
+    printed = capsys.readouterr().out
+    assert "/stg/data/v1-" in printed and "/stg/data/v2-" not in printed
+    assert "reports.top_product_pairs [top=10]" in printed
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan, settings, tuples
-from tillstar.operators.dedupe import thin_out_crowds
+from tillstar.operators.dedupe import pre_dedupe_hot_keys
 from tillstar.operators.joins import join_lookup
 from tillstar.plans import survivors
 from tillstar.plans.silver import CleanedTables
@@ -24,10 +24,10 @@ def _shuffle_keys(plan: str) -> list[str]:
     return sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
 
 
-def test_thinning_keeps_every_first_row_and_few_others_of_a_crowd(spark):
+def test_pre_dedupe_keeps_every_first_row_and_few_others_of_a_hot_key(spark):
     key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN ' hot' ELSE string(id DIV 6) END AS key"
     rows = spark.range(ROWS).selectExpr(key, f"{ROWS} - id AS position")
-    left = thin_out_crowds(rows, "key", "position")
+    left = pre_dedupe_hot_keys(rows, "key", "position")
     firsts = (own.groupBy("key").agg(F.min("position")) for own in (left, rows))
     assert tuples(next(firsts)) == tuples(next(firsts))
     assert left.where("key LIKE '%hot'").count() < ROWS / 20
@@ -50,7 +50,7 @@ def test_no_task_gathers_a_third_of_the_orders(spark, hot_key):
 
 def test_the_lines_are_cleaned_with_one_shuffle_and_one_sort(spark, shop):
     plan = executed_plan(CleanedTables.from_raw(spark, shop).table(ORDER_ITEMS, look_up=False))
-    assert [key for key in _shuffle_keys(plan) if key != "crowded_key"] == ["home"]
+    assert [key for key in _shuffle_keys(plan) if key != "hot_key"] == ["home"]
     assert len(re.findall(r"\bSort \[", plan)) == 1
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tillstar.jobs import Job, all_jobs, settings_of
@@ -19,18 +20,30 @@ from tillstar.plans.refresh import attach, inventory, refresh_warehouse
 from tillstar.plans.rejects import RowsRejected
 from tillstar.session import build_session
 from tillstar.sources.csv_exports import MalformedExport
+from tillstar.sources.published import NotPublished
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming.runner import Pace
+from tillstar.streaming.runner import LostCheckpoint, Pace
 
 logger = logging.getLogger("tillstar")
 
+# Failures whose message says what to correct, so that a traceback would only hide it.
+_EXPLAINED_FAILURES = (
+    ConstraintError,
+    FileNotFoundError,
+    LostCheckpoint,
+    MalformedExport,
+    NotPublished,
+    PySparkException,
+    RowsRejected,
+)
+
 
 class UsageError(ValueError):
     """The arguments do not fit the job."""
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if the data stopped it, and 2 for wrong arguments."""
+    """Run a command. The exit status is 1 if it fails, and 2 for wrong arguments."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -40,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             arguments.command(arguments)
     except UsageError as error:
         parser.error(str(error))
-    except (RowsRejected, ConstraintError, MalformedExport, FileNotFoundError) as error:
+    except _EXPLAINED_FAILURES as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -78,6 +91,10 @@ def _parser() -> argparse.ArgumentParser:
     statement.add_argument("--file", type=Path, help="a file with one Spark SQL query")
     sql.set_defaults(command=_sql)
 
+    unused = commands.add_parser("unused", help="list the folders of replaced versions")
+    unused.add_argument("warehouse", help="the warehouse folder")
+    unused.set_defaults(command=_list_unused)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
@@ -124,6 +141,12 @@ def _sql(arguments: argparse.Namespace) -> None:
     _deliver(spark.sql(query), arguments)
 
 
+def _list_unused(arguments: argparse.Namespace) -> None:
+    for layer in Warehouse(build_session(), arguments.warehouse).layers:
+        for folder in layer.unused_folders():
+            print(folder)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         settings = "".join(f" [{setting}={value}]" for setting, value in settings_of(job).items())

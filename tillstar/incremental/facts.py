@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.incremental.feeds import facts_of, log_sales
@@ -14,8 +14,11 @@ from tillstar.operators.joins import join_lookup
 from tillstar.operators.staging import stage
 from tillstar.plans import cleaning
 from tillstar.plans.silver import CleanedTables
-from tillstar.sources.layouts import CUSTOMERS, PRODUCTS, STORES
+from tillstar.sources.filesystem import Location
+from tillstar.sources.layouts import CUSTOMERS, FEEDS, PRODUCTS, STORES
 from tillstar.sources.published import TableGroup
+from tillstar.sources.raw import read_raw
+from tillstar.sources.warehouse import table_group_at
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +29,21 @@ FACT_COLUMNS = (
 )
 
 
+def merge_delivery(
+    spark: SparkSession, source: str, target: str | None = None, *, masters: str = ""
+) -> DataFrame:
+    """Merge the orders and lines in ``source`` into the facts in ``target``, and return those.
+
+    Every delivery needs a folder of its own, because a folder is merged only once. Customers,
+    products and stores come from the folder or warehouse ``masters``, else from ``source``.
+    """
+    tables = table_group_at(spark, target, FACTS.name)
+    facts = IncrementalFacts(tables, CleanedTables.open(spark, masters or source))
+    feeds = (read_raw(spark, source, feed) for feed in FEEDS)
+    facts.merge(Location(spark, source).qualified(), *feeds)
+    return facts.read()
+
+
 class IncrementalFacts:
     """The sales facts of all rows delivered so far, with ids in place of surrogate keys.
 

@@ -22,7 +22,7 @@ from tillstar.functions.id_blocks import mask_of
 from tillstar.operators.frames import union_all
 from tillstar.operators.joins import join_lookup
 from tillstar.operators.ranking import number_in_order
-from tillstar.operators.staging import stage
+from tillstar.operators.staging import stage, stage_measured
 
 TILE_ITEMS = 32
 GIANT_ITEMS = 1024
@@ -46,10 +46,11 @@ class Baskets:
     @classmethod
     def of(cls, rows: DataFrame) -> Baskets:
         """Store the non-empty baskets among the rows, and count their items."""
-        stored = stage(rows.where(F.size("basket") > 0).select("basket_id", "basket"), "baskets")
+        size = F.size("basket")
+        filled = rows.where(size > 0).select("basket_id", "basket")
+        stored, (count, widest) = stage_measured(filled, "baskets", F.count("*"), F.max(size))
         items = stored.select(F.explode("basket").alias("item"))
         supports = stage(items.groupBy("item").agg(F.count("*").alias("support")), "supports")
-        count, widest = stored.agg(F.count("*"), F.max(F.size("basket"))).first()
         return cls(stored, supports, count, widest or 0)
 
     def most_common(self, items: int) -> Baskets:

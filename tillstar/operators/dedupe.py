@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SALTS = 4096
-# Crowded keys are looked for in this share of the rows, and at most this many are broadcast.
+# Hot keys are looked for in this share of the rows. The hottest are broadcast, and any others
+# are left to the shuffle, where each holds less than a ten-thousandth of the rows.
 _PROBED_SHARE = 0.001
-_MAX_CROWDED_KEYS = 10_000
+_MAX_HOT_KEYS = 10_000
 
 
 def first_per_key(
@@ -25,25 +26,26 @@ def first_per_key(
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def thin_out_crowds(rows: DataFrame, key: str, position: str) -> DataFrame:
-    """Drop nearly all later rows of the keys that have very many, ahead of a de-duplication.
+def pre_dedupe_hot_keys(rows: DataFrame, key: str, position: str) -> DataFrame:
+    """Start keeping the first row per key already in the scan, for keys with very many rows.
 
     The rows can then be gathered by key without a sort on the map side and without a hot task.
-    A probe of two columns finds the crowded keys and an early row of each. A row goes only if it
-    follows such a row with the same key, so every key's first row stays whatever the probe saw.
-    About a thousand rows of a crowded key are left for the exact de-duplication to decide.
+    A probe of two columns finds the hot keys and an early row of each. A row goes only if it
+    follows such a row with the same key, which proves that it is not the first. The finished
+    de-duplication is therefore the same whatever the probe saw; it only has less to do, about a
+    thousand rows for a hot key of any size.
     """
-    crowded = (
-        rows.select(F.col(key).alias("crowded_key"), position)
+    hot_keys = (
+        rows.select(F.col(key).alias("hot_key"), position)
         .sample(_PROBED_SHARE, seed=0)
-        .groupBy("crowded_key")
+        .groupBy("hot_key")
         .agg(F.min(position).alias("seen_at"), F.count("*").alias("times_seen"))
         .where("times_seen > 1")
         .orderBy(F.desc("times_seen"))
-        .limit(_MAX_CROWDED_KEYS)
+        .limit(_MAX_HOT_KEYS)
     )
-    is_later_copy = F.expr(f"{key} = crowded_key AND {position} > seen_at")
-    return rows.join(F.broadcast(crowded), is_later_copy, "left_anti")
+    is_later_copy = F.expr(f"{key} = hot_key AND {position} > seen_at")
+    return rows.join(F.broadcast(hot_keys), is_later_copy, "left_anti")
 
 
 def flag_first(rows: DataFrame, key: str, position: str, eligible: Column, flag: str) -> DataFrame:

@@ -33,8 +33,8 @@ _UPLOAD_TABLES = {
 
 
 def read_exports(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """The raw rows of all five exports in ``source``, by table name."""
-    return for_each(spark, EXPORTS, lambda table: read_raw(spark, source, EXPORTS[table]))
+    """The raw rows of all five exports in ``source``, by table name, ready for staging."""
+    return for_each(spark, EXPORTS, lambda name: read_raw(spark, source, EXPORTS[name], once=True))
 
 
 def refresh_staging(warehouse: Warehouse, exports: Mapping[str, DataFrame]) -> None:

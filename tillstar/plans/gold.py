@@ -31,6 +31,7 @@ CANCELLED = "cancelled"
 
 FACTS = "fact_sales"
 REVENUE_VIEW = "v_revenue_over_time"
+LATEST_DATE_KEY = "latest_date_key"
 
 # Each dimension's surrogate key and natural key.
 DIMENSIONS = {
@@ -164,7 +165,7 @@ def refresh_gold(
         for_each(warehouse.spark, DIMENSIONS, partial(_write_dimension, draft, cleaned))
         notify("gold.dimensions")
         review_rejects(warehouse.gold.name, {FACTS: _write_rejects(draft, cleaned)}, strict=strict)
-        draft.replace(FACTS, build_facts(cleaned, draft.read))
+        _write_facts(draft, cleaned)
         notify("gold.facts")
         enforce(draft.read, CONSTRAINTS)
     register_star_schema(warehouse)
@@ -185,6 +186,12 @@ def _write_rejects(draft: Draft, cleaned: CleanedTables) -> Violations:
     return Violations(*rejected)
 
 
+def _write_facts(draft: Draft, cleaned: CleanedTables) -> None:
+    facts = build_facts(cleaned, draft.read)
+    _, [latest] = write_measured(partial(draft.replace, FACTS), facts, F.max("date_key"))
+    draft.notes[LATEST_DATE_KEY] = latest or 0
+
+
 def register_star_schema(warehouse: Warehouse) -> None:
     """Name the published tables in the catalog, and create or replace the revenue view."""
     gold = warehouse.gold

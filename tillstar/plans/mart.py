@@ -131,10 +131,9 @@ class StarMart(Mart):
         return described.select(*_ORDER_COLUMNS, *attributes, *_MEASURES)
 
     def recent(self, months: int) -> Mart:
-        # Date keys count days and the facts are stored in their order, so older files are skipped.
-        latest_key = self._facts.agg(F.max("date_key")).first()[0] or 0
-        recent = self._facts.where(F.col("date_key") >= latest_key - 31 * months)
-        return StarMart(self._published, recent)
+        # Date keys count days and each file is in their order, so the scan skips older pages.
+        earliest_key = self._published.notes[gold.LATEST_DATE_KEY] - 31 * months
+        return StarMart(self._published, self._facts.where(F.col("date_key") >= earliest_key))
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         days = self.dimension("dim_date").selectExpr("date_key", "full_date AS order_date")

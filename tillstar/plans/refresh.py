@@ -60,7 +60,7 @@ def refresh_warehouse(
             layer.create_namespace()
         if exports is not None:
             refresh_staging(warehouse, exports)
-        notify("stg")
+            notify("stg")
         staged = for_each(spark, EXPORTS, lambda table: read_staged(warehouse, EXPORTS[table]))
         refresh_silver(warehouse, CleanedTables.of(spark, staged), strict=strict)
         notify("slv")

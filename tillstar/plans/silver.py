@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.concurrency import for_each
 from tillstar.operators.constraints import Constraints, enforce
-from tillstar.operators.dedupe import thin_out_crowds
+from tillstar.operators.dedupe import pre_dedupe_hot_keys
 from tillstar.operators.frames import group_by_all_of, union_all
 from tillstar.operators.staging import stage, write_measured
 from tillstar.plans import cleaning, survivors
@@ -75,14 +75,14 @@ class CleanedTables:
     @classmethod
     def from_raw(cls, spark: SparkSession, source: str) -> CleanedTables:
         """Clean the raw data in ``source`` afresh."""
-        return cls(spark, partial(read_raw, spark, source))
+        return cls(spark, cache(partial(read_raw, spark, source)))
 
     @classmethod
     def open(cls, spark: SparkSession, source: str) -> CleanedTables:
         """Use the published tables if ``source`` is a warehouse, else clean its raw data."""
         published = Warehouse(spark, source).slv.current()
         stored = {table: published.read(table) for table in EXPORTS if table in published}
-        return cls(spark, partial(read_raw, spark, source), stored)
+        return cls(spark, cache(partial(read_raw, spark, source)), stored)
 
     def typed(self, layout: Layout, *, look_up: bool = True) -> DataFrame:
         """An export's typed rows, which in a feed may already lack some of the resends.
@@ -91,7 +91,7 @@ class CleanedTables:
         """
         raw = self.raw(layout)
         if layout in FEEDS:
-            raw = thin_out_crowds(raw, layout.key, "line_no")
+            raw = pre_dedupe_hot_keys(raw, layout.key, "line_no")
         if layout == ORDERS:
             lookup = cleaning.customer_lookup(self.table(CUSTOMERS)) if look_up else None
             return cleaning.type_orders(raw, lookup)

@@ -5,7 +5,7 @@ lose their resends: per key *as written* only the first row is looked at, even i
 
 The feeds are the large tables, and both of their steps share a single shuffle. It gathers all
 rows of an id, so a feed's rows must not hold a crowd of copies any more: they come either from
-:func:`~tillstar.operators.dedupe.thin_out_crowds` or from :func:`drop_resends`.
+:func:`~tillstar.operators.dedupe.pre_dedupe_hot_keys` or from :func:`drop_resends`.
 """
 
 from __future__ import annotations

@@ -27,6 +27,7 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column operation makes building a plan slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+def escape_pattern(path: str) -> str:
+    """The path as a pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Entry(NamedTuple):
     """A file or folder. ``name`` is URI-encoded, like Spark's ``_metadata.file_name``."""
 
@@ -43,6 +49,11 @@ class Location:
                 found.append(Entry(name, status.getLen(), status.isFile()))
         return found
 
+    def last_match(self) -> str | None:
+        """Taking the path as a pattern, the last path in name order that matches it."""
+        matches = self._fs.globStatus(self._path)
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
     def make_folder(self) -> None:
         """Create the folder and its parents if they are missing."""
         self._fs.mkdirs(self._path)

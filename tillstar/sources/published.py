@@ -24,7 +24,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstar.sources.filesystem import Location, OwnFolder
+from tillstar.sources.filesystem import Location, OwnFolder, escape_pattern
 
 # This many appended folders of the same generation are rewritten as one of the next.
 FOLDERS_PER_MERGE = 8
@@ -32,6 +32,10 @@ FOLDERS_PER_MERGE = 8
 Condense = Callable[[DataFrame], DataFrame]
 
 
+class NotPublished(LookupError):
+    """A table was asked for that its group does not have."""
+
+
 class Snapshot:
     """One version of a group's tables. ``notes`` are small values published with them."""
 
@@ -63,7 +67,7 @@ class Snapshot:
 
     def _entry(self, table: str) -> dict[str, Any]:
         if table not in self:
-            raise LookupError(f"No table {table!r} is published in {self.root}")
+            raise NotPublished(f"No table {table!r} is published in {self.root}")
         return self._tables[table]
 
 
@@ -149,11 +153,10 @@ class TableGroup:
 
     def current(self) -> Snapshot:
         """The latest published version; version 0, without tables, if there is none."""
-        names = [entry.name for entry in Location(self.spark, f"{self.root}/manifests").entries()]
-        if not names:
+        latest = Location(self.spark, f"{escape_pattern(self.root)}/manifests/*.json").last_match()
+        if latest is None:
             return Snapshot(self.spark, self.root, {"version": 0, "tables": {}, "notes": {}})
-        text = Location(self.spark, f"{self.root}/manifests/{max(names)}").read_text()
-        return Snapshot(self.spark, self.root, json.loads(text))
+        return Snapshot(self.spark, self.root, json.loads(Location(self.spark, latest).read_text()))
 
     @contextmanager
     def publish(self) -> Iterator[Draft]:

@@ -5,23 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.ranking import number_in_order
+from tillstar.operators.staging import stage
 from tillstar.sources.csv_exports import read_export
 from tillstar.sources.filesystem import Location
 from tillstar.sources.layouts import Layout
 from tillstar.sources.warehouse import Warehouse
 
 
-def read_raw(spark: SparkSession, source: str, layout: Layout) -> DataFrame:
+def read_raw(spark: SparkSession, source: str, layout: Layout, *, once: bool = False) -> DataFrame:
     """The export's text columns with ``line_no``, each row's unique place in the read order.
 
     ``source`` holds ``raw_<table>.parquet``, or ``<table>.csv``, or is a warehouse, in which
-    case its staging layer is read.
+    case its staging layer is read. CSV is first copied to scratch space, so that it is not parsed
+    again for every filter and pass, unless the caller will itself only copy it ``once``.
     """
     parquet = f"{source}/{layout.raw_name}.parquet"
     if Location(spark, parquet).exists():
         return spark.read.schema(layout.raw_schema).parquet(parquet)
     if Location(spark, f"{source}/{layout.file_name}").exists():
-        return read_export(spark, source, layout)
+        rows = read_export(spark, source, layout)
+        return rows if once else stage(rows, layout.table)
     warehouse = Warehouse(spark, source)
     if layout.table not in warehouse.stg.current():
         raise FileNotFoundError(

@@ -5,7 +5,6 @@ None of the streams sets a watermark, because a resend or a late row counts howe
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillstar.operators.frames import small_table
 from tillstar.operators.staging import scratch_scope
+from tillstar.sources.filesystem import Location, escape_pattern
 from tillstar.sources.layouts import Layout
 from tillstar.sources.published import Draft, Snapshot, TableGroup
 
@@ -34,17 +34,22 @@ class Pace:
 CATCH_UP = Pace()
 
 
+class LostCheckpoint(RuntimeError):
+    """Tables were filled by a stream whose checkpoint is gone, so it cannot tell where it was."""
+
+
 def read_table_stream(
     spark: SparkSession, source: str, table: str, schema: StructType, pace: Pace
 ) -> DataFrame:
     """Stream ``<source>/<table>.parquet``: a single file, or a folder in which files arrive."""
+    if not Location(spark, f"{source}/{table}.parquet").exists():
+        raise FileNotFoundError(f"{source} has no {table}.parquet to stream")
     # A file stream takes a folder or a pattern, and a pattern can also name a single file.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", source)
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", pace.files_per_batch)
         .option("maxFileAge", "36500d")
-        .parquet(f"{folder}/{{{table}.parquet}}")
+        .parquet(f"{escape_pattern(source)}/{{{table}.parquet}}")
     )
 
 
@@ -77,11 +82,14 @@ def run(
             apply_batch(draft, batch)
             draft.notes["batch_id"] = batch_id
 
+    checkpoint = f"{tables.root}/checkpoint"
+    if "batch_id" in tables.current().notes and not Location(tables.spark, checkpoint).entries():
+        raise LostCheckpoint(f"{checkpoint} is missing; stream into a new target instead")
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(publish)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{tables.root}/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
