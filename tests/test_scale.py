@@ -12,6 +12,7 @@ from tillstar.operators.dedupe import pre_dedupe_hot_keys
 from tillstar.operators.joins import join_lookup
 from tillstar.plans import survivors
 from tillstar.plans.silver import CleanedTables
+from tillstar.reports.customers import multi_quarter_customer_share
 from tillstar.reports.revenue import revenue_over_time
 from tillstar.sources.layouts import ORDER_ITEMS, ORDERS
 
@@ -70,6 +71,12 @@ def test_revenue_from_the_star_schema_filters_in_the_scan(spark, shop_warehouse)
     assert "struct<date_key:bigint,order_status:string,line_total:decimal(10,2)>" in plan
 
 
+def test_customers_are_counted_without_their_dimension(spark, shop_warehouse):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(multi_quarter_customer_share(spark, shop_warehouse))
+    assert "fact_sales" in plan and "dim_customer" not in plan
+
+
 def test_a_hot_key_is_split_even_if_the_lookup_was_just_aggregated(spark):
     rows = spark.range(0, 30_000, 1, 6).selectExpr("if(id % 3 = 0, 0, id) AS key", "rand(1)")
     lookup = spark.range(30_000).groupBy((F.col("id") % 1000).alias("key")).count()

@@ -14,7 +14,6 @@ from tillstar.incremental.upsert import customer_state, valid_updates
 from tillstar.operators.dedupe import first_per_key
 from tillstar.operators.joins import join_lookup
 from tillstar.operators.ranking import number_in_order
-from tillstar.operators.staging import stage
 from tillstar.plans import gold
 from tillstar.plans.silver import CleanedTables
 from tillstar.sources.layouts import CUSTOMER_UPDATES, ORDERS
@@ -43,7 +42,7 @@ def order_customer_versions(spark: SparkSession, source: str) -> DataFrame:
     """
     cleaned = CleanedTables.open(spark, source)
     customer_day = ["customer_id", "order_date"]
-    orders = stage(cleaned.table(ORDERS).select("order_id", *customer_day).dropna(), "orders")
+    orders = cleaned.reusable(ORDERS, "order_id", *customer_day).dropna()
     changes = customer_versions(cleaned).select(
         "customer_id",
         utc_day("valid_from").alias("order_date"),

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.models.logistic import fit_binary, logit
+from tillstar.operators.concurrency import for_each
 from tillstar.operators.joins import join_lookup
-from tillstar.operators.staging import stage_measured
+from tillstar.operators.staging import stage, stage_measured
 from tillstar.plans.gold import CANCELLED
 from tillstar.plans.mart import CleanedMart, last_complete_quarter
 from tillstar.plans.silver import CleanedTables
@@ -46,18 +47,21 @@ def order_cancellation_risk(spark: SparkSession, source: str) -> DataFrame:
     cancelled, seen = history.agg(F.count_if("was_cancelled"), F.count("*")).first()
     overall_rate = (cancelled + 1) / (seen + 2)
 
+    def record_of(key: str) -> DataFrame:
+        outcomes = F.count_if("was_cancelled").alias("cancelled"), F.count("*").alias("seen")
+        return stage(history.groupBy(key).agg(*outcomes), "cancellations")
+
+    records = for_each(spark, _PRIOR_ORDERS, record_of)
+
     def with_features(rows: DataFrame, own_outcome: Column | None) -> DataFrame:
         """``own_outcome`` is taken out of the records, so no example gives away its label."""
         for key, prior in _PRIOR_ORDERS.items():
-            record = history.groupBy(key).agg(
-                F.count_if("was_cancelled").alias("cancelled"), F.count("*").alias("seen")
-            )
             others_cancelled, others = F.col("cancelled"), F.col("seen")
             if own_outcome is not None:
                 others_cancelled, others = others_cancelled - own_outcome.cast("int"), others - 1
             rate = (others_cancelled + prior * overall_rate) / (others + prior)
             risk = logit(F.coalesce(rate, F.lit(overall_rate))).alias(f"risk_of_{key}")
-            rows = join_lookup(rows, record, key).select(*rows.columns, risk)
+            rows = join_lookup(rows, records[key], key).select(*rows.columns, risk)
         return rows.withColumns(
             {
                 "log_lines": F.log1p(F.coalesce("line_count", F.lit(0))),

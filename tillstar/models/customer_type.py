@@ -45,8 +45,8 @@ def customer_type_inference(
 def _buying_habits(mart: Mart) -> DataFrame:
     pieces = F.least(F.abs("units"), F.col("line_count") * _PLAUSIBLE_PIECES)
     totals = (
-        sales(mart.orders("customer_id"), "customer_id")
-        .groupBy("customer_id")
+        sales(mart.orders("customer_key"), "customer_key")
+        .groupBy("customer_key")
         .agg(
             F.count("*").alias("orders"),
             F.sum("line_count").alias("lines"),
@@ -58,7 +58,7 @@ def _buying_habits(mart: Mart) -> DataFrame:
     lines_per_order = F.log(F.col("lines") / F.col("orders"))
     # An average over many lines says more than one over few.
     evidence = F.col("lines") / (F.col("lines") + 10)
-    return totals.join(mart.dimension("dim_customer"), "customer_id").select(
+    return totals.join(mart.dimension("dim_customer"), "customer_key").select(
         "customer_id",
         F.col("customer_type").alias("known_type"),
         pieces_per_line.alias("pieces_per_line"),

@@ -25,24 +25,24 @@ def product_recommendations(spark: SparkSession, source: str, *, slots: int = 5)
     mart = open_mart(spark, source)
     is_purchase = is_sale() & F.isnotnull("product_id")
     purchases, latest = stage_with_latest_date(
-        mart.lines("customer_id", "product_id")
+        mart.lines("customer_key", "product_id")
         .where(F.isnotnull("order_date"))
-        .groupBy(F.when(is_purchase, F.col("customer_id")).alias("customer_id"), "product_id")
+        .groupBy(F.when(is_purchase, F.col("customer_key")).alias("customer_key"), "product_id")
         .agg(F.min("order_date").alias("first_date"), F.max("order_date").alias("order_date")),
         "purchases",
     )
     test_start = last_complete_quarter(latest)
-    bought = purchases.where(F.isnotnull("customer_id") & (F.col("first_date") < test_start))
+    bought = purchases.where(F.isnotnull("customer_key") & (F.col("first_date") < test_start))
     later = purchases.where(F.col("order_date") >= test_start)
 
     shelves = _shelves(bought, mart.dimension("dim_product"))
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
+    best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "product_id")
+    return mart.identify(
         _candidates(bought, shelves, slots)
         .withColumn("slot", F.row_number().over(best_first))
         .where(F.col("slot") <= slots)
-        .join(later, ["customer_id", "product_id"], "left")
-        .select("customer_id", "slot", "product_id", F.isnotnull("order_date").alias("is_hit"))
+        .join(later, ["customer_key", "product_id"], "left")
+        .select("customer_key", "slot", "product_id", F.isnotnull("order_date").alias("is_hit"))
     )
 
 
@@ -73,13 +73,13 @@ def _candidates(bought: DataFrame, shelves: DataFrame, slots: int) -> DataFrame:
     first_free = F.slice(F.array_except(F.sequence(F.lit(1), owned + slots), "places"), 1, slots)
     free_places = (
         join_lookup(bought, shelves, "product_id", "inner")
-        .groupBy("customer_id", "shelf")
+        .groupBy("customer_key", "shelf")
         .agg(F.collect_list("place").alias("places"))
-        .select("customer_id", "shelf", owned.alias("owned"), F.explode(first_free).alias("place"))
+        .select("customer_key", "shelf", owned.alias("owned"), F.explode(first_free).alias("place"))
     )
     score = F.col("owned") * F.col("share_of_category") + PRIOR_PURCHASES * F.col("share_of_all")
     return (
         join_lookup(free_places, shelves, ["shelf", "place"], "inner")
-        .groupBy("customer_id", "product_id")
+        .groupBy("customer_key", "product_id")
         .agg(F.max(score).alias("score"))
     )

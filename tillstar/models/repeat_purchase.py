@@ -16,14 +16,16 @@ def repeat_purchase_prediction(spark: SparkSession, source: str) -> DataFrame:
     The model learns by stepping back one more quarter: from what was known of each customer at
     that quarter's start, and who then bought in it. It never sees the quarter it is tested on.
     """
-    days, latest = customer_days(open_mart(spark, source))
+    mart = open_mart(spark, source)
+    days, latest = customer_days(mart)
     test_quarter = last_complete_quarter(latest)
     examples = _buyers_before(days, F.add_months(test_quarter, -3))
-    features = examples.drop("customer_id", "bought_again").columns
+    features = examples.drop("customer_key", "bought_again").columns
     model = fit_binary(examples, features, "bought_again")
-    return _buyers_before(days, test_quarter).select(
-        "customer_id", model.probability().alias("probability"), "bought_again"
+    scored = _buyers_before(days, test_quarter).select(
+        "customer_key", model.probability().alias("probability"), "bought_again"
     )
+    return mart.identify(scored)
 
 
 def _buyers_before(days: DataFrame, quarter: Column) -> DataFrame:
@@ -31,9 +33,9 @@ def _buyers_before(days: DataFrame, quarter: Column) -> DataFrame:
     day, days_ago = F.col("order_date"), F.col("days_ago")
     in_quarter = (day >= quarter) & (day < F.add_months(quarter, 3))
     return (
-        days.where(F.isnotnull("customer_id"))
+        days.where(F.isnotnull("customer_key"))
         .withColumn("days_ago", F.when(day < quarter, F.datediff(quarter, day)))
-        .groupBy("customer_id")
+        .groupBy("customer_key")
         .agg(
             F.log(F.min(days_ago)).alias("log_days_idle"),
             F.least(F.min(days_ago) / 365, F.lit(3)).alias("years_idle"),

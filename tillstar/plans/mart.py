@@ -3,6 +3,9 @@
 A report names the grain and the attributes it needs, and only the joins for those are planned.
 All facts have ``order_id``, ``order_status`` and ``order_date``. An attribute is null where
 the fact has no row in that dimension.
+
+Customers are the one dimension that is too large to broadcast. Reports therefore group by
+``customer_key``, which sorts like ``customer_id``, and only then look the customers up.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from tillstar.sources.warehouse import Warehouse
 _ATTRIBUTES = {
     "dim_product": ("product_id", "product_title", "category", "unit_cost"),
     "dim_store": ("store_id", "store_title", "region"),
-    "dim_customer": ("customer_id", "full_name", "customer_type", "registration_date"),
+    "dim_customer": ("customer_key", "customer_id", "full_name", "customer_type"),
 }
 _ORDER_COLUMNS = ("order_id", "order_status", "order_date")
 _LINE_COLUMNS = ("item_id", *_ORDER_COLUMNS, "quantity", "unit_price", "line_total")
@@ -68,6 +71,10 @@ class Mart(ABC):
     def calendar_span(self) -> tuple[date, date]:
         """The first and last day of the date dimension."""
 
+    @abstractmethod
+    def identify(self, rows: DataFrame) -> DataFrame:
+        """The rows with ``customer_id`` as their first column, in place of ``customer_key``."""
+
     @abstractmethod
     def lines(self, *attributes: str) -> DataFrame:
         """A row per fact, with ``item_id``, ``quantity``, ``unit_price`` and ``line_total``."""
@@ -96,6 +103,10 @@ class Mart(ABC):
         """A mart that may leave out facts more than ``months`` before the latest one."""
         return self
 
+    def known_latest_date(self) -> date | None:
+        """The latest date of any fact, if that is known without a pass over the facts."""
+        return None
+
     def _describe(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
         """Join in the wanted attributes of those dimensions whose keys the rows carry."""
         for name, offered in _ATTRIBUTES.items():
@@ -119,6 +130,10 @@ class StarMart(Mart):
     def calendar_span(self) -> tuple[date, date]:
         return tuple(self.dimension("dim_date").agg(F.min("full_date"), F.max("full_date")).first())
 
+    def identify(self, rows: DataFrame) -> DataFrame:
+        others = rows.drop("customer_key").columns
+        return self._describe(rows, ["customer_id"]).select("customer_id", *others)
+
     def lines(self, *attributes: str) -> DataFrame:
         described = self._describe(self._dated(self._facts), attributes)
         return described.select(*_LINE_COLUMNS, *attributes)
@@ -135,6 +150,11 @@ class StarMart(Mart):
         earliest_key = self._published.notes[gold.LATEST_DATE_KEY] - 31 * months
         return StarMart(self._published, self._facts.where(F.col("date_key") >= earliest_key))
 
+    def known_latest_date(self) -> date | None:
+        is_latest = F.col("date_key") == self._published.notes[gold.LATEST_DATE_KEY]
+        day = self.dimension("dim_date").where(is_latest).first()
+        return day.full_date if day else None
+
     def _dated(self, rows: DataFrame) -> DataFrame:
         days = self.dimension("dim_date").selectExpr("date_key", "full_date AS order_date")
         return join_lookup(rows, days, "date_key")
@@ -153,6 +173,9 @@ class CleanedMart(Mart):
     def calendar_span(self) -> tuple[date, date]:
         return gold.order_date_span(self._cleaned)
 
+    def identify(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("customer_key AS customer_id", "* EXCEPT (customer_key)")
+
     def lines(self, *attributes: str) -> DataFrame:
         lines = self._lines(look_up=_needs(attributes, "dim_product"))
         facts = join_lookup(lines, self._headers(attributes), "order_id")

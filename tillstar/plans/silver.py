@@ -110,6 +110,11 @@ class CleanedTables:
             return self.stored[layout.table]
         return survivors.accepted(self.typed(layout, look_up=look_up), layout)
 
+    def reusable(self, layout: Layout, *columns: str) -> DataFrame:
+        """Some columns of a cleaned table, computed now unless the table is stored anyway."""
+        rows = self.table(layout).select(*columns)
+        return rows if layout.table in self.stored else stage(rows, layout.table)
+
     def materialized(self, *layouts: Layout) -> CleanedTables:
         """The same tables, with the given ones computed now for repeated use."""
         pending = (layout.table for layout in layouts if layout.table not in self.stored)

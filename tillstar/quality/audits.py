@@ -114,13 +114,9 @@ def price_outlier_lines(
 
     Only prices above zero count, and only products with at least ``min_lines`` of them.
     """
-    priced = stage(
-        CleanedTables.open(spark, source)
-        .table(ORDER_ITEMS)
-        .where("product_id IS NOT NULL AND price > 0")
-        .select("item_id", "product_id", "price"),
-        "prices",
-    )
+    cleaned = CleanedTables.open(spark, source)
+    lines = cleaned.reusable(ORDER_ITEMS, "item_id", "product_id", "price")
+    priced = lines.where("product_id IS NOT NULL AND price > 0")
     price, median = F.col("price"), F.col("median_price")
     in_cents = priced.select("product_id", (price * 100).cast("bigint").alias("cents"))
     medians = stage(

@@ -31,9 +31,8 @@ def customer_value_segments(
     """
     mart = open_mart(spark, source)
     segments = _segments(recent_revenue(mart, months), labels)
-    names = mart.dimension("dim_customer").select("customer_id", "full_name")
     return (
-        segments.join(names, "customer_id")
+        segments.join(mart.dimension("dim_customer"), "customer_key")
         .orderBy("place")
         .select("customer_id", "full_name", "total_revenue", "segment")
     )
@@ -50,12 +49,12 @@ def customer_segment_migration(spark: SparkSession, source: str, *, months: int
 
     def segments_in(period: str) -> DataFrame:
         return _segments(_revenue_between(days, *periods[period]), SEGMENTS).selectExpr(
-            "customer_id", f"segment AS {period}_segment", f"total_revenue AS {period}_revenue"
+            "customer_key", f"segment AS {period}_segment", f"total_revenue AS {period}_revenue"
         )
 
     previous, current = for_each(spark, periods, segments_in).values()
     return (
-        previous.join(current, "customer_id", "full")
+        previous.join(current, "customer_key", "full")
         .fillna(INACTIVE, ["previous_segment", "current_segment"])
         .groupBy("previous_segment", "current_segment")
         .agg(
@@ -66,20 +65,23 @@ def customer_segment_migration(spark: SparkSession, source: str, *, months: int
 
 
 def recent_revenue(mart: Mart, months: int) -> DataFrame:
-    """``total_revenue`` per customer with a sale since ``months`` before the latest fact."""
-    days, latest = customer_days(mart.recent(months))
-    return _revenue_between(days, months_before(latest or date.max, months), None)
+    """``total_revenue`` per ``customer_key`` with a sale in the ``months`` up to the last fact."""
+    if latest := mart.known_latest_date():
+        amounts = sales(mart.recent(months).amounts("customer_key"))
+    else:
+        amounts, latest = customer_days(mart)
+    return _revenue_between(amounts, months_before(latest or date.max, months), None)
 
 
 def _buyer() -> Column:
     """The customer of a sale. Other facts fall together under null and only mark their dates."""
-    return F.when(is_sale(), F.col("customer_id")).alias("customer_id")
+    return F.when(is_sale(), F.col("customer_key")).alias("customer_key")
 
 
 def customer_days(mart: Mart) -> tuple[DataFrame, date | None]:
     """Stored ``revenue`` per buyer and ``order_date``, and the latest date of any fact."""
     days = (
-        mart.amounts("customer_id")
+        mart.amounts("customer_key")
         .where(F.isnotnull("order_date"))
         .groupBy(_buyer(), "order_date")
         .agg(F.sum("revenue").alias("revenue"))
@@ -92,14 +94,14 @@ def _revenue_between(days: DataFrame, start: date, end: date | None) -> DataFram
     if end is not None:
         in_period &= F.col("order_date") < day_literal(end)
     return (
-        days.where(in_period & F.isnotnull("customer_id"))
-        .groupBy("customer_id")
+        days.where(in_period & F.isnotnull("customer_key"))
+        .groupBy("customer_key")
         .agg(total("revenue").alias("total_revenue"))
     )
 
 
 def _segments(revenue: DataFrame, labels: Sequence[str]) -> DataFrame:
-    order = [F.desc_nulls_first("total_revenue"), "customer_id"]
+    order = [F.desc_nulls_first("total_revenue"), "customer_key"]
     ranked, customers = number_in_order(revenue, order, "place")
     return ranked.withColumn("segment", tile_label(F.col("place"), customers, labels))
 
@@ -108,8 +110,8 @@ def multi_quarter_customer_share(spark: SparkSession, source: str) -> DataFrame:
     """The share of buying customers with sales in more than one quarter; null without buyers."""
     quarter = quarter_index("order_date")
     buyers = (
-        sales(open_mart(spark, source).amounts("customer_id"), "order_date", "customer_id")
-        .groupBy("customer_id")
+        sales(open_mart(spark, source).amounts("customer_key"), "order_date", "customer_key")
+        .groupBy("customer_key")
         .agg((F.min(quarter) < F.max(quarter)).alias("came_back"))
     )
     return buyers.agg(
@@ -122,8 +124,8 @@ def customer_lifetime_summary(spark: SparkSession, source: str) -> DataFrame:
     mart = open_mart(spark, source)
     quarters = F.sort_array(F.collect_set(quarter_index("order_date")))
     history = (
-        sales(mart.orders("customer_id"), "order_date", "customer_id")
-        .groupBy("customer_id")
+        sales(mart.orders("customer_key"), "order_date", "customer_key")
+        .groupBy("customer_key")
         .agg(
             F.count("*").alias("order_count"),
             F.sum("revenue").alias("revenue"),
@@ -135,7 +137,7 @@ def customer_lifetime_summary(spark: SparkSession, source: str) -> DataFrame:
     )
     return (
         mart.dimension("dim_customer")
-        .join(history, "customer_id", "left")
+        .join(history, "customer_key", "left")
         .select(
             "customer_id",
             F.coalesce("order_count", F.lit(0)).alias("order_count"),
@@ -165,8 +167,8 @@ def _longest_run(ascending: Column) -> Column:
 def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """For customers grouped by the quarter of their first sale, the share who buy again later."""
     buyers = (
-        sales(open_mart(spark, source).amounts("customer_id"), "order_date", "customer_id")
-        .groupBy("customer_id")
+        sales(open_mart(spark, source).amounts("customer_key"), "order_date", "customer_key")
+        .groupBy("customer_key")
         .agg(
             quarter_start(F.min("order_date")).alias("cohort_start"),
             F.collect_set(quarter_index("order_date")).alias("quarters"),
@@ -186,17 +188,17 @@ def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
 
 def rfm_measures(mart: Mart) -> DataFrame:
     """Per customer with a dated sale: ``recency_days``, ``order_count`` and ``revenue``, stored."""
-    buyers, latest = stage_with_latest_date(
-        mart.orders("customer_id")
+    totals = (
+        mart.orders("customer_key")
         .where(F.isnotnull("order_date"))
         .groupBy(_buyer())
         .agg(
             F.max("order_date").alias("order_date"),
             F.count("*").alias("order_count"),
             total_or_zero("revenue").alias("revenue"),
-        ),
-        "rfm",
+        )
     )
+    buyers, latest = stage_with_latest_date(mart.identify(totals), "rfm")
     recency = F.datediff(day_literal(latest), "order_date")
     return buyers.where(F.isnotnull("customer_id")).select(
         "customer_id", recency.alias("recency_days"), "order_count", "revenue"

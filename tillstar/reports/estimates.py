@@ -27,13 +27,13 @@ def approx_active_customers(spark: SparkSession, source: str) -> DataFrame:
     The facts are sketched once at the finest level. Subtotals are unions of those sketches, so
     a customer counts once in each.
     """
-    amounts = open_mart(spark, source).amounts("region", "customer_id")
+    amounts = open_mart(spark, source).amounts("region", "customer_key")
     sketches = (
-        sales(amounts, "order_date", "region", "customer_id")
+        sales(amounts, "order_date", "region", "customer_key")
         .groupBy("region", quarter_start("order_date").alias("quarter_start"))
         .agg(
             F.sum("line_count").alias("line_count"),
-            F.hll_sketch_agg("customer_id", SKETCH_REGISTER_BITS).alias("buyers"),
+            F.hll_sketch_agg("customer_key", SKETCH_REGISTER_BITS).alias("buyers"),
         )
     )
     return sketches.cube("region", "quarter_start").agg(
@@ -49,7 +49,8 @@ def approx_customer_value_segments(
 
     Equal revenues share a segment, and a revenue of null counts as the highest.
     """
-    revenue = stage(recent_revenue(open_mart(spark, source), months), "customer-revenue")
+    mart = open_mart(spark, source)
+    revenue = stage(mart.identify(recent_revenue(mart, months)), "customer-revenue")
     descending = F.coalesce(-F.col("total_revenue").cast("double"), F.lit(float("-inf")))
     ends = [(index + 1) / len(SEGMENTS) for index in range(len(SEGMENTS) - 1)]
     (cutoffs,) = revenue.agg(F.percentile_approx(descending, ends, QUANTILE_ACCURACY)).first()

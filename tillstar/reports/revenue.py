@@ -37,7 +37,7 @@ def revenue_over_time(spark: SparkSession, source: str) -> DataFrame:
 def revenue_subtotals_by_store(spark: SparkSession, source: str) -> DataFrame:
     """Yearly revenue, orders and distinct customers per store, region, year and overall."""
     orders = sales(
-        open_mart(spark, source).orders("store_id", "region", "customer_id"),
+        open_mart(spark, source).orders("store_id", "region", "customer_key"),
         "order_date",
         "store_id",
     ).withColumn("year", F.year("order_date"))
@@ -51,7 +51,7 @@ def revenue_subtotals_by_store(spark: SparkSession, source: str) -> DataFrame:
             F.coalesce(*levels).alias("level"),
             total("revenue").alias("revenue"),
             F.count("order_id").alias("order_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
+            F.count_distinct("customer_key").alias("customer_count"),
         )
         .where("order_count > 0 OR level = 'total'")
         .select("level", "year", "region", "store_id", "revenue", "order_count", "customer_count")
@@ -119,12 +119,17 @@ def like_for_like_growth(spark: SparkSession, source: str) -> DataFrame:
 
 def weekday_sales_by_customer_type(spark: SparkSession, source: str) -> DataFrame:
     """Orders, units, revenue and average order value per customer type and day of the week."""
-    orders = open_mart(spark, source).orders("customer_id", "customer_type")
+    mart = open_mart(spark, source)
+    habits = (
+        sales(mart.orders("customer_key"), "order_date", "customer_key")
+        .groupBy("customer_key", day_name("order_date").alias("day_of_week"))
+        .agg(F.count("*").alias("orders"), *(F.sum(n).alias(n) for n in ("units", "revenue")))
+    )
     return (
-        sales(orders, "order_date", "customer_id")
-        .groupBy("customer_type", day_name("order_date").alias("day_of_week"))
+        habits.join(mart.dimension("dim_customer"), "customer_key")
+        .groupBy("customer_type", "day_of_week")
         .agg(
-            F.count("*").alias("order_count"),
+            F.sum("orders").alias("order_count"),
             F.sum("units").alias("units"),
             total_or_zero("revenue").alias("revenue"),
         )

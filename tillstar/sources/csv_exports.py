@@ -95,7 +95,8 @@ def _numbered_lines(lines: DataFrame, file_starts: DataFrame) -> DataFrame:
     """
     block = F.col("_metadata.file_block_start").alias("block")
     slot = F.monotonically_increasing_id().alias("slot")
-    stored = stage(_located(lines, file_starts, block, slot), "lines")
+    is_odd = csv_text.has_open_quote(F.col("value")).alias("is_odd")
+    stored = stage(_located(lines, file_starts, block, slot, is_odd), "lines")
     blocks = stored.groupBy("file_start", "block").agg(
         F.min("slot").alias("first_slot"), F.count("*").alias("lines")
     )
@@ -108,13 +109,13 @@ def _numbered_lines(lines: DataFrame, file_starts: DataFrame) -> DataFrame:
     return (
         stored.join(stage(shifts, "blocks"), ["file_start", "block"])
         .where("slot + shift > file_start")
-        .selectExpr("slot + shift AS line_no", "file_name", "received_at", "text")
+        .selectExpr("slot + shift AS line_no", "file_name", "received_at", "text", "is_odd")
     )
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
     """A record of several lines starts and ends on a line with an odd number of quotes."""
-    odd_lines = lines.where(csv_text.has_open_quote(F.col("text"))).select("line_no", "file_name")
+    odd_lines = lines.where("is_odd").select("line_no", "file_name")
     ends = number_in_order(odd_lines, ["line_no"], "end_no").rows
     unclosed = ends.groupBy("file_name").count().where("count % 2 = 1").first()
     if unclosed:
