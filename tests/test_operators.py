@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import tuples
-from tillstar.operators import baskets, ranking
+from tillstar.operators import baskets, ranking, similarity
 from tillstar.operators.baskets import Baskets
 from tillstar.operators.components import connected_components
 from tillstar.operators.concurrency import for_each
 from tillstar.operators.constraints import ConstraintError, Constraints, enforce
 from tillstar.operators.dedupe import first_per_key, flag_first
 from tillstar.operators.frames import small_table
-from tillstar.operators.similarity import WINDOW, one_edit_links, within_one_edit
+from tillstar.operators.similarity import one_edit_links, within_one_edit
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -123,17 +123,18 @@ def test_itemsets_of_every_size_are_exact(spark, dice):
     )
 
 
-def _similar_texts(dice: random.Random) -> list[str]:
+@pytest.fixture(params=[similarity.WINDOWS, (16, 4, 1)], ids=["usual windows", "narrow windows"])
+def texts(request, dice, monkeypatch) -> list[str]:
+    monkeypatch.setattr(similarity, "WINDOWS", request.param)
     short = {"".join(dice.choices("ab🌱", k=dice.randint(1, 4))) for _ in range(60)}
-    long = "".join(dice.choices("cdé ", k=2 * WINDOW + 1))
-    places = (0, WINDOW - 1, WINDOW, 2 * WINDOW)
+    long = "".join(dice.choices("cdé ", k=129))
+    places = (0, 63, 64, 128)
     edits = [("", 1), ("x", 0), ("y", 1), ("zz", 1)]
     edited = {long[:at] + new + long[at + cut :] for at in places for new, cut in edits}
     return sorted(short | edited | {long, long + "x"})
 
 
-def test_within_one_edit_misses_nothing_wherever_the_difference_lies(spark, dice):
-    texts = _similar_texts(dice)
+def test_within_one_edit_misses_nothing_wherever_the_difference_lies(spark, texts):
     rows = small_table(spark, enumerate(texts), "id bigint, text string")
     found = within_one_edit(rows, rows).where("probe_text <= text")
     distances = [(a, b, brute_force.edit_distance(a, b)) for a, b in combinations(texts, 2)]
@@ -141,8 +142,8 @@ def test_within_one_edit_misses_nothing_wherever_the_difference_lies(spark, dice
     assert tuples(found.select("probe_text", "text", "distance")) == sorted(expected)
 
 
-def test_one_edit_links_connect_what_all_pairs_would(spark, dice):
-    given = [(n, text, dice.choice("xyz")) for n, text in enumerate(_similar_texts(dice))]
+def test_one_edit_links_connect_what_all_pairs_would(spark, dice, texts):
+    given = [(n, text, dice.choice("xyz")) for n, text in enumerate(texts)]
     rows = small_table(spark, given, "id bigint, text string, town string")
     all_links = [
         (one, other)
@@ -154,6 +155,14 @@ def test_one_edit_links_connect_what_all_pairs_would(spark, dice):
     assert brute_force.components(nodes, found) == brute_force.components(nodes, all_links)
 
 
+def test_one_edit_is_found_deep_inside_a_very_long_text(spark, dice):
+    text = "".join(dice.choices("abé", k=200_000))
+    variants = [(1, text[:123_456] + text[123_457:]), (2, f"x{text}x")]
+    probes = small_table(spark, [(0, text)], "id bigint, text string")
+    found = within_one_edit(probes, small_table(spark, variants, "id bigint, text string"))
+    assert tuples(found.select("id", "distance")) == [(1, 1)]
+
+
 def _enforce(spark, parents, children) -> None:
     tables = {
         "parent": small_table(spark, parents, "parent_id bigint, day date, name string"),

@@ -13,7 +13,7 @@ An order reads its three scopes, which give exactly the best account and the tot
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.accents import without_accents
@@ -167,8 +167,13 @@ def _readings(doubtful: DataFrame, names: DataFrame, certain_orders: int) -> Dat
         .groupBy("text")
         .agg(F.min("order_id").alias("id"), F.count("*").alias("orders"))
     )
-    spelt = within_one_edit(written, names).selectExpr(
-        "probe_text AS text", "text AS alias", "if(distance = 0, 'same', 'mistyped') AS name_match"
+    # A name is read as mistyped only if no account has it as it stands.
+    spelt = (
+        within_one_edit(written, names)
+        .withColumn("nearest", F.min("distance").over(Window.partitionBy("probe_id")))
+        .where("distance = nearest")
+        .withColumn("name_match", F.expr("if(distance = 0, 'same', 'mistyped')"))
+        .selectExpr("probe_text AS text", "text AS alias", "name_match")
     )
     short_forms = names.select(F.explode(_abbreviations(F.col("text"))).alias("text"))
     abbreviated = join_lookup(written, short_forms.distinct(), "text", "left_semi").selectExpr(

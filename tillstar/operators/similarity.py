@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_lookup
 
-# Long texts are hashed a window at a time, which avoids re-reading them for every position.
-WINDOW = 64
+# The wildcard's place is narrowed down through windows of these widths. The text around a window
+# is hashed once for all places in it, so a long text is not read again for each of them.
+WINDOWS = (4096, 64, 1)
 
 
 def within_one_edit(probes: DataFrame, texts: DataFrame) -> DataFrame:
     """Every row of ``texts`` at ``distance`` 0 or 1 from a probe, with that ``probe_text``."""
-    hits = _patterns(probes).toDF("probe_id", "pattern").join(_patterns(texts), "pattern")
-    probe_texts = probes.select("id", "text").toDF("probe_id", "probe_text")
-    return _confirmed(hits.select("probe_id", "id").distinct(), probe_texts, texts)
+    wanted = _patterns(probes).withColumnRenamed("id", "probe_id")
+    return _confirmed(wanted.join(_patterns(texts).drop("at"), "pattern"), probes, texts)
 
 
 def one_edit_links(texts: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -42,36 +42,40 @@ def one_edit_links(texts: DataFrame, block: Sequence[str]) -> DataFrame:
         .where("probe_id < last_id")
     )
     hits = patterns.join(hubs, ["pattern", *block]).where("probe_id < id")
-    hub_texts = texts.select("id", "text").toDF("probe_id", "probe_text")
-    confirmed = _confirmed(hits.select("probe_id", "id").distinct(), hub_texts, texts)
-    return confirmed.select("probe_id", "id")
+    return _confirmed(hits, texts, texts).select("probe_id", "id")
 
 
 def _patterns(texts: DataFrame, block: Sequence[str] = ()) -> DataFrame:
+    """Each text's hashed patterns, and how many code points precede the wildcard, ``at``."""
     # The wildcard takes the place of a code point, or stands between two.
-    sized = texts.selectExpr("*", "length(text) AS length").selectExpr(
-        "*", "explode(array(length, length + 1)) AS size"
-    )
-    windows = (
-        sized.where("size > 0")
-        .selectExpr("*", f"explode(sequence(0, size - 1, {WINDOW})) AS before")
-        .selectExpr("*", f"greatest(size - before - {WINDOW}, 0) AS after")
-        .select(
+    widths = "explode(array(length(text), length(text) + 1)) AS width"
+    rows = texts.selectExpr("*", "0L AS pattern", "0 AS at", widths).where("width > 0")
+    for step in WINDOWS:
+        after = f"greatest(width - before - {step}, 0)"
+        around = f"left(text, before), right(text, {after})"
+        windows = rows.selectExpr("*", f"explode(sequence(0, width - 1, {step})) AS before")
+        rows = windows.selectExpr(
             "id",
             *block,
-            F.expr("xxhash64(size, left(text, before), right(text, after))").alias("context"),
-            F.expr("substr(text, before + 1, length - before - after)").alias("window"),
-            F.expr("size - before - after").alias("width"),
+            f"substr(text, before + 1, length(text) - before - {after}) AS text",
+            f"xxhash64(pattern, width, before, {around}) AS pattern",
+            "at + before AS at",
+            f"width - before - {after} AS width",
         )
+    return rows.select("id", *block, "pattern", "at")
+
+
+def _confirmed(hits: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare the texts on both sides of the wildcard. Unlike ``levenshtein``, that is linear."""
+    pairs = hits.groupBy("probe_id", "id").agg(F.min("at").alias("at"))
+    probe_texts = probes.selectExpr("id AS probe_id", "text AS probe_text")
+    with_probes = join_lookup(pairs, probe_texts, "probe_id", "inner")
+    rest = "greatest(length(text), length(probe_text)) - at - 1"
+    return (
+        join_lookup(with_probes, texts, "id", "inner")
+        .where("abs(length(text) - length(probe_text)) <= 1")
+        .where("left(text, at) = left(probe_text, at)")
+        .where(f"right(text, {rest}) = right(probe_text, {rest})")
+        .withColumn("distance", F.expr("int(text != probe_text)"))
+        .drop("at")
     )
-    pattern = F.expr("xxhash64(context, at, left(window, at), right(window, width - at - 1))")
-    return windows.selectExpr("*", "explode(sequence(0, width - 1)) AS at").select(
-        "id", *block, pattern.alias("pattern")
-    )
-
-
-def _confirmed(hits: DataFrame, probe_texts: DataFrame, texts: DataFrame) -> DataFrame:
-    with_probes = join_lookup(hits, probe_texts, "probe_id", "inner")
-    with_texts = join_lookup(with_probes, texts, "id", "inner")
-    distance = F.levenshtein("probe_text", "text", threshold=1)
-    return with_texts.withColumn("distance", distance).where("distance >= 0")
