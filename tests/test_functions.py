@@ -89,6 +89,18 @@ def test_reading_text(spark, reading, ansi):
     assert dict(zip(*table.to_pydict().values())) == expected
 
 
+def test_case_does_not_follow_a_turkish_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        name = F.lit("IRKÖ ivöI")
+        (found,) = tuples(spark.range(1).select(text.name_key(name), text.title_case(name)))
+    finally:
+        locale.setDefault(usual)
+    assert found == ("irkö ivöi", "Irkö Ivöi")
+
+
 def test_accent_removal_agrees_with_unicode_decomposition(spark):
     def plain(character: str) -> str:
         parts = unicodedata.normalize("NFD", character)

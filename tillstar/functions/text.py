@@ -10,6 +10,7 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_NO_LOCALE = "UNICODE"
 _WORD = r"\P{IsWhite_Space}++"
 _ALPHANUMERIC = r"\p{L}\p{Nd}"
 
@@ -45,9 +46,19 @@ def strip_to_null(text: Column) -> Column:
     return F.when(~is_blank(text), strip(text))
 
 
+def lower_case(text: Column) -> Column:
+    """The text in lower case. Plain ``lower`` follows each JVM's locale, and so can lose an i."""
+    return F.lower(F.collate(text, _NO_LOCALE)).cast("string")
+
+
+def upper_case(text: Column) -> Column:
+    """The text in upper case, whatever the JVM's locale."""
+    return F.upper(F.collate(text, _NO_LOCALE)).cast("string")
+
+
 def words(text: Column) -> Column:
     """The lower-cased words of the text, in their order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    return F.regexp_extract_all(lower_case(text), F.lit(_WORD), 0)
 
 
 def name_key(name: Column) -> Column:
@@ -69,7 +80,7 @@ def title_case(text: Column) -> Column:
     def capitalise(run: Column) -> Column:
         head, tail = F.substring(run, 1, 1), F.substr(run, F.lit(2))
         is_word = run.rlike(f"^[{_ALPHANUMERIC}]")
-        return F.when(is_word, F.concat(F.upper(head), F.lower(tail))).otherwise(run)
+        return F.when(is_word, F.concat(upper_case(head), lower_case(tail))).otherwise(run)
 
     runs = F.regexp_extract_all(text, F.lit(f"[{_ALPHANUMERIC}]++|[^{_ALPHANUMERIC}]++"), 0)
     return F.array_join(F.transform(runs, capitalise), "")

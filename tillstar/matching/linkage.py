@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.accents import without_accents
-from tillstar.functions.text import name_key, strip_to_null
+from tillstar.functions.text import lower_case, name_key, strip_to_null
 from tillstar.models.logistic import DIGITS, LinearScore, fit_binary
 from tillstar.operators.concurrency import for_each
 from tillstar.operators.frames import union_all
@@ -81,7 +81,7 @@ def _abbreviations(text: Column) -> Column:
 
 
 def _inputs(cleaned: CleanedTables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    town = F.lower(strip_to_null(F.col("city")))
+    town = lower_case(strip_to_null(F.col("city")))
     masters = {
         "accounts": cleaned.table(CUSTOMERS).select(
             "customer_id",

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import line_total
 from tillstar.functions.parsing import parse_amount, parse_date, parse_id, parse_whole_number
-from tillstar.functions.text import is_blank, name_key, strip, strip_to_null, title_case
+from tillstar.functions.text import is_blank, lower_case, name_key, strip, strip_to_null, title_case
 from tillstar.operators.joins import join_lookup, last_row_lookup
 from tillstar.sources.layouts import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, Layout
 
@@ -111,7 +111,7 @@ def _order_rules() -> Rules:
             "unmatched_name": name,
             "store_id": F.col("store_id"),
             "order_date": parse_date(F.col("order_date")),
-            "status": F.lower(strip_to_null(F.col("status"))),
+            "status": lower_case(strip_to_null(F.col("status"))),
         },
         faults=[
             fault(F.isnull(name), "missing", "customer_name"),
