@@ -80,10 +80,9 @@ class Draft(Snapshot):
         self.previous = previous
         self._folder = OwnFolder(self.spark, f"{self.root}/data", f"v{self.version}")
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make the rows the table's whole content, and return them as stored."""
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make the rows the table's whole content."""
         self._attach(table, rows.schema, self._write(table, rows, partition_by), append=False)
-        return self.read(table)
 
     def append(self, table: str, rows: DataFrame, condense: Condense | None = None) -> DataFrame:
         """Add the rows to the table, and return them as stored.
