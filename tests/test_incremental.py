@@ -51,6 +51,12 @@ def _frame(spark, layout: Layout, rows: list[tuple]):
     return small_table(spark, rows, layout.raw_schema.toDDL())
 
 
+@pytest.fixture(autouse=True)
+def merge_folders_early(monkeypatch) -> None:
+    """Make the third delivery condense the folders of the first two."""
+    monkeypatch.setattr("tillstar.sources.published.FOLDERS_PER_MERGE", 2)
+
+
 @pytest.fixture
 def masters(tmp_path) -> str:
     """The made-up shop before any order, line or update has been delivered."""

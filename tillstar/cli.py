@@ -56,6 +56,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except _EXPLAINED_FAILURES as error:
         logger.error("%s", error)
         return 1
+    except KeyboardInterrupt:
+        logger.warning("Stopped. What was published stays, and the command can be run again.")
+        return 130
     return 0
 
 

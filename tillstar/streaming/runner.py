@@ -5,6 +5,8 @@ None of the streams sets a watermark, because a resend or a late row counts howe
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,6 +20,8 @@ from tillstar.sources.filesystem import Location, escape_pattern
 from tillstar.sources.layouts import Layout
 from tillstar.sources.published import Draft, Snapshot, TableGroup
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -81,6 +85,7 @@ def run(
         with scratch_scope(), tables.publish() as draft:
             apply_batch(draft, batch)
             draft.notes["batch_id"] = batch_id
+        logger.info("Batch %d is published in %s", batch_id, tables.root)
 
     checkpoint = f"{tables.root}/checkpoint"
     if "batch_id" in tables.current().notes and not Location(tables.spark, checkpoint).entries():
@@ -94,6 +99,9 @@ def run(
         .start()
     )
     try:
+        # An endless stream is stopped by an interrupt, which a call into the JVM cannot take.
+        while pace.every and query.isActive:
+            time.sleep(1)
         query.awaitTermination()
     finally:
         query.stop()
