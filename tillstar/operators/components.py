@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_lookup
-from tillstar.operators.staging import stage
+from tillstar.operators.staging import restage, stage
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     links = stage(links.distinct(), "links")
     while not _are_stars(links):
-        links = stage(_small_star(_large_star(links)), "links")
+        links = restage(links, _small_star(_large_star(links)), "links")
 
     sizes = links.groupBy(F.col("low").alias("component")).agg((F.count("*") + 1).alias("size"))
     labelled = (

@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NO_PARTITION_LIMIT = 2**31 - 1
+_PROBED_SHARE = 0.01
+_MAX_HOT_KEYS = 1000
+_MAX_LANES = 4096
 
 
 def join_lookup(
@@ -24,6 +27,46 @@ def join_lookup(
     return rows.join(lookup.coalesce(_NO_PARTITION_LIMIT), on, how)
 
 
+def join_spread(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "left",
+    *,
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """Like :func:`join_lookup`, but deal the rows of each hot key over many tasks.
+
+    Adaptive execution goes by compressed bytes and so overlooks a hot key whose rows are alike.
+    Here a sample of the keys names those, null included, that would fill more than one
+    partition. Their rows take a lane by the column ``spread_by``, and their lookup rows are
+    repeated in every lane. The sample decides only where rows meet, never the result. It is
+    taken from ``probe``, if the same keys are cheaper to read there, and is skipped for a lookup
+    that is known to be small enough for Spark to broadcast.
+    """
+    if _is_broadcast(lookup):
+        return rows.join(lookup, key, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.xxhash64(key).isin(_hot_hashes(rows if probe is None else probe, key, partitions))
+    lanes = F.when(is_hot, min(4 * partitions, _MAX_LANES)).otherwise(1)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by), lanes))
+    repeated = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return join_lookup(dealt, repeated, [key, "_lane"], how).drop("_lane")
+
+
+def _is_broadcast(lookup: DataFrame) -> bool:
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _hot_hashes(rows: DataFrame, key: str, partitions: int) -> list[int]:
+    sampled = rows.sample(_PROBED_SHARE, seed=0).select(F.xxhash64(key).alias("hash"))
+    counts = dict(sampled.rollup("hash").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    total = counts.pop(None, 0)
+    return [value for value, count in counts.items() if count > max(1, total / partitions)]
+
+
 def last_row_lookup(master: DataFrame, match_text: Column, id_column: str) -> DataFrame:
     """Per ``match_text``: the id of its last master row, and how many ``candidates`` share it."""
     return master.groupBy(match_text.alias("match_text")).agg(

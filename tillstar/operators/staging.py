@@ -7,12 +7,13 @@ a broadcast and a shuffle join.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillstar.sources.filesystem import OwnFolder
@@ -20,20 +21,34 @@ from tillstar.sources.filesystem import OwnFolder
 Written = TypeVar("Written")
 
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
+_folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the cluster's shared scratch space."""
-    folder = OwnFolder(spark, _scratch_root(spark), f"tillstar-{label}")
-    _scope.get([]).append(folder)
-    return folder.path
+    return _new_folder(spark, label).path
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows now, and return a DataFrame that reads them back."""
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder.path)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[staged] = folder
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove the files behind results of :func:`stage` that nothing will read again."""
+    for rows in staged:
+        _folder_of.pop(rows).remove()
+
+
+def restage(earlier: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """Stage the next pass of a loop, and release the ``earlier`` pass that it replaces."""
+    staged = stage(rows, label)
+    release(earlier)
+    return staged
 
 
 def stage_measured(rows: DataFrame, label: str, *measures: Column) -> tuple[DataFrame, tuple]:
@@ -52,27 +67,42 @@ def write_measured(
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove, on leaving the block, the scratch folders that were made inside it.
 
-    Results may be backed by those folders, so write or collect them inside the block.
+    Results may be backed by those folders. Write or collect them inside the block, or pass them
+    through the function that the block is given, which stages them so that they outlive it.
     """
+    outside = _scope.get([])
     made: list[OwnFolder] = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        staged = rows if _folder_of.get(rows) in made else stage(rows, "result")
+        made.remove(_folder_of[staged])
+        outside.append(_folder_of[staged])
+        return staged
+
     outer = _scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(outer)
         for folder in made:
             folder.remove()
 
 
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, _scratch_root(spark), f"tillstar-{label}")
+    _scope.get([]).append(folder)
+    return folder
+
+
 def _scratch_root(spark: SparkSession) -> str:
+    """The shared folder. A one-machine session without one uses the folder that ends with it."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
-    return context.getCheckpointDir()
+    return f"file:{SparkFiles.getRootDirectory()}"
