@@ -30,6 +30,9 @@ READINGS = {
         {
             **{"2.0": 2, "2.9": 2, "-2.9": -2, "+2.": 2, ".75": 0, "-0.5": 0, " 1E2 ": 100},
             **{"2147483647.9": 2**31 - 1, "1e-999999999": 0, "0e999999999": 0, "25e-1": 2},
+            **dict.fromkeys([pad + "2." + "9" * 20 for pad in ("", " ", "+")], 2),
+            **{" -2." + "9" * 50: -2, "0.00" + "9" * 50 + "e3": 9, "9" * 50 + "e-49": 9},
+            **{"-.5e1": -5, "1.25e+4": 12500, "1e00000000001": 10},
             **dict.fromkeys([*NO_NUMBERS, "2147483648", "1e999999999"]),
         },
     ),

@@ -20,7 +20,8 @@ def _padded(pattern: str) -> str:
 
 _ID = _padded(r"[+-]?[0-9]++")
 _PLAIN_NUMBER = r"^-?[0-9]++\.?+[0-9]*+\z"
-_NUMBER = _padded(r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?")
+# Its groups are the sign, the digits before and after the point, and the exponent.
+_NUMBER = _padded(r"([+-]?)(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)(?:[eE]([+-]?[0-9]++))?")
 
 # The accepted date forms: year-month-day, day/month/year and day.month.year.
 _YEAR = r"(?!0000)[0-9]{4}"
@@ -35,27 +36,33 @@ def parse_id(text: Column) -> Column:
 
 
 def parse_whole_number(text: Column, data_type: str) -> Column:
-    """A decimal number cut toward zero to ``int`` or ``bigint``: ``-2.9`` gives -2."""
-    return F.when(
-        text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type)
-    ).otherwise(_number_text(text).try_cast("decimal(38,19)").try_cast(data_type))
+    """A decimal number cut toward zero to ``int`` or ``bigint``: ``-2.9`` gives -2.
+
+    The digits are cut as text, so that no number of nines can round up.
+    """
+    whole, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (2, 4))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    padded = F.regexp_replace(text, _NUMBER, r"$1\0$2$3")
+    digits = F.rpad(padded, F.instr(padded, "0") + F.greatest(point, F.lit(0)), "0")
+    plain = F.when(text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1))
+    return plain.otherwise(_if_moderate(text, digits)).try_cast(data_type)
 
 
 def parse_amount(text: Column) -> Column:
     """A decimal number rounded half away from zero to cents, if it fits DECIMAL(10,2)."""
-    return F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(_number_text(text)).try_cast(AMOUNT)
+    any_spelling = _if_moderate(text, strip_padded(text))
+    return F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(any_spelling).try_cast(AMOUNT)
 
 
-def _number_text(text: Column) -> Column:
-    """Any spelling of a number as text that is safe to cast to a decimal, else null.
+def _if_moderate(text: Column, reading: Column) -> Column:
+    """The ``reading`` of a number; zero for a tiny one, and null for a huge one or other text.
 
-    The magnitude is settled in floating point first: a decimal cast would write out every
-    digit of ``1e-99999999``.
+    The magnitude is settled in floating point first, so that nothing writes out every digit of
+    ``1e-99999999``.
     """
-    number = strip_padded(text)
-    magnitude = F.abs(number.try_cast("double"))
+    magnitude = F.abs(strip_padded(text).try_cast("double"))
     return F.when(
-        text.rlike(_NUMBER), F.when(magnitude < 1e-20, "0").when(magnitude < 1e20, number)
+        text.rlike(_NUMBER), F.when(magnitude < 1e-20, "0").when(magnitude < 1e20, reading)
     )
 
 
