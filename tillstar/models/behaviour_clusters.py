@@ -20,7 +20,6 @@ from tillstar.reports.customers import rfm_measures
 
 # Each coordinate and the measure behind it. Revenue comes last: it orders the groups.
 _AXES = {"idle": "recency_days", "frequent": "order_count", "valuable": "revenue"}
-MAX_PASSES = 100
 # The groups are settled once less than this share of the customers would still move.
 SETTLED_SHARE = 0.004
 
@@ -40,7 +39,8 @@ def customer_behaviour_clusters(spark: SparkSession, source: str, *, groups: int
         return buyers.withColumn("cluster", F.lit(1))
 
     means, _ = _group_means(points, centres, centres)
-    for _ in range(MAX_PASSES):
+    # Every pass that moves a customer lowers the summed distances, so the passes come to an end.
+    while True:
         next_means, moved_share = _group_means(points, means, centres)
         if moved_share < SETTLED_SHARE or len(next_means) < len(means):
             break

@@ -1,18 +1,24 @@
-"""A customer's missing type, inferred from how they buy."""
+"""A customer's missing type, inferred from how they buy.
+
+Types are free text, so there may be any number of them. The model is naive Bayes over binned
+habits: a table of counts per type and bin, applied by a join. Nothing about it passes through the
+driver, and the rarest type can win wherever its habits set it apart.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.models.logistic import fit_classes
-from tillstar.operators.staging import stage
+from tillstar.operators.joins import join_spread
+from tillstar.operators.staging import scratch_scope, stage
 from tillstar.plans.mart import Mart, open_mart, sales
 
-# Types are free text. The commonest are told apart, and the rest are learned as one class.
-MAX_TYPES = 20
-# An order counts with at most this many pieces per line, so a mistyped quantity cannot rule.
-_PLAUSIBLE_PIECES = 20
+# Every habit is a logarithm and is binned at each of these widths. The wide bins carry a small
+# sample, and the narrow ones tell close types apart.
+_BIN_WIDTHS = (0.4, 0.1, 0.025)
+# A type's counts are blended with this many customers who buy like everyone.
+_PRIOR_CUSTOMERS = 3
 
 
 def customer_type_inference(
@@ -23,48 +29,70 @@ def customer_type_inference(
     Customers whose id is divisible by ``hold_out_every`` are kept out of training, so comparing
     their ``known_type`` with ``predicted_type`` shows how far the inference can be trusted.
     """
-    buyers = stage(_buying_habits(open_mart(spark, source)), "buying-habits")
-    features = buyers.drop("customer_id", "known_type").columns
     in_training = F.isnotnull("known_type") & (F.col("customer_id") % hold_out_every != 0)
-    training = buyers.where(in_training)
-
-    by_frequency = training.groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
-    types = [row.known_type for row in by_frequency.take(MAX_TYPES)]
-    predicted = F.lit(None).cast("string")
-    if types:
-        examples = training.withColumn("class", F.array_position(F.lit(types), F.col("known_type")))
-        scores = fit_classes(examples, features, "class")
-        odds = F.array(*(scores[number].log_odds() for number in range(1, len(types) + 1)))
-        likeliest = F.array_position(odds, F.array_max(odds)).cast("int")
-        predicted = F.element_at(F.lit(types), likeliest)
-    return buyers.where(~in_training).select(
-        "customer_id", "known_type", predicted.alias("predicted_type")
+    with scratch_scope() as keep:
+        buyers = stage(_buying_habits(open_mart(spark, source)), "buying-habits")
+        training, others = buyers.where(in_training), buyers.where(~in_training)
+        sizes = stage(training.groupBy("known_type").agg(F.count("*").alias("size")), "types")
+        likeliest = _likeliest_types(others.select("bins").distinct(), training, sizes)
+        commonest = sizes.agg(F.max_by("known_type", F.struct("size", "known_type"))).scalar()
+        predicted = F.coalesce("likeliest", commonest).alias("predicted_type")
+        inferred = join_spread(others, stage(likeliest, "likeliest"), "bins", "customer_id")
+        return keep(inferred.select("customer_id", "known_type", predicted))
+
+
+def _likeliest_types(habits: DataFrame, training: DataFrame, sizes: DataFrame) -> DataFrame:
+    """For each distinct list of ``bins``, the ``likeliest`` of the types seen in one of them.
+
+    A type's likelihood is taken relative to that of a type never seen in a bin, so only the counts
+    that exist are joined. Gains are decimal, which makes their sums the same in any order.
+    """
+    counts = training.select("known_type", F.explode("bins").alias("bin"))
+    counts = stage(counts.groupBy("bin", "known_type").count(), "bin-counts")
+    shares = counts.groupBy("bin").agg((F.sum("count") / training.count()).alias("share"))
+    gain = F.log1p(F.col("count") / F.col("share") / _PRIOR_CUSTOMERS).cast("decimal(18,9)")
+    gains = join_spread(counts, shares, "bin", "known_type").withColumn("gain", gain)
+    unseen = F.size("bins") * F.log1p(F.col("size") / _PRIOR_CUSTOMERS)
+    score = F.log("size") + (F.col("gain") - unseen) / len(_BIN_WIDTHS)
+    in_bins = habits.withColumn("bin", F.explode("bins"))
+    gained = (
+        join_spread(in_bins, stage(gains, "gains"), "bin", "bins")
+        .groupBy("bins", "known_type")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    return (
+        join_spread(gained, sizes, "known_type", "bins")
+        .groupBy("bins")
+        .agg(F.max_by("known_type", F.struct(score, "known_type")).alias("likeliest"))
     )
 
 
 def _buying_habits(mart: Mart) -> DataFrame:
-    pieces = F.least(F.abs("units"), F.col("line_count") * _PLAUSIBLE_PIECES)
-    totals = (
+    """Logarithms are averaged rather than amounts, so that a mistyped number cannot rule."""
+    lines, pieces = F.col("line_count"), F.abs("units")
+    piece_price = F.log1p(F.try_divide(F.abs("revenue"), pieces))
+
+    def mean(value: Column, weight: Column) -> Column:
+        return F.sum((value * weight).cast("decimal(28,9)")) / F.sum(weight)
+
+    def evidence(count: Column) -> Column:
+        """An average over many says more than one over few, so the two get different bins."""
+        return F.floor(F.log(3.0, count))
+
+    habits = [
+        (mean(F.log1p(pieces / lines), lines), evidence(F.sum(lines))),
+        (mean(F.log(lines), F.lit(1)), evidence(F.count("*"))),
+        (mean(piece_price, lines), F.lit(0)),
+    ]
+    bins = (
+        F.xxhash64(F.lit(number), F.lit(width), support, F.floor(value / width))
+        for number, (value, support) in enumerate(habits)
+        for width in _BIN_WIDTHS
+    )
+    return (
         sales(mart.orders("customer_key"), "customer_key")
         .groupBy("customer_key")
-        .agg(
-            F.count("*").alias("orders"),
-            F.sum("line_count").alias("lines"),
-            F.sum(pieces).alias("pieces"),
-            F.greatest(F.sum("revenue"), F.lit(0)).alias("revenue"),
-        )
-    )
-    pieces_per_line = F.log1p(F.col("pieces") / F.col("lines"))
-    lines_per_order = F.log(F.col("lines") / F.col("orders"))
-    # An average over many lines says more than one over few.
-    evidence = F.col("lines") / (F.col("lines") + 10)
-    return totals.join(mart.dimension("dim_customer"), "customer_key").select(
-        "customer_id",
-        F.col("customer_type").alias("known_type"),
-        pieces_per_line.alias("pieces_per_line"),
-        lines_per_order.alias("lines_per_order"),
-        F.log1p(F.col("revenue") / F.col("orders")).alias("order_value"),
-        evidence.alias("evidence"),
-        (evidence * pieces_per_line).alias("proven_pieces_per_line"),
-        (evidence * lines_per_order).alias("proven_lines_per_order"),
+        .agg(F.array(*bins).alias("bins"))
+        .join(mart.dimension("dim_customer"), "customer_key")
+        .selectExpr("customer_id", "customer_type AS known_type", "bins")
     )

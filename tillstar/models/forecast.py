@@ -10,16 +10,18 @@ from tillstar.functions.periods import day_literal
 from tillstar.operators.staging import stage
 from tillstar.plans.mart import is_sale, open_mart, stage_with_latest_date
 
-# How many days of history set a region's level.
-LEVEL_DAYS = 182
+# A day counts half as much for a region's level as the one this many days after it.
+HALF_LIFE_DAYS = 91
+_NEWEST_WEIGHT = 2**40
 
 
 def regional_revenue_forecast(spark: SparkSession, source: str, *, days: int = 28) -> DataFrame:
     """Forecast the last ``days`` days for each region from the sales before them.
 
     Month and weekday factors come from order counts of the whole chain, which wrong prices
-    cannot distort. A region's level is the median of its recent daily revenue with those factors
-    taken out. ``actual`` is the real revenue, to measure the ``forecast`` against.
+    cannot distort. A region's level is the median of all its daily revenue with those factors
+    taken out, each day weighted by its age. ``actual`` is the real revenue, to measure the
+    ``forecast`` against.
     """
     daily, latest = stage_with_latest_date(
         open_mart(spark, source)
@@ -43,11 +45,9 @@ def regional_revenue_forecast(spark: SparkSession, source: str, *, days: int = 2
     )
     history = calendar.where(days_before_test > 0)
     season = _factor(history, F.month("order_date")) * _factor(history, F.weekday("order_date"))
-    levels = (
-        history.where(days_before_test <= LEVEL_DAYS)
-        .groupBy("region")
-        .agg(F.median(F.try_divide("revenue", season)).alias("level"))
-    )
+    weight = F.ceil(_NEWEST_WEIGHT * F.pow(0.5, days_before_test / HALF_LIFE_DAYS))
+    level = F.percentile(F.try_divide("revenue", season), 0.5, weight)
+    levels = history.groupBy("region").agg(level.alias("level"))
     return (
         calendar.where(days_before_test <= 0)
         .join(levels, "region")

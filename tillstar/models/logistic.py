@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.staging import stage
+from tillstar.operators.staging import scratch_scope, stage_measured
 
 # The ridge penalty, as a number of examples. It keeps small or separable samples sane.
 PENALTY = 1.0
@@ -36,32 +36,19 @@ class LinearScore:
         return F.round(1 / (1 + F.exp(-self.log_odds())), DIGITS)
 
 
-def fit_classes(examples: DataFrame, features: Sequence[str], label: str) -> dict[int, LinearScore]:
-    """A score for each value of the small non-negative ``label`` that occurs in the examples."""
-    stored = stage(examples.select(*features, F.col(label).cast("int").alias("label")), "examples")
-    sizes = dict(sorted(stored.groupBy("label").count().collect()))
-    if len(sizes) < 2:
-        return {value: LinearScore(math.log(size + 1), {}) for value, size in sizes.items()}
-    vectors = stored.select(
-        array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
-        (F.array_position(F.lit(list(sizes)), F.col("label")) - 1).alias("label"),
-    )
-    learner = LogisticRegression(regParam=PENALTY / sum(sizes.values()), standardization=False)
-    model = learner.fit(vectors)
-    intercepts = model.interceptVector.toArray().round(DIGITS).tolist()
-    weights = model.coefficientMatrix.toArray().round(DIGITS).tolist()
-    scores = [LinearScore(base, dict(zip(features, own))) for base, own in zip(intercepts, weights)]
-    if len(sizes) == 2:
-        scores.insert(0, LinearScore(0.0, {}))
-    return dict(zip(sizes, scores))
-
-
 def fit_binary(examples: DataFrame, features: Sequence[str], label: str) -> LinearScore:
     """The log-odds of the boolean ``label``. Without both outcomes they are a constant."""
-    scores = fit_classes(examples, features, label)
-    if 1 in scores:
-        return scores[1]
-    return LinearScore(-scores[0].intercept if scores else 0.0, {})
+    labelled = examples.select(*features, F.col(label).cast("int").alias("label"))
+    outcomes = (F.count_if(F.col("label") == outcome) for outcome in (0, 1))
+    with scratch_scope():
+        stored, (misses, hits) = stage_measured(labelled, "examples", *outcomes)
+        if not (misses and hits):
+            return LinearScore(math.log((hits + 1) / (misses + 1)), {})
+        vector = array_to_vector(F.array(*features).cast("array<double>")).alias("features")
+        learner = LogisticRegression(regParam=PENALTY / (misses + hits), standardization=False)
+        model = learner.fit(stored.select(vector, "label"))
+    weights = model.coefficients.toArray().round(DIGITS).tolist()
+    return LinearScore(round(model.intercept, DIGITS), dict(zip(features, weights)))
 
 
 def logit(probability: Column) -> Column:

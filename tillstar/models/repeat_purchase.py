@@ -38,7 +38,7 @@ def _buyers_before(days: DataFrame, quarter: Column) -> DataFrame:
         .groupBy("customer_key")
         .agg(
             F.log(F.min(days_ago)).alias("log_days_idle"),
-            F.least(F.min(days_ago) / 365, F.lit(3)).alias("years_idle"),
+            F.log1p(F.min(days_ago) / 365).alias("log_years_idle"),
             F.log(F.max(days_ago) + 30).alias("log_days_known"),
             F.log1p(F.count(days_ago)).alias("log_visits"),
             *(F.log1p(F.count_if(days_ago <= n)).alias(f"log_visits_{n}") for n in (91, 182, 365)),
