@@ -10,7 +10,7 @@ from tillstar.functions.parsing import parse_id
 from tillstar.operators.concurrency import for_each
 from tillstar.operators.dedupe import first_per_key
 from tillstar.operators.frames import union_all
-from tillstar.operators.joins import join_lookup
+from tillstar.operators.joins import join_lookup, join_spread
 from tillstar.operators.staging import stage
 from tillstar.plans.cleaning import has_key, type_orders
 from tillstar.plans.mart import CleanedMart, is_sale
@@ -122,29 +122,24 @@ def resent_status_impact(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_uploads(spark: SparkSession, source: str) -> DataFrame:
-    """The loadable files whose records were all uploaded before, as ``first_file_id``.
+    """The loadable files that bring no record which an earlier file of their name did not have.
 
-    Staging takes every file, so these records are staged twice. Two files are the same if their
-    names and the text below their headers are, whatever their line ends. Only digests of that
-    text are shuffled. Files without records are left out.
+    Staging takes every file, so these records are staged twice. Records are compared by their
+    values, whatever their order, quoting or line ends, and only their digests are shuffled.
+    ``first_file_id`` is the earliest file that had one of them. Files without records are left out.
     """
-    files = stage(
-        uploads.validate(uploads.read_uploads(spark, source)).select(
-            *("file_id", "file_name", "received_at", "verdict", "record_count"),
-            F.sha2("body", 256).alias("digest"),
-        ),
-        "upload-digests",
-    ).where((F.col("verdict") == uploads.OK) & (F.col("record_count") > 0))
-    repeated = (
-        files.groupBy("file_name", "digest")
-        .agg(
-            F.min_by("file_id", F.struct("received_at", "file_id")).alias("first_file_id"),
-            F.count("*").alias("copies"),
-        )
-        .where("copies > 1")
+    records = uploads.files_and_records(uploads.validate(uploads.read_uploads(spark, source)))
+    digest = F.unhex(F.sha2(F.to_json(F.array("file_name", *uploads.FIELDS)), 256))
+    arrival = F.struct("received_at", "file_id").alias("arrival")
+    records = records.where("record_no > 0").select(
+        "file_id", "file_name", "record_count", arrival, digest.alias("digest")
     )
+    records = stage(records, "record-digests")
+    firsts = records.groupBy("digest").agg(F.min("arrival").alias("first"))
     return (
-        join_lookup(files, repeated, ["file_name", "digest"], "inner")
-        .where("file_id != first_file_id")
-        .select("file_id", "file_name", "first_file_id", "record_count")
+        join_spread(records, firsts, "digest", "file_id")
+        .groupBy("file_id", "file_name", "record_count")
+        .agg(F.min("first").alias("first"), F.expr("bool_and(first < arrival) AS is_known"))
+        .where("is_known")
+        .selectExpr("file_id", "file_name", "first.file_id AS first_file_id", "record_count")
     )
