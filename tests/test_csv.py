@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests import brute_force
-from tests.support import at, in_order, run_sql, settings, tuples, write_raw
+from tests.support import at, executed_plan, in_order, run_sql, settings, tuples, write_raw
 from tillstar.plans.bronze import REFUSED_FILES, load_uploaded_files, validate_uploaded_files
 from tillstar.quality.resends import duplicate_uploads
 from tillstar.sources.csv_exports import MalformedExport, read_export
@@ -17,22 +17,49 @@ from tillstar.sources.layouts import STORES
 from tillstar.sources.warehouse import Warehouse
 
 AWKWARD = [None, "", " ", " a ", ",", '"', '""', "\\", '\\"', "\n", "a\n\n,\nb", '"\n"', "é🌱", "#"]
-WHOLE_OR_IN_BLOCKS = pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole", "split"])
+WHOLE_OR_IN_BLOCKS = pytest.mark.parametrize("block_bytes", [10**6, 5], ids=["whole", "split"])
 
 
-def _read_stores(spark, folder: Path, whole_file_bytes: int) -> list[tuple]:
-    small_blocks = {"spark.sql.files.maxPartitionBytes": "700"}
-    with settings(spark, small_blocks):
-        rows = read_export(spark, str(folder), STORES, whole_file_bytes=whole_file_bytes)
-    numbered = tuples(rows.drop("received_at"))
+def _stores(spark, folder: Path, block_bytes: int):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        return read_export(spark, str(folder), STORES)
+
+
+def _read_stores(spark, folder: Path, block_bytes: int) -> list[tuple]:
+    numbered = tuples(_stores(spark, folder, block_bytes).drop("received_at"))
     assert len({line_no for line_no, *_ in numbered}) == len(numbered)
     return [row[1:] for row in numbered]
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 16, 3])
+def test_line_no_is_the_first_line_of_a_record_at_any_block_size(spark, tmp_path, block_bytes):
+    (tmp_path / "stores.csv").mkdir()
+    for number in range(20 if block_bytes > 100 else 2):
+        content = b'"h\n1,"a\n\nb",,\n2,,,\n3,"\n","\n",\n'
+        (tmp_path / "stores.csv" / str(number)).write_bytes(content)
+    line_nos = [line_no for line_no, *_ in tuples(_stores(spark, tmp_path, block_bytes))]
+    assert line_nos == [8 * file + line for file in range(number + 1) for line in (2, 5, 6)]
+
+
+def test_only_records_of_several_lines_are_shuffled(spark, spread_out, tmp_path):
+    (tmp_path / "stores.csv").write_bytes(b'h\n1,"a\nb",,\n' + b"2,plain,,\n" * 500)
+    plan = executed_plan(_stores(spark, tmp_path, 1000))
+    single_lines, _, several_lines = plan.partition("ObjectHashAggregate")
+    assert "Exchange hashpartitioning" not in single_lines and "FileScan text" in single_lines
+    assert several_lines.count("Exchange hashpartitioning") == 1
+
+
+def test_stray_quotes_far_apart_are_refused_and_not_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstar.sources.csv_exports.MAX_QUOTED_BYTES", 1000)
+    (tmp_path / "stores.csv").write_bytes(b'h\n1,",,\n' + b"2,plain,,\n" * 500 + b'3,",,\n')
+    with pytest.raises(MalformedExport, match="not closed in time"):
+        _stores(spark, tmp_path, 700)
+
+
 @pytest.mark.parametrize(
-    "whole_file_bytes, line_end", [(10**6, "\n"), (10**6, "\r"), (0, "\r\n"), (1000, "\n")]
+    "block_bytes, line_end", [(10**6, "\n"), (10**6, "\r"), (700, "\r\n"), (97, "\n")]
 )
-def test_export_of_several_files_survives_a_round_trip(spark, tmp_path, whole_file_bytes, line_end):
+def test_export_of_several_files_survives_a_round_trip(spark, tmp_path, block_bytes, line_end):
     dice = random.Random(3)
     rows = [tuple(dice.choices(AWKWARD, k=4)) for _ in range(300)]
     (tmp_path / "stores.csv").mkdir()
@@ -40,13 +67,13 @@ def test_export_of_several_files_survives_a_round_trip(spark, tmp_path, whole_fi
     for name, own in parts.items():
         text = '\N{BYTE ORDER MARK}"' + brute_force.csv_text(own, 4, line_end)
         (tmp_path / "stores.csv" / name).write_bytes(text.removesuffix(line_end).encode())
-    assert _read_stores(spark, tmp_path, whole_file_bytes) == rows
+    assert _read_stores(spark, tmp_path, block_bytes) == rows
 
 
 @WHOLE_OR_IN_BLOCKS
-def test_line_breaks_in_values_become_line_feeds(spark, tmp_path, whole_file_bytes):
+def test_line_breaks_in_values_become_line_feeds(spark, tmp_path, block_bytes):
     (tmp_path / "stores.csv").write_bytes(b'h\n1,"a\r\nb","c\rd",x"y,z"\n')
-    assert _read_stores(spark, tmp_path, whole_file_bytes) == [("1", "a\nb", "c\nd", "xy,z")]
+    assert _read_stores(spark, tmp_path, block_bytes) == [("1", "a\nb", "c\nd", "xy,z")]
 
 
 @WHOLE_OR_IN_BLOCKS
@@ -61,10 +88,10 @@ def test_line_breaks_in_values_become_line_feeds(spark, tmp_path, whole_file_byt
         (b"", "lacks even its header"),
     ],
 )
-def test_malformed_export_fails(spark, tmp_path, whole_file_bytes, content, complaint):
+def test_malformed_export_fails(spark, tmp_path, block_bytes, content, complaint):
     (tmp_path / "stores.csv").write_bytes(content)
     with pytest.raises((PySparkException, MalformedExport), match=complaint):
-        _read_stores(spark, tmp_path, whole_file_bytes)
+        _read_stores(spark, tmp_path, block_bytes)
 
 
 @pytest.fixture(params=["made up", "sample"])
@@ -122,3 +149,20 @@ def test_duplicate_uploads_point_to_the_earliest_copy(spark, tmp_path):
         (10, "stores.csv", 20, 1),
         (30, "stores.csv", 20, 1),
     ]
+
+
+def test_duplicate_uploads_go_by_records_not_by_text(spark, spread_out, tmp_path):
+    bodies = {
+        "first": "1,a,b,c\n2,d,e,\n",
+        "second": "3,f,g,h\n",
+        "reordered": "2,d,e,\n1,a,b,c\n",
+        "subset": "2,d,e,\n",
+        "requoted": '"1","a",b,"c"\n',
+        "from both": "3,f,g,h\n2,d,e,\n",
+        "empty for null": '2,d,e,""\n',
+        "one new": "1,a,b,c\n4,i,j,k\n",
+        "twice in itself": "5,l,m,n\n5,l,m,n\n",
+    }
+    source = write_raw(tmp_path, [("stores.csv", f"h\n{body}") for body in bodies.values()])
+    found = duplicate_uploads(spark, source).drop("file_name")
+    assert tuples(found) == [(30, 10, 2), (40, 10, 1), (50, 10, 1), (60, 10, 2)]

@@ -36,6 +36,16 @@ def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -
     return Ordered(ranges.withColumn(name, before + _row_in_range()).drop("_slot"), count)
 
 
+def number_in_place(rows: DataFrame, name: str) -> Ordered:
+    """Number the rows 1 to N as they lie in their partitions, with no shuffle and no join."""
+    return number_in_order(rows, [], name)
+
+
+def row_in_partition() -> Column:
+    """How many rows of its partition this expression has been evaluated for before."""
+    return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+
+
 def running_total(
     rows: DataFrame, order: Sequence[Column | str], amount: str, name: str, place: str | None = None
 ) -> Ordered:
@@ -69,7 +79,8 @@ def _sorted_ranges(
 
     The rows are stored with their ``_slot``, so that no later pass can see other borders.
     """
-    slotted = rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id())
+    ordered = rows.orderBy(*order) if order else rows
+    slotted = ordered.withColumn("_slot", F.monotonically_increasing_id())
     ranges, (last_range, *totals) = stage_measured(slotted, "sorted", F.max(_range()), *sums)
     totals = [total or 0 for total in totals]
     if not last_range:

@@ -4,18 +4,17 @@ An export is one uncompressed file, or a folder of that name whose files follow
 name order (``part-2`` before ``part-10``). Every file starts with a header line, which is skipped.
 
 Values may hold line breaks, so a byte range alone does not tell where its records start, and
-Spark's CSV reader gives such a file to a single task. Here only small files are read whole.
-Large ones are read line by line by many tasks, and the few lines that share a record are joined
-up afterwards.
-
-A row's ``line_no`` counts on from the byte offset at which its file starts in the whole export.
-That makes it unique and ordered, with gaps.
+Spark's CSV reader gives such a file to a single task. Here every file is read in blocks. A first
+pass counts the lines and quotes of each block, which tells the state in which the next one starts.
+The second pass parses each block where it lies. Only records of several lines are shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import groupby
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,115 +22,140 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import csv_text
 from tillstar.operators.frames import small_table
-from tillstar.operators.joins import join_lookup
-from tillstar.operators.ranking import number_in_order, running_total
-from tillstar.operators.staging import stage
-from tillstar.sources.filesystem import Entry, Location
+from tillstar.operators.ranking import row_in_partition
+from tillstar.sources.filesystem import Location
 from tillstar.sources.layouts import Layout
 
-WHOLE_FILE_BYTES = 16 * 2**20
+# Quoting that stays open through this many bytes of whole blocks comes from stray quotes.
+MAX_QUOTED_BYTES = 256 * 2**20
+
+_BLOCK_STARTS = "file_name string, start long, header_slot long, line_shift long, odd_shift long"
 
 
 class MalformedExport(ValueError):
     """An export cannot be cut into records."""
 
 
-def read_export(
-    spark: SparkSession, folder: str, layout: Layout, *, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+class _Block(NamedTuple):
+    """What one task reads of one file. A line is *odd* if it has an odd number of quotes."""
+
+    file_name: str
+    start: int
+    size: int
+    lines: int
+    odd_lines: int
+    first_slot: int
+    first_odd_before: int
+    first_is_odd: bool
+
+
+def read_export(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """The export's rows: ``line_no``, the layout's text columns and ``received_at``.
 
-    ``received_at`` is when the file was last written. A record with the wrong number of fields,
-    text that is not UTF-8 or a quote that is never closed fails the job that reads the rows.
+    ``line_no`` is the line on which a record starts, counted from 1 through all files and their
+    headers. ``received_at`` is when the file was last written. A record with the wrong number of
+    fields, text that is not UTF-8 or a quote that is never closed fails the job.
     """
     path = f"{folder}/{layout.file_name}"
-    files = sorted((e for e in Location(spark, path).entries() if e.is_file), key=_name_order)
-    if not any(file.size for file in files):
-        raise MalformedExport(f"{path} is missing or lacks even its header line")
-    starts = accumulate((file.size for file in files), initial=0)
-    file_starts = small_table(
-        spark, zip((file.name for file in files), starts), "file_name string, file_start bigint"
+    if not Location(spark, path).exists():
+        raise MalformedExport(f"{path} is missing")
+    lines = _lines(spark, path)
+    blocks = _blocks(lines)
+    if not blocks:
+        raise MalformedExport(f"{path} lacks even its header line")
+    # This has one row per block, like the list of tasks that Spark itself holds for the scan.
+    starts = F.broadcast(small_table(spark, _starts(blocks), _BLOCK_STARTS))
+    placed = (
+        lines.join(starts, ["file_name", "start"])
+        .where("slot != header_slot")
+        .selectExpr(
+            "slot + line_shift AS line_no",
+            "received_at",
+            "validate_utf8(value) AS record",
+            "is_odd",
+            "odd_before + odd_shift AS odd_before",
+        )
     )
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    records = _records_of_files(spark.read.text(path, wholetext=True).where(is_small), file_starts)
-    if any(file.size > whole_file_bytes for file in files):
-        lines = _numbered_lines(spark.read.text(path).where(~is_small), file_starts)
-        records = records.unionByName(_records_of_lines(lines))
-    return _to_columns(records, layout)
-
-
-def _name_order(file: Entry) -> list[str | int]:
-    chunks = re.split(r"([0-9]+)", unquote(file.name))
-    return [int(chunk) if index % 2 else chunk for index, chunk in enumerate(chunks)]
+    return _to_columns(_joined_up(placed) if any(b.odd_lines for b in blocks) else placed, layout)
 
 
-def _located(texts: DataFrame, file_starts: DataFrame, *more: Column) -> DataFrame:
-    named = texts.select(
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its block, its ``slot`` in the task, and the task's odd lines before it."""
+    lines = _with_fixed_blocks(spark).read.text(path).selectExpr(
+        "value",
         "_metadata.file_name",
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.validate_utf8("value").alias("text"),
-        *more,
+        "_metadata.file_block_start AS start",
+        "_metadata.file_block_length AS size",
+        "_metadata.file_modification_time AS received_at",
     )
-    return join_lookup(named, file_starts, "file_name")
-
-
-def _records_of_files(files: DataFrame, file_starts: DataFrame) -> DataFrame:
-    body = F.col("body")
-    records = F.when(
-        csv_text.has_open_quote(body), _fail("A quote is never closed in %s", F.col("file_name"))
-    ).otherwise(csv_text.split_records(body))
-    return (
-        _located(files, file_starts)
-        .withColumn("body", csv_text.file_body(F.col("text")))
-        .select("file_start", "received_at", F.posexplode(records).alias("index", "record"))
-        .selectExpr("file_start + index + 1 AS line_no", "received_at", "record")
+    lines = small_table(spark, [], lines.schema.toDDL()).union(lines)
+    # A counter advances only on the rows that reach it: one on the odd lines, one on the others.
+    counted = lines.withColumn("is_odd", csv_text.has_open_quote(F.col("value"))).withColumns(
+        {
+            "slot": row_in_partition(),
+            "alike_before": F.when(F.col("is_odd"), row_in_partition()).when(
+                ~F.col("is_odd"), row_in_partition()
+            ),
+        }
     )
+    return counted.withColumn("odd_before", F.expr("if(is_odd, alike_before, slot - alike_before)"))
+
+
+def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
+    """A session whose scans cut files alike on every pass, even if executors come or go."""
+    fixed, least_blocks = spark.newSession(), "spark.sql.files.minPartitionNum"
+    wanted = {least_blocks: str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
+    for name, value in wanted.items() - fixed.conf.getAll.items():
+        fixed.conf.set(name, value)
+    return fixed
+
+
+def _blocks(lines: DataFrame) -> list[_Block]:
+    """The blocks that hold a line, in reading order."""
+    counted = lines.groupBy("file_name", "start", "size").agg(
+        F.count("*"),
+        F.count_if("is_odd"),
+        F.min("slot"),
+        F.min("odd_before"),
+        F.min_by("is_odd", "slot"),
+    )
+    blocks = map(_Block._make, counted.collect())
+    return sorted(blocks, key=lambda block: (_name_order(block.file_name), block))
 
 
-def _numbered_lines(lines: DataFrame, file_starts: DataFrame) -> DataFrame:
-    """The lines below the headers, with a ``line_no`` that has no gaps within a file.
-
-    They are stored first, because Spark may cut a file into other blocks on another pass.
-    """
-    block = F.col("_metadata.file_block_start").alias("block")
-    slot = F.monotonically_increasing_id().alias("slot")
-    is_odd = csv_text.has_open_quote(F.col("value")).alias("is_odd")
-    stored = stage(_located(lines, file_starts, block, slot, is_odd), "lines")
-    blocks = stored.groupBy("file_start", "block").agg(
-        F.min("slot").alias("first_slot"), F.count("*").alias("lines")
-    )
-    blocks = running_total(blocks, ["file_start", "block"], "lines", "lines_so_far").rows
-    blocks = blocks.withColumn("before_block", F.expr("lines_so_far - lines"))
-    files = blocks.groupBy("file_start").agg(F.min("before_block").alias("before_file"))
-    shifts = blocks.join(files, "file_start").selectExpr(
-        "file_start", "block", "file_start + before_block - before_file - first_slot AS shift"
-    )
-    return (
-        stored.join(stage(shifts, "blocks"), ["file_start", "block"])
-        .where("slot + shift > file_start")
-        .selectExpr("slot + shift AS line_no", "file_name", "received_at", "text", "is_odd")
-    )
+def _name_order(file_name: str) -> list[str | int]:
+    chunks = re.split(r"([0-9]+)", unquote(file_name))
+    return [int(chunk) if index % 2 else chunk for index, chunk in enumerate(chunks)]
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """A record of several lines starts and ends on a line with an odd number of quotes."""
-    odd_lines = lines.where("is_odd").select("line_no", "file_name")
-    ends = number_in_order(odd_lines, ["line_no"], "end_no").rows
-    unclosed = ends.groupBy("file_name").count().where("count % 2 = 1").first()
-    if unclosed:
-        raise MalformedExport(f"A quote is never closed in {unclosed.file_name}")
-    spans = ends.groupBy(F.expr("(end_no + 1) DIV 2")).agg(
-        F.min("line_no").alias("first"), F.max("line_no").alias("last")
-    )
-    shared = stage(spans.selectExpr("first", "explode(sequence(first, last)) AS line_no"), "spans")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    joined_up = (
-        lines.join(shared, "line_no")
-        .groupBy("first", "received_at")
-        .agg(F.array_join(in_order["text"], "\n"))
+def _starts(blocks: list[_Block]) -> Iterator[tuple]:
+    """Per block: where its header is, and what turns a task's counts into those of the export."""
+    lines = odd_lines = quoted_bytes = 0
+    for file_name, own_blocks in groupby(blocks, lambda block: block.file_name):
+        for block in own_blocks:
+            has_header = block.start == 0
+            odd_lines -= has_header and block.first_is_odd
+            shifts = lines + 1 - block.first_slot, odd_lines - block.first_odd_before
+            yield file_name, block.start, block.first_slot if has_header else -1, *shifts
+            lines, odd_lines = lines + block.lines, odd_lines + block.odd_lines
+            quoted_bytes = quoted_bytes + block.size if odd_lines % 2 and not block.odd_lines else 0
+            if quoted_bytes > MAX_QUOTED_BYTES:
+                raise MalformedExport(f"A quote is not closed in time in {file_name}")
+        if odd_lines % 2:
+            raise MalformedExport(f"A quote is never closed in {file_name}")
+
+
+def _joined_up(lines: DataFrame) -> DataFrame:
+    """A record of several lines runs from one odd line to the next."""
+    is_shared = F.col("is_odd") | (F.col("odd_before") % 2 == 1)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "record")))["record"]
+    joined = (
+        lines.where(is_shared)
+        .groupBy(F.expr("odd_before DIV 2"), "received_at")
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("record"))
     )
-    single = lines.join(shared, "line_no", "left_anti").select("line_no", "received_at", "text")
-    return single.union(joined_up).withColumnRenamed("text", "record")
+    columns = ("line_no", "received_at", "record")
+    return lines.where(~is_shared).select(*columns).union(joined.select(*columns))
 
 
 def _to_columns(records: DataFrame, layout: Layout) -> DataFrame:
