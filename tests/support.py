@@ -17,10 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillstar.definitions import definition
 from tillstar.session import build_session
-from tillstar.sources.layouts import CUSTOMER_UPDATES, EXPORTS
+from tillstar.sources.layouts import CARD_SCANS, CUSTOMER_UPDATES, EXPORTS
 from tillstar.sources.uploads import UPLOADS_SCHEMA, UPLOADS_TABLE
 
-LAYOUTS = {**EXPORTS, CUSTOMER_UPDATES.table: CUSTOMER_UPDATES}
+LAYOUTS = {**EXPORTS, CUSTOMER_UPDATES.table: CUSTOMER_UPDATES, CARD_SCANS.table: CARD_SCANS}
 SCHEMAS = {layout.raw_name: to_arrow_schema(layout.raw_schema) for layout in LAYOUTS.values()}
 SCHEMAS[UPLOADS_TABLE] = to_arrow_schema(UPLOADS_SCHEMA)
 
@@ -135,6 +135,15 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
 
 
+def assert_same_facts(actual: DataFrame, expected: pa.Table) -> None:
+    """Like :func:`assert_same`, with ``sales_key`` running from 1 to N in any order."""
+    actual = actual.toArrow()
+    assert actual.schema.field(0).name == "sales_key" and actual.schema.field(0).type == pa.int64()
+    assert sorted(actual["sales_key"].to_pylist()) == list(range(1, actual.num_rows + 1))
+    others = [name for name in expected.column_names if name != "sales_key"]
+    assert_same(actual.drop_columns("sales_key"), expected.select(others))
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run the query, and return the physical plan that adaptive execution ended up with."""
     rows.collect()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_same, defined, settings
+from tests.support import assert_same, assert_same_facts, defined, settings
 from tillstar.jobs import all_jobs
 
 JOBS = all_jobs()
@@ -26,6 +26,7 @@ BUILDERS = {
     "plans.dim_store": "dim_store",
     "plans.dim_date": "dim_date",
     "plans.fact_sales": "fact_sales",
+    "plans.sql_analyses": "standing_analyses",
     "incremental.merge_delivery": "delivered_facts",
     "incremental.dim_customer_upsert": "dim_customer_upsert",
     "incremental.dim_customer_history": "dim_customer_history",
@@ -47,16 +48,20 @@ FOREIGN_SESSION = {
 }
 
 
+def _assert_as_defined(spark, job: str, source: str) -> None:
+    compare = assert_same_facts if job == "plans.fact_sales" else assert_same
+    compare(JOBS[job](spark, source), defined(source, DEFINITIONS[job]))
+
+
 @pytest.mark.parametrize("job", DEFINITIONS)
 def test_odd_rows_in_any_session(spark, spread_out, shop, job):
     with settings(spark, FOREIGN_SESSION):
-        assert_same(JOBS[job](spark, shop), defined(shop, DEFINITIONS[job]))
+        _assert_as_defined(spark, job, shop)
 
 
 @pytest.mark.parametrize("job", BUILDERS)
 def test_building_from_the_sample(spark, samples, job):
-    source = str(samples / "sf0.001")
-    assert_same(JOBS[job](spark, source), defined(source, DEFINITIONS[job]))
+    _assert_as_defined(spark, job, str(samples / "sf0.001"))
 
 
 @pytest.mark.parametrize("job", READERS)

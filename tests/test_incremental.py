@@ -22,7 +22,7 @@ from tests.support import (
     write_raw,
 )
 from tillstar.incremental import upsert
-from tillstar.incremental.facts import IncrementalFacts
+from tillstar.incremental.facts import IncrementalFacts, merge_delivery
 from tillstar.operators.frames import small_table
 from tillstar.plans.silver import CleanedTables
 from tillstar.sources.filesystem import Location
@@ -102,16 +102,38 @@ def test_facts_equal_a_rebuild_after_every_delivery(spark, masters, target, monk
     assert_same(facts.read(), defined(masters, "delivered_facts"))
 
 
+def test_a_resend_in_a_later_csv_delivery_loses(spark, masters, tmp_path, target):
+    first = {
+        "orders": [("9", "A", "2", "2024-01-02", "sent"), ("1", "A", "2", "2024-01-01", "sent")],
+        "order_items": [("11", "1", "Toys 1", "1", "7"), ("12", "9", "Toys 1", "1", "7")],
+    }
+    second = {
+        "orders": [("1", "A", "2", "2024-01-01", "cancelled"), ("2", "A", "2", None, "sent")],
+        "order_items": [("11", "1", "Toys 1", "9", "7"), ("13", "2", "Toys 1", "1", "7")],
+    }
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("tillstar-*"))
+    for name, rows in {"first": first, "second": second}.items():
+        folder = brute_force.write_exports(tmp_path / name, **rows)
+        merged = merge_delivery(spark, folder, target, masters=masters)
+    assert set(scratch.glob("tillstar-*")) == before
+
+    both = brute_force.write_exports(tmp_path / "both", **{t: first[t] + second[t] for t in first})
+    assert_same(merged, merge_delivery(spark, both, masters=masters))
+    outcome = merged.select("item_id", "order_status", "line_total")
+    assert tuples(outcome) == [(11, "sent", 7), (12, "sent", 7), (13, "sent", 7)]
+
+
 def test_customer_keys_stay_stable_and_an_older_update_changes_nothing(spark, tmp_path, target):
     def merge(*updates: tuple) -> list[tuple]:
         rows = [(key, name, None, None, None, at(day)) for key, name, day in updates]
-        upsert.merge_updates(tables, _frame(spark, CUSTOMER_UPDATES, numbered(rows)))
-        stored = upsert.DIMENSION.read(tables.current())
+        upsert.merge_updates(warehouse, _frame(spark, CUSTOMER_UPDATES, numbered(rows)))
+        stored = warehouse.gold.current().read(upsert.DIMENSION)
         return tuples(stored.select("customer_key", "customer_id", "full_name"))
 
     raw = write_raw(tmp_path / "raw", customers=[("5", "Master", None, None, None)])
     upsert.dim_customer_upsert(spark, raw, target)
-    tables = TableGroup(spark, target)
+    warehouse = Warehouse(spark, target)
     march = [("9", "Nine", "2024-03-01"), ("5", "March", "2024-03-01"), ("x", "No", "2024-03-01")]
     assert merge(*march) == merge(*march) == [(1, 5, "March"), (2, 9, "Nine")]
     assert merge(("5", "February", "2024-02-01"), ("1", "One", "2024-02-01")) == [
@@ -119,7 +141,7 @@ def test_customer_keys_stay_stable_and_an_older_update_changes_nothing(spark, tm
         (2, 9, "Nine"),
         (3, 1, "One"),
     ]
-    rejected = upsert.REJECTED_UPDATES.read(tables.current())
+    rejected = warehouse.gold.current().read(upsert.REJECTED_UPDATES)
     assert tuples(rejected) == [(30, "unreadable", "customer_id", "x")]
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import tuples
 from tillstar.incremental.keyed import KeyedTable
+from tillstar.operators.components import connected_components
 from tillstar.operators.concurrency import for_each
 from tillstar.operators.frames import small_table
 from tillstar.operators.staging import scratch_scope, stage
@@ -80,3 +81,14 @@ def test_scratch_is_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(sp
         assert len(set(shared.iterdir()) - before) == 2
     assert set(shared.iterdir()) == before
     assert kept.count() == 3
+
+
+def test_a_loop_keeps_only_its_last_pass_and_a_scope_only_its_result(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("tillstar-*"))
+    with scratch_scope() as keep:
+        labels = connected_components(spark.range(20), spark.range(19).selectExpr("id", "id + 1"))
+        assert len(set(shared.glob("tillstar-*")) - before) == 1
+        labels = keep(labels)
+    assert len(set(shared.glob("tillstar-*")) - before) == 1
+    assert tuples(labels) == [(node, 0, 20) for node in range(20)]

@@ -239,7 +239,7 @@ def test_the_calendar_is_today_if_no_order_has_a_date(spark, tmp_path):
 def test_wide_export_has_a_folder_per_month_and_replaces_the_previous(spark, published, tmp_path):
     def months() -> list[str]:
         (folder,) = TableGroup(spark, target).current().folders(WIDE_TABLE)
-        return sorted(entry.name.partition("=")[2] for entry in Location(spark, folder).entries())
+        return sorted(name.partition("=")[2] for name in Location(spark, folder).names())
 
     target = str(tmp_path / "export")
     sales_wide_export(spark, published, target)

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import re
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan, settings, tuples
+from tillstar.incremental.keyed import in_id_ranges, rows_with_ids
 from tillstar.operators.dedupe import pre_dedupe_hot_keys
-from tillstar.operators.joins import join_lookup
-from tillstar.plans import survivors
+from tillstar.operators.frames import small_table
+from tillstar.operators.joins import join_lookup, join_spread
+from tillstar.operators.ranking import number_in_place
+from tillstar.operators.staging import stage
+from tillstar.plans import cleaning, star_schema, survivors
+from tillstar.plans.mart import open_mart
 from tillstar.plans.silver import CleanedTables
-from tillstar.reports.customers import multi_quarter_customer_share
+from tillstar.reports.customers import multi_quarter_customer_share, recent_revenue
 from tillstar.reports.revenue import revenue_over_time
 from tillstar.sources.layouts import ORDER_ITEMS, ORDERS
+from tillstar.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -87,3 +94,67 @@ def test_a_hot_key_is_split_even_if_the_lookup_was_just_aggregated(spark):
     }
     with settings(spark, small_limits):
         assert "skew=true" in executed_plan(join_lookup(rows, lookup, "key"))
+
+
+def _assert_even(spark, build) -> None:
+    """No task of the last join holds over three times the median number of rows."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        tasks = [count for _, count in build().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == ROWS and len(tasks) == 32 and max(tasks) <= 3 * median(tasks)
+
+
+@pytest.mark.parametrize("hot_name", ["'Buyer 7'", "'Walk In'", "NULL"])
+def test_a_hot_name_is_spread_over_the_tasks(spark, hot_name):
+    raw = spark.range(ROWS).selectExpr(
+        "id AS line_no",
+        "string(id) AS order_nr",
+        f"if(id % 3 = 0, {hot_name}, 'Buyer ' || id % 5000) AS customer_name",
+        *(f"'' AS {column}" for column in ORDERS.payload[1:]),
+        "timestamp_seconds(0) AS received_at",
+    )
+    customers = spark.range(5000).selectExpr("id line_no", "id customer_id", "'Buyer ' || id name")
+    lookup = stage(cleaning.customer_lookup(customers), "ids")
+    _assert_even(spark, lambda: cleaning.type_orders(raw, lookup))
+
+
+@pytest.mark.parametrize("hot_customer", ["7", "NULL"])
+def test_a_hot_customer_is_spread_and_every_row_finds_its_partner(spark, hot_customer):
+    orders = spark.range(ROWS).selectExpr("id", f"if(id % 3 = 0, {hot_customer}, id) AS customer")
+    customers = spark.range(ROWS).selectExpr("id AS customer", "-id AS found")
+    _assert_even(spark, lambda: join_spread(orders, customers, "customer", "id"))
+    joined = join_spread(orders, customers, "customer", "id")
+    assert joined.where("found <=> -customer").count() == ROWS
+
+
+def test_the_fact_lines_are_numbered_in_place_and_shuffled_once(spark, shop_warehouse):
+    cleaned = CleanedTables.open(spark, shop_warehouse)
+    dimensions = Warehouse(spark, shop_warehouse).gold.current()
+    in_five_files = star_schema.fact_lines(cleaned.table(ORDER_ITEMS)).repartition(5)
+    lines, count = number_in_place(in_five_files, "sales_key")
+    assert tuples(lines.select("sales_key")) == list(zip(range(1, count + 1)))
+    assert not re.search("Exchange|Join", executed_plan(lines))
+
+    keyed = star_schema.with_product_keys(lines, lambda name: F.broadcast(dimensions.read(name)))
+    facts = star_schema.with_order_keys(keyed, cleaned.table(ORDERS), dimensions.read, lines)
+    of_orders = ["customer_id", "full_date", "order_id", "store_id"]
+    assert _shuffle_keys(executed_plan(facts)) == sorted(of_orders * 2)
+
+
+def test_reports_on_a_period_open_only_its_months(spark, shop_warehouse):
+    mart = open_mart(spark, shop_warehouse)
+    periods = {"2025-02-01": recent_revenue(mart, 12), "2025-09-01": mart.recent(5).amounts()}
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        for first_month, rows in periods.items():
+            pruned = rf"PartitionFilters: \[[^\]]*order_month#\d+ >= {first_month}"
+            assert re.search(pruned, executed_plan(rows))
+
+
+def test_one_old_id_does_not_make_a_delivery_read_the_whole_log(spark):
+    many_files = {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, many_files):
+        log = stage(in_id_ranges(spark.range(ROWS).repartition(4), "id"), "log")
+        ids = [-(2**63), 5, ROWS - 70, ROWS - 1, ROWS + 9, 2**63 - 1]
+        found = rows_with_ids(log, small_table(spark, zip(ids), "id long"), "id")
+        assert sorted(row.id for row in found.collect()) == ids[1:4]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < ROWS / 8

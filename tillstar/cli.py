@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from tillstar.incremental.delivery import NeedsRefresh, apply_delivery, catch_up, read_delivery
 from tillstar.jobs import Job, all_jobs, settings_of
 from tillstar.operators.constraints import ConstraintError
 from tillstar.operators.staging import scratch_scope
@@ -20,6 +21,7 @@ from tillstar.plans.refresh import attach, inventory, refresh_warehouse
 from tillstar.plans.rejects import RowsRejected
 from tillstar.session import build_session
 from tillstar.sources.csv_exports import MalformedExport
+from tillstar.sources.filesystem import Location
 from tillstar.sources.published import NotPublished
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.runner import LostCheckpoint, Pace
@@ -32,6 +34,7 @@ _EXPLAINED_FAILURES = (
     FileNotFoundError,
     LostCheckpoint,
     MalformedExport,
+    NeedsRefresh,
     NotPublished,
     PySparkException,
     RowsRejected,
@@ -77,8 +80,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("warehouse", help="the warehouse folder")
     refresh.add_argument("--exports", help="folder of the five exports; else stg is kept as it is")
     refresh.add_argument("--strict", action="store_true", help="fail if any row is rejected")
+    refresh.add_argument("--analyses", action="store_true", help="keep the four analyses as views")
     refresh.set_defaults(command=_refresh)
 
+    update = commands.add_parser("update", parents=[catalog, result], help="merge in new rows")
+    update.add_argument("warehouse", help="the warehouse folder")
+    update.add_argument("--delivery", help="folder of new rows; else what a stream has staged")
+    update.set_defaults(command=_update)
+
     run = commands.add_parser("run", parents=[result], help="run one job")
     run.add_argument("job", help="a name from 'tillstar jobs'")
     run.add_argument("source", help="a warehouse, or a folder of raw tables or CSV exports")
@@ -106,10 +115,20 @@ def _refresh(arguments: argparse.Namespace) -> None:
     spark = build_session()
     warehouse = Warehouse(spark, arguments.warehouse, arguments.prefix)
     exports = read_exports(spark, arguments.exports) if arguments.exports else None
-    refresh_warehouse(warehouse, exports, strict=arguments.strict)
+    refresh_warehouse(warehouse, exports, strict=arguments.strict, analyses=arguments.analyses)
     _deliver(inventory(warehouse, with_view=True), arguments)
 
 
+def _update(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    warehouse = Warehouse(spark, arguments.warehouse, arguments.prefix)
+    if folder := arguments.delivery:
+        apply_delivery(warehouse, Location(spark, folder).qualified(), read_delivery(spark, folder))
+    else:
+        catch_up(warehouse)
+    _deliver(inventory(warehouse), arguments)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = all_jobs().get(arguments.job)
     if job is None:

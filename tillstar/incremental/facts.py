@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,14 @@ from tillstar.incremental.feeds import facts_of, log_sales
 from tillstar.incremental.keyed import KeyedTable
 from tillstar.operators.concurrency import for_each
 from tillstar.operators.joins import join_lookup
-from tillstar.operators.staging import stage
+from tillstar.operators.staging import scratch_scope, stage
 from tillstar.plans import cleaning
 from tillstar.plans.silver import CleanedTables
 from tillstar.sources.filesystem import Location
-from tillstar.sources.layouts import CUSTOMERS, FEEDS, PRODUCTS, STORES
-from tillstar.sources.published import TableGroup
-from tillstar.sources.raw import read_raw
-from tillstar.sources.warehouse import table_group_at
+from tillstar.sources.layouts import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, Layout
+from tillstar.sources.published import Draft, TableGroup
+from tillstar.sources.raw import is_csv, read_raw
+from tillstar.sources.warehouse import last_line_nos, table_group_at
 
 logger = logging.getLogger(__name__)
 
@@ -35,12 +36,15 @@ def merge_delivery(
     """Merge the orders and lines in ``source`` into the facts in ``target``, and return those.
 
     Every delivery needs a folder of its own, because a folder is merged only once. Customers,
-    products and stores come from the folder or warehouse ``masters``, else from ``source``.
+    products and stores come from the folder or warehouse ``masters``, else from ``source``. Rows
+    of CSV files, whose ``line_no`` starts anew in every folder, are read after all earlier rows.
     """
     tables = table_group_at(spark, target, FACTS.name)
-    facts = IncrementalFacts(tables, CleanedTables.open(spark, masters or source))
-    feeds = (read_raw(spark, source, feed) for feed in FEEDS)
-    facts.merge(Location(spark, source).qualified(), *feeds)
+    with scratch_scope():
+        facts = IncrementalFacts(tables, CleanedTables.open(spark, masters or source))
+        feeds = (read_raw(spark, source, feed) for feed in FEEDS)
+        restarting = [feed for feed in FEEDS if is_csv(spark, source, feed)]
+        facts.merge(Location(spark, source).qualified(), *feeds, restarting=restarting)
     return facts.read()
 
 
@@ -65,16 +69,26 @@ class IncrementalFacts:
         """The names of the deliveries merged so far, in that order."""
         return self._tables.current().notes.get("deliveries", [])
 
-    def merge(self, delivery: str, raw_orders: DataFrame, raw_order_items: DataFrame) -> bool:
+    def merge(
+        self,
+        delivery: str,
+        raw_orders: DataFrame,
+        raw_order_items: DataFrame,
+        *,
+        restarting: Collection[Layout] = (),
+    ) -> bool:
         """Merge and publish a delivery, all or nothing. Returns False if it was already applied.
 
         Its name is published with its rows, so after a stop all deliveries can simply be
-        offered again.
+        offered again. The ``restarting`` feeds count their ``line_no`` from 1, and are moved
+        behind the last one merged so far.
         """
         if delivery in self.applied_deliveries():
             logger.info("Delivery %s was already applied", delivery)
             return False
-        with self._tables.publish() as draft:
+        with scratch_scope(), self._tables.publish() as draft:
+            raw_orders = _in_read_order(draft, ORDERS, raw_orders, restarting)
+            raw_order_items = _in_read_order(draft, ORDER_ITEMS, raw_order_items, restarting)
             orders, lines = log_sales(
                 draft,
                 cleaning.type_orders(raw_orders, self._lookups["customers"]),
@@ -91,3 +105,15 @@ class IncrementalFacts:
     def read(self) -> DataFrame:
         """The facts as last published."""
         return FACTS.read(self._tables.current())
+
+
+def _in_read_order(
+    draft: Draft, feed: Layout, rows: DataFrame, restarting: Collection[Layout]
+) -> DataFrame:
+    """The rows with their place among all deliveries, whose last is published with the draft."""
+    last_line_no = last_line_nos(draft)
+    before = last_line_no.get(feed.table, 0)
+    if feed in restarting:
+        rows = rows.withColumn("line_no", F.col("line_no") + before)
+    last_line_no[feed.table] = max(before, rows.agg(F.max("line_no")).first()[0] or 0)
+    return rows

@@ -9,17 +9,16 @@ rules and apply the difference to their own tables. Merging the same rows twice
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.incremental.keyed import rows_with_ids
+from tillstar.incremental.keyed import in_id_ranges, rows_with_ids
 from tillstar.operators.concurrency import for_each
 from tillstar.operators.joins import join_lookup
 from tillstar.operators.staging import stage
-from tillstar.plans.gold import fact_lines
+from tillstar.plans.star_schema import fact_lines
 from tillstar.plans.survivors import accepted, drop_resends
 from tillstar.sources.layouts import EXPORTS, ORDER_ITEMS, ORDERS, Layout
 from tillstar.sources.published import Draft
@@ -51,11 +50,15 @@ def log_delivery(draft: Draft, layout: Layout, typed: DataFrame) -> Change:
     arrived = _log(draft, layout, typed)
     if _log_name(layout) not in draft.previous:
         return Change.adding(arrived)
-    logged = draft.previous.read(_log_name(layout))
+    known = rows_with_keys(draft.previous.read(_log_name(layout)), arrived, layout)
+    return Change.adding(arrived, to=stage(known, "known-rows"))
+
+
+def rows_with_keys(stored: DataFrame, arrived: DataFrame, layout: Layout) -> DataFrame:
+    """The stored rows with the id of an arrived row, or with the same unreadable key."""
     no_id = F.isnull(layout.id_column)
-    same_id = rows_with_ids(logged, arrived, layout.id_column)
-    same_text = logged.where(no_id).join(arrived.where(no_id), "spelling", "left_semi")
-    return Change.adding(arrived, to=stage(same_id.unionByName(same_text), "known-rows"))
+    same_text = stored.where(no_id).join(arrived.where(no_id), "spelling", "left_semi")
+    return rows_with_ids(stored, arrived, layout.id_column).unionByName(same_text)
 
 
 def log_sales(draft: Draft, orders: DataFrame, order_items: DataFrame) -> tuple[Change, Change]:
@@ -89,5 +92,8 @@ def _log_name(layout: Layout) -> str:
 
 
 def _log(draft: Draft, layout: Layout, typed: DataFrame) -> DataFrame:
-    first_rows = partial(drop_resends, layout=layout)
-    return draft.append(_log_name(layout), first_rows(typed), first_rows)
+    def first_rows(rows: DataFrame) -> DataFrame:
+        return in_id_ranges(drop_resends(rows, layout), layout.id_column, "spelling")
+
+    # A delivery's own files are sorted by id. Merged ones, which hold the history, also share none.
+    return draft.append(_log_name(layout), drop_resends(typed, layout), first_rows)

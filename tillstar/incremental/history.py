@@ -14,7 +14,7 @@ from tillstar.incremental.upsert import customer_state, valid_updates
 from tillstar.operators.dedupe import first_per_key
 from tillstar.operators.joins import join_lookup
 from tillstar.operators.ranking import number_in_order
-from tillstar.plans import gold
+from tillstar.plans import star_schema
 from tillstar.plans.silver import CleanedTables
 from tillstar.sources.layouts import CUSTOMER_UPDATES, ORDERS
 from tillstar.sources.warehouse import table_group_at
@@ -83,7 +83,7 @@ def customer_versions(cleaned: CleanedTables) -> DataFrame:
 def _states(cleaned: CleanedTables) -> DataFrame:
     valid = valid_updates(cleaned.typed(CUSTOMER_UPDATES))
     updates = first_per_key(valid, ["customer_id", "received_at"], [F.desc("line_no")])
-    master = gold.master_attributes(cleaned, "dim_customer")
+    master = star_schema.master_attributes(cleaned, "dim_customer")
     return master.unionByName(updates, allowMissingColumns=True).select(
         "customer_id", F.col("received_at").alias("valid_from"), customer_state().alias("state")
     )

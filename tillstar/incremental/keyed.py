@@ -7,6 +7,8 @@ each key, and folders of changes are condensed as they accumulate.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from tillstar.operators.joins import join_lookup
 from tillstar.operators.staging import stage_measured
 from tillstar.sources.published import Draft, Snapshot
 
+_MAX_RANGES = 32
+_CELLS_PER_DOUBLING = 32
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -31,7 +36,8 @@ class KeyedTable:
         if replacing is not None:
             markers = replacing.select(self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        draft.append(self.name, changes.withColumn("_version", F.lit(draft.version)), self._newest)
+        changes = changes.withColumn("_version", F.lit(draft.version))
+        draft.append(self.name, changes, lambda all_: in_id_ranges(self._newest(all_), self.key))
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current rows. Only the later changes are sorted; the oldest folder is filtered."""
@@ -42,25 +48,52 @@ class KeyedTable:
         columns = snapshot.read(self.name, slice(1)).drop("_removed", "_version").columns
         return rows.where("NOT _removed").select(*columns)
 
+    def keys_among(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """Those keys of ``wanted`` that the table has ever held, without resolving its changes."""
+        if self.name not in snapshot:
+            return wanted.select(self.key).limit(0)
+        return rows_with_ids(snapshot.read(self.name), wanted, self.key).select(self.key).distinct()
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         return first_per_key(changes, [self.key], [F.desc("_version"), "_removed"])
 
 
+def in_id_ranges(rows: DataFrame, *id_columns: str) -> DataFrame:
+    """Lay rows out for :func:`rows_with_ids`: each file and page holds a narrow range of ids."""
+    return rows.orderBy(*id_columns)
+
+
 def rows_with_ids(stored: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
     """The stored rows whose id occurs in ``wanted``.
 
     The wanted ids are stored as block masks. Those of all but huge deliveries are then small
-    enough for Spark to broadcast, and the stored rows need no shuffle. Ids mostly rise with time,
-    so their range also lets the scan skip the files of older deliveries.
+    enough for Spark to broadcast, and the stored rows need no shuffle. The scan is given the few
+    ranges that cover those ids and skips the files between them, so one old or stray id costs one
+    more file rather than all of history.
     """
     id_value, block = F.col(id_column), block_of(id_column).alias("_block")
-    blocks = wanted.groupBy(block).agg(mask_of(id_value).alias("_mask"))
-    blocks, block_range = stage_measured(blocks, "wanted-ids", F.min("_block"), F.max("_block"))
-    if None in block_range:
+    blocks = wanted.where(id_value.isNotNull()).groupBy(block).agg(mask_of(id_value).alias("_mask"))
+    blocks, [middle] = stage_measured(blocks, "wanted-ids", F.percentile_approx("_block", 0.5, 100))
+    if middle is None:
         return stored.limit(0)
-    in_range = stored.where(id_value.between(*ids_spanned(*block_range))).select("*", block)
+    ranges = (id_value.between(*ids_spanned(*ends)) for ends in _covering_ranges(blocks, middle))
+    in_ranges = stored.where(reduce(or_, ranges)).select("*", block)
     return (
-        join_lookup(in_range, blocks, "_block", "inner")
+        join_lookup(in_ranges, blocks, "_block", "inner")
         .where(is_member(F.col("_mask"), id_value))
         .select(*stored.columns)
     )
+
+
+def _covering_ranges(blocks: DataFrame, middle: int) -> list[tuple[int, int]]:
+    """Ranges that hold all blocks and leave out the widest gaps between them.
+
+    Cells widen with their distance from the middle, so all BIGINT ids fit in a few thousand.
+    """
+    offset = F.col("_block") - middle
+    cell = F.floor(F.signum(offset) * F.log2(F.abs(offset) + 1) * _CELLS_PER_DOUBLING)
+    cells = blocks.groupBy(cell).agg(F.min("_block"), F.max("_block")).collect()
+    _, firsts, lasts = zip(*sorted(cells))
+    by_gap = sorted(range(1, len(cells)), key=lambda index: lasts[index - 1] - firsts[index])
+    cuts = [0, *sorted(by_gap[: _MAX_RANGES - 1]), len(cells)]
+    return [(firsts[start], lasts[stop - 1]) for start, stop in zip(cuts, cuts[1:])]

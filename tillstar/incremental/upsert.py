@@ -9,91 +9,93 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.incremental.keyed import KeyedTable
 from tillstar.operators.dedupe import first_per_key
 from tillstar.operators.ranking import number_in_order
-from tillstar.operators.staging import stage
-from tillstar.plans import gold
+from tillstar.operators.staging import scratch_scope, stage
+from tillstar.plans import gold, star_schema
 from tillstar.plans.cleaning import type_customers
+from tillstar.plans.rejects import rejects_table
 from tillstar.plans.silver import CleanedTables
 from tillstar.sources.layouts import CUSTOMER_UPDATES
-from tillstar.sources.published import TableGroup
-from tillstar.sources.warehouse import table_group_at
+from tillstar.sources.published import Draft
+from tillstar.sources.warehouse import Warehouse
 
 ATTRIBUTES = ("full_name", "city", "customer_type", "registration_date")
-DIMENSION = KeyedTable("dim_customer", "customer_id")
-REJECTED_UPDATES = KeyedTable("customer_updates_rejects", "line_no")
+DIMENSION = "dim_customer"
+REJECTED_UPDATES = rejects_table(CUSTOMER_UPDATES.table)
 
 
 def dim_customer_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge the updates in ``source`` into the stored customer dimension, and return that.
+    """Merge the updates in ``source`` into ``gold.dim_customer`` of a warehouse, and return that.
 
-    A target without a dimension starts from the customer master. ``change`` compares each row
-    with that start: ``inserted``, ``updated`` or ``unchanged``.
+    A target without the dimension starts from the customer master. ``change`` compares each row
+    with the dimension as it was last built: ``inserted``, ``updated`` or ``unchanged``.
     """
-    tables = table_group_at(spark, target, "customers")
+    warehouse = Warehouse.at(spark, target)
     cleaned = CleanedTables.open(spark, source)
-    if DIMENSION.name not in tables.current():
-        store_dimension(tables, gold.build_dimension(cleaned, "dim_customer"))
-    merge_updates(tables, cleaned.raw(CUSTOMER_UPDATES))
+    if DIMENSION not in warehouse.gold.current():
+        with scratch_scope(), warehouse.gold.publish() as draft:
+            draft.replace(DIMENSION, star_schema.build_dimension(cleaned, DIMENSION))
+    merge_updates(warehouse, cleaned.raw(CUSTOMER_UPDATES))
     change = (
         F.when(F.isnull("as_of") | (F.col("original") == customer_state()), "unchanged")
         .when(F.isnull("original"), "inserted")
         .otherwise("updated")
     )
-    return DIMENSION.read(tables.current()).select(
-        "customer_key", "customer_id", *ATTRIBUTES, change.alias("change")
-    )
+    merged = warehouse.gold.current().read(DIMENSION)
+    return merged.select("customer_key", "customer_id", *ATTRIBUTES, change.alias("change"))
+
 
+def merge_updates(warehouse: Warehouse, raw_updates: DataFrame) -> None:
+    """Publish the dimension with the valid updates merged in, and the others as rejects."""
+    updates = type_customers(raw_updates, CUSTOMER_UPDATES)
+    with gold.publishing(warehouse) as draft:
+        merge_customers(draft, latest_per_customer(valid_updates(updates)))
+        rejected = rejected_updates(updates)
+        if REJECTED_UPDATES in draft:
+            rejected = rejected.subtract(draft.read(REJECTED_UPDATES))
+        draft.append(REJECTED_UPDATES, rejected)
 
-def store_dimension(tables: TableGroup, dimension: DataFrame) -> None:
-    """Publish the starting dimension.
 
-    Once a row is updated, ``as_of`` tells by which update and ``original`` what it was here.
+def merge_customers(draft: Draft, latest: DataFrame) -> None:
+    """Apply one update per customer to the dimension, unless a later one is stored.
+
+    Existing customers keep their key. New ones get the next keys in order of their ids. Once a row
+    is updated, ``as_of`` tells by which update and ``original`` what it was before any.
     """
-    untouched = dimension.withColumns(
-        {
-            "as_of": F.lit(None).cast("struct<received_at: timestamp_ltz, line_no: bigint>"),
-            "original": F.when(F.lit(False), customer_state()),
-        }
+    as_of = F.struct("received_at", "line_no").alias("as_of")
+    latest = latest.select("customer_id", *ATTRIBUTES, as_of)
+    stored = draft.read(DIMENSION)
+    if "as_of" not in stored.columns:
+        never = F.lit(None).cast(latest.schema["as_of"].dataType)
+        nothing = F.when(F.lit(False), customer_state())
+        stored = stored.withColumns({"as_of": never, "original": nothing})
+    original = F.when(F.isnull("as_of"), customer_state()).otherwise(F.col("original"))
+    known = stored.select(
+        "customer_id",
+        "customer_key",
+        F.col("as_of").alias("known_as_of"),
+        original.alias("original"),
     )
-    with tables.publish() as draft:
-        DIMENSION.upsert(draft, untouched)
-        draft.notes["last_key"] = DIMENSION.read(draft).agg(F.max("customer_key")).first()[0] or 0
+    newer = latest.join(known, "customer_id", "left").where("(known_as_of >= as_of) IS NOT TRUE")
+    newer = stage(newer.drop("known_as_of"), "customer-updates")
 
+    is_new = F.isnull("customer_key")
+    last_key = F.coalesce(stored.agg(F.max("customer_key")).scalar(), F.lit(0))
+    inserted = number_in_order(newer.where(is_new), ["customer_id"], "customer_key").rows
+    inserted = inserted.withColumn("customer_key", F.col("customer_key") + last_key)
+    untouched = stored.join(newer, "customer_id", "left_anti").select(*stored.columns)
+    draft.replace(DIMENSION, untouched.unionByName(newer.where(~is_new)).unionByName(inserted))
 
-def merge_updates(tables: TableGroup, raw_updates: DataFrame) -> None:
-    """Apply each customer's latest valid update, all or nothing, unless a later one is stored.
 
-    Existing customers keep their key. New ones get the next keys in order of their ids.
-    """
-    updates = type_customers(raw_updates, CUSTOMER_UPDATES)
-    latest = first_per_key(
-        valid_updates(updates), ["customer_id"], [F.desc("received_at"), F.desc("line_no")]
-    ).select("customer_id", *ATTRIBUTES, F.struct("received_at", "line_no").alias("as_of"))
-    original = F.when(F.isnull("as_of"), customer_state()).otherwise(F.col("original"))
-    with tables.publish() as draft:
-        stored = DIMENSION.read(draft).select(
-            "customer_id",
-            "customer_key",
-            F.col("as_of").alias("stored_as_of"),
-            original.alias("original"),
-        )
-        newer = stage(
-            latest.join(stored, "customer_id", "left")
-            .where("stored_as_of IS NULL OR stored_as_of < as_of")
-            .drop("stored_as_of"),
-            "customer-updates",
-        )
-        is_new = F.isnull("customer_key")
-        numbered, added = number_in_order(newer.where(is_new), ["customer_id"], "customer_key")
-        inserted = numbered.withColumn(
-            "customer_key", F.col("customer_key") + draft.notes["last_key"]
-        )
-        DIMENSION.upsert(draft, newer.where(~is_new).unionByName(inserted))
-        rejected = updates.where(F.isnotnull("fault")).select("line_no", "fault.*")
-        REJECTED_UPDATES.upsert(draft, rejected)
-        draft.notes["last_key"] += added
+def latest_per_customer(updates: DataFrame) -> DataFrame:
+    """Each customer's row with the latest ``received_at``, and of those the last."""
+    return first_per_key(updates, ["customer_id"], [F.desc("received_at"), F.desc("line_no")])
+
+
+def rejected_updates(typed: DataFrame) -> DataFrame:
+    """The typed updates with a fault, as rejected rows."""
+    return typed.where(F.isnotnull("fault")).select("line_no", "fault.*")
 
 
 def valid_updates(typed: DataFrame) -> DataFrame:

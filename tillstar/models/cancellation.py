@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillstar.models.logistic import fit_binary, logit
 from tillstar.operators.concurrency import for_each
-from tillstar.operators.joins import join_lookup
+from tillstar.operators.joins import join_spread
 from tillstar.operators.staging import stage, stage_measured
-from tillstar.plans.gold import CANCELLED
 from tillstar.plans.mart import CleanedMart, last_complete_quarter
 from tillstar.plans.silver import CleanedTables
+from tillstar.plans.star_schema import CANCELLED
 from tillstar.sources.layouts import ORDERS
 
 # A store's or customer's record is blended with this many orders at the overall rate.
@@ -61,7 +61,8 @@ def order_cancellation_risk(spark: SparkSession, source: str) -> DataFrame:
                 others_cancelled, others = others_cancelled - own_outcome.cast("int"), others - 1
             rate = (others_cancelled + prior * overall_rate) / (others + prior)
             risk = logit(F.coalesce(rate, F.lit(overall_rate))).alias(f"risk_of_{key}")
-            rows = join_lookup(rows, records[key], key).select(*rows.columns, risk)
+            with_record = join_spread(rows, records[key], key, "order_id", probe=orders)
+            rows = with_record.select(*rows.columns, risk)
         return rows.withColumns(
             {
                 "log_lines": F.log1p(F.coalesce("line_count", F.lit(0))),

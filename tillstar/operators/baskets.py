@@ -22,7 +22,7 @@ from tillstar.functions.id_blocks import mask_of
 from tillstar.operators.frames import union_all
 from tillstar.operators.joins import join_lookup
 from tillstar.operators.ranking import number_in_order
-from tillstar.operators.staging import stage, stage_measured
+from tillstar.operators.staging import release, stage, stage_measured
 
 # No row stands for more than this many items paired with as many others.
 TILE_ITEMS = 32
@@ -83,8 +83,11 @@ class Baskets:
                 "CAST(array() AS array<bigint>) AS prefix", "basket AS tail", "1L AS weight"
             )
         )
+        superseded: list[DataFrame] = []
         while not levels[-1].isEmpty():
-            branches = _branch(stage(_keep_frequent_tails(branches, levels[-1]), "tails"))
+            tails = stage(_keep_frequent_tails(branches, levels[-1]), "tails")
+            release(*superseded)
+            branches, superseded = _branch(tails), [tails]
             longer = (
                 branches.select("prefix", F.explode("tail").alias("item"), "weight")
                 .groupBy("prefix", "item")

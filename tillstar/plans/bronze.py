@@ -14,10 +14,10 @@ from tillstar.operators.frames import union_all
 from tillstar.operators.ranking import number_by_id
 from tillstar.operators.staging import write_measured
 from tillstar.sources import uploads
-from tillstar.sources.layouts import EXPORTS, Layout
+from tillstar.sources.layouts import CUSTOMER_UPDATES, EXPORTS, Layout
 from tillstar.sources.published import Draft
-from tillstar.sources.raw import read_raw
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.raw import UPLOADED_TO, read_raw
+from tillstar.sources.warehouse import Warehouse, last_line_nos, note_rebuild
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ REFUSED_FILES = "refused_files"
 _TEXT_COLUMNS = {table: layout.columns for table, layout in EXPORTS.items()}
 _FILE_COLUMNS = ("file_id", "file_name", *uploads.FINDINGS)
 _UPLOAD_TABLES = {
-    **{t: ("file_id", "record_no", *text, "received_at") for t, text in _TEXT_COLUMNS.items()},
+    **{table: tuple(layout.staged_types) for table, layout in EXPORTS.items()},
     **dict.fromkeys((LOADED_FILES, REFUSED_FILES), (*_FILE_COLUMNS, "received_at")),
 }
 
@@ -41,10 +41,10 @@ def refresh_staging(warehouse: Warehouse, exports: Mapping[str, DataFrame]) -> N
     """Replace the five staging tables, all or none."""
 
     def load(table: str) -> None:
-        _, [rows] = write_measured(partial(draft.replace, table), exports[table], F.count("*"))
-        logger.info("stg.%s: %d rows loaded", table, rows)
+        stage_rows(draft, EXPORTS[table], exports[table], append=False)
 
     with warehouse.stg.publish() as draft:
+        _start_over(draft)
         for_each(warehouse.spark, EXPORTS, load)
     register_staging(warehouse)
 
@@ -52,13 +52,15 @@ def refresh_staging(warehouse: Warehouse, exports: Mapping[str, DataFrame]) -> N
 def refresh_staging_from_uploads(warehouse: Warehouse, files: DataFrame) -> None:
     """Replace the five staging tables and the two lists of files, all or none."""
     with warehouse.stg.publish() as draft:
+        _start_over(draft)
         stage_uploads(draft, files, append=False)
     register_staging(warehouse)
 
 
 def register_staging(warehouse: Warehouse) -> None:
     """Name the published staging tables in the catalog."""
-    warehouse.stg.register({**_UPLOAD_TABLES, **_TEXT_COLUMNS})
+    updates = {CUSTOMER_UPDATES.table: CUSTOMER_UPDATES.columns}
+    warehouse.stg.register({**_UPLOAD_TABLES, **_TEXT_COLUMNS, **updates})
 
 
 def load_exports(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -104,10 +106,12 @@ def stage_uploads(draft: Draft, files: DataFrame, *, append: bool) -> None:
         .when(F.col("verdict") == uploads.OK, LOADED_FILES)
         .otherwise(REFUSED_FILES)
     )
+    last_line_no = last_line_nos(draft)
     origins: dict[str, list[Column]] = {}
     for table, columns in _TEXT_COLUMNS.items():
-        for column, field in zip(columns, uploads.FIELDS):
-            origins.setdefault(column, []).append(F.when(table_name == table, F.col(field)))
+        line_no = F.lit(last_line_no.setdefault(table, 0) + 1).cast("bigint")
+        for column, value in [("line_no", line_no), *zip(columns, map(F.col, uploads.FIELDS))]:
+            origins.setdefault(column, []).append(F.when(table_name == table, value))
     named = (
         uploads.files_and_records(uploads.validate(files))
         .withColumn("table_name", destination)
@@ -120,6 +124,30 @@ def stage_uploads(draft: Draft, files: DataFrame, *, append: bool) -> None:
     )
     for table, rows in zip(_UPLOAD_TABLES, counts):
         logger.info("stg.%s: %d rows loaded", table, rows)
+        if table in EXPORTS and rows:
+            last_line_no[table] += rows
+            draft.notes.setdefault(UPLOADED_TO, {})[table] = last_line_no[table]
+
+
+def stage_rows(draft: Draft, layout: Layout, rows: DataFrame, *, append: bool) -> None:
+    """Stage raw rows with their ``line_no``, which for appended ones lies above all staged."""
+    columns = (
+        (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
+        for name, kind in layout.staged_types.items()
+    )
+    write = partial(draft.append if append else draft.replace, layout.table)
+    _, (count, last) = write_measured(write, rows.select(*columns), F.count("*"), F.max("line_no"))
+    last_line_no = last_line_nos(draft)
+    last_line_no[layout.table] = max(last_line_no.get(layout.table, 0) + count, last or 0)
+    logger.info("stg.%s: %d rows loaded", layout.table, count)
+
+
+def _start_over(draft: Draft) -> None:
+    """A full load supersedes all uploads and deliveries, so it forgets that there were any."""
+    draft.notes.clear()
+    note_rebuild(draft)
+    for table in [table for table in draft if table not in EXPORTS]:
+        draft.replace(table, draft.read(table).limit(0))
 
 
 def _numbered_fields(layout: Layout) -> list[Column]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import line_total
 from tillstar.functions.parsing import parse_amount, parse_date, parse_id, parse_whole_number
 from tillstar.functions.text import is_blank, lower_case, name_key, strip, strip_to_null, title_case
-from tillstar.operators.joins import join_lookup, last_row_lookup
+from tillstar.operators.joins import join_spread, last_row_lookup
 from tillstar.sources.layouts import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, Layout
 
 # What cleaning fills in for a store without a region and a line without a quantity.
@@ -227,7 +227,7 @@ def _look_up(rows: DataFrame, lookup: DataFrame | None, found: str, unmatched: s
     if lookup is None:
         return rows.drop("match_text", unmatched)
     return (
-        join_lookup(rows, lookup, "match_text")
+        join_spread(rows, lookup, "match_text", "line_no")
         .withColumn(unmatched, F.expr(f"if({found} IS NULL, {unmatched}, NULL)"))
         .drop("match_text", "candidates")
     )

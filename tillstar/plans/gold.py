@@ -1,214 +1,155 @@
-"""The star schema ``gold``: four dimensions, a fact per order line, and the revenue view."""
+"""The layer ``gold``: the star schema, published whole with its views."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from datetime import UTC, date, datetime
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import TOTAL
-from tillstar.functions.periods import day_literal, day_name, month_name
 from tillstar.operators.concurrency import for_each
-from tillstar.operators.constraints import Constraints, enforce
+from tillstar.operators.constraints import enforce
 from tillstar.operators.frames import group_by_all_of, union_all
-from tillstar.operators.joins import join_lookup
-from tillstar.operators.ranking import number_by_id, number_in_order
-from tillstar.operators.staging import write_measured
+from tillstar.operators.ranking import number_in_place
+from tillstar.operators.staging import scratch_scope, write_measured
+from tillstar.plans import star_schema
+from tillstar.plans.mart import StarMart
 from tillstar.plans.rejects import Violations, rejects_table, review_rejects
 from tillstar.plans.silver import CleanedTables
-from tillstar.sources.layouts import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
-from tillstar.sources.published import Draft, Snapshot
-from tillstar.sources.warehouse import Warehouse
+from tillstar.plans.star_schema import CONSTRAINTS, DIMENSIONS, FACTS, MONTH, REVENUE_VIEW
+from tillstar.reports.baskets import top_product_pairs
+from tillstar.reports.customers import customer_value_segments, multi_quarter_customer_share
+from tillstar.reports.products import top_products_by_region
+from tillstar.sources.layouts import ORDER_ITEMS, ORDERS
+from tillstar.sources.published import Draft
+from tillstar.sources.warehouse import Warehouse, note_rebuild
 
 logger = logging.getLogger(__name__)
 
-# Orders with this status, and those without any, are no sales.
-CANCELLED = "cancelled"
-
-FACTS = "fact_sales"
-REVENUE_VIEW = "v_revenue_over_time"
-LATEST_DATE_KEY = "latest_date_key"
-
-# Each dimension's surrogate key and natural key.
-DIMENSIONS = {
-    "dim_customer": ("customer_key", "customer_id"),
-    "dim_product": ("product_key", "product_id"),
-    "dim_store": ("store_key", "store_id"),
-    "dim_date": ("date_key", "full_date"),
-}
-CONSTRAINTS = {
-    **{dimension: Constraints(keys) for dimension, keys in DIMENSIONS.items()},
-    FACTS: Constraints(
-        keys=("sales_key", "item_id"),
-        foreign_keys={key: dimension for dimension, (key, _) in DIMENSIONS.items()},
-    ),
-}
-# The cleaned table behind each master dimension, and the attributes taken from it.
-_MASTERS = {
-    "dim_customer": (
-        CUSTOMERS,
-        ("customer_id", "name AS full_name", "city", "customer_type", "registration_date"),
-    ),
-    "dim_product": (
-        PRODUCTS,
-        ("product_id", "title AS product_title", "category", "cost AS unit_cost"),
-    ),
-    "dim_store": (STORES, ("store_id", "title AS store_title", "city", "region")),
-}
-
-# How a line whose total is too large is reported, as SQL over the cleaned line.
-OVERSIZED = {"reason": "'total_overflow'", "column_name": "'qty'", "raw_value": "oversized_qty"}
-
-# {facts} is any relation with order_date, order_status and revenue.
-REVENUE_VIEW_QUERY = f"""
-WITH months AS (
-    SELECT trunc(order_date, 'month') AS month_start, CAST(sum(revenue) AS {TOTAL}) AS revenue
-    FROM {{facts}}
-    WHERE order_date IS NOT NULL AND order_status <> '{CANCELLED}'
-    GROUP BY ALL
-)
-SELECT year(month_start) AS year, quarter(month_start) AS quarter, month(month_start) AS month, *
-FROM months
-ORDER BY month_start
-"""
-
-
-def master_attributes(cleaned: CleanedTables, dimension: str) -> DataFrame:
-    """The rows of the customer, product or store dimension, without surrogate keys."""
-    layout, attributes = _MASTERS[dimension]
-    return cleaned.table(layout).selectExpr(*attributes)
-
-
-def order_date_span(cleaned: CleanedTables) -> tuple[date, date]:
-    """The first and last date of any order; today in UTC if no order has a date."""
-    orders = cleaned.table(ORDERS, look_up=False)
-    first, last = orders.agg(F.min("order_date"), F.max("order_date")).first()
-    today = datetime.now(UTC).date()
-    return first or today, last or today
-
-
-def build_dimension(cleaned: CleanedTables, dimension: str) -> DataFrame:
-    """A dimension with keys 1 to N in natural-key order, so equal input gives equal keys."""
-    if dimension == "dim_date":
-        return _calendar(cleaned.spark, *order_date_span(cleaned))
-    key, natural_key = DIMENSIONS[dimension]
-    attributes = master_attributes(cleaned, dimension)
-    return number_in_order(attributes, [natural_key], key).rows.select(key, *attributes.columns)
-
-
-def _calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
-    day = F.date_add(day_literal(first), F.col("id").cast("int"))
-    return spark.range(0, (last - first).days + 1, numPartitions=1).select(
-        (F.col("id") + 1).alias("date_key"),
-        day.alias("full_date"),
-        F.year(day).alias("year"),
-        F.quarter(day).alias("quarter"),
-        F.month(day).alias("month"),
-        month_name(day).alias("month_name"),
-        day_name(day).alias("day_of_week"),
+# The standing analyses by the names of their views.
+ANALYSES = {
+    f"v_{job.__name__}": job
+    for job in (
+        top_products_by_region,
+        customer_value_segments,
+        top_product_pairs,
+        multi_quarter_customer_share,
     )
+}
+# Stored columns that SQL users do not see.
+_HIDDEN = (MONTH, "as_of", "original")
 
 
-def fact_lines(order_items: DataFrame) -> DataFrame:
-    """The cleaned lines that become facts, with ``unit_price`` and ``line_total``."""
-    return order_items.where("oversized_qty IS NULL").withColumnRenamed("price", "unit_price")
-
-
-def oversized_lines(order_items: DataFrame) -> DataFrame:
-    """The cleaned lines whose total does not fit the fact table, as rejected rows."""
-    details = (f"{value} AS {name}" for name, value in OVERSIZED.items())
-    return order_items.where(F.isnotnull("oversized_qty")).selectExpr("line_no", *details)
-
-
-def build_facts(cleaned: CleanedTables, read_dimension: Callable[[str], DataFrame]) -> DataFrame:
-    """A fact per order line. An unknown order, customer, product, store or date gives nulls.
+@contextmanager
+def publishing(warehouse: Warehouse, *, analyses: bool = False) -> Iterator[Draft]:
+    """Give a draft of the layer, publish it, and turn the SQL names to it.
 
-    Orders find their three keys before they are multiplied by their lines. ``sales_key`` follows
-    ``item_id``. Every file is in date order, so reports on recent periods skip most of its pages.
+    Once ``analyses`` has been asked for, every version holds the results of the standing analyses
+    on its own facts. Their views are thus as current as the tables, and cost nothing to read.
     """
 
-    def with_key(rows: DataFrame, dimension: str) -> DataFrame:
-        key, natural_key = DIMENSIONS[dimension]
-        return join_lookup(rows, read_dimension(dimension).select(key, natural_key), natural_key)
+    def analyse(view: str) -> None:
+        draft.replace(view, ANALYSES[view](warehouse.spark, StarMart(draft)))
 
-    orders = cleaned.table(ORDERS).selectExpr(
-        "order_id", "customer_id", "store_id", "order_date AS full_date", "status AS order_status"
-    )
-    for dimension in ("dim_store", "dim_date", "dim_customer"):
-        orders = with_key(orders, dimension)
-    lines = number_by_id(fact_lines(cleaned.table(ORDER_ITEMS)), "item_id", "sales_key")
-    facts = join_lookup(with_key(lines, "dim_product"), orders, "order_id").select(
-        *("sales_key", "order_id", "item_id"),
-        *(key for key, _ in DIMENSIONS.values()),
-        *("order_status", "quantity", "unit_price", "line_total"),
-    )
-    return facts.sortWithinPartitions("date_key")
+    with scratch_scope(), warehouse.gold.publish() as draft:
+        yield draft
+        for_each(warehouse.spark, [view for view in ANALYSES if analyses or view in draft], analyse)
+    register_star_schema(warehouse)
 
 
 def refresh_gold(
     warehouse: Warehouse,
-    cleaned: CleanedTables,
+    cleaned: CleanedTables | None = None,
     *,
     strict: bool = False,
+    analyses: bool = False,
     on_step: Callable[[str], None] | None = None,
 ) -> None:
-    """Rebuild the star schema, check its keys, and publish it whole with its view.
+    """Rebuild the star schema, check its keys, and publish it whole with its views.
 
-    ``on_step`` is told when ``gold.dimensions`` and ``gold.facts`` have been written.
+    Without ``cleaned`` it is built from the warehouse's own cleaned layer. ``on_step`` is told
+    when ``gold.dimensions`` and ``gold.facts`` have been written.
     """
     notify = on_step or (lambda step: None)
-    with warehouse.gold.publish() as draft:
-        for_each(warehouse.spark, DIMENSIONS, partial(_write_dimension, draft, cleaned))
+    own_layer = None if cleaned else warehouse.slv.current()
+    with publishing(warehouse, analyses=analyses) as draft:
+        note_rebuild(draft, own_layer)
+        cleaned = cleaned or CleanedTables.open(warehouse.spark, warehouse.root)
+        cleaned = cleaned.materialized(ORDERS, ORDER_ITEMS)
+        order_items = cleaned.table(ORDER_ITEMS)
+        steps = {
+            "lines": partial(number_in_place, star_schema.fact_lines(order_items), "sales_key"),
+            "rejects": partial(write_rejects, draft, order_items),
+            **{name: partial(_write_dimension, draft, cleaned, name) for name in DIMENSIONS},
+        }
+        done = for_each(warehouse.spark, steps, lambda step: steps[step]())
         notify("gold.dimensions")
-        review_rejects(warehouse.gold.name, {FACTS: _write_rejects(draft, cleaned)}, strict=strict)
-        _write_facts(draft, cleaned)
+        review_rejects(warehouse.gold.name, {FACTS: done["rejects"]}, strict=strict)
+
+        lines, draft.notes[star_schema.LAST_SALES_KEY] = done["lines"]
+        keyed = star_schema.with_product_keys(lines, draft.read)
+        facts = star_schema.with_order_keys(keyed, cleaned.table(ORDERS), draft.read, lines)
+        write_facts(draft, facts)
         notify("gold.facts")
         enforce(draft.read, CONSTRAINTS)
-    register_star_schema(warehouse)
 
 
 def _write_dimension(draft: Draft, cleaned: CleanedTables, dimension: str) -> None:
-    draft.replace(dimension, build_dimension(cleaned, dimension))
+    draft.replace(dimension, star_schema.build_dimension(cleaned, dimension))
     logger.info("gold.%s is built", dimension)
 
 
-def _write_rejects(draft: Draft, cleaned: CleanedTables) -> Violations:
-    _, rejected = write_measured(
-        partial(draft.replace, rejects_table(FACTS)),
-        oversized_lines(cleaned.table(ORDER_ITEMS)),
-        F.count("*"),
-        F.min("line_no"),
-    )
-    return Violations(*rejected)
+def write_rejects(draft: Draft, order_items: DataFrame, *, append: bool = False) -> Violations:
+    """Write the cleaned lines whose total is too large for the fact table."""
+    write = partial(draft.append if append else draft.replace, rejects_table(FACTS))
+    oversized = star_schema.oversized_lines(order_items)
+    return Violations(*write_measured(write, oversized, F.count("*"), F.min("line_no"))[1])
 
 
-def _write_facts(draft: Draft, cleaned: CleanedTables) -> None:
-    facts = build_facts(cleaned, draft.read)
-    _, [latest] = write_measured(partial(draft.replace, FACTS), facts, F.max("date_key"))
-    draft.notes[LATEST_DATE_KEY] = latest or 0
+def write_facts(draft: Draft, facts: DataFrame, *, append: bool = False) -> None:
+    """Write facts into a folder per month, and note the latest date that any fact has."""
+    write = draft.append if append else partial(draft.replace, partition_by=[MONTH])
+    latest = F.max("order_date").cast("string")
+    _, dates = write_measured(lambda rows: write(FACTS, rows.drop("order_date")), facts, latest)
+    if append:
+        dates += (draft.notes[star_schema.LATEST_DATE],)
+    draft.notes[star_schema.LATEST_DATE] = max(filter(None, dates), default=None)
 
 
 def register_star_schema(warehouse: Warehouse) -> None:
-    """Name the published tables in the catalog, and create or replace the revenue view."""
+    """Name the published tables in the catalog, with the revenue view over those names."""
     gold = warehouse.gold
     published = gold.current()
-    gold.register({table: published.schema(table).names for table in published})
+    stored = {table: published.schema(table).names for table in published}
+    gold.register({table: [c for c in own if c not in _HIDDEN] for table, own in stored.items()})
     if FACTS in published:
         dated_facts = (
             "(SELECT full_date AS order_date, order_status, line_total AS revenue"
             f" FROM {gold.namespace}.{FACTS} JOIN {gold.namespace}.dim_date USING (date_key))"
         )
-        query = REVENUE_VIEW_QUERY.format(facts=dated_facts)
-        gold.spark.sql(f"CREATE OR REPLACE VIEW {gold.namespace}.{REVENUE_VIEW} AS {query}")
+        view = f"{gold.namespace}.{REVENUE_VIEW}"
+        # Replacing a view drops it first, which a reader could notice.
+        verb = "ALTER" if gold.spark.catalog.tableExists(view) else "CREATE"
+        query = star_schema.REVENUE_VIEW_QUERY.format(facts=dated_facts)
+        gold.spark.sql(f"{verb} VIEW {view} AS {query}")
+
+
+def sql_analyses(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish the star schema with the four standing analyses as views; return all their rows."""
+    warehouse = _refreshed(spark, source, target, analyses=True)
+    views = (
+        spark.sql(f"SELECT '{job.__name__}' AS analysis, * FROM {warehouse.gold.namespace}.{view}")
+        for view, job in ANALYSES.items()
+    )
+    return union_all(views, fill_missing=True)
 
 
 def refresh_star_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the star schema; return each table's size and key range, and how facts use it."""
-    published = _refreshed(spark, source, target)
+    published = _refreshed(spark, source, target).gold.current()
     own_keys = union_all(
         published.read(table).selectExpr(f"'{table}' AS table_name", f"{rules.keys[0]} AS own")
         for table, rules in CONSTRAINTS.items()
@@ -234,13 +175,16 @@ def refresh_star_schema(spark: SparkSession, source: str, target: str | None = N
 
 def fact_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the fact table together with the dimensions its keys point to, and return it."""
-    return _refreshed(spark, source, target).read(FACTS)
+    return _refreshed(spark, source, target).gold.current().read(FACTS).drop(MONTH)
 
 
-def _refreshed(spark: SparkSession, source: str, target: str | None) -> Snapshot:
+def _refreshed(
+    spark: SparkSession, source: str, target: str | None, *, analyses: bool = False
+) -> Warehouse:
     warehouse = Warehouse.at(spark, target)
-    refresh_gold(warehouse, CleanedTables.open(spark, source).materialized(ORDERS, ORDER_ITEMS))
-    return warehouse.gold.current()
+    cleaned = None if source == target else CleanedTables.open(spark, source)
+    refresh_gold(warehouse, cleaned, analyses=analyses)
+    return warehouse
 
 
 def dim_customer(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -269,9 +213,8 @@ def _refresh_dimension(
     """Rebuild one dimension. New keys would strand published facts, so those are rebuilt too."""
     warehouse = Warehouse.at(spark, target)
     if FACTS in warehouse.gold.current():
-        return _refreshed(spark, source, target).read(dimension)
-    with warehouse.gold.publish() as draft:
+        return _refreshed(spark, source, target).gold.current().read(dimension)
+    with publishing(warehouse) as draft:
         _write_dimension(draft, CleanedTables.open(spark, source), dimension)
         enforce(draft.read, {dimension: CONSTRAINTS[dimension]})
-    register_star_schema(warehouse)
     return warehouse.gold.current().read(dimension)

@@ -5,7 +5,7 @@ All facts have ``order_id``, ``order_status`` and ``order_date``. An attribute i
 the fact has no row in that dimension.
 
 Customers are the one dimension that is too large to broadcast. Reports therefore group by
-``customer_key``, which sorts like ``customer_id``, and only then look the customers up.
+``customer_key`` and only then look the customers up.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.periods import day_literal, quarter_start
+from tillstar.functions.periods import day_literal, months_before, quarter_start
 from tillstar.operators.joins import join_lookup
 from tillstar.operators.staging import stage_measured
-from tillstar.plans import gold
+from tillstar.plans import star_schema
 from tillstar.plans.silver import CleanedTables
 from tillstar.sources.layouts import ORDER_ITEMS, ORDERS
 from tillstar.sources.published import Snapshot
@@ -38,7 +38,7 @@ _MEASURES = ("line_count", "unpriced_lines", "units", "revenue")
 
 def is_sale(status: str = "order_status") -> Column:
     """Whether a fact counts as a sale: its order has a status, and that is not cancelled."""
-    return F.isnotnull(status) & (F.col(status) != gold.CANCELLED)
+    return F.isnotnull(status) & (F.col(status) != star_schema.CANCELLED)
 
 
 def sales(facts: DataFrame, *known: str) -> DataFrame:
@@ -110,7 +110,7 @@ class Mart(ABC):
     def _describe(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
         """Join in the wanted attributes of those dimensions whose keys the rows carry."""
         for name, offered in _ATTRIBUTES.items():
-            key, _ = gold.DIMENSIONS[name]
+            key, _ = star_schema.DIMENSIONS[name]
             missing = [a for a in offered if a in attributes and a not in rows.columns]
             if missing and key in rows.columns:
                 rows = join_lookup(rows, self.dimension(name).select(key, *missing), key)
@@ -122,7 +122,7 @@ class StarMart(Mart):
 
     def __init__(self, published: Snapshot, facts: DataFrame | None = None):
         self._published = published
-        self._facts = published.read(gold.FACTS) if facts is None else facts
+        self._facts = published.read(star_schema.FACTS) if facts is None else facts
 
     def dimension(self, name: str) -> DataFrame:
         return self._published.read(name)
@@ -146,14 +146,13 @@ class StarMart(Mart):
         return described.select(*_ORDER_COLUMNS, *attributes, *_MEASURES)
 
     def recent(self, months: int) -> Mart:
-        # Date keys count days and each file is in their order, so the scan skips older pages.
-        earliest_key = self._published.notes[gold.LATEST_DATE_KEY] - 31 * months
-        return StarMart(self._published, self._facts.where(F.col("date_key") >= earliest_key))
+        first_day = months_before(self.known_latest_date() or date.max, months).replace(day=1)
+        in_period = F.col(star_schema.MONTH) >= day_literal(first_day)
+        return StarMart(self._published, self._facts.where(in_period))
 
     def known_latest_date(self) -> date | None:
-        is_latest = F.col("date_key") == self._published.notes[gold.LATEST_DATE_KEY]
-        day = self.dimension("dim_date").where(is_latest).first()
-        return day.full_date if day else None
+        latest = self._published.notes[star_schema.LATEST_DATE]
+        return date.fromisoformat(latest) if latest else None
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         days = self.dimension("dim_date").selectExpr("date_key", "full_date AS order_date")
@@ -167,11 +166,12 @@ class CleanedMart(Mart):
         self._cleaned = cleaned
 
     def dimension(self, name: str) -> DataFrame:
-        key, natural_key = gold.DIMENSIONS[name]
-        return gold.master_attributes(self._cleaned, name).withColumn(key, F.col(natural_key))
+        key, natural_key = star_schema.DIMENSIONS[name]
+        attributes = star_schema.master_attributes(self._cleaned, name)
+        return attributes.withColumn(key, F.col(natural_key))
 
     def calendar_span(self) -> tuple[date, date]:
-        return gold.order_date_span(self._cleaned)
+        return star_schema.order_date_span(self._cleaned)
 
     def identify(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("customer_key AS customer_id", "* EXCEPT (customer_key)")
@@ -197,7 +197,7 @@ class CleanedMart(Mart):
         return lines.groupBy("order_id").agg(*_order_measures(attributes))
 
     def _lines(self, *, look_up: bool) -> DataFrame:
-        lines = gold.fact_lines(self._cleaned.table(ORDER_ITEMS, look_up=look_up))
+        lines = star_schema.fact_lines(self._cleaned.table(ORDER_ITEMS, look_up=look_up))
         return lines.withColumn("product_key", F.col("product_id")) if look_up else lines
 
     def _headers(self, attributes: Sequence[str]) -> DataFrame:
@@ -212,10 +212,12 @@ class CleanedMart(Mart):
         return self._describe(headers, attributes)
 
 
-def open_mart(spark: SparkSession, source: str) -> Mart:
+def open_mart(spark: SparkSession, source: str | Mart) -> Mart:
     """The star schema if ``source`` is a warehouse that has one, else facts from its raw data."""
+    if isinstance(source, Mart):
+        return source
     published = Warehouse(spark, source).gold.current()
-    if gold.FACTS in published:
+    if star_schema.FACTS in published:
         return StarMart(published)
     return CleanedMart(CleanedTables.open(spark, source))
 

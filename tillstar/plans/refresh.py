@@ -17,9 +17,10 @@ from tillstar.plans.bronze import (
     refresh_staging_from_uploads,
     register_staging,
 )
-from tillstar.plans.gold import DIMENSIONS, FACTS, REVENUE_VIEW, refresh_gold, register_star_schema
+from tillstar.plans.gold import refresh_gold, register_star_schema
 from tillstar.plans.rejects import RowsRejected, Violations
 from tillstar.plans.silver import CleanedTables, refresh_silver, register_cleaned
+from tillstar.plans.star_schema import DIMENSIONS, FACTS, REVENUE_VIEW
 from tillstar.sources.layouts import EXPORTS
 from tillstar.sources.raw import read_staged
 from tillstar.sources.uploads import read_uploads
@@ -42,6 +43,7 @@ def refresh_warehouse(
     exports: Mapping[str, DataFrame] | None,
     *,
     strict: bool = False,
+    analyses: bool = False,
     on_step: Callable[[str], None] | None = None,
 ) -> None:
     """Rebuild ``stg``, ``slv`` and ``gold`` in order, each from the layer before it.
@@ -52,6 +54,7 @@ def refresh_warehouse(
     error is logged and raised. Running again is all that recovery takes. With ``strict``, a
     single rejected row is such a failure. ``on_step`` follows the progress: it is called with
     ``stg``, ``slv``, ``gold.dimensions``, ``gold.facts`` and ``gold`` as each is finished.
+    ``analyses`` adds the views of the standing analyses, which later refreshes keep current.
     """
     spark = warehouse.spark
     notify = on_step or (lambda step: logger.info("Finished %s", step))
@@ -61,11 +64,11 @@ def refresh_warehouse(
         if exports is not None:
             refresh_staging(warehouse, exports)
             notify("stg")
-        staged = for_each(spark, EXPORTS, lambda table: read_staged(warehouse, EXPORTS[table]))
-        refresh_silver(warehouse, CleanedTables.of(spark, staged), strict=strict)
+        staged = warehouse.stg.current()
+        raw = for_each(spark, EXPORTS, lambda table: read_staged(staged, EXPORTS[table]))
+        refresh_silver(warehouse, CleanedTables.of(spark, raw), strict=strict, staged=staged)
         notify("slv")
-        cleaned = CleanedTables.open(spark, warehouse.root)
-        refresh_gold(warehouse, cleaned, strict=strict, on_step=notify)
+        refresh_gold(warehouse, strict=strict, analyses=analyses, on_step=notify)
         notify("gold")
     except Exception as error:
         logger.error("The refresh of %s stopped: %s", warehouse.root, error)
@@ -145,7 +148,18 @@ def inventory(warehouse: Warehouse, *, with_view: bool = False) -> DataFrame:
     if with_view:
         view = warehouse.spark.table(f"{warehouse.gold.namespace}.{REVENUE_VIEW}")
         tables[f"{warehouse.gold.name}.{REVENUE_VIEW}"] = view
+    return _control_totals(tables)
 
+
+def inventory_by_name(warehouse: Warehouse) -> DataFrame:
+    """The :func:`inventory` with the view, as a reader sees it who knows only the SQL names."""
+    names = LAYER_TABLES | {"gold": (*LAYER_TABLES["gold"], REVENUE_VIEW)}
+    tables = (f"{layer}.{table}" for layer, own in names.items() for table in own)
+    by_name = {name: warehouse.spark.table(warehouse.prefix + name) for name in tables}
+    return _control_totals(by_name)
+
+
+def _control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     rows = union_all(
         table.selectExpr(
             f"'{name}' AS name", "true AS is_row", f"{_CONTROL_TOTALS.get(name, 'NULL')} AS amount"

@@ -20,6 +20,7 @@ from tillstar.plans import cleaning, survivors
 from tillstar.plans.rejects import Violations, rejects_table, review_rejects
 from tillstar.plans.survivors import REJECT_COLUMNS
 from tillstar.sources.layouts import (
+    CUSTOMER_UPDATES,
     CUSTOMERS,
     EXPORTS,
     FEEDS,
@@ -29,9 +30,9 @@ from tillstar.sources.layouts import (
     STORES,
     Layout,
 )
-from tillstar.sources.published import Draft
+from tillstar.sources.published import Draft, Snapshot
 from tillstar.sources.raw import read_raw
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import Warehouse, note_rebuild
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +55,7 @@ CONSTRAINTS = {
 }
 _CATALOG_COLUMNS = {
     **COLUMNS,
-    **{rejects_table(table): REJECT_COLUMNS for table in COLUMNS},
+    **{rejects_table(table): REJECT_COLUMNS for table in (*COLUMNS, CUSTOMER_UPDATES.table)},
     UNMATCHED_ORDERS: ("order_id", "order_nr", "customer_name"),
 }
 
@@ -128,14 +129,22 @@ def refresh_silver(
     tables: Iterable[str] = tuple(EXPORTS),
     *,
     strict: bool = False,
+    staged: Snapshot | None = None,
 ) -> None:
     """Rebuild cleaned tables and publish them together.
 
     Rejected rows go to ``<table>_rejects``. With ``strict``, any rejected row raises
-    :class:`~tillstar.plans.rejects.RowsRejected` instead and nothing is published.
+    :class:`~tillstar.plans.rejects.RowsRejected` instead and nothing is published. ``staged`` is
+    the version of the staging layer that ``cleaned`` reads, if it reads one.
     """
+
+    def rebuild(table: str) -> Violations:
+        layout = EXPORTS[table]
+        return write_judged(draft, layout, survivors.judged(cleaned.typed(layout), layout))
+
     with warehouse.slv.publish() as draft:
-        rejected = for_each(warehouse.spark, tables, partial(_write_table, draft, cleaned))
+        note_rebuild(draft, staged)
+        rejected = for_each(warehouse.spark, tables, rebuild)
         review_rejects(warehouse.slv.name, rejected, strict=strict)
         enforce(draft.read, {table: CONSTRAINTS[table] for table in rejected})
     register_cleaned(warehouse)
@@ -146,32 +155,33 @@ def register_cleaned(warehouse: Warehouse) -> None:
     warehouse.slv.register(_CATALOG_COLUMNS)
 
 
-def _write_table(draft: Draft, cleaned: CleanedTables, table: str) -> Violations:
-    """Write a table and its rejects in one pass."""
-    layout = EXPORTS[table]
-    typed = cleaned.typed(layout)
+def write_judged(
+    draft: Draft, layout: Layout, judged: DataFrame, *, append: bool = False
+) -> Violations:
+    """Write accepted and rejected rows in one pass. Rejects keep their key, to bar resends."""
+    table = layout.table
     destination = F.when(F.col("accepted"), table).otherwise(rejects_table(table))
-    columns = {table: typed.drop("fault").columns, rejects_table(table): REJECT_COLUMNS}
+    columns = {
+        table: ["line_no", *judged.drop("accepted", *REJECT_COLUMNS).columns],
+        rejects_table(table): (*REJECT_COLUMNS, layout.id_column, "spelling"),
+    }
     rejected_line = F.when(~F.col("accepted"), F.col("line_no"))
     _, rejected = write_measured(
-        lambda rows: draft.distribute(rows, destination, columns),
-        survivors.judged(typed, layout),
+        lambda rows: draft.distribute(rows, destination, columns, append=append),
+        judged,
         F.count(rejected_line),
         F.min(rejected_line),
     )
     if layout == ORDERS:
-        _report_unmatched(draft)
-    logger.info("slv.%s is built", table)
+        write = partial(draft.append if append else draft.replace, UNMATCHED_ORDERS)
+        unmatched = unmatched_orders(draft.read(table, slice(-1, None)))
+        _, [orders] = write_measured(write, unmatched, F.count("*"))
+        if orders:
+            logger.warning("%d orders name no known customer; see slv.%s", orders, UNMATCHED_ORDERS)
+    logger.info("slv.%s is written", table)
     return Violations(*rejected)
 
 
-def _report_unmatched(draft: Draft) -> None:
-    unmatched = unmatched_orders(draft.read(ORDERS.table))
-    _, [orders] = write_measured(partial(draft.replace, UNMATCHED_ORDERS), unmatched, F.count("*"))
-    if orders:
-        logger.warning("%d orders name no known customer; see slv.%s", orders, UNMATCHED_ORDERS)
-
-
 def unmatched_orders(orders: DataFrame) -> DataFrame:
     """The cleaned orders without a customer, with their number and name as written."""
     return orders.where(F.isnull("customer_id")).select(

@@ -11,9 +11,9 @@ from tillstar.operators.frames import small_table
 from tillstar.operators.joins import join_lookup
 from tillstar.operators.ranking import lower_median
 from tillstar.operators.staging import stage
-from tillstar.plans.gold import CANCELLED, fact_lines
 from tillstar.plans.mart import sales
 from tillstar.plans.silver import CleanedTables
+from tillstar.plans.star_schema import CANCELLED, fact_lines
 from tillstar.sources.layouts import ORDER_ITEMS, ORDERS, STORES
 
 # Why a line is missing from a report, in the order in which the reasons are tried.

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import union_all
-from tillstar.plans.gold import OVERSIZED
 from tillstar.plans.silver import CleanedTables
+from tillstar.plans.star_schema import OVERSIZED
 from tillstar.plans.survivors import REJECT_COLUMNS, judged
 from tillstar.sources.layouts import EXPORTS, ORDER_ITEMS, ORDERS, STORES, Layout
 from tillstar.sources.warehouse import table_group_at

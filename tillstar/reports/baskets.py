@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.baskets import TILE_ITEMS, Baskets
 from tillstar.operators.components import connected_components
 from tillstar.operators.joins import join_lookup
+from tillstar.operators.staging import scratch_scope
 from tillstar.plans.mart import Mart, open_mart, sales
 
 
@@ -19,7 +20,7 @@ def sales_baskets(mart: Mart) -> Baskets:
     return Baskets.of(sales(mart.orders("basket")).withColumnRenamed("order_id", "basket_id"))
 
 
-def top_product_pairs(spark: SparkSession, source: str, *, top: int = 10) -> DataFrame:
+def top_product_pairs(spark: SparkSession, source: str | Mart, *, top: int = 10) -> DataFrame:
     """The product pairs most often bought in one order; ``product_a`` has the lower id.
 
     Pairs among the best sellers give a count that the winners must at least reach. That rules
@@ -85,8 +86,10 @@ def frequent_product_sets(
     min_baskets: int = 3,
 ) -> DataFrame:
     """Every set of two or more products found in ``min_share`` of the baskets, with its count."""
-    baskets = sales_baskets(open_mart(spark, source))
-    return baskets.itemsets(max(ceil(baskets.count * min_share), min_baskets)).select(
+    with scratch_scope() as keep:
+        baskets = sales_baskets(open_mart(spark, source))
+        found = keep(baskets.itemsets(max(ceil(baskets.count * min_share), min_baskets)))
+    return found.select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         "basket_count",

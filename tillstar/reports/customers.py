@@ -22,7 +22,7 @@ RFM_LEVELS = 5
 
 
 def customer_value_segments(
-    spark: SparkSession, source: str, *, months: int = 12, labels: Sequence[str] = SEGMENTS
+    spark: SparkSession, source: str | Mart, *, months: int = 12, labels: Sequence[str] = SEGMENTS
 ) -> DataFrame:
     """Split the recent buyers into equal groups by revenue: High, Mid and Low Value.
 
@@ -30,9 +30,9 @@ def customer_value_segments(
     first, and the lower customer id wins a tie.
     """
     mart = open_mart(spark, source)
-    segments = _segments(recent_revenue(mart, months), labels)
+    names = mart.dimension("dim_customer").select("customer_key", "customer_id", "full_name")
     return (
-        segments.join(mart.dimension("dim_customer"), "customer_key")
+        _segments(recent_revenue(mart, months).join(names, "customer_key"), labels)
         .orderBy("place")
         .select("customer_id", "full_name", "total_revenue", "segment")
     )
@@ -43,18 +43,20 @@ def customer_segment_migration(spark: SparkSession, source: str, *, months: int
 
     A customer without a sale in one of the two periods is ``Inactive`` there.
     """
-    days, latest = customer_days(open_mart(spark, source).recent(2 * months))
+    mart = open_mart(spark, source)
+    days, latest = customer_days(mart.recent(2 * months))
     border = months_before(latest or date.max, months)
     periods = {"previous": (months_before(border, months), border), "current": (border, None)}
 
     def segments_in(period: str) -> DataFrame:
-        return _segments(_revenue_between(days, *periods[period]), SEGMENTS).selectExpr(
-            "customer_key", f"segment AS {period}_segment", f"total_revenue AS {period}_revenue"
+        revenue = mart.identify(_revenue_between(days, *periods[period]))
+        return _segments(revenue, SEGMENTS).selectExpr(
+            "customer_id", f"segment AS {period}_segment", f"total_revenue AS {period}_revenue"
         )
 
     previous, current = for_each(spark, periods, segments_in).values()
     return (
-        previous.join(current, "customer_key", "full")
+        previous.join(current, "customer_id", "full")
         .fillna(INACTIVE, ["previous_segment", "current_segment"])
         .groupBy("previous_segment", "current_segment")
         .agg(
@@ -101,12 +103,12 @@ def _revenue_between(days: DataFrame, start: date, end: date | None) -> DataFram
 
 
 def _segments(revenue: DataFrame, labels: Sequence[str]) -> DataFrame:
-    order = [F.desc_nulls_first("total_revenue"), "customer_key"]
+    order = [F.desc_nulls_first("total_revenue"), "customer_id"]
     ranked, customers = number_in_order(revenue, order, "place")
     return ranked.withColumn("segment", tile_label(F.col("place"), customers, labels))
 
 
-def multi_quarter_customer_share(spark: SparkSession, source: str) -> DataFrame:
+def multi_quarter_customer_share(spark: SparkSession, source: str | Mart) -> DataFrame:
     """The share of buying customers with sales in more than one quarter; null without buyers."""
     quarter = quarter_index("order_date")
     buyers = (

@@ -25,13 +25,13 @@ from tillstar.plans.mart import (
 )
 
 
-def top_products_by_region(spark: SparkSession, source: str, *, top: int = 5) -> DataFrame:
+def top_products_by_region(spark: SparkSession, source: str | Mart, *, top: int = 5) -> DataFrame:
     """The best-selling titles of each region in the last complete quarter.
 
     That is the quarter before the one of the latest fact. Tied titles share a rank, so a region
     can have more than ``top`` rows. A title sold only without prices ranks first.
     """
-    revenue, latest = _quarterly_title_revenue(open_mart(spark, source).recent(months=6))
+    revenue, latest = _quarterly_title_revenue(open_mart(spark, source).recent(months=5))
     return (
         revenue.where(F.col("quarter_start") == last_complete_quarter(latest))
         .withColumn("revenue_rank", rank_within(["region"], "revenue"))

@@ -15,9 +15,9 @@ from tillstar.functions.periods import (
 )
 from tillstar.operators.frames import small_table
 from tillstar.operators.joins import join_lookup
-from tillstar.plans.gold import CANCELLED, REVENUE_VIEW, REVENUE_VIEW_QUERY
-from tillstar.plans.mart import CleanedMart, Mart, open_mart, sales
+from tillstar.plans.mart import CleanedMart, Mart, is_sale, open_mart, sales, stage_with_latest_date
 from tillstar.plans.silver import CleanedTables
+from tillstar.plans.star_schema import CANCELLED, REVENUE_VIEW, REVENUE_VIEW_QUERY
 from tillstar.sources.layouts import ORDERS, STORES
 
 # The rollup's grouping id at each level of detail.
@@ -96,16 +96,27 @@ def like_for_like_growth(spark: SparkSession, source: str) -> DataFrame:
     """Each region's monthly growth over the year before, without the effect of new or shut stores.
 
     Only the ``store_count`` stores with a sale in both months are compared. Months in which a
-    region has none are absent.
+    region has none are absent. The month of the latest fact ``is_partial`` unless that fact is on
+    its last day, and is then compared with the same days of the year before.
     """
-    amounts = open_mart(spark, source).amounts("store_id", "region")
+    days, latest = stage_with_latest_date(
+        open_mart(spark, source)
+        .amounts("store_id", "region")
+        .where(F.isnotnull("order_date"))
+        .groupBy("region", F.when(is_sale(), F.col("store_id")).alias("store_id"), "order_date")
+        .agg(total_or_zero("revenue").alias("revenue")),
+        "store-days",
+    )
+    last_day, revenue, prior = day_literal(latest), F.col("revenue"), F.col("prior_year_revenue")
+    so_far = F.when(F.dayofmonth("order_date") <= F.dayofmonth(last_day), revenue)
+    is_partial = F.last_day("month_start") > last_day
     by_month = Window.partitionBy("store_id").orderBy(month_index("month_start"))
-    revenue, prior = F.col("revenue"), F.col("prior_year_revenue")
+    part, whole = (F.first(c).over(by_month.rangeBetween(-12, -12)) for c in ("so_far", "revenue"))
     return (
-        sales(amounts, "order_date", "store_id")
+        days.where(F.isnotnull("store_id"))
         .groupBy("region", "store_id", month_start("order_date").alias("month_start"))
-        .agg(total_or_zero("revenue").alias("revenue"))
-        .withColumn("prior_year_revenue", F.first(revenue).over(by_month.rangeBetween(-12, -12)))
+        .agg(total(revenue).alias("revenue"), total(so_far).alias("so_far"))
+        .withColumn("prior_year_revenue", F.when(is_partial, part).otherwise(whole))
         .where(F.isnotnull(prior))
         .groupBy("region", "month_start")
         .agg(
@@ -113,7 +124,7 @@ def like_for_like_growth(spark: SparkSession, source: str) -> DataFrame:
             total(revenue).alias("revenue"),
             total(prior).alias("prior_year_revenue"),
         )
-        .withColumn("growth", share(revenue - prior, prior))
+        .withColumns({"growth": share(revenue - prior, prior), "is_partial": is_partial})
     )
 
 

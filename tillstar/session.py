@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that fills several tables at once then needs no sort to keep them apart.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Listing some years of monthly folders takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Stream state is kept for good, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -14,14 +13,6 @@ def escape_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-class Entry(NamedTuple):
-    """A file or folder. ``name`` is URI-encoded, like Spark's ``_metadata.file_name``."""
-
-    name: str
-    size: int
-    is_file: bool
-
-
 class Location:
     """A path on HDFS, an object store or a local disk."""
 
@@ -38,16 +29,11 @@ class Location:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
-    def entries(self) -> list[Entry]:
-        """The folder's children, or the file itself, without hidden ones such as ``_SUCCESS``."""
-        if not self.exists():
-            return []
-        found = []
-        for status in self._fs.listStatus(self._path):
-            name = status.getPath().toUri().getRawPath().rpartition("/")[2]
-            if not name.startswith(("_", ".")):
-                found.append(Entry(name, status.getLen(), status.isFile()))
-        return found
+    def names(self) -> list[str]:
+        """The names in a small folder, without hidden ones such as ``_SUCCESS``."""
+        listed = self._fs.listStatus(self._path) if self.exists() else []
+        names = (status.getPath().getName() for status in listed)
+        return [name for name in names if not name.startswith(("_", "."))]
 
     def last_match(self) -> str | None:
         """Taking the path as a pattern, the last path in name order that matches it."""

@@ -45,6 +45,12 @@ class Layout:
             fields.append(StructField("received_at", TimestampType()))
         return StructType(fields)
 
+    @property
+    def staged_types(self) -> dict[str, str]:
+        """The staging table's columns. Only uploaded rows have a file and a record number."""
+        origin = {"received_at": "timestamp_ltz", "file_id": "bigint", "record_no": "bigint"}
+        return {"line_no": "bigint", **dict.fromkeys(self.columns, "string"), **origin}
+
 
 # The exports and their columns, in file order.
 CUSTOMERS = Layout(
@@ -59,6 +65,7 @@ ORDER_ITEMS = Layout(
 PRODUCTS = Layout("products", ("product_id", "title", "category", "cost"), "product_id")
 STORES = Layout("stores", ("store_id", "title", "city", "region"), "store_id")
 CUSTOMER_UPDATES = Layout("customer_updates", CUSTOMERS.columns, "customer_id", timed=True)
+CARD_SCANS = Layout("card_scans", ("order_nr", "customer_id"), "order_id", timed=True)
 
 EXPORTS = {layout.table: layout for layout in (CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, STORES)}
 # The exports whose rows may be sent again; the first row of a key counts.

@@ -19,11 +19,12 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import chain
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillstar.operators.frames import union_all
 from tillstar.sources.filesystem import Location, OwnFolder, escape_pattern
 
 # This many appended folders of the same generation are rewritten as one of the next.
@@ -36,6 +37,13 @@ class NotPublished(LookupError):
     """A table was asked for that its group does not have."""
 
 
+class Part(NamedTuple):
+    """A folder of a table, and the SQL condition that those of its rows meet which still count."""
+
+    folder: str
+    condition: str
+
+
 class Snapshot:
     """One version of a group's tables. ``notes`` are small values published with them."""
 
@@ -61,9 +69,22 @@ class Snapshot:
         """The folders that hold the table, oldest first."""
         return [f"{self.root}/data/{part['path']}" for part in self._entry(table)["parts"]]
 
+    def parts(self, table: str) -> list[Part]:
+        """The table's :meth:`folders` with their conditions."""
+        conditions = (part.get("where", ["true"]) for part in self._entry(table)["parts"])
+        return list(map(Part, self.folders(table), map(" AND ".join, conditions)))
+
+    def partition_columns(self, table: str) -> list[str]:
+        """The columns by whose values each folder of the table is divided."""
+        return self._tables.get(table, {}).get("partition_by", [])
+
     def read(self, table: str, parts: slice = slice(None)) -> DataFrame:
         """The table, or a slice of its folders. Partition columns come last."""
-        return self.spark.read.schema(self.schema(table)).parquet(*self.folders(table)[parts])
+        reader = self.spark.read.schema(self.schema(table))
+        if not self.partition_columns(table):
+            return reader.parquet(*self.folders(table)[parts])
+        chosen = self.parts(table)[parts]
+        return union_all(reader.parquet(folder).where(condition) for folder, condition in chosen)
 
     def _entry(self, table: str) -> dict[str, Any]:
         if table not in self:
@@ -83,6 +104,12 @@ class Draft(Snapshot):
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make the rows the table's whole content."""
         self._attach(table, rows.schema, self._write(table, rows, partition_by), append=False)
+        self._tables[table]["partition_by"] = list(partition_by)
+
+    def keep_partitions(self, table: str, condition: str) -> None:
+        """Leave out the partitions written so far that fail a SQL condition on their values."""
+        for part in self._entry(table)["parts"]:
+            part["where"] = sorted({*part.get("where", ()), f"({condition})"})
 
     def append(self, table: str, rows: DataFrame, condense: Condense | None = None) -> DataFrame:
         """Add the rows to the table, and return them as stored.
@@ -90,7 +117,8 @@ class Draft(Snapshot):
         ``condense`` drops rows that no longer matter whenever small folders are merged.
         """
         self._merge_small_folders(table, condense)
-        self._attach(table, rows.schema, self._write(table, rows), append=True)
+        path = self._write(table, rows, self.partition_columns(table))
+        self._attach(table, rows.schema, path, append=True)
         return self.read(table, slice(-1, None))
 
     def distribute(
@@ -127,6 +155,7 @@ class Draft(Snapshot):
             raise ValueError(f"Cannot append to {table}, whose columns are not {schema.names}")
         self._tables[table] = {
             "schema": schema.jsonValue(),
+            "partition_by": self.partition_columns(table) if append else [],
             "parts": [*parts, {"path": path, "generation": 0}],
         }
 
@@ -139,7 +168,8 @@ class Draft(Snapshot):
             and parts[newest][0]["generation"] == parts[-1]["generation"]
         ):
             rows = self.read(table, newest)
-            path = self._write(table, condense(rows) if condense else rows)
+            rows = condense(rows) if condense else rows
+            path = self._write(table, rows, self.partition_columns(table))
             parts[newest] = [{"path": path, "generation": parts[-1]["generation"] + 1}]
 
 
@@ -184,7 +214,7 @@ class TableGroup:
         }
         in_progress = f"v{current.version + 1}-"
         return sorted(
-            data + entry.name
-            for entry in Location(self.spark, data).entries()
-            if entry.name not in used and not entry.name.startswith(in_progress)
+            data + name
+            for name in Location(self.spark, data).names()
+            if name not in used and not name.startswith(in_progress)
         )

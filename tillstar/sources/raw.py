@@ -9,8 +9,12 @@ from tillstar.operators.staging import stage
 from tillstar.sources.csv_exports import read_export
 from tillstar.sources.filesystem import Location
 from tillstar.sources.layouts import Layout
+from tillstar.sources.published import Snapshot
 from tillstar.sources.warehouse import Warehouse
 
+# A note of the staging layer: per table, the last line_no that uploads have taken up.
+UPLOADED_TO = "uploaded_to"
+
 
 def read_raw(spark: SparkSession, source: str, layout: Layout, *, once: bool = False) -> DataFrame:
     """The export's text columns with ``line_no``, each row's unique place in the read order.
@@ -19,23 +23,46 @@ def read_raw(spark: SparkSession, source: str, layout: Layout, *, once: bool = F
     case its staging layer is read. CSV is first copied to scratch space, so that it is not parsed
     again for every filter and pass, unless the caller will itself only copy it ``once``.
     """
-    parquet = f"{source}/{layout.raw_name}.parquet"
-    if Location(spark, parquet).exists():
-        return spark.read.schema(layout.raw_schema).parquet(parquet)
-    if Location(spark, f"{source}/{layout.file_name}").exists():
+    if is_csv(spark, source, layout):
         rows = read_export(spark, source, layout)
         return rows if once else stage(rows, layout.table)
-    warehouse = Warehouse(spark, source)
-    if layout.table not in warehouse.stg.current():
+    if is_delivered(spark, source, layout):
+        return spark.read.schema(layout.raw_schema).parquet(_parquet_path(source, layout))
+    staged = Warehouse(spark, source).stg.current()
+    if layout.table not in staged:
         raise FileNotFoundError(
             f"{source} has no {layout.raw_name}.parquet, {layout.file_name} or stg.{layout.table}"
         )
-    return read_staged(warehouse, layout)
+    return read_staged(staged, layout)
+
+
+def is_delivered(spark: SparkSession, folder: str, layout: Layout) -> bool:
+    """Whether the folder holds the export, as Parquet or as CSV."""
+    paths = (_parquet_path(folder, layout), f"{folder}/{layout.file_name}")
+    return any(Location(spark, path).exists() for path in paths)
+
+
+def is_csv(spark: SparkSession, folder: str, layout: Layout) -> bool:
+    """Whether the export is read from CSV, so that its ``line_no`` starts anew in this folder."""
+    has_parquet = Location(spark, _parquet_path(folder, layout)).exists()
+    return not has_parquet and is_delivered(spark, folder, layout)
+
+
+def read_staged(staged: Snapshot, layout: Layout, after: int | None = None) -> DataFrame:
+    """A staging table, or its rows ``after`` a ``line_no``.
+
+    The uploads of one load share a ``line_no`` and have as many reserved as they have rows. They
+    get their own here, in order of arrival, which spares the load a shuffle of all its files.
+    """
+    rows = staged.read(layout.table)
+    if after is not None:
+        rows = rows.where(rows["line_no"] > after)
+    if staged.notes.get(UPLOADED_TO, {}).get(layout.table, 0) > (after or 0):
+        order = ["line_no", "received_at", "file_id", "record_no"]
+        rows = number_in_order(rows, order, "place").rows
+        rows = rows.withColumn("line_no", rows["place"] + (after or 0))
+    return rows.select(*layout.raw_schema.names)
 
 
-def read_staged(warehouse: Warehouse, layout: Layout) -> DataFrame:
-    """A staging table. Rows that came from uploads are read in their order of arrival."""
-    rows = warehouse.stg.current().read(layout.table)
-    if "line_no" in rows.columns:
-        return rows
-    return number_in_order(rows, ["received_at", "file_id", "record_no"], "line_no").rows
+def _parquet_path(folder: str, layout: Layout) -> str:
+    return f"{folder}/{layout.raw_name}.parquet"

@@ -1,69 +1,59 @@
-"""A warehouse folder with its three layers, and their names in the Spark catalog."""
+"""A warehouse folder with its three layers, and how far each has followed the one before it."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from tillstar.operators.staging import scratch_folder
-from tillstar.sources.published import TableGroup
+from tillstar.sources.catalog import Namespace
+from tillstar.sources.published import Draft, Snapshot, TableGroup
 
 
 class Layer(TableGroup):
     """A group of tables that is also a namespace for SQL."""
 
-    def __init__(self, spark: SparkSession, warehouse_root: str, name: str, prefix: str):
-        super().__init__(spark, f"{warehouse_root}/{name}")
+    def __init__(self, warehouse: Warehouse, name: str):
+        super().__init__(warehouse.spark, f"{warehouse.root}/{name}")
         self.name = name
-        self.namespace = prefix + name
+        self.namespace = warehouse.prefix + name
+        self._names = Namespace(self.spark, self.namespace, self.root)
+        self._on_switch = warehouse.on_switch
 
     def create_namespace(self) -> None:
         """Create the layer's database in the catalog if it is missing."""
-        location = _quoted(self.root)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {location}")
+        self._names.create()
 
     def register(self, columns: Mapping[str, Sequence[str]]) -> None:
-        """Point ``<namespace>.<table>`` at the current version of each published table given.
-
-        The catalog moves one table at a time. Readers that need several tables of one version
-        during a refresh take them from :meth:`current`. So do readers of a table that a stream
-        appends to: it has no single folder to point at, and gets no name.
-        """
-        self.create_namespace()
-        snapshot = self.current()
-        listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").collect()
-        known = {row.tableName for row in listed}
-        for table in (table for table in columns if table in snapshot):
-            name = f"{self.namespace}.{table}"
-            location, *appended = map(_quoted, snapshot.folders(table))
-            if appended:
-                continue
-            if table in known:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            else:
-                ddl = StructType([snapshot.schema(table)[c] for c in columns[table]]).toDDL()
-                self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION {location}")
+        """Turn ``<namespace>.<table>`` to the current version, for all given tables at once."""
+        self._names.show(self.current(), columns, lambda: self._on_switch(self.name))
 
 
 class Warehouse:
     """The layers ``stg``, ``slv`` and ``gold`` under one root.
 
     ``prefix`` goes before the three namespace names, for catalogs with several warehouses.
+    ``on_switch`` is told a layer's name in the moment that SQL readers get its new version.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        prefix: str = "",
+        on_switch: Callable[[str], None] = lambda layer: None,
+    ):
         if not re.fullmatch(r"\w*", prefix, re.ASCII):
             raise ValueError(f"A namespace prefix takes only letters, digits and _: {prefix!r}")
         self.spark = spark
         self.root = root
-        self.stg = Layer(spark, root, "stg", prefix)
-        self.slv = Layer(spark, root, "slv", prefix)
-        self.gold = Layer(spark, root, "gold", prefix)
-        self.layers = (self.stg, self.slv, self.gold)
+        self.prefix = prefix
+        self.on_switch = on_switch
+        self.layers = tuple(Layer(self, name) for name in ("stg", "slv", "gold"))
+        self.stg, self.slv, self.gold = self.layers
 
     @classmethod
     def at(cls, spark: SparkSession, target: str | None) -> Warehouse:
@@ -78,5 +68,18 @@ def table_group_at(spark: SparkSession, target: str | None, label: str) -> Table
     return TableGroup(spark, scratch_folder(spark, label) if target is None else target)
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def last_line_nos(version: Snapshot) -> dict[str, int]:
+    """Per export, the ``line_no`` up to which a version has taken rows in. Later ones go above."""
+    return version.notes.setdefault("last_line_no", {})
+
+
+def note_rebuild(draft: Draft, source: Snapshot | None = None) -> None:
+    """Record that a layer is built anew, and from which version of the layer before it, if any."""
+    draft.notes["rebuilt_in"] = draft.version
+    draft.notes["follows"] = source.notes.get("rebuilt_in", 0) if source else None
+    draft.notes["last_line_no"] = dict(last_line_nos(source)) if source else {}
+
+
+def follows(version: Snapshot, source: Snapshot) -> bool:
+    """Whether ``source`` has only been added to since ``version`` was built from it."""
+    return version.notes.get("follows") == source.notes.get("rebuilt_in", 0)

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.periods import month_start, utc_day
-from tillstar.plans.bronze import LOADED_FILES, REFUSED_FILES, stage_uploads
+from tillstar.incremental.keyed import rows_with_ids
+from tillstar.operators.staging import stage
+from tillstar.plans.bronze import LOADED_FILES, REFUSED_FILES, register_staging, stage_uploads
 from tillstar.sources import uploads
+from tillstar.sources.published import Draft, Snapshot
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.runner import CATCH_UP, Pace, read_table_stream, run
 
@@ -19,15 +22,17 @@ def ingest_files(
 ) -> DataFrame:
     """Append each good upload to the staging layer of the warehouse in ``target``, exactly once.
 
-    A bad file is listed in ``refused_files`` with its verdict and does not stop the stream.
+    A bad file is listed in ``refused_files`` with its verdict and does not stop the stream. A file
+    that is listed already, for example by a batch load, is passed over.
     Returns the files and records taken in so far, per file name and UTC month of arrival.
     """
     files = read_table_stream(spark, source, uploads.UPLOADS_TABLE, uploads.UPLOADS_SCHEMA, pace)
-    staged = run(files, Warehouse.at(spark, target).stg, partial(stage_uploads, append=True), pace)
+    warehouse = Warehouse.at(spark, target)
+    register = partial(register_staging, warehouse)
+    staged = run(files, warehouse.stg, _stage_new_files, pace, on_published=register)
     is_loaded = F.col("verdict") == uploads.OK
     return (
-        staged.read(LOADED_FILES)
-        .unionByName(staged.read(REFUSED_FILES))
+        _listed_files(staged)
         .groupBy("file_name", month_start(utc_day("received_at")).alias("month_start"))
         .agg(
             F.count_if(is_loaded).alias("files_loaded"),
@@ -35,3 +40,14 @@ def ingest_files(
             F.sum(F.when(is_loaded, F.col("record_count")).otherwise(0)).alias("records_loaded"),
         )
     )
+
+
+def _listed_files(staged: Snapshot) -> DataFrame:
+    return staged.read(LOADED_FILES).unionByName(staged.read(REFUSED_FILES))
+
+
+def _stage_new_files(draft: Draft, files: DataFrame) -> None:
+    if LOADED_FILES in draft:
+        known = rows_with_ids(_listed_files(draft).select("file_id"), files, "file_id")
+        files = files.join(stage(known, "known-files"), "file_id", "left_anti")
+    stage_uploads(draft, files, append=True)

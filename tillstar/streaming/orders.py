@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.parsing import parse_date
 from tillstar.functions.periods import quarter_index, utc_day
 from tillstar.incremental.feeds import log_delivery
-from tillstar.incremental.keyed import KeyedTable, rows_with_ids
+from tillstar.incremental.keyed import KeyedTable, in_id_ranges, rows_with_ids
 from tillstar.operators.staging import stage
 from tillstar.plans import cleaning, survivors
 from tillstar.plans.mart import sales
@@ -102,7 +102,7 @@ def repeat_customers(
     def apply_batch(draft: Draft, raw: DataFrame) -> None:
         change = log_delivery(draft, ORDERS, cleaning.type_orders(raw, customer_ids)).map(counted)
         signed = change.signed().withColumnRenamed("sign", "orders")
-        touched = draft.append(ORDER_DAYS, _net_order_days(signed), _net_order_days)
+        touched = draft.append(ORDER_DAYS, _net_order_days(signed), _condensed_order_days)
         days = _net_order_days(rows_with_ids(draft.read(ORDER_DAYS), touched, "customer_id"))
         may_drop_out = touched.where("orders < 0").select("customer_id").distinct()
         REPEAT_CUSTOMERS.upsert(draft, _repeaters(days), replacing=may_drop_out)
@@ -122,6 +122,10 @@ def _net_order_days(signed: DataFrame) -> DataFrame:
     return days.where("orders != 0")
 
 
+def _condensed_order_days(signed: DataFrame) -> DataFrame:
+    return in_id_ranges(_net_order_days(signed), "customer_id")
+
+
 def _repeaters(days: DataFrame) -> DataFrame:
     return (
         days.groupBy("customer_id", quarter_index("order_date"))

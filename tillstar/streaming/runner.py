@@ -68,27 +68,31 @@ def run(
     apply_batch: Callable[[Draft, DataFrame], None],
     pace: Pace,
     output_mode: str = "append",
+    on_published: Callable[[], None] = lambda: None,
 ) -> Snapshot:
     """Feed the stream to ``apply_batch`` until it stops, and return the tables as they are then.
 
     A batch's number is published together with its changes. When Spark replays a batch after a
     stop, it has therefore either left no trace and is applied, or is complete and is skipped.
+    ``on_published`` is called after either.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= tables.current().notes.get("batch_id", -1):
             # Stateful operators save their state only while the batch is read to its end.
             batch.write.format("noop").mode("append").save()
+            on_published()
             return
         # The batch is an ordinary DataFrame, but its session has adaptive execution turned off.
         batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         with scratch_scope(), tables.publish() as draft:
             apply_batch(draft, batch)
             draft.notes["batch_id"] = batch_id
+        on_published()
         logger.info("Batch %d is published in %s", batch_id, tables.root)
 
     checkpoint = f"{tables.root}/checkpoint"
-    if "batch_id" in tables.current().notes and not Location(tables.spark, checkpoint).entries():
+    if "batch_id" in tables.current().notes and not Location(tables.spark, checkpoint).names():
         raise LostCheckpoint(f"{checkpoint} is missing; stream into a new target instead")
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
@@ -105,9 +109,10 @@ def run(
         query.awaitTermination()
     finally:
         query.stop()
-    if tables.current().version == 0:
-        with tables.publish() as draft:
+    if "batch_id" not in tables.current().notes:
+        with scratch_scope(), tables.publish() as draft:
             apply_batch(draft, small_table(tables.spark, [], stream.schema.toDDL()))
+        on_published()
     return tables.current()
 
 

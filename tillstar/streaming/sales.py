@@ -90,9 +90,7 @@ def overdue_order_headers(
     def apply_batch(draft: Draft, updated_orders: DataFrame) -> None:
         updated = stage(updated_orders, "order-arrivals")
         alerts = updated.where("due_at IS NOT NULL AND (header_at IS NULL OR header_at > due_at)")
-        earlier = HEADER_ALERTS.read(draft) if HEADER_ALERTS.name in draft else alerts.limit(0)
-        reviewed = updated.join(earlier, "order_id", "left_semi")
-        HEADER_ALERTS.upsert(draft, alerts, replacing=reviewed)
+        HEADER_ALERTS.upsert(draft, alerts, replacing=HEADER_ALERTS.keys_among(draft, updated))
 
     first_arrivals = (
         arrivals(ORDER_ITEMS, "first_line_at")
