@@ -8,11 +8,12 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from tests import made_up_shop
-from tests.support import assert_same, at, defined, tuples, write_raw
+from tests.support import assert_same, at, defined, run_sql, tuples, write_raw
 from tillstar.matching.linkage import learned_customer_linkage
 from tillstar.models.behaviour_clusters import customer_behaviour_clusters
 from tillstar.models.cancellation import order_cancellation_risk
@@ -221,3 +222,30 @@ def test_linkage_recovers_the_customers_of_garbled_names(spark, shop, tmp_path):
     assert is_right[contested.index].mean() > 3 * (1 / contested.candidates).mean()
     assert abs(contested.probability.mean() - is_right[contested.index].mean()) < 0.1
     assert held_out.probability.between(0, 1).all()
+
+
+def test_linkage_beats_the_last_row_rule_on_shared_names(spark, samples, tmp_path):
+    """Half of the card scans are held out, and say who really bought."""
+    source = str(samples / "sf0.1")
+    scans = "FROM raw_card_scans WHERE try_cast(order_nr AS BIGINT) % 2 = "
+    pq.write_table(run_sql(source, scans + "0"), tmp_path / "raw_card_scans.parquet")
+    ids = "SELECT try_cast(order_nr AS BIGINT), try_cast(customer_id AS BIGINT) "
+    buyers = dict(tuples(run_sql(source, ids + scans + "1")))
+
+    links = learned_customer_linkage(spark, source, scans=str(tmp_path))
+    shared = [row for row in links.collect() if row.assigned_customer_id and row.order_id in buyers]
+    assert len(shared) > 100 and not any(row.by_card for row in shared)
+    by_last_row = sum(row.assigned_customer_id != buyers[row.order_id] for row in shared)
+    assert sum(row.linked_customer_id != buyers[row.order_id] for row in shared) < by_last_row / 2
+
+
+def test_the_rarest_of_many_types_is_predicted(spark, tmp_path):
+    kinds = [kind for kind in range(1, 26) for _ in range(10 if kind == 25 else 30)]
+    source = write_raw(
+        tmp_path,
+        customers=[(str(n), f"C{n}", None, None, f"Type {kind}") for n, kind in enumerate(kinds)],
+        orders=[(str(n), f"C{n}", None, "2024-01-01", "sent") for n in range(len(kinds))],
+        order_items=[(str(n), str(n), None, str(kind), "1") for n, kind in enumerate(kinds)],
+    )
+    inferred = customer_type_inference(spark, source).select("known_type", "predicted_type")
+    assert set(tuples(inferred)) == {(f"Type {kind}",) * 2 for kind in kinds}

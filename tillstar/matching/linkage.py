@@ -1,72 +1,82 @@
 """Link orders with an abbreviated, garbled or shared name to the likeliest customer.
 
 The name narrows the field to the accounts that it can be read as. Among those, a learned score
-weighs how often the account has ordered, how often at this store, whether it lives in the
-store's town, and whether it tends to buy in bulk as this order does. The weights need no
-labelled links: orders whose name fits exactly one account are true pairs, and the same orders
-with an account drawn by hash are false ones.
+weighs how the name has to be read, how often the account has ordered, how often at this store,
+whether it lives in the store's town, and whether it tends to buy in bulk as this order does.
 
-An abbreviation can fit very many accounts, so orders are never paired with their candidates.
+The score is learned from *contests* between an order's known buyer and a rival candidate. A buyer
+is known if a loyalty card was shown whose account fits the name, or if the name fits exactly one
+account. The second kind of order is also entered under an abbreviation of its name, so there is
+something to learn from even without any card scans.
+
+An abbreviation can fit very many accounts, so orders are never paired with all their candidates.
 Instead, the accounts of each alias are summed up per *scope*: anywhere, in a town, at a store.
 An order reads its three scopes, which give exactly the best account and the total odds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.accents import without_accents
+from tillstar.functions.parsing import parse_id
 from tillstar.functions.text import lower_case, name_key, strip_to_null
 from tillstar.models.logistic import DIGITS, LinearScore, fit_binary
 from tillstar.operators.concurrency import for_each
-from tillstar.operators.frames import union_all
-from tillstar.operators.joins import join_lookup
+from tillstar.operators.frames import small_table, union_all
+from tillstar.operators.joins import join_lookup, join_spread
 from tillstar.operators.ranking import number_in_order
 from tillstar.operators.similarity import within_one_edit
-from tillstar.operators.staging import stage
+from tillstar.operators.staging import scratch_scope, stage
 from tillstar.plans.mart import CleanedMart
 from tillstar.plans.silver import CleanedTables
-from tillstar.sources.layouts import CUSTOMERS, ORDERS, STORES
+from tillstar.sources.layouts import CARD_SCANS, CUSTOMERS, ORDERS, STORES
+from tillstar.sources.raw import is_delivered, read_raw
 
 # An order is bulk from this many pieces per line on.
 BULK_PIECES = 2
 # An account's share of bulk orders is blended with this many orders of its customer type.
 _PRIOR_ORDERS = 3
 _REMARKS_AND_PUNCTUATION = r"\([^()]*+\)|[.,;]"
-_FEATURES = ("log_orders", "log_visits", "same_town", "habit")
-
-
-def learned_customer_linkage(spark: SparkSession, source: str) -> DataFrame:
+# The features of a reading and of an account, with their weights where there is nothing to learn.
+_NAME_FEATURES = {"abbreviated": -2.0, "mistyped": -2.0}
+_ACCOUNT_FEATURES = {
+    "log_orders": 1.0,
+    "log_visits": 1.0,
+    "same_town": 1.0,
+    "habit": 1.0,
+    "superseded": 0.0,
+}
+
+
+def learned_customer_linkage(spark: SparkSession, source: str, *, scans: str = "") -> DataFrame:
     """One row per order whose name fits no account exactly, or fits several.
 
     ``assigned_customer_id`` is what cleaning gave the order. ``linked_customer_id`` is the best
     of its ``candidates``, ``name_match`` says how the name was read (``same``, ``abbreviated``
-    or ``mistyped``), and ``probability`` is that account's share of the candidates' odds. The
-    last three are null without a candidate.
+    or ``mistyped``), and ``probability`` is that account's share of the candidates' odds. Those
+    three are null without a candidate. An order is linked ``by_card``, with certainty, if a
+    candidate's card was shown. Card scans are optional and lie in ``scans``, else in ``source``.
     """
-    accounts, orders, towns = _inputs(CleanedTables.open(spark, source))
-    names = stage(
-        accounts.where("text != ''")
-        .groupBy("text")
-        .agg(F.min("customer_id").alias("id"), F.count("*").alias("namesakes")),
-        "names",
-    )
-    is_certain = F.isnotnull("customer_id") & F.col("namesakes").eqNullSafe(1)
-    orders = stage(join_lookup(orders, names.drop("id"), "text"), "named-orders")
-    certain, doubtful = orders.where(is_certain), orders.where(~is_certain)
-
-    visits = stage(
-        certain.groupBy("customer_id", "store_id").agg(
+    with scratch_scope() as keep:
+        cards = _cards(spark, scans or source)
+        accounts, orders, towns = _inputs(CleanedTables.open(spark, source), cards)
+        members = number_in_order(_with_alias(accounts), ["alias", "customer_id"], "place").rows
+        orders = stage(_with_buyers(orders, _readings(orders, accounts, members)), "read-orders")
+        known, doubtful = orders.where("buyer_id IS NOT NULL"), orders.where("NOT is_certain")
+
+        visits = known.groupBy(F.col("buyer_id").alias("customer_id"), "store_id").agg(
             F.count("*").alias("visits"), F.count_if("is_bulk").alias("bulk_visits")
-        ),
-        "visits",
-    )
-    profiles, account_count = number_in_order(_profiles(accounts, visits), ["customer_id"], "place")
-    score = _learn(certain, profiles, account_count, visits, towns)
-    readings = _readings(doubtful, names, certain.count())
-    fields = _fields(_under_aliases(profiles, readings), visits, towns, score)
-    return _best_links(doubtful, readings, fields, towns)
+        )
+        visits = stage(visits, "visits")
+        profiles = stage(_profiles(accounts, visits), "profiles")
+        by_name, by_account = _learn(_contests(known, members, towns), profiles, visits)
+
+        in_use = doubtful.select(F.explode("readings.alias").alias("alias")).distinct()
+        aliased = stage(join_lookup(_with_alias(profiles), in_use, "alias", "left_semi"), "aliases")
+        fields = _fields(aliased, visits, towns, by_account)
+        return keep(_best_links(doubtful, fields, towns, by_name))
 
 
 def _plain_name(name: Column) -> Column:
@@ -80,28 +90,109 @@ def _abbreviations(text: Column) -> Column:
     return F.array_except(F.array(name_key(first), name_key(last)), F.array(text))
 
 
-def _inputs(cleaned: CleanedTables) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _aliases(text: Column) -> Column:
+    """What an account goes by: its abbreviations, each marked by a dot, and its name."""
+    short_forms = F.transform(_abbreviations(text), lambda form: F.concat(form, F.lit(".")))
+    return F.array_append(short_forms, text)
+
+
+def _with_alias(accounts: DataFrame) -> DataFrame:
+    return accounts.where("text != ''").withColumn("alias", F.explode(_aliases(F.col("text"))))
+
+
+def _cards(spark: SparkSession, folder: str) -> DataFrame:
+    """The first readable card shown for each order."""
+    if is_delivered(spark, folder, CARD_SCANS):
+        scans = read_raw(spark, folder, CARD_SCANS)
+    else:
+        scans = small_table(spark, [], CARD_SCANS.raw_schema.toDDL())
+    ids = {"order_id": parse_id(F.col("order_nr")), "card_id": parse_id(F.col("customer_id"))}
+    readable = scans.withColumns(ids).dropna(subset=list(ids))
+    return readable.groupBy("order_id").agg(F.min_by("card_id", "line_no").alias("card_id"))
+
+
+def _inputs(cleaned: CleanedTables, cards: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     town = lower_case(strip_to_null(F.col("city")))
-    masters = {
+    is_bulk = (F.col("units") >= F.col("line_count") * BULK_PIECES).eqNullSafe(True)
+    tables = {
         "accounts": cleaned.table(CUSTOMERS).select(
-            "customer_id",
+            *("customer_id", "line_no", "customer_type"),
             _plain_name(F.col("name")).alias("text"),
             town.alias("home"),
-            "customer_type",
         ),
+        "orders": cleaned.table(ORDERS)
+        .join(CleanedMart(cleaned).order_sums(), "order_id", "left")
+        .join(cards, "order_id", "left")
+        .withColumn("is_bulk", is_bulk)
+        .select("order_id", "customer_id", "store_id", "unmatched_name", "card_id", "is_bulk"),
         "towns": cleaned.table(STORES).select("store_id", town.alias("town")),
     }
-    accounts, towns = for_each(cleaned.spark, masters, lambda n: stage(masters[n], n)).values()
-    sized = cleaned.table(ORDERS).join(CleanedMart(cleaned).order_sums(), "order_id", "left")
-    is_bulk = F.col("units") >= F.col("line_count") * BULK_PIECES
-    orders = join_lookup(sized, accounts, "customer_id").select(
-        "order_id",
-        "customer_id",
-        "store_id",
-        is_bulk.eqNullSafe(True).alias("is_bulk"),
-        F.coalesce("text", _plain_name(F.col("unmatched_name"))).alias("text"),
+    stored = for_each(cleaned.spark, tables, lambda name: stage(tables[name], name))
+    accounts, orders, towns = stored.values()
+
+    names = accounts.groupBy("text").agg(*map(F.expr, ("count(*) namesakes", "max(line_no) last")))
+    accounts = join_spread(accounts, names, "text", "customer_id")
+    accounts = stage(accounts.withColumn("superseded", F.expr("int(line_no < last)")), "accounts")
+    assigned = accounts.select("customer_id", "text", "namesakes")
+    carded = accounts.selectExpr("customer_id AS card_id", "text AS card_text")
+    named = join_spread(orders, assigned, "customer_id", "order_id")
+    named = join_spread(named, carded, "card_id", "order_id", probe=orders).withColumns(
+        {
+            "text": F.coalesce("text", _plain_name(F.col("unmatched_name"))),
+            "is_certain": F.col("namesakes").eqNullSafe(1) & (F.col("text") != ""),
+        }
+    )
+    return accounts, stage(named.drop("unmatched_name", "namesakes"), "named-orders"), towns
+
+
+def _readings(orders: DataFrame, accounts: DataFrame, members: DataFrame) -> DataFrame:
+    """Per written name: the ``readings`` it allows, and as ``drill`` one of its abbreviations.
+
+    A reading is an alias, how the name matches it, and the places of its accounts in ``members``.
+    """
+    written, names = (
+        stage(rows.where("text != ''").groupBy("text").agg(F.min(key).alias("id")), "names")
+        for rows, key in ((orders, "order_id"), (accounts, "customer_id"))
+    )
+    spelt = within_one_edit(written, names).selectExpr(
+        "probe_text AS text", "text AS alias", "if(distance = 0, 'same', 'mistyped') AS name_match"
+    )
+    as_short_form = written.selectExpr("text", "text || '.' alias", "'abbreviated' name_match")
+    drills = names.select("text", F.concat(F.get(_abbreviations(F.col("text")), 0), F.lit(".")))
+    fields = members.groupBy("alias").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    options = union_all([spelt, as_short_form, drills.toDF("text", "alias")], fill_missing=True)
+    how, is_drill = F.coalesce("name_match", F.lit("abbreviated")), F.isnull("name_match")
+    reading = F.struct("alias", how.alias("name_match"), "first", "size")
+    return (
+        join_lookup(options, fields, "alias", "inner")
+        .groupBy("text")
+        .agg(
+            F.sort_array(F.collect_list(F.when(~is_drill, reading))).alias("readings"),
+            F.max(F.when(is_drill, reading)).alias("drill"),
+        )
+    )
+
+
+def _with_buyers(orders: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add each order's readings and, where it is known, its ``buyer_id`` and that one's reading."""
+
+    def reading_of(aliases: Column) -> Column:
+        return F.get(F.filter("readings", lambda one: F.array_contains(aliases, one["alias"])), 0)
+
+    by_card = F.isnotnull("card_reading")
+    only_account = F.when(F.col("is_certain"), F.col("customer_id"))
+    return (
+        join_spread(orders, stage(readings, "readings"), "text", "order_id")
+        .withColumn("card_reading", reading_of(_aliases(F.col("card_text"))))
+        .withColumns(
+            {
+                "by_card": by_card,
+                "buyer_id": F.when(by_card, F.col("card_id")).otherwise(only_account),
+                "buyer_reading": F.coalesce("card_reading", reading_of(F.array("text"))),
+            }
+        )
+        .drop("card_id", "card_text", "card_reading", "text")
     )
-    return accounts, orders, towns
 
 
 def _profiles(accounts: DataFrame, visits: DataFrame) -> DataFrame:
@@ -131,68 +222,70 @@ def _with_features(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _learn(
-    certain: DataFrame, profiles: DataFrame, account_count: int, visits: DataFrame, towns: DataFrame
-) -> LinearScore:
-    """Learn to tell an order's true account from a drawn one, hiding the order from its record."""
-    orders = join_lookup(certain, towns, "store_id").drop("text")
-    drawn = F.pmod(F.xxhash64("order_id"), max(account_count, 1)) + 1
-    true_pairs = join_lookup(orders, profiles, "customer_id").withColumn("own", F.lit(1))
-    false_pairs = (
-        orders.withColumnRenamed("customer_id", "buyer_id")
-        .withColumns({"place": drawn, "own": F.lit(0)})
-        .join(profiles, "place")
-        .where("customer_id != buyer_id")
-        .drop("buyer_id")
+def _with_name_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({n: (F.col("name_match") == n).cast("int") for n in _NAME_FEATURES})
+
+
+def _contests(known: DataFrame, members: DataFrame, towns: DataFrame) -> DataFrame:
+    """Two rows per ``contest``: the order's ``own`` account, and one drawn from a reading."""
+    real = "transform(readings, one -> struct(buyer_reading AS own, one AS rival, 1 AS is_real))"
+    drill = """CASE WHEN is_certain AND buyer_id = customer_id
+        THEN struct(drill AS own, drill AS rival, 0 AS is_real) END"""
+    contest = F.xxhash64("order_id", "rival.alias", "is_real")
+    drawn = (
+        known.selectExpr("*", f"inline(array_compact(array_append({real}, {drill})))")
+        .withColumn("contest", contest)
+        .withColumn("place", F.expr("rival.first + pmod(contest, rival.size)"))
+        .where("own != rival OR own.size > 1")
+        .select("contest", "store_id", "is_bulk", "is_real", "buyer_id", "own", "rival", "place")
     )
-    pairs = join_lookup(true_pairs.unionByName(false_pairs), visits, ["customer_id", "store_id"])
-    examples = pairs.withColumns(
+    rivals = members.selectExpr("place", "customer_id AS rival_id")
+    paired = join_spread(drawn, rivals, "place", "contest").where("rival_id != buyer_id")
+    sides = "stack(2, 1, buyer_id, own, 0, rival_id, rival) AS (own, customer_id, reading)"
+    entrants = join_spread(paired, towns, "store_id", "contest", probe=known).selectExpr(
+        "contest", "store_id", "town", "is_bulk", "is_real", sides
+    )
+    return stage(entrants.selectExpr("* EXCEPT (reading)", "reading.*"), "contests")
+
+
+def _learn(
+    contests: DataFrame, profiles: DataFrame, visits: DataFrame
+) -> tuple[LinearScore, LinearScore]:
+    """The scores of readings and of accounts, fitted on how each winner differs from its rival.
+
+    An order is hidden from its own account's record. Half of the contests are told from the
+    rival's side, so that there are two outcomes to tell apart.
+    """
+    visit = F.struct("customer_id", "store_id").alias("visit")
+    contests, visits = contests.select("*", visit), visits.select(visit, "visits")
+    entrants = join_spread(contests, profiles, "customer_id", "contest")
+    without_own = join_spread(entrants, visits, "visit", "contest", probe=contests).withColumns(
         {
             "orders": F.expr("orders - own"),
             "visits": F.expr("visits - own"),
             "bulk_orders": F.expr("bulk_orders - own * int(is_bulk)"),
-            "bulk": F.expr("int(is_bulk)"),
+            # No buyer in a drill has a namesake, which says nothing about superseded accounts.
+            "superseded": F.expr("superseded * is_real"),
+            # A rival is less often drawn from a large field. This corrects for it while fitting.
+            "log_field": F.log("size"),
         }
     )
-    # `bulk` is the same for all candidates of an order, so it is needed only while fitting.
-    fitted = fit_binary(_with_features(examples), (*_FEATURES, "bulk"), "own")
-    # Evidence may only count for an account: that is what makes the three scopes sufficient.
-    return LinearScore(0.0, {name: max(fitted.weights.get(name, 1.0), 0.0) for name in _FEATURES})
-
-
-def _readings(doubtful: DataFrame, names: DataFrame, certain_orders: int) -> DataFrame:
-    """The aliases that each doubtful name can stand for, weighted by how common that is."""
-    written = (
-        doubtful.where("text != ''")
-        .groupBy("text")
-        .agg(F.min("order_id").alias("id"), F.count("*").alias("orders"))
+    features = (*_NAME_FEATURES, *_ACCOUNT_FEATURES, "log_field")
+    won = F.pmod(F.hash("contest"), 2)
+    sign = F.when(F.col("own") == won, 1).otherwise(-1)
+    differences = (
+        _with_name_features(_with_features(without_own))
+        .groupBy("contest", won.alias("won"))
+        .agg(*(F.sum(sign * F.col(name)).alias(name) for name in features))
     )
-    # A name is read as mistyped only if no account has it as it stands.
-    spelt = (
-        within_one_edit(written, names)
-        .withColumn("nearest", F.min("distance").over(Window.partitionBy("probe_id")))
-        .where("distance = nearest")
-        .withColumn("name_match", F.expr("if(distance = 0, 'same', 'mistyped')"))
-        .selectExpr("probe_text AS text", "text AS alias", "name_match")
+    weights = _NAME_FEATURES | _ACCOUNT_FEATURES | fit_binary(differences, features, "won").weights
+    # A scope's evidence may only count for an account: that makes the three scopes sufficient.
+    weights |= {name: max(weights[name], 0.0) for name in ("log_visits", "same_town")}
+    by_name, by_account = (
+        LinearScore(0.0, {name: weights[name] for name in names})
+        for names in (_NAME_FEATURES, _ACCOUNT_FEATURES)
     )
-    short_forms = names.select(F.explode(_abbreviations(F.col("text"))).alias("text"))
-    abbreviated = join_lookup(written, short_forms.distinct(), "text", "left_semi").selectExpr(
-        "text", "concat(text, '.') AS alias", "'abbreviated' AS name_match"
-    )
-    readings = stage(spelt.unionByName(abbreviated).join(written.drop("id"), "text"), "readings")
-    seen = dict(readings.groupBy("name_match").sum("orders").collect())
-    seen["same"] = seen.get("same", 0) + certain_orders
-    weight = F.coalesce(*(F.when(F.col("name_match") == kind, n) for kind, n in seen.items()))
-    return readings.select("text", "alias", "name_match", weight.alias("name_weight"))
-
-
-def _under_aliases(profiles: DataFrame, readings: DataFrame) -> DataFrame:
-    """The accounts once per alias in use: the name itself, or an abbreviation marked by a dot."""
-    name = F.col("text")
-    short_forms = F.transform(_abbreviations(name), lambda form: F.concat(form, F.lit(".")))
-    aliased = profiles.withColumn("alias", F.explode(F.array_append(short_forms, name)))
-    in_use = readings.select("alias").distinct()
-    return stage(join_lookup(aliased, in_use, "alias", "left_semi"), "aliases")
+    return by_name, by_account
 
 
 def _fields(
@@ -235,26 +328,33 @@ def _scopes() -> tuple[Column, Column, Column]:
 
 
 def _best_links(
-    doubtful: DataFrame, readings: DataFrame, fields: DataFrame, towns: DataFrame
+    doubtful: DataFrame, fields: DataFrame, towns: DataFrame, by_name: LinearScore
 ) -> DataFrame:
-    read = join_lookup(join_lookup(doubtful, towns, "store_id"), readings, "text")
-    scoped = read.withColumn("scope", F.explode(F.array(*_scopes())))
-    odds = (F.col("best.odds") * F.col("name_weight")).alias("odds")
-    link = F.when(F.isnotnull("best"), F.struct(odds, "best.customer_id", "name_match"))
+    field = F.struct("alias", "is_bulk", "scope")
+    in_town = join_spread(doubtful, towns, "store_id", "order_id")
+    read = in_town.select("*", F.inline_outer("readings"))
+    scoped = read.withColumn("scope", F.explode(F.array(*_scopes()))).withColumn("field", field)
+    fields = stage(fields.select(field.alias("field"), "best", "added_odds", "accounts"), "fields")
+    name_odds = F.exp(by_name.log_odds())
+    odds = (F.col("best.odds") * name_odds).alias("odds")
+    link = F.struct(odds, "best.customer_id", "name_match")
+    by_card = F.expr("struct(all_odds AS odds, buyer_id AS customer_id, buyer_reading.name_match)")
     return (
-        join_lookup(scoped, fields, ["alias", "is_bulk", "scope"])
-        .groupBy("order_id", F.col("customer_id").alias("assigned_customer_id"))
+        _with_name_features(join_spread(scoped, fields, "field", "order_id"))
+        .groupBy("order_id", "customer_id", "by_card", "buyer_id", "buyer_reading")
         .agg(
             F.coalesce(F.sum("accounts"), F.lit(0)).alias("candidates"),
-            F.max(link).alias("link"),
-            F.sum(F.col("added_odds") * F.col("name_weight")).alias("all_odds"),
+            F.max(F.when(F.isnotnull("best"), link)).alias("link"),
+            F.sum(F.col("added_odds") * name_odds).alias("all_odds"),
         )
+        .withColumn("link", F.when(F.col("by_card"), by_card).otherwise(F.col("link")))
         .select(
             "order_id",
-            "assigned_customer_id",
+            F.col("customer_id").alias("assigned_customer_id"),
             "candidates",
             F.col("link.customer_id").alias("linked_customer_id"),
             "link.name_match",
             F.round(F.col("link.odds") / F.col("all_odds"), DIGITS).alias("probability"),
+            "by_card",
         )
     )
