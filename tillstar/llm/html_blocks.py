@@ -1,20 +1,17 @@
-"""Cut a page into blocks of text, and pick the article among them."""
+"""Cut a page into blocks of text, noting what its markup says about each."""
 
 from __future__ import annotations
 
 import re
 import zlib
-from bisect import bisect_left
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
 from html import unescape
-from itertools import groupby
 from typing import NamedTuple
 
 # HTML element names and ARIA roles, by what they mean for the text.
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | set("blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = HEADINGS | set("blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
 _BLOCKS = _PROSE | set(
     """address article aside body caption center details dialog div fieldset footer form header hr
     main menu nav section summary table tbody td tfoot th thead tr""".split()
@@ -35,7 +32,7 @@ _CLOSED_BY = {
     "td": {"td", "th", "tr"},
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
-    **dict.fromkeys(_HEADINGS, _HEADINGS | {"p"}),
+    **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
 }
 # Words by which classes and ids commonly name the parts of a page that are not its article.
 _FURNITURE_WORDS = frozenset(
@@ -44,6 +41,7 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
     subscribe topbar widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # First words of classes that describe their element without naming it, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -62,16 +60,15 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _LINE_BREAK = "\N{LINE SEPARATOR}"
 _EMPTY_LINE = re.compile(rf"{_LINE_BREAK}\s*{_LINE_BREAK}")
 
-_REPEATED_WEIGHT = 0.05
-_LEAST_ARTICLE_SHARE = 0.15
-
 
 @dataclass(eq=False, slots=True)
 class Element:
     """An element that holds the blocks from ``first`` up to ``beyond``.
 
-    ``kind`` is ``furniture``, ``suspect`` (furniture by its name only), ``header``, ``article``,
-    ``main`` or empty. ``path`` is a hash of the tags and classes from the root down.
+    ``kind`` is ``furniture``, ``suspect`` (furniture by its name only), ``header``, ``title``
+    (the header of an article), ``article``, ``main`` or empty. ``path`` is a hash of the tags and
+    classes from the root down. ``block`` is the nearest block element, itself included, and
+    ``holder`` the nearest one that is not itself prose, as a paragraph or a list is.
     """
 
     tag: str
@@ -129,10 +126,10 @@ class Page:
             return
         parent = self._top
         kind, classes = _kind(tag, attributes)
+        in_dropped_span = parent.kind and parent is not parent.block
         if not is_block:
-            is_dropped = kind in ("furniture", "suspect") or parent.kind and parent is not parent.block
-            kind = "furniture" if is_dropped else ""
-        elif parent.kind and parent is not parent.block:
+            kind = "furniture" if in_dropped_span or kind in ("furniture", "suspect") else ""
+        elif in_dropped_span:
             kind = "suspect"
         path = zlib.crc32(f"{tag}.{classes}".encode(), parent.block.path)
         self._top = element = Element(tag, kind, parent, path, bool(classes), len(self.blocks))
@@ -171,104 +168,6 @@ class Page:
             self._pieces, self._linked = [], 0
 
 
-def article_blocks(page: Page, repeated: Sequence[bool], everywhere: Sequence[bool]) -> list[Block]:
-    """The blocks of the article, given which ones the host has ``repeated`` or has ``everywhere``.
-
-    Blocks that the markup declares to be furniture go first. The article is then the part with
-    the most unique text. Within it repeated blocks go, unless they are marked up as its running
-    text is; those go only if they are on nearly every page and something else remains.
-    """
-    blocks = page.blocks
-    weights = {
-        i: len(blocks[i].text) * (_REPEATED_WEIGHT if repeated[i] or blocks[i].is_link else 1)
-        for i in _undeclared(page)
-    }
-    if not weights:
-        return []
-    titles = [i for i in weights if blocks[i].element.tag == "h1"]
-    headline = min(titles, key=lambda i: (repeated[i], blocks[i].is_link, i), default=None)
-    scope = _scope(page, weights, titles, headline)
-    inside = [i for i in weights if scope.first <= i < scope.beyond]
-
-    body = [i for i in inside if blocks[i].element.tag != "h1"] or inside
-    runs = [list(run) for _, run in groupby(body, lambda i: blocks[i].element.holder.path)]
-    main_run = max(runs, key=lambda run: sum(weights[i] for i in run))
-    model = blocks[max(main_run, key=weights.get)].element
-    if scope.kind != "article":
-        alike = [element for element in page.elements if element.path == model.holder.path]
-        first = min(alike[0].first, main_run[0] if headline is None else headline)
-        inside = [i for i in inside if first <= i < alike[-1].beyond]
-
-    def is_running_text(i: int) -> bool:
-        _, element, is_link = blocks[i]
-        is_prose = element.holder.path == model.holder.path or element.tag in ("td", "th")
-        if is_link and scope.kind != "article" and element.tag not in _HEADINGS:
-            return False
-        return element.tag == "h1" or element.path == model.path or is_prose and not element.has_class
-
-    left = [i for i in inside if not (repeated[i] or blocks[i].is_link) or is_running_text(i)]
-    return [blocks[i] for i in [i for i in left if not everywhere[i]] or left]
-
-
-def _undeclared(page: Page) -> list[int]:
-    """The numbers of the blocks outside declared furniture.
-
-    A name alone does not condemn an element that wraps the main part or most of a page with its
-    headline. An article within an article is a comment, and of an article's header the headings
-    stay.
-    """
-    mains = [e.first for e in page.elements if e.kind == "main" and e.first < e.beyond][:1]
-    titles = [i for i, block in enumerate(page.blocks) if block.element.tag == "h1"][-1:]
-    before = [0]
-    for block in page.blocks:
-        before.append(before[-1] + len(block.text))
-
-    def wraps_content(element: Element) -> bool:
-        holds_most = 2 * (before[element.beyond] - before[element.first]) > before[-1]
-        return any(element.first <= i < element.beyond for i in mains + titles * holds_most)
-
-    zones = {None: ""}
-    for element in page.elements:
-        outer, kind = zones[element.parent and element.parent.block], element.kind
-        if kind == "suspect":
-            kind = "" if wraps_content(element) else "furniture"
-        elif kind == "header":
-            kind = "header" if outer else "furniture"
-        elif kind == "article" and outer == "article" and element.tag == "article":
-            kind = "" if wraps_content(element) else "furniture"
-        zones[element] = outer if outer == "furniture" else kind or outer
-    return [
-        i
-        for i, (_, element, _) in enumerate(page.blocks)
-        if zones[element] != "furniture" and (zones[element] != "header" or element.tag in _HEADINGS)
-    ]
-
-
-def _scope(page: Page, weights: dict[int, float], titles: list[int], headline: int | None) -> Element:
-    """The marked article, or else the narrowest element around the headline with enough text."""
-    before = [0.0]
-    for i in range(len(page.blocks)):
-        before.append(before[-1] + weights.get(i, 0))
-
-    def share(element: Element, without: float = 0) -> float:
-        return (before[element.beyond] - before[element.first] - without) / before[-1]
-
-    def has_title(element: Element) -> bool:
-        return bisect_left(titles, element.first) < bisect_left(titles, element.beyond)
-
-    articles = [element for element in page.elements if element.kind == "article"]
-    best = max(articles, key=lambda element: (has_title(element), share(element)), default=None)
-    if best and (has_title(best) or share(best) >= _LEAST_ARTICLE_SHARE):
-        return best
-    main = next((e for e in page.elements if e.kind == "main" and share(e)), page.elements[0])
-    if headline is None or not main.first <= headline < main.beyond:
-        return main
-    element = page.blocks[headline].element
-    while element is not main and element.parent and share(element, weights[headline]) < _LEAST_ARTICLE_SHARE:
-        element = element.parent.block
-    return element
-
-
 def _kind(tag: str, attributes: str) -> tuple[str, str]:
     """What an element declares itself to be, and its classes without their digits."""
     lowered = attributes.lower()
@@ -287,10 +186,10 @@ def _kind(tag: str, attributes: str) -> tuple[str, str]:
         kind = "furniture"
     elif tag == "main" or role == "main":
         kind = "main"
-    elif tag == "form" or words & _FURNITURE_WORDS and tag != "body" and tag not in _HEADINGS:
+    elif tag == "form" or words & _FURNITURE_WORDS and tag != "body" and tag not in HEADINGS:
         kind = "suspect"
     elif tag == "header" or "header" in words and tag == "div":
-        kind = "header"
+        kind = "title" if words & _ARTICLE_WORDS else "header"
     elif "article" in (tag, role) or values.get("itemprop") == "articleBody":
         kind = "article"
     else:

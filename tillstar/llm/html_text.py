@@ -30,7 +30,8 @@ from tillstar.llm.arrays import (
     sums_between,
 )
 from tillstar.llm.corpus import Columns, identified, map_texts, workspace
-from tillstar.llm.html_blocks import Page, article_blocks
+from tillstar.llm.html_article import article_blocks
+from tillstar.llm.html_blocks import Page
 from tillstar.llm.suffix_array import suffix_array
 from tillstar.llm.urls import host_of
 from tillstar.operators.joins import join_spread
@@ -40,6 +41,7 @@ _COVERED_SHARE = 0.8
 _EVERYWHERE_SHARE = 0.9
 _EVERYWHERE_PAGES = 3
 _LEAST_PAGES_PER_SHARD = 32
+_NOMINATIONS = "host string, host_pages long, searched long, window long, pages long"
 
 
 def extract_main_text(
@@ -49,7 +51,7 @@ def extract_main_text(
 
     Blocks have their references decoded and their white space collapsed, and are joined by an
     empty line. A block is repeated if it is covered by :func:`repeated_windows`; what that means
-    for it is decided by ``html_blocks.article_blocks``.
+    for it is decided by ``html_article.article_blocks``.
 
     Null or empty HTML gives an empty text, and broken markup is read as far as it goes. A page
     without a host, or alone on it, is judged by its markup only. Rows count as
@@ -67,8 +69,9 @@ def extract_main_text(
         templates = repeated_windows(rows, window, min_share, shard_bytes).groupBy("host")
         templates = keep(
             templates.agg(
-                _windows_where(F.lit(True)).alias("repeated"),
-                _windows_where(F.col("pages") >= nearly_all).alias("everywhere"),
+                F.max("host_pages").alias("host_pages"),
+                _listed(F.col("window")).alias("repeated"),
+                _listed(F.when(F.col("pages") >= nearly_all, F.col("window"))).alias("everywhere"),
             )
         )
 
@@ -80,7 +83,9 @@ def extract_main_text(
                 stream.covered_blocks(number, chunk[name][number].values)
                 for name in ("repeated", "everywhere")
             )
-            text = "\n\n".join(block.text for block in article_blocks(page, repeated, everywhere))
+            host_pages = chunk["host_pages"][number].as_py() or 0
+            article = article_blocks(page, repeated, everywhere, host_pages)
+            text = "\n\n".join(block.text for block in article)
             found.append((text, len(page.blocks), sum(repeated)))
         counted = dict(zip(("text", "n_blocks", "n_repeated_blocks"), zip(*found)))
         return {"page_id": chunk["page_id"], "url": chunk["url"], **counted}
@@ -112,7 +117,7 @@ def repeated_windows(rows: DataFrame, window: int, min_share: float, shard_bytes
     nominated = (
         join_spread(rows, stage(hosts.where("host_pages > 1"), "hosts"), "host", "page_id", "inner")
         .groupBy("host", "host_pages", F.pmod(F.xxhash64("page_id"), "shards").alias("shard"))
-        .applyInArrow(nominate, "host string, host_pages long, searched long, window long, pages long")
+        .applyInArrow(nominate, _NOMINATIONS)
         .groupBy("host", "host_pages", "window")
         .agg(F.sum("pages").alias("pages"), F.sum("searched").alias("searched"))
     )
@@ -125,7 +130,7 @@ def repeated_windows(rows: DataFrame, window: int, min_share: float, shard_bytes
 
 
 def _counted_on_all_pages(rows: DataFrame, nominated: DataFrame, window: int) -> DataFrame:
-    wanted = nominated.groupBy("host", "host_pages").agg(_windows_where(F.lit(True)).alias("wanted"))
+    wanted = nominated.groupBy("host", "host_pages").agg(_listed(F.col("window")).alias("wanted"))
 
     def find(chunk: pa.RecordBatch, texts: Texts) -> Columns:
         stream = _Stream.of(_parsed(texts), window)
@@ -144,8 +149,8 @@ def _counted_on_all_pages(rows: DataFrame, nominated: DataFrame, window: int) ->
     )
 
 
-def _windows_where(condition: Column) -> Column:
-    return F.sort_array(F.collect_list(F.when(condition, F.col("window"))))
+def _listed(window: Column) -> Column:
+    return F.sort_array(F.collect_list(window))
 
 
 def _parsed(texts: Texts) -> Iterable[Page]:
@@ -207,4 +212,4 @@ class _Stream(NamedTuple):
             return [False] * len(sizes)
         covered = np.zeros(sum(sizes), bool)
         covered[starts[:, None] - self.page_offsets[page] + np.arange(self.window)] = True
-        return (sums_between(covered, offsets_of(sizes)) >= _COVERED_SHARE * np.array(sizes)).tolist()
+        return (sums_between(covered, offsets_of(sizes)) / sizes >= _COVERED_SHARE).tolist()
