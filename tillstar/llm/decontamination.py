@@ -120,7 +120,8 @@ def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[pa.
         words = Words.of(texts, ALPHANUMERIC)
         owners, first, last = words.windows(window, _WINDOWS_PER_EXCERPT)
         cut = words.texts.cut(Spans(words.spans.starts[first], words.spans.ends[last]))
-        return {"item_id": rows["item_id"].take(owners), "text": cut.to_arrow(), "size": cut.lengths}
+        item_ids = rows["item_id"].take(owners)
+        return {"item_id": item_ids, "text": cut.to_arrow(), "size": cut.lengths}
 
     items = benchmark.selectExpr("string(item_id) AS item_id", "coalesce(text, '') AS text")
     pieces = stage(map_texts(items, excerpts, "item_id string, text binary, size long"), "items")

@@ -31,6 +31,10 @@ def _node(path: Column, value: Column, schema: Column) -> Column:
     return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
 
 
+def _finding(path: Column, keyword: str) -> Column:
+    return F.concat(path, F.lit(f": {keyword}"))
+
+
 def _keyword(node: Column, name: str, data_type: str) -> Column:
     return F.try_variant_get(node["schema"], f"$.{name}", data_type)
 
@@ -92,9 +96,12 @@ def _violations(node: Column) -> Column:
             "minItems": _keyword(node, "minItems", "long") > F.array_size(_items(node)),
             "maxItems": _keyword(node, "maxItems", "long") < F.array_size(_items(node)),
         }
-        texts = (F.when(is_so, F.concat(node["path"], F.lit(f": {k}"))) for k, is_so in broken.items())
+        texts = (F.when(is_so, _finding(node["path"], name)) for name, is_so in broken.items())
         return F.array_compact(F.array(*texts))
 
-    missing = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_members(node)))
-    missing = F.transform(missing, lambda name: F.format_string("%s.%s: required", node["path"], name))
+    required = _keyword(node, "required", "array<string>")
+    missing = F.transform(
+        F.array_except(required, F.map_keys(_members(node))),
+        lambda name: _finding(F.concat_ws(".", node["path"], name), "required"),
+    )
     return F.concat(let(F.to_json(node["value"]), check), F.coalesce(missing, F.array()))

@@ -137,7 +137,8 @@ class _Head:
         """Each key's entry, and the places of the keys without one, whose entry holds zeros."""
         wanted, nowhere = keys * GOLDEN, len(self._scrambled) - 1
         entries = self._starts[(wanted >> self._shift).view(np.int64)].astype(np.int64)
-        moving = others = np.flatnonzero((self._scrambled[entries] != wanted) | (entries == nowhere))
+        is_elsewhere = (self._scrambled[entries] != wanted) | (entries == nowhere)
+        moving = others = np.flatnonzero(is_elsewhere)
         while moving.size:
             moving = moving[self._scrambled[entries[moving]] < wanted[moving]]
             entries[moving] += 1

@@ -45,10 +45,11 @@ def classify_quality(
     null text has no words, and a null host or path is a group like any other. Rows count as
     ``corpus.identified`` says, other columns are ignored, and no documents give no rows.
     """
+    site = F.struct(host.cast("string").alias("host"), path.cast("string").alias("path"))
     texts = documents.select(
         F.col("doc_id").cast("long"),
         F.coalesce("text", F.lit("")).alias("text"),
-        F.struct(host.cast("string").alias("host"), path.cast("string").alias("path")).alias("site"),
+        site.alias("site"),
     )
     with workspace(documents.sparkSession) as keep:
         rows, log_odds, base_rates = text_evidence(identified(texts), labels, max_labels)
@@ -68,7 +69,7 @@ def classify_quality(
 
 
 def site_beliefs(chances: DataFrame) -> DataFrame:
-    """Per ``site`` (host and path), the beta posterior of its rate, from each document's ``chance``.
+    """Per ``site`` (host and path), the beta posterior of its rate, from every ``chance`` in it.
 
     The ``belief`` counts ``defective`` of ``documents``, real ones and those that stand for the
     prior. All steps are partial aggregates and joins that spread a hot host.
@@ -79,16 +80,18 @@ def site_beliefs(chances: DataFrame) -> DataFrame:
     sums = (F.sum("n").alias("n"), F.sum("found").alias("found"))
     hosts, (total, found) = stage_measured(sites.groupBy("host").agg(*sums), "hosts", *sums)
 
-    overall = (found or 0.0) / (total or 1)
-    parent = F.struct(*(F.lit(float(v)).alias(n) for n, v in (("n", total or 0), ("rate", overall))))
-    hosts = _shrunk(hosts.withColumn("parent", parent.withField("mean", F.lit(overall))))
-    parents = hosts.selectExpr(
-        "host", "struct(n, found / n AS rate, belief.defective / belief.documents AS mean) AS parent"
-    )
+    overall = F.lit((found or 0.0) / (total or 1))
+    hosts = _shrunk(hosts.select("*", _parent(F.lit(total or 0), overall, overall)))
+    believed = F.expr("belief.defective / belief.documents")
+    parents = hosts.select("host", _parent(F.col("n"), F.expr("found / n"), believed))
     sites = stage(join_spread(sites, parents, "host", "site"), "sites")
     return stage(_shrunk(sites).select("site", "belief"), "beliefs")
 
 
+def _parent(documents: Column, rate: Column, mean: Column) -> Column:
+    return F.struct(documents.alias("n"), rate.alias("rate"), mean.alias("mean")).alias("parent")
+
+
 def _shrunk(groups: DataFrame) -> DataFrame:
     """Add each group's ``belief``: its counts, and a prior at the ``mean`` of its ``parent``.
 
@@ -100,7 +103,8 @@ def _shrunk(groups: DataFrame) -> DataFrame:
     excess, most = groups.selectExpr(
         f"sum(n * pow(found / n - parent.rate, 2) - {variance})", f"sum((n - 1) * {variance})"
     ).first()
-    strength = min(max(most / excess - 1, 1), _MAX_STRENGTH) if most and excess > 0 else _MAX_STRENGTH
+    differ = most and excess > 0
+    strength = min(max(most / excess - 1, 1), _MAX_STRENGTH) if differ else _MAX_STRENGTH
     belief = F.struct(
         (F.col("found") + strength * F.col("parent.mean")).alias("defective"),
         (F.col("n") + float(strength)).alias("documents"),

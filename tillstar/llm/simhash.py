@@ -50,8 +50,8 @@ def fingerprints(documents: DataFrame, *, shingle_words: int = 4) -> DataFrame:
         words = Words.of(texts, SPACE_SEPARATED)
         owners, first, last = words.windows(shingle_words)
         data = words.texts.data.tobytes()
-        ranges = zip(words.spans.starts[first].tolist(), words.spans.ends[last].tolist())
-        hashes = np.array([xxh64_intdigest(data[a:b], _SEED) for a, b in ranges], np.uint64)
+        ranges = zip(words.spans.starts[first].data, words.spans.ends[last].data)
+        hashes = np.fromiter((xxh64_intdigest(data[a:b], _SEED) for a, b in ranges), np.uint64)
         counts = np.bincount(owners, minlength=len(rows))
         return {"doc_id": rows["doc_id"], "fingerprint": _majority(hashes, counts)}
 

@@ -94,7 +94,8 @@ def text_evidence(texts: DataFrame, labels: DataFrame, max_labels: int) -> Evide
         return {**carried, "n_words": words.counts, "features": values}
 
     unlabelled = F.array_repeat(F.lit(_UNLABELLED), len(defects))
-    marked = texts.join(sample, "doc_id", "left").withColumn("labels", F.coalesce("labels", unlabelled))
+    marked = texts.join(sample, "doc_id", "left")
+    marked = marked.withColumn("labels", F.coalesce("labels", unlabelled))
     columns = (
         f"doc_id long, site {texts.schema['site'].dataType.simpleString()}, labels array<int>,"
         " n_words long, features array<float>"
@@ -119,7 +120,7 @@ def _terms(words: Words, hashes: np.ndarray) -> list[np.ndarray]:
 
 def _style(texts: Texts, words: Words, hashes: np.ndarray) -> list[np.ndarray]:
     """Shares of kinds of bytes, of stuttered words and of repeated phrases, and word length."""
-    members = np.array([[chr(byte) in kind for kind in _BYTE_CLASSES] for byte in range(256)], float)
+    members = np.array([np.isin(np.arange(256), list(kind.encode())) for kind in _BYTE_CLASSES]).T
     each_text = np.split(texts.data, texts.offsets[1:-1])
     histograms = np.array([np.bincount(text, minlength=256) for text in each_text])
     byte_shares = (histograms @ members).T / (texts.lengths + _SMOOTHING_BYTES)
@@ -172,7 +173,7 @@ def _markers(labelled: DataFrame, defects: int) -> list[np.ndarray]:
 
 def _classifiers(training: pa.Table, defects: Sequence[str]) -> tuple[dict, dict]:
     """The log odds and base rates. Without examples of both kinds a text says nothing."""
-    features, states = (training[name].combine_chunks().flatten().to_numpy() for name in training.column_names)
+    features, states = (lists.combine_chunks().flatten().to_numpy() for lists in training.columns)
     log_odds, base_rates = {}, {}
     for name, state in zip(defects, states.reshape(-1, len(defects)).T):
         known, defective = state != _UNLABELLED, int((state == _DEFECTIVE).sum())
@@ -181,7 +182,7 @@ def _classifiers(training: pa.Table, defects: Sequence[str]) -> tuple[dict, dict
         if 0 < defective < known.sum():
             matrix = features.reshape(len(state), -1)[known].astype(float)
             intercept, *weights = _fit_logistic(matrix, state[known]).tolist()
-            fitted = sum((F.col("features")[i] * w for i, w in enumerate(weights)), F.lit(intercept))
+            fitted = intercept + sum(F.col("features")[i] * w for i, w in enumerate(weights))
             log_odds[name] = F.when(F.col("n_words") > 0, fitted).otherwise(no_evidence)
     return log_odds, base_rates
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -71,6 +72,8 @@ class _Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, and the tokenizer would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -23,11 +23,11 @@ _LAST_TURN = 2**63 - 1
 
 
 def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per message: ``conv_id``, ``position``, ``turn``, ``role``, ``call_id``,
-    ``problems`` and ``message``, which is JSON with sorted keys and without spacing.
+    """Every turn as a ``message`` of JSON with sorted keys, at its ``position`` from 0.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. ``tools`` has a ``name`` and the
-    JSON Schema of its ``parameters``; of several rows of a name, the greatest schema counts.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; the first three are returned too,
+    with the ``call_id``. ``tools`` has a ``name`` and the JSON Schema of its ``parameters``. Of
+    several rows of a name, the greatest schema counts.
 
     Messages keep their order, except that a call moves behind the calls it depends on and a result
     directly behind its call. Nothing is dropped for a fault. It is named in ``problems``:
@@ -89,12 +89,13 @@ def _parsed(turns: DataFrame) -> DataFrame:
 
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn")
     tie = F.xxhash64(F.isnull("turn"), F.isnull("role"), "role", "text").alias("tie")
-    needs = F.sort_array(F.array_distinct(F.array_compact(field(CALL, "depends_on", "array<string>"))))
+    call_id = F.coalesce(field(CALL, "id", "string"), field(RESULT, "call_id", "string"))
+    needs = F.array_distinct(F.array_compact(field(CALL, "depends_on", "array<string>")))
     return (
         turns.select("conv_id", "turn", "role", "text")
         .distinct()
         .withColumn("body", F.when(role.isin(CALL, RESULT), F.try_parse_json("text")))
-        .withColumn("call_id", F.coalesce(field(CALL, "id", "string"), field(RESULT, "call_id", "string")))
+        .withColumn("call_id", call_id)
         .select(
             "conv_id",
             "turn",
@@ -105,7 +106,7 @@ def _parsed(turns: DataFrame) -> DataFrame:
             field(CALL, "name", "string").alias("name"),
             # As a string, this is JSON whether the log held an object or an encoded one.
             F.coalesce(field(CALL, "arguments", "string"), F.lit("{}")).alias("arguments"),
-            needs.alias("depends_on"),
+            F.sort_array(needs).alias("depends_on"),
             F.to_json(field(RESULT, "content", "variant")).alias("content"),
         )
     )
@@ -138,7 +139,7 @@ def _topological_slots(calls: DataFrame) -> DataFrame:
     slots = stage(calls.select("link", "call", _own_slot("call").alias("slot"), chain), "slots")
     is_cycle = F.array_contains("earlier.chain", F.col("link.call_id"))
     while True:
-        earlier = slots.select(F.col("link").alias("needed"), F.struct("slot", "chain").alias("earlier"))
+        earlier = slots.selectExpr("link AS needed", "struct(slot, chain) AS earlier")
         unmet = (
             join_spread(edges, earlier, "needed", "link")
             .join(slots, "link")
@@ -192,7 +193,8 @@ def _arguments() -> Column:
 
 def _canonical_json() -> Column:
     """Fields are listed in alphabetical order here, and a VARIANT keeps its keys sorted."""
-    call = F.struct(_arguments().alias("arguments"), "depends_on", F.col("call_id").alias("id"), "name")
+    call_id = F.col("call_id").alias("id")
+    call = F.struct(_arguments().alias("arguments"), "depends_on", call_id, "name")
     as_call = F.struct(F.lit("assistant").alias("role"), F.array(call).alias("tool_calls"))
     as_result = F.expr("struct(try_parse_json(content) AS content, role, call_id AS tool_call_id)")
     return (
