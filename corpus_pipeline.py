@@ -8,7 +8,7 @@ with the columns they came with. ``sf_dir`` is the folder with ``documents.parqu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.corpus import identified, workspace
@@ -26,7 +26,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines within one edit of an earlier line, and drop documents that lose all of theirs."""
-    cut = remove_repeated_lines(docs.select("doc_id", "text", _other_columns(docs).alias("others")))
+    others = F.struct("*").dropFields("text").alias("others")
+    cut = remove_repeated_lines(docs.select("doc_id", "text", others))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     columns = (changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns)
     return cut.where("n_removed = 0 OR n_removed < n_lines").select(*columns)
@@ -73,7 +74,3 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     ids = stage(rejected.select("doc_id"), "rejected")
     rows = identified(docs)
     return rows.join(ids, rows["doc_id"] == ids["doc_id"], "left_anti")
-
-
-def _other_columns(docs: DataFrame) -> Column:
-    return F.struct(*(docs[index] for index, name in enumerate(docs.columns) if name != "text"))
