@@ -100,12 +100,9 @@ def _stored_baskets(spark, contents) -> Baskets:
     return Baskets.of(small_table(spark, enumerate(contents), columns))
 
 
-@pytest.mark.parametrize("min_count, max_inline", [(1, 1000), (3, 1000), (5, 1000), (5, 10)])
-def test_pair_counts_are_exact_with_wide_and_giant_baskets(
-    spark, dice, monkeypatch, min_count, max_inline
-):
+@pytest.mark.parametrize("min_count", [1, 3, 5])
+def test_pair_counts_are_exact_with_wide_and_giant_baskets(spark, dice, monkeypatch, min_count):
     monkeypatch.setattr(baskets, "GIANT_ITEMS", 80)
-    monkeypatch.setattr(baskets, "MAX_INLINE_ITEMS", max_inline)
     sizes = [0, 1, 32, 33, 64, 65, 90, 100, 120, *(dice.randrange(6) for _ in range(150))]
     contents = [sorted(dice.sample(range(-10, 110), size)) for size in sizes]
     found = tuples(_stored_baskets(spark, contents).pairs(min_count))

@@ -29,8 +29,6 @@ TILE_ITEMS = 32
 # Baskets wider than this are giants; one BIGINT mask can tell this many of them apart.
 GIANT_ITEMS = 1024
 _MASK_BITS = 63
-# Up to this many frequent items go into the plan as a set. More are joined instead.
-MAX_INLINE_ITEMS = 10_000
 
 
 @dataclass(frozen=True)
@@ -102,13 +100,7 @@ class Baskets:
     def _pruned(self, min_count: int) -> DataFrame:
         """The baskets cut down to the items that are frequent on their own."""
         frequent = self.supports.where(F.col("support") >= min_count).select("item")
-        listed = [item for (item,) in frequent.take(MAX_INLINE_ITEMS + 1)]
         rows = self.rows.where(F.size("basket") >= 2)
-        if len(listed) <= MAX_INLINE_ITEMS:
-            members = ", ".join(f"{item}L" for item in listed) or "NULL"
-            pruned = F.expr(f"filter(basket, x -> x IN ({members}))")
-            # Coming out of a generator, the expression is not copied into the filters that follow.
-            return rows.select("basket_id", F.explode(F.array(pruned)).alias("basket"))
         items = rows.select("basket_id", F.explode("basket").alias("item"))
         return (
             join_lookup(items, frequent, "item", "left_semi")
