@@ -1,8 +1,8 @@
 """A customer's missing type, inferred from how they buy.
 
 Types are free text, so there may be any number of them. The model is naive Bayes over binned
-habits: a table of counts per type and bin, applied by a join. Nothing about it passes through the
-driver, and the rarest type can win wherever its habits set it apart.
+habits: a table of counts per type and bin, applied by a join. No list of types is ever collected,
+and the rarest type can win wherever its habits set it apart.
 """
 
 from __future__ import annotations

@@ -19,6 +19,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has one column of distinct ids, and ``edges`` two columns of such ids.
     """
+    joined = lowest_reachable(edges)
+    sizes = joined.groupBy("component").agg((F.count("*") + 1).alias("size"))
+    labelled = (
+        nodes.toDF("node")
+        .join(joined, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    return join_lookup(labelled, sizes, "component").select(
+        "node", "component", F.coalesce("size", F.lit(1)).alias("size")
+    )
+
+
+def lowest_reachable(edges: DataFrame) -> DataFrame:
+    """Every ``node`` that the edges connect to a lower one, and the lowest as its ``component``."""
     links = (
         edges.toDF("a", "b")
         .where("a != b")
@@ -27,16 +41,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = stage(links.distinct(), "links")
     while not _are_stars(links):
         links = restage(links, _small_star(_large_star(links)), "links")
-
-    sizes = links.groupBy(F.col("low").alias("component")).agg((F.count("*") + 1).alias("size"))
-    labelled = (
-        nodes.toDF("node")
-        .join(links.withColumnRenamed("high", "node"), "node", "left")
-        .select("node", F.coalesce("low", "node").alias("component"))
-    )
-    return join_lookup(labelled, sizes, "component").select(
-        "node", "component", F.coalesce("size", F.lit(1)).alias("size")
-    )
+    return links.toDF("node", "component")
 
 
 def _lowest_neighbours(links: DataFrame, as_column: str) -> DataFrame:
