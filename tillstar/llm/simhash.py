@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from tillstar.llm.arrays import SPACE_SEPARATED, Texts, Words, offsets_of, sums_between
 from tillstar.llm.corpus import Columns, map_texts, texts_of, workspace
 from tillstar.llm.hamming_index import spanning_links
-from tillstar.operators.components import connected_components
+from tillstar.operators.components import lowest_reachable
 from tillstar.operators.joins import join_spread
 from tillstar.operators.staging import stage
 
@@ -32,8 +32,8 @@ def near_duplicate_groups(
     with workspace(documents.sparkSession) as keep:
         signed = stage(fingerprints(documents, shingle_words=shingle_words), "fingerprints")
         points = stage(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "points")
-        groups = connected_components(points.select("node"), spanning_links(points, max_distance))
-        labels = points.join(groups, "node").selectExpr("fingerprint", "component AS component_id")
+        linked = points.join(lowest_reachable(spanning_links(points, max_distance)), "node", "left")
+        labels = linked.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
         labelled = join_spread(signed, labels, "fingerprint", "doc_id")
         return keep(labelled.select("doc_id", "fingerprint", "component_id"))
 
