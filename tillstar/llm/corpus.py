@@ -24,7 +24,12 @@ Columns = Mapping[str, Any]
 # Spark reads this pattern as a word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKSPACE_SETTINGS = {
+    # A step's shuffle files go as soon as its result is stored.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times outside the heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -113,14 +118,16 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``scratch_scope`` in which a step's shuffle files go as soon as its result is stored."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """A ``scratch_scope`` during which the session saves disk and memory."""
+    before = {name: spark.conf.get(name) for name in _WORKSPACE_SETTINGS}
     try:
+        for name, value in _WORKSPACE_SETTINGS.items():
+            spark.conf.set(name, value)
         with scratch_scope() as keep:
             yield keep
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], group: str) -> Iterator[pa.RecordBatch]:

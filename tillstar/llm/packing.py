@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import offsets_of
-from tillstar.operators.staging import stage
+from tillstar.llm.corpus import workspace
 
 
 class Slots(NamedTuple):
@@ -47,7 +47,8 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048) -> DataFrame:
     get a slot, and no pieces give no rows.
     """
     carried = pieces.drop("sequence_id", "offset")
-    stored = stage(carried.select(F.struct("*").alias("row"), "length"), "pieces")
+    with workspace(pieces.sparkSession) as keep:
+        stored = keep(carried.select(F.struct("*").alias("row"), "length"))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(valid_length).count().collect())
     if None in histogram:
