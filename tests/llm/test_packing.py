@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -93,6 +94,12 @@ def test_odd_documents(odd, spread_out):
     assert queries.pack(odd.limit(0)).collect() == []
 
 
+def test_words_encoded_apart_give_the_ids_of_the_whole_text(spark):
+    parts = [*queries.WORD_ENDS, *"as'tΣé1 \n\xa0|", "'ll", "\u0301", "\u0338", "<|endoftext|>"]
+    texts = {n: "".join(random.Random(n).choices(parts, k=n % 40)) for n in range(2000)}
+    assert_packed(queries.pack(documents(spark, texts)).collect(), texts)
+
+
 def test_texts_come_back_from_their_sequences(spark):
     texts = {number: prose(number * 7, number) + "\n  end" for number in range(12)}
     file = tokenizer_file("byte_bpe_50k.json")

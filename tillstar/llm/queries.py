@@ -20,6 +20,8 @@ from tillstar.llm.substring_dedup import remove_repeated_substrings
 from tillstar.llm.tokens import token_pieces
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+# Signs that this tokenizer never joins to a letter before them, not even in a special token.
+WORD_ENDS = ".,:;!?\"#$%&*()"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,7 +32,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def pack(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece goes in sequences of 2,048 tokens, with a checksum in place of its ids."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(documents, tokenizer_file, word_by_word=True)
+    pieces = token_pieces(documents, tokenizer_file, word_by_word=True, word_ends=WORD_ENDS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

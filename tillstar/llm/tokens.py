@@ -6,6 +6,7 @@ import os
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from tillstar.llm.arrays import Texts, expand, offsets_of
 from tillstar.llm.corpus import Columns, broadcast, map_texts, texts_of
 
 _CHUNK_BYTES = 4 << 20
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 96 << 20
 _TEXTS_PER_CALL = 2048
 
 
@@ -28,6 +29,7 @@ def token_pieces(
     capacity: int = 2048,
     end_id: int = 0,
     word_by_word: bool = False,
+    word_ends: str = "",
 ) -> DataFrame:
     """Each document's ids followed by ``end_id``, in pieces of ``capacity`` and a shorter rest.
 
@@ -35,13 +37,15 @@ def token_pieces(
     (little-endian unsigned 32-bit numbers). No special tokens are added.
 
     Set ``word_by_word`` for a tokenizer that drops white space and never looks across it. The ids
-    are then the same, but a worker encodes a word only when it has not met it lately.
+    are then the same, but a worker encodes a word only when it has not met it lately. If the
+    tokenizer also parts an ASCII letter from the ASCII signs in ``word_ends``, naming them spares
+    it a word's forms with a comma or a full stop.
 
     A null or empty text is one piece holding ``end_id``. Rows count as ``corpus.identified``
     says, other columns are ignored, and no documents give no pieces.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = broadcast(documents.sparkSession, _Encoder(definition))
+    encoder = broadcast(documents.sparkSession, _Encoder(definition, word_ends))
 
     def cut(rows: pa.RecordBatch, _: Texts) -> Columns:
         encode = encoder.value.encode_words if word_by_word else encoder.value.encode
@@ -66,8 +70,9 @@ def token_pieces(
 class _Encoder:
     """A worker's tokenizer, with a bounded memory of the words that it has encoded."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, word_ends: str):
         self._definition = definition
+        self._is_word_end = bytes(byte in word_ends.encode("ascii") for byte in range(256))
         self._memory: list[tuple[pa.Array, pa.Array]] = []
 
     @cached_property
@@ -89,11 +94,19 @@ class _Encoder:
         return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
 
     def encode_words(self, texts: pa.Array) -> pa.ListArray:
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(self._with_signs_apart(Texts.of(texts)))
         words = split.values.dictionary_encode()
         ids = self._recall(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
+    def _with_signs_apart(self, texts: Texts) -> pa.Array:
+        data, offsets = texts
+        is_sign = np.frombuffer(data.tobytes().translate(self._is_word_end), bool)
+        before = np.flatnonzero(is_sign[1:])
+        signs = before[np.isin(data[before], list(ascii_letters.encode()))] + 1
+        spaced = Texts(np.insert(data, signs, ord(" ")), offsets + np.searchsorted(signs, offsets))
+        return spaced.to_arrow().view(pa.string())
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the new ones are encoded."""
         if sum(known.nbytes + ids.nbytes for known, ids in self._memory) > _REMEMBERED_BYTES:
