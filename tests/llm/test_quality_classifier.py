@@ -22,9 +22,8 @@ def rates(spark, chances) -> dict[tuple, float]:
     return {tuple(site): belief.defective / belief.documents for site, belief in beliefs}
 
 
-def test_held_out_accuracy(spark, samples):
-    folder = str(samples / "sf0.1")
-    labels, is_held_out = queries.table(spark, folder, "labels"), F.hash("doc_id") % 3 == 0
+def held_out_rates(spark, folder: str, is_held_out) -> tuple[float, float, float]:
+    labels = queries.table(spark, folder, "labels")
     judged = queries.classify(queries.table(spark, folder, "documents"), labels.where(~is_held_out))
     measured = judged.join(labels.where(is_held_out), "doc_id").selectExpr(
         "count_if(in_training) AS seen",
@@ -33,7 +32,20 @@ def test_held_out_accuracy(spark, samples):
         "avg(if(quality = 1 AND toxic = 0, int(kept), NULL)) AS clean_kept",
     )
     seen, quality, toxic_caught, clean_kept = measured.first()
-    assert seen == 0 and quality > 0.99 and toxic_caught > 0.95 and clean_kept > 0.99
+    assert seen == 0
+    return quality, toxic_caught, clean_kept
+
+
+def test_held_out_accuracy(spark, samples):
+    found = held_out_rates(spark, str(samples / "sf0.1"), F.hash("doc_id") % 3 == 0)
+    quality, toxic_caught, clean_kept = found
+    assert quality > 0.99 and toxic_caught > 0.95 and clean_kept > 0.99
+
+
+def test_held_out_accuracy_with_a_tenth_of_the_labels(spark, samples):
+    found = held_out_rates(spark, str(samples / "sf0.1"), F.hash("doc_id") % 10 != 0)
+    quality, toxic_caught, clean_kept = found
+    assert quality > 0.99 and toxic_caught > 0.75 and clean_kept > 0.98
 
 
 def test_sparse_sites_shrink_toward_their_host_and_the_corpus(spark):

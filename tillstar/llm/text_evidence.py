@@ -1,15 +1,17 @@
 """What a document's own text says about its defects: a logistic classifier per defect.
 
 Its features are measures of style, and how many of the text's words and stems are *markers*:
-terms that, in the labelled sample, occur almost only in documents with the defect. A labelled
-document is measured without its own vote for the markers, so that the fit sees it as it will see
-a new one.
+terms that documents with the defect use far more readily than others. Each term counts by the
+chance that it is one, given the labelled sample, so many rare terms add up where no single one
+would convince. A labelled document is measured without its own vote for the markers, so that the
+fit sees it as it will see a new one.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -29,12 +31,14 @@ from tillstar.llm.arrays import (
     sums_between,
 )
 from tillstar.llm.corpus import Columns, map_texts
-from tillstar.operators.staging import stage
+from tillstar.operators.staging import stage, stage_measured
 
 _TERM_BITS = 22
-_STEM_BYTES = 4
-_MARKER_DOCUMENTS = 3
-_MARKER_PRECISION = 0.9
+_STEM_BYTES = (4, 6)
+# The odds that an unseen term is a marker, and by how much one raises the odds of its defect.
+_MARKER_ODDS, _MARKER_LIFT = 0.002, 8
+# A term's chance of being a marker is stored in one byte, of which this is certainty.
+_CERTAIN = 255
 _RIDGE = 0.3
 # Added to the length of a text, so that the shares of a very short one stay moderate.
 _SMOOTHING_BYTES, _SMOOTHING_WORDS = 60, 10
@@ -48,7 +52,7 @@ _BYTE_CLASSES = (
     "!?",
     "".join(sign for sign in string.punctuation if sign not in ".,!?"),
 )
-_SOUND, _DEFECTIVE, _UNLABELLED = 0, 1, 2
+_STATES = _SOUND, _DEFECTIVE, _UNLABELLED = 0, 1, 2
 
 
 class Evidence(NamedTuple):
@@ -84,10 +88,10 @@ def text_evidence(texts: DataFrame, labels: DataFrame, max_labels: int) -> Evide
         words, states = Words.of(chunk, ALPHANUMERIC), _label_matrix(rows["labels"])
         hashes = words.hashes()
         features = _style(chunk, words, hashes)
-        for defect, table in enumerate(markers.value):
-            for terms in _terms(words, hashes):
-                is_marker = table[terms] >> np.repeat(states[:, defect], words.counts) & 1
-                hits = sums_between(is_marker, words.firsts)
+        for terms in _terms(words, hashes):
+            for table, state in zip(markers.value, states.T):
+                chances = table[terms, np.repeat(state, words.counts)]
+                hits = sums_between(chances, words.firsts) / _CERTAIN
                 features += [np.sqrt(hits / (words.counts + _SMOOTHING_WORDS)), hits / (hits + 2)]
         values = pa.FixedSizeListArray.from_arrays(np.column_stack(features).ravel(), len(features))
         carried = {name: rows[name] for name in ("doc_id", "site", "labels")}
@@ -112,10 +116,10 @@ def _label_matrix(labels: pa.Array) -> np.ndarray:
 
 
 def _terms(words: Words, hashes: np.ndarray) -> list[np.ndarray]:
-    """The bucket of each word, and that of its first bytes."""
+    """The bucket of each word, and those of its stems."""
     heads = octets(words.texts.data)[words.spans.starts]
-    stems = mix(low_bytes(heads, np.minimum(words.spans.lengths, _STEM_BYTES)))
-    return [(values >> 64 - _TERM_BITS).view(np.int64) for values in (hashes, stems)]
+    stems = (mix(low_bytes(heads, np.minimum(words.spans.lengths, size))) for size in _STEM_BYTES)
+    return [(values >> 64 - _TERM_BITS).view(np.int64) for values in (hashes, *stems)]
 
 
 def _style(texts: Texts, words: Words, hashes: np.ndarray) -> list[np.ndarray]:
@@ -138,11 +142,11 @@ def _style(texts: Texts, words: Words, hashes: np.ndarray) -> list[np.ndarray]:
 
 
 def _markers(labelled: DataFrame, defects: int) -> list[np.ndarray]:
-    """Per defect and bucket, one bit per label state: whether it is a marker for such a text."""
+    """Per defect, bucket and label state: the chance that it is a marker, seen from such a text."""
 
     def count(rows: pa.RecordBatch, chunk: Texts) -> Columns:
         words = Words.of(chunk, ALPHANUMERIC)
-        owners = np.tile(np.repeat(np.arange(len(rows)), words.counts), 2)
+        owners = np.tile(np.repeat(np.arange(len(rows)), words.counts), 1 + len(_STEM_BYTES))
         held = sorted_distinct(np.concatenate(_terms(words, words.hashes())) << 32 | owners)
         terms, states = held >> 32, _label_matrix(rows["labels"])[held.astype(np.int32)]
         edges = np.flatnonzero(np.diff(terms, prepend=-1, append=-1))
@@ -153,24 +157,39 @@ def _markers(labelled: DataFrame, defects: int) -> list[np.ndarray]:
             "defective": np.add.reduceat(states == _DEFECTIVE, edges[:-1], dtype=int).ravel(),
         }
 
-    def bit(state: int) -> Column:
-        sound = F.sum("sound") - int(state == _SOUND)
-        defective = F.sum("defective") - int(state == _DEFECTIVE)
-        least = F.greatest(F.lit(_MARKER_DOCUMENTS), _MARKER_PRECISION * (defective + sound))
-        return F.shiftleft((defective >= least).cast("int"), state)
-
-    found = (
+    counts = (
         map_texts(labelled, count, "term int, defect int, sound long, defective long", 2 << 20)
         .groupBy("defect", "term")
-        .agg((bit(_SOUND) + bit(_DEFECTIVE) + bit(_UNLABELLED)).alias("bits"))
-        .where("bits > 0")
-        .toArrow()
+        .agg(F.sum("sound").alias("sound"), F.sum("defective").alias("defective"))
     )
-    tables = np.zeros((defects, 1 << _TERM_BITS), np.uint8)
-    tables[found["defect"].to_numpy(), found["term"].to_numpy()] = found["bits"].to_numpy()
+    counts, shares = stage_measured(counts, "terms", *map(_defective_share, range(defects)))
+    share = F.lit(list(shares))[F.col("defect")]
+    chances = F.array(*(_marker_chance(state, share) for state in _STATES)).alias("chances")
+    found = counts.select("defect", "term", chances).where(F.array_max("chances") > 0).toArrow()
+    values = found["chances"].combine_chunks().flatten().to_numpy().reshape(-1, len(_STATES))
+    tables = np.zeros((defects, 1 << _TERM_BITS, len(_STATES)), np.uint8)
+    tables[found["defect"].to_numpy(), found["term"].to_numpy()] = values
     return list(tables)
 
 
+def _defective_share(defect: int) -> Column:
+    """The smoothed share of all votes for terms that documents with the defect cast."""
+    sound, defective = (
+        F.coalesce(F.sum(F.when(F.col("defect") == defect, F.col(votes))), F.lit(0)) + 1
+        for votes in ("sound", "defective")
+    )
+    return defective / (sound + defective)
+
+
+def _marker_chance(state: int, share: Column) -> Column:
+    """Weigh a term's votes, less that of a text in ``state``, as a marker's and as any term's."""
+    sound = F.col("sound") - int(state == _SOUND)
+    defective = F.col("defective") - int(state == _DEFECTIVE)
+    per_vote = F.log(1 + (_MARKER_LIFT - 1) * share)
+    log_odds = log(_MARKER_ODDS) + defective * log(_MARKER_LIFT) - (sound + defective) * per_vote
+    return F.floor(_CERTAIN / (1 + F.exp(-log_odds))).cast("short")
+
+
 def _classifiers(training: pa.Table, defects: Sequence[str]) -> tuple[dict, dict]:
     """The log odds and base rates. Without examples of both kinds a text says nothing."""
     features, states = (lists.combine_chunks().flatten().to_numpy() for lists in training.columns)
