@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.concurrency import for_each
 from tillstar.operators.constraints import enforce
 from tillstar.operators.frames import group_by_all_of, union_all
-from tillstar.operators.ranking import number_in_place
+from tillstar.operators.ranking import Ordered, number_in_place
 from tillstar.operators.staging import scratch_scope, write_measured
 from tillstar.plans import star_schema
 from tillstar.plans.mart import StarMart
@@ -78,25 +78,38 @@ def refresh_gold(
     with publishing(warehouse, analyses=analyses) as draft:
         note_rebuild(draft, own_layer)
         cleaned = cleaned or CleanedTables.open(warehouse.spark, warehouse.root)
-        cleaned = cleaned.materialized(ORDERS, ORDER_ITEMS)
-        order_items = cleaned.table(ORDER_ITEMS)
+        masters = (name for name in DIMENSIONS if name != "dim_date")
         steps = {
-            "lines": partial(number_in_place, star_schema.fact_lines(order_items), "sales_key"),
-            "rejects": partial(write_rejects, draft, order_items),
-            **{name: partial(_write_dimension, draft, cleaned, name) for name in DIMENSIONS},
+            "lines": _number_lines,
+            "orders": _date_orders,
+            **{name: partial(_write_dimension, dimension=name) for name in masters},
         }
-        done = for_each(warehouse.spark, steps, lambda step: steps[step]())
+        done = for_each(warehouse.spark, steps, lambda step: steps[step](draft, cleaned))
         notify("gold.dimensions")
-        review_rejects(warehouse.gold.name, {FACTS: done["rejects"]}, strict=strict)
+        numbered, oversized = done["lines"]
+        review_rejects(warehouse.gold.name, {FACTS: oversized}, strict=strict)
 
-        lines, draft.notes[star_schema.LAST_SALES_KEY] = done["lines"]
+        lines, draft.notes[star_schema.LAST_SALES_KEY] = numbered
         keyed = star_schema.with_product_keys(lines, draft.read)
-        facts = star_schema.with_order_keys(keyed, cleaned.table(ORDERS), draft.read, lines)
-        write_facts(draft, facts)
+        write_facts(draft, star_schema.with_order_keys(keyed, done["orders"], draft.read, lines))
         notify("gold.facts")
         enforce(draft.read, CONSTRAINTS)
 
 
+def _number_lines(draft: Draft, cleaned: CleanedTables) -> tuple[Ordered, Violations]:
+    """Give the lines that become facts their ``sales_key``, and write the others as rejects."""
+    order_items = cleaned.materialized(ORDER_ITEMS).table(ORDER_ITEMS)
+    numbered = number_in_place(star_schema.fact_lines(order_items), "sales_key")
+    return numbered, write_rejects(draft, order_items)
+
+
+def _date_orders(draft: Draft, cleaned: CleanedTables) -> DataFrame:
+    """Write the calendar that the orders span, and return the stored orders."""
+    with_orders = cleaned.materialized(ORDERS)
+    _write_dimension(draft, with_orders, "dim_date")
+    return with_orders.table(ORDERS)
+
+
 def _write_dimension(draft: Draft, cleaned: CleanedTables, dimension: str) -> None:
     draft.replace(dimension, star_schema.build_dimension(cleaned, dimension))
     logger.info("gold.%s is built", dimension)
