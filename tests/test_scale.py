@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from statistics import median
 
 import pytest
@@ -16,7 +17,7 @@ from tillstar.operators.joins import join_lookup, join_spread
 from tillstar.operators.ranking import number_in_place
 from tillstar.operators.staging import stage
 from tillstar.plans import cleaning, star_schema, survivors
-from tillstar.plans.mart import open_mart
+from tillstar.plans.mart import CleanedMart, StarMart, open_mart
 from tillstar.plans.silver import CleanedTables
 from tillstar.reports.customers import multi_quarter_customer_share, recent_revenue
 from tillstar.reports.revenue import revenue_over_time
@@ -126,6 +127,34 @@ def test_a_hot_customer_is_spread_and_every_row_finds_its_partner(spark, hot_cus
     assert joined.where("found <=> -customer").count() == ROWS
 
 
+@pytest.mark.parametrize("hot_customer", ["7", "NULL"])
+def test_the_facts_of_a_hot_customer_are_named_by_many_tasks(spark, shop_warehouse, hot_customer):
+    facts = spark.range(ROWS).selectExpr(
+        f"if(id % 3 = 0, {hot_customer}, id) AS customer_key",
+        *(f"id AS {column}" for column in star_schema.FACT_COLUMNS if column != "customer_key"),
+    )
+    mart = StarMart(Warehouse(spark, shop_warehouse).gold.current(), facts)
+    _assert_even(spark, lambda: mart.lines("full_name"))
+
+
+def test_spreading_cleaned_orders_keeps_their_customers(spark, shop_warehouse):
+    cleaned = CleanedTables.open(spark, shop_warehouse)
+    walk_in, name = cleaned.stored["customers"].select("customer_id", "name").first()
+    orders = spark.range(ROWS).selectExpr(
+        "id AS order_id",
+        f"if(id % 3 = 0, {walk_in}L, NULL) AS customer_id",
+        "id AS store_id",
+        "date(NULL) AS order_date",
+        "'' AS status",
+    )
+    mart = CleanedMart(replace(cleaned, stored={**cleaned.stored, ORDERS.table: orders}))
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        lines = mart.lines("full_name").where(F.col("order_id").between(0, ROWS - 1))
+        assert re.search(r"hashpartitioning\(customer_key#\w+, _lane", executed_plan(lines))
+    named = lines.selectExpr("order_id % 3 = 0", "full_name").distinct().collect()
+    assert set(map(tuple, named)) == {(True, name), (False, None)}
+
+
 def test_the_fact_lines_are_numbered_in_place_and_shuffled_once(spark, shop_warehouse):
     cleaned = CleanedTables.open(spark, shop_warehouse)
     dimensions = Warehouse(spark, shop_warehouse).gold.current()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.periods import utc_day
 from tillstar.incremental.upsert import customer_state, valid_updates
 from tillstar.operators.dedupe import first_per_key
-from tillstar.operators.joins import join_lookup
+from tillstar.operators.joins import join_lookup, join_spread
 from tillstar.operators.ranking import number_in_order
 from tillstar.plans import star_schema
 from tillstar.plans.silver import CleanedTables
@@ -70,7 +70,7 @@ def customer_versions(cleaned: CleanedTables) -> DataFrame:
     versions = number_in_order(changes.drop("earlier"), ["place"], "place").rows
     first_places = versions.groupBy("customer_id").agg(F.min("place").alias("first_place"))
     closed = _with_neighbour(versions, 1, "valid_from", "valid_to")
-    return join_lookup(closed, first_places, "customer_id").select(
+    return join_spread(closed, first_places, "customer_id", "place", probe=versions).select(
         "customer_id",
         F.expr("int(place - first_place + 1)").alias("version_no"),
         "state.*",

@@ -5,7 +5,8 @@ All facts have ``order_id``, ``order_status`` and ``order_date``. An attribute i
 the fact has no row in that dimension.
 
 Customers are the one dimension that is too large to broadcast. Reports therefore group by
-``customer_key`` and only then look the customers up.
+``customer_key`` and only then look the customers up. Where every fact needs its customer, the
+facts of a hot one, such as the walk-in account, are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.periods import day_literal, months_before, quarter_start
-from tillstar.operators.joins import join_lookup
-from tillstar.operators.staging import stage_measured
+from tillstar.operators.joins import join_lookup, join_spread
+from tillstar.operators.staging import stage, stage_measured
 from tillstar.plans import star_schema
 from tillstar.plans.silver import CleanedTables
 from tillstar.sources.layouts import ORDER_ITEMS, ORDERS
@@ -107,13 +109,20 @@ class Mart(ABC):
         """The latest date of any fact, if that is known without a pass over the facts."""
         return None
 
-    def _describe(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-        """Join in the wanted attributes of those dimensions whose keys the rows carry."""
+    def _describe(
+        self, rows: DataFrame, attributes: Sequence[str], probe: DataFrame | None = None
+    ) -> DataFrame:
+        """Join in the wanted attributes of those dimensions whose keys the rows carry.
+
+        ``probe`` is a stored table in which the hot keys of these lines or orders can be found.
+        """
+        row_id = "item_id" if "item_id" in rows.columns else "order_id"
+        join = join_lookup if probe is None else partial(join_spread, spread_by=row_id, probe=probe)
         for name, offered in _ATTRIBUTES.items():
             key, _ = star_schema.DIMENSIONS[name]
             missing = [a for a in offered if a in attributes and a not in rows.columns]
             if missing and key in rows.columns:
-                rows = join_lookup(rows, self.dimension(name).select(key, *missing), key)
+                rows = join(rows, self.dimension(name).select(key, *missing), key)
         return rows
 
 
@@ -135,14 +144,15 @@ class StarMart(Mart):
         return self._describe(rows, ["customer_id"]).select("customer_id", *others)
 
     def lines(self, *attributes: str) -> DataFrame:
-        described = self._describe(self._dated(self._facts), attributes)
+        described = self._describe(self._dated(self._facts), attributes, self._facts)
         return described.select(*_LINE_COLUMNS, *attributes)
 
     def orders(self, *attributes: str) -> DataFrame:
-        lines = self._describe(self._facts, ["product_id"] if "basket" in attributes else [])
+        of_lines = ["product_id"] if "basket" in attributes else []
+        lines = self._describe(self._facts, of_lines, self._facts)
         header = ("order_id", "order_status", "date_key", "store_key", "customer_key")
         summed = lines.groupBy(*header).agg(*_order_measures(attributes))
-        described = self._describe(self._dated(summed), attributes)
+        described = self._describe(self._dated(summed), attributes, self._facts)
         return described.select(*_ORDER_COLUMNS, *attributes, *_MEASURES)
 
     def recent(self, months: int) -> Mart:
@@ -209,7 +219,10 @@ class CleanedMart(Mart):
             "store_id AS store_key",
             *(["customer_id", "customer_id AS customer_key"] if look_up else []),
         )
-        return self._describe(headers, attributes)
+        if not _needs([a for a in attributes if a not in headers.columns], "dim_customer"):
+            return self._describe(headers, attributes)
+        stored = headers if ORDERS.table in self._cleaned.stored else stage(headers, "headers")
+        return self._describe(stored, attributes, stored)
 
 
 def open_mart(spark: SparkSession, source: str | Mart) -> Mart:

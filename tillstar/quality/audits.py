@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import AMOUNT, or_zero, total_or_zero
 from tillstar.functions.periods import month_start, utc_day
 from tillstar.operators.frames import small_table
-from tillstar.operators.joins import join_lookup
+from tillstar.operators.joins import join_lookup, join_spread
 from tillstar.operators.ranking import lower_median
 from tillstar.operators.staging import stage
 from tillstar.plans.mart import sales
@@ -127,7 +127,7 @@ def price_outlier_lines(
     )
     direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")
     return (
-        join_lookup(priced, medians, "product_id", "inner")
+        join_spread(priced, medians, "product_id", "item_id", "inner")
         .select(*priced.columns, median, direction.alias("direction"))
         .where(F.isnotnull("direction"))
     )
