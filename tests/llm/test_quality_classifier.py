@@ -45,7 +45,23 @@ def test_held_out_accuracy(spark, samples):
 def test_held_out_accuracy_with_a_tenth_of_the_labels(spark, samples):
     found = held_out_rates(spark, str(samples / "sf0.1"), F.hash("doc_id") % 10 != 0)
     quality, toxic_caught, clean_kept = found
-    assert quality > 0.99 and toxic_caught > 0.75 and clean_kept > 0.98
+    assert quality > 0.99 and toxic_caught > 0.85 and clean_kept > 0.98
+
+
+def test_a_family_of_words_is_learned_from_three_examples(spark):
+    # The abusive words are made up for the test, and no two texts share one.
+    def text(number: int, is_abusive: bool) -> str:
+        stem = "grobnak" if is_abusive else "felimor"
+        return " ".join([prose(80, number), *(f"{stem}{number:03}{end}" for end in "abcdef")])
+
+    rows = [(number, text(number, number % 20 == 0), None) for number in range(200)]
+    judged = classify_quality(
+        small_table(spark, rows, "doc_id long, text string, url string"),
+        small_table(spark, [(n, n % 20 == 0) for n in range(60)], "doc_id long, abusive boolean"),
+        host=host_of(F.col("url")),
+        path=section_of(F.col("url")),
+    )
+    assert set(by_id(judged.where("NOT kept"))) == set(range(0, 200, 20))
 
 
 def test_sparse_sites_shrink_toward_their_host_and_the_corpus(spark):

@@ -3,8 +3,9 @@
 Its features are measures of style, and how many of the text's words and stems are *markers*:
 terms that documents with the defect use far more readily than others. Each term counts by the
 chance that it is one, given the labelled sample, so many rare terms add up where no single one
-would convince. A labelled document is measured without its own vote for the markers, so that the
-fit sees it as it will see a new one.
+would convince. A text's vote for a stem grows with the number of its different words that have
+the stem, so a family of words is learned from few examples. A labelled document is measured
+without its own votes, so that the fit sees it as it will see a new one.
 """
 
 from __future__ import annotations
@@ -27,18 +28,17 @@ from tillstar.llm.arrays import (
     low_bytes,
     mix,
     octets,
-    sorted_distinct,
     sums_between,
 )
-from tillstar.llm.corpus import Columns, map_texts
+from tillstar.llm.corpus import Columns, broadcast, map_texts
 from tillstar.operators.staging import stage, stage_measured
 
 _TERM_BITS = 22
 _STEM_BYTES = (4, 6)
 # The odds that an unseen term is a marker, and by how much one raises the odds of its defect.
 _MARKER_ODDS, _MARKER_LIFT = 0.002, 8
-# A term's chance of being a marker is stored in one byte, of which this is certainty.
-_CERTAIN = 255
+# Smaller chances count as none, or the ordinary words of a long text would add up to a marker.
+_LEAST_CHANCE = 1 / 255
 _RIDGE = 0.3
 # Added to the length of a text, so that the shares of a very short one stay moderate.
 _SMOOTHING_BYTES, _SMOOTHING_WORDS = 60, 10
@@ -52,7 +52,7 @@ _BYTE_CLASSES = (
     "!?",
     "".join(sign for sign in string.punctuation if sign not in ".,!?"),
 )
-_STATES = _SOUND, _DEFECTIVE, _UNLABELLED = 0, 1, 2
+_SOUND, _DEFECTIVE, _UNLABELLED = 0, 1, 2
 
 
 class Evidence(NamedTuple):
@@ -63,6 +63,18 @@ class Evidence(NamedTuple):
     base_rates: dict[str, float]
 
 
+class _Markers(NamedTuple):
+    """One defect's log odds that a bucket is a marker, and what a vote of each state added."""
+
+    log_odds: np.ndarray
+    per_vote: np.ndarray
+
+    def chances(self, terms: np.ndarray, states: np.ndarray, votes: np.ndarray) -> np.ndarray:
+        """The chances of ``terms``, without the ``votes`` that texts in ``states`` gave them."""
+        chances = _logistic(self.log_odds[terms] - votes * self.per_vote[states])
+        return np.where(chances < _LEAST_CHANCE, 0, chances)
+
+
 def text_evidence(texts: DataFrame, labels: DataFrame, max_labels: int) -> Evidence:
     """Fit on at most ``max_labels`` labelled documents, chosen by a hash, and measure them all.
 
@@ -80,18 +92,18 @@ def text_evidence(texts: DataFrame, labels: DataFrame, max_labels: int) -> Evide
         .limit(max_labels)
     )
     sample = F.broadcast(stage(sample, "labels"))
-    markers = texts.sparkSession.sparkContext.broadcast(
-        _markers(texts.join(sample, "doc_id").select("text", "labels"), len(defects))
-    )
+    labelled = texts.join(sample, "doc_id").select("text", "labels")
+    markers = broadcast(texts.sparkSession, _markers(labelled, len(defects)))
 
     def measure(rows: pa.RecordBatch, chunk: Texts) -> Columns:
         words, states = Words.of(chunk, ALPHANUMERIC), _label_matrix(rows["labels"])
         hashes = words.hashes()
         features = _style(chunk, words, hashes)
-        for terms in _terms(words, hashes):
-            for table, state in zip(markers.value, states.T):
-                chances = table[terms, np.repeat(state, words.counts)]
-                hits = sums_between(chances, words.firsts) / _CERTAIN
+        terms, owners = _terms(words, hashes), np.repeat(np.arange(len(rows)), words.counts)
+        votes = _own_votes(terms, hashes, owners, (states != _UNLABELLED).any(axis=1))
+        for learned, state in zip(markers.value, states.T):
+            for chances in learned.chances(terms, state[owners], votes):
+                hits = sums_between(chances, words.firsts, float)
                 features += [np.sqrt(hits / (words.counts + _SMOOTHING_WORDS)), hits / (hits + 2)]
         values = pa.FixedSizeListArray.from_arrays(np.column_stack(features).ravel(), len(features))
         carried = {name: rows[name] for name in ("doc_id", "site", "labels")}
@@ -115,11 +127,28 @@ def _label_matrix(labels: pa.Array) -> np.ndarray:
     return labels.flatten().to_numpy().astype(np.uint8).reshape(len(labels), -1)
 
 
-def _terms(words: Words, hashes: np.ndarray) -> list[np.ndarray]:
-    """The bucket of each word, and those of its stems."""
-    heads = octets(words.texts.data)[words.spans.starts]
-    stems = (mix(low_bytes(heads, np.minimum(words.spans.lengths, size))) for size in _STEM_BYTES)
-    return [(values >> 64 - _TERM_BITS).view(np.int64) for values in (hashes, *stems)]
+def _terms(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """A row with the bucket of each word, and a row for each size of stem."""
+    heads, lengths = octets(words.texts.data)[words.spans.starts], words.spans.lengths
+    stems = (mix(low_bytes(heads, np.minimum(lengths, size)) << 8 | size) for size in _STEM_BYTES)
+    return (np.stack([hashes, *stems]) >> 64 - _TERM_BITS).view(np.int64)
+
+
+def _ballots(terms: np.ndarray, hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sorted pairs ``term << 32 | text``, and the vote of each. A repeated word counts once."""
+    _, distinct = np.unique(hashes + owners.view(np.uint64), return_index=True)
+    pairs, forms = np.unique(terms[:, distinct] << 32 | owners[distinct], return_counts=True)
+    return pairs, 1 + np.log(forms, dtype=np.float32)
+
+
+def _own_votes(
+    terms: np.ndarray, hashes: np.ndarray, owners: np.ndarray, has_voted: np.ndarray
+) -> np.ndarray:
+    """For each of ``terms``, the vote that its own text gave it."""
+    votes, voters = np.zeros(terms.shape, np.float32), np.flatnonzero(has_voted[owners])
+    pairs, given = _ballots(terms[:, voters], hashes[voters], owners[voters])
+    votes[:, voters] = given[np.searchsorted(pairs, terms[:, voters] << 32 | owners[voters])]
+    return votes
 
 
 def _style(texts: Texts, words: Words, hashes: np.ndarray) -> list[np.ndarray]:
@@ -141,35 +170,46 @@ def _style(texts: Texts, words: Words, hashes: np.ndarray) -> list[np.ndarray]:
     return [*byte_shares, *word_shares, word_length]
 
 
-def _markers(labelled: DataFrame, defects: int) -> list[np.ndarray]:
-    """Per defect, bucket and label state: the chance that it is a marker, seen from such a text."""
+def _markers(labelled: DataFrame, defects: int) -> list[_Markers]:
+    """Weigh each bucket's votes as a marker's and as any term's, for every defect."""
 
     def count(rows: pa.RecordBatch, chunk: Texts) -> Columns:
         words = Words.of(chunk, ALPHANUMERIC)
-        owners = np.tile(np.repeat(np.arange(len(rows)), words.counts), 1 + len(_STEM_BYTES))
-        held = sorted_distinct(np.concatenate(_terms(words, words.hashes())) << 32 | owners)
-        terms, states = held >> 32, _label_matrix(rows["labels"])[held.astype(np.int32)]
+        hashes, owners = words.hashes(), np.repeat(np.arange(len(rows)), words.counts)
+        pairs, votes = _ballots(_terms(words, hashes), hashes, owners)
+        terms, states = pairs >> 32, _label_matrix(rows["labels"])[pairs.astype(np.int32)]
         edges = np.flatnonzero(np.diff(terms, prepend=-1, append=-1))
+        sound, defective = (
+            np.add.reduceat((states == state) * votes[:, None], edges[:-1], dtype=float).ravel()
+            for state in (_SOUND, _DEFECTIVE)
+        )
         return {
             "term": np.repeat(terms[edges[:-1]], defects),
             "defect": np.tile(np.arange(defects), len(edges[:-1])),
-            "sound": np.add.reduceat(states == _SOUND, edges[:-1], dtype=int).ravel(),
-            "defective": np.add.reduceat(states == _DEFECTIVE, edges[:-1], dtype=int).ravel(),
+            "sound": sound,
+            "defective": defective,
         }
 
     counts = (
-        map_texts(labelled, count, "term int, defect int, sound long, defective long", 2 << 20)
+        map_texts(labelled, count, "term int, defect int, sound double, defective double", 2 << 20)
         .groupBy("defect", "term")
         .agg(F.sum("sound").alias("sound"), F.sum("defective").alias("defective"))
     )
     counts, shares = stage_measured(counts, "terms", *map(_defective_share, range(defects)))
-    share = F.lit(list(shares))[F.col("defect")]
-    chances = F.array(*(_marker_chance(state, share) for state in _STATES)).alias("chances")
-    found = counts.select("defect", "term", chances).where(F.array_max("chances") > 0).toArrow()
-    values = found["chances"].combine_chunks().flatten().to_numpy().reshape(-1, len(_STATES))
-    tables = np.zeros((defects, 1 << _TERM_BITS, len(_STATES)), np.uint8)
-    tables[found["defect"].to_numpy(), found["term"].to_numpy()] = values
-    return list(tables)
+    against = [log(1 + (_MARKER_LIFT - 1) * share) for share in shares]
+    log_odds = (
+        log(_MARKER_ODDS)
+        + F.col("defective") * log(_MARKER_LIFT)
+        - (F.col("sound") + F.col("defective")) * F.lit(against)[F.col("defect")]
+    )
+    found = counts.where("defective > 0").select("defect", "term", log_odds.cast("float")).toArrow()
+    defect, term, values = (column.to_numpy() for column in found.columns)
+    tables = np.full((defects, 1 << _TERM_BITS), -np.inf, np.float32)
+    tables[defect, term] = values
+    return [
+        _Markers(table, np.float32([-cost, log(_MARKER_LIFT) - cost, 0]))
+        for table, cost in zip(tables, against)
+    ]
 
 
 def _defective_share(defect: int) -> Column:
@@ -181,13 +221,8 @@ def _defective_share(defect: int) -> Column:
     return defective / (sound + defective)
 
 
-def _marker_chance(state: int, share: Column) -> Column:
-    """Weigh a term's votes, less that of a text in ``state``, as a marker's and as any term's."""
-    sound = F.col("sound") - int(state == _SOUND)
-    defective = F.col("defective") - int(state == _DEFECTIVE)
-    per_vote = F.log(1 + (_MARKER_LIFT - 1) * share)
-    log_odds = log(_MARKER_ODDS) + defective * log(_MARKER_LIFT) - (sound + defective) * per_vote
-    return F.floor(_CERTAIN / (1 + F.exp(-log_odds))).cast("short")
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
 def _classifiers(training: pa.Table, defects: Sequence[str]) -> tuple[dict, dict]:
@@ -217,7 +252,7 @@ def _fit_logistic(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         return np.sum(np.logaddexp(0, odds) - outcomes * odds) + _RIDGE / 2 * trial @ trial
 
     while True:
-        chances = 0.5 + 0.5 * np.tanh(design @ weights / 2)
+        chances = _logistic(design @ weights)
         curvature = design.T * (chances * (1 - chances)) @ design + _RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, design.T @ (outcomes - chances) - _RIDGE * weights)
         while loss(weights + step) > loss(weights):
