@@ -4,6 +4,9 @@ A turn with the role ``tool_call`` holds ``{"id", "name", "arguments", "depends_
 one with the role ``tool`` holds ``{"call_id", "content"}``. Any other turn is plain text. Logs of
 parallel agents are often out of order, so calls and results are joined by their identifier and
 put into an order in which everything follows what it needs. No step gathers a conversation.
+
+Linking and ordering work on an outline without the texts of turns and results. Those are never
+stored in between, and are shuffled once, to meet their positions.
 """
 
 from __future__ import annotations
@@ -38,30 +41,37 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     Repeated rows count once. Different rows of one turn are ordered by a hash of their content,
     and a null turn comes last. A null role or text is left out of the JSON, and a null
     ``conv_id`` is one conversation. Other columns are ignored, and no turns give no rows.
+    ``turns`` is read twice and must give the same rows both times.
     """
+    messages = _parsed(turns)
     with workspace(turns.sparkSession) as keep:
-        messages = stage(_parsed(turns), "messages")
+        outline = stage(messages.drop("turn", "text", "content").distinct(), "outline")
         is_linkable = F.col("call_id").isNotNull()
-        linkable = messages.where(is_linkable).withColumn("link", F.struct("conv_id", "call_id"))
+        linkable = outline.where(is_linkable).withColumn("link", F.struct("conv_id", "call_id"))
         schemas = tools.groupBy("name").agg(F.max("parameters").alias("parameters"))
         schemas = stage(schemas.withColumn("is_known", F.lit(True)), "tools")
         joined = join_spread(linkable, _links(linkable), "link", "place")
         joined = join_spread(joined, schemas, "name", "place", probe=linkable)
-        joined = joined.unionByName(messages.where(~is_linkable), allowMissingColumns=True)
+        joined = joined.unionByName(outline.where(~is_linkable), allowMissingColumns=True)
 
         is_call, is_result = (F.col("place") == F.col(name) for name in ("call", "result"))
         has_moved = (is_call | is_result) & F.col("call").isNotNull()
-        formatted = joined.select(
+        slotted = joined.select(
             "conv_id",
             F.when(has_moved, F.col("slot")).otherwise(_own_slot("place")).alias("slot"),
             F.when(has_moved, F.struct("call", F.col("role") == RESULT)).alias("within_slot"),
-            "turn",
-            "role",
-            "call_id",
+            "place",
             _problems().alias("problems"),
-            _canonical_json().alias("message"),
         )
-        return keep(_positioned(stage(formatted, "messages")))
+        placed = keep(_positioned(stage(slotted, "outline")))
+
+    key = F.struct("conv_id", "place").alias("key")
+    written = messages.select(key, "turn", "role", "call_id", _canonical_json().alias("message"))
+    return (
+        written.dropDuplicates(["key"])
+        .join(placed.select(key, "position", "problems"), "key")
+        .select("key.conv_id", "position", "turn", "role", "call_id", "problems", "message")
+    )
 
 
 def conversation_json(messages: DataFrame, *, messages_per_part: int = 256) -> DataFrame:
@@ -81,7 +91,7 @@ def conversation_json(messages: DataFrame, *, messages_per_part: int = 256) -> D
 
 
 def _parsed(turns: DataFrame) -> DataFrame:
-    """The distinct turns, each with a unique ``place`` in its conversation and its JSON fields."""
+    """The turns with their JSON fields and a ``place``, which only repeats of a turn share."""
     role, body = F.col("role"), F.col("body")
 
     def field(of_role: str, name: str, data_type: str) -> Column:
@@ -93,7 +103,6 @@ def _parsed(turns: DataFrame) -> DataFrame:
     needs = F.array_distinct(F.array_compact(field(CALL, "depends_on", "array<string>")))
     return (
         turns.select("conv_id", "turn", "role", "text")
-        .distinct()
         .withColumn("body", F.when(role.isin(CALL, RESULT), F.try_parse_json("text")))
         .withColumn("call_id", call_id)
         .select(
@@ -204,11 +213,11 @@ def _canonical_json() -> Column:
     )
 
 
-def _positioned(formatted: DataFrame) -> DataFrame:
+def _positioned(slotted: DataFrame) -> DataFrame:
     """Number all messages in sorted ranges, and count from the first of each conversation."""
-    numbered = number_in_order(formatted, ["conv_id", "slot", "within_slot"], "number").rows
+    numbered = number_in_order(slotted, ["conv_id", "slot", "within_slot"], "number").rows
     numbered = numbered.withColumn("conversation", F.struct("conv_id"))
     firsts = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
     return join_spread(numbered, stage(firsts, "firsts"), "conversation", "number").selectExpr(
-        "conv_id", "number - first AS position", "turn", "role", "call_id", "problems", "message"
+        "conv_id", "place", "number - first AS position", "problems"
     )
