@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.corpus import WORD, identified, workspace
 from tillstar.llm.expressions import indices, let
-from tillstar.operators.joins import join_lookup, join_spread
+from tillstar.operators.joins import join_spread
 from tillstar.operators.staging import restage, stage, stage_measured
 
 _BLOCKS_PER_STEP = 16
@@ -200,7 +200,8 @@ def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     the characters between them are aligned. That takes linear time in a line of any length.
     """
     pairs = pairs.groupBy("place", "earliest").agg(F.min("before").alias("before"))
-    both = join_lookup(pairs.join(lines, "place"), lines.toDF("earliest", "other"), "earliest")
+    pairs, others = stage(pairs, "pairs"), lines.toDF("earliest", "other")
+    both = join_spread(pairs.join(lines, "place"), others, "earliest", "place", probe=pairs)
     before = F.col("before")
     after = F.greatest(F.lit(0), F.least(F.length("line"), F.length("other")) - before - 1)
     middles = (F.substr(t, before + 1, F.length(t) - before - after) for t in ("line", "other"))
