@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import executed_plan, settings, tuples
 from tillstar.incremental.keyed import in_id_ranges, rows_with_ids
+from tillstar.operators.components import connected_components
 from tillstar.operators.dedupe import pre_dedupe_hot_keys
 from tillstar.operators.frames import small_table
 from tillstar.operators.joins import join_lookup, join_spread
@@ -137,6 +138,13 @@ def test_the_facts_of_a_hot_customer_are_named_by_many_tasks(spark, shop_warehou
     _assert_even(spark, lambda: mart.lines("full_name"))
 
 
+@pytest.mark.parametrize("hub", [0, ROWS - 3])
+def test_a_component_with_a_third_of_the_nodes_is_labelled_by_many_tasks(spark, hub):
+    edges = spark.range(0, ROWS, 3).selectExpr("id", f"{hub}L AS hub")
+    is_right = f"if(node % 3 = 0, component = 0 AND size = {ROWS // 3}, size = 1)"
+    _assert_even(spark, lambda: connected_components(spark.range(ROWS), edges).where(is_right))
+
+
 def test_spreading_cleaned_orders_keeps_their_customers(spark, shop_warehouse):
     cleaned = CleanedTables.open(spark, shop_warehouse)
     walk_in, name = cleaned.stored["customers"].select("customer_id", "name").first()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.text import name_key
 from tillstar.operators.components import connected_components
-from tillstar.operators.joins import join_lookup
+from tillstar.operators.joins import join_lookup, join_spread
 from tillstar.operators.similarity import one_edit_links
 from tillstar.operators.staging import stage
 from tillstar.plans.silver import CleanedTables
@@ -32,7 +32,7 @@ def customer_duplicate_clusters(spark: SparkSession, source: str) -> DataFrame:
     )
     named = accounts.where("text != ''")
     first_account = F.min("customer_id").alias("id")
-    same_name = join_lookup(named, named.groupBy("text").agg(first_account), "text")
+    same_name = join_spread(named, named.groupBy("text").agg(first_account), "text", "customer_id")
 
     signed_up = named.dropna(subset=_SAME_SIGN_UP)
     mixed = signed_up.groupBy(*_SAME_SIGN_UP).count().where("count > 1")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.accents import without_accents
 from tillstar.functions.text import name_key
 from tillstar.operators.concurrency import for_each
-from tillstar.operators.joins import join_lookup
+from tillstar.operators.joins import join_spread
 from tillstar.operators.similarity import within_one_edit
 from tillstar.operators.staging import stage
 from tillstar.plans.silver import CleanedTables, unmatched_orders
@@ -51,4 +51,5 @@ def fuzzy_customer_match(spark: SparkSession, source: str) -> DataFrame:
             F.min("distance").alias("distance"),
         )
     )
-    return join_lookup(orders, suggestions, "text").drop("text").fillna(0, ["candidates"])
+    suggested = join_spread(orders, suggestions, "text", "order_id")
+    return suggested.drop("text").fillna(0, ["candidates"])

@@ -2,7 +2,7 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 The number of links never grows and a chain of n nodes takes about log n passes. Each step is
-an aggregate and a join, so the neighbours of a hub are never gathered in one place.
+an aggregate and a join that spreads hot keys, so the neighbours of a hub never meet in one task.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import join_lookup
+from tillstar.operators.joins import join_spread
 from tillstar.operators.staging import restage, stage
 
 
@@ -26,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .join(joined, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    return join_lookup(labelled, sizes, "component").select(
+    return join_spread(labelled, sizes, "component", "node", probe=joined).select(
         "node", "component", F.coalesce("size", F.lit(1)).alias("size")
     )
 
@@ -40,7 +40,7 @@ def lowest_reachable(edges: DataFrame) -> DataFrame:
     )
     links = stage(links.distinct(), "links")
     while not _are_stars(links):
-        links = restage(links, _small_star(_large_star(links)), "links")
+        links = restage(links, _small_star(_large_star(links), links), "links")
     return links.toDF("node", "component")
 
 
@@ -50,15 +50,18 @@ def _lowest_neighbours(links: DataFrame, as_column: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours on to its lowest one."""
-    return join_lookup(links, _lowest_neighbours(links, "low"), "low").select(
+    return join_spread(links, _lowest_neighbours(links, "low"), "low", "high").select(
         "high", F.coalesce("lowest", "low").alias("low")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Every node ties itself and its lower neighbours to the lowest of them."""
+def _small_star(links: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every node ties itself and its lower neighbours to the lowest of them.
+
+    The ``stored`` links have the same higher ends, so hubs are looked for there.
+    """
     return (
-        join_lookup(links, _lowest_neighbours(links, "high"), "high")
+        join_spread(links, _lowest_neighbours(links, "high"), "high", "low", probe=stored)
         .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
         .distinct()
     )
