@@ -14,7 +14,7 @@ from tests.llm.made_up_corpus import by_id, prose
 from tillstar.llm import queries
 from tillstar.llm.html_article import article_blocks
 from tillstar.llm.html_blocks import Page
-from tillstar.llm.html_text import extract_main_text, repeated_windows
+from tillstar.llm.html_text import extract_main_text, in_shards, repeated_windows
 from tillstar.llm.urls import host_of, section_of
 from tillstar.operators.frames import small_table
 
@@ -125,11 +125,44 @@ def test_counts_are_those_of_the_whole_host_however_it_is_sharded(spark):
 
     pages = [(n, "big.test", notices(n) + f"<p>{prose(20, 100 + n)}") for n in range(300)]
     rows = small_table(spark, pages, "page_id long, host string, text string")
-    whole = sorted(repeated_windows(rows, 8, 0.2, shard_bytes=1 << 22).collect())
-    sharded = sorted(repeated_windows(rows, 8, 0.2, shard_bytes=1).collect())
-    assert whole == sharded
-    assert {row.pages for row in whole} >= {300, 150, 100, 75, 60}
-    assert min(row.pages for row in whole) == 60
+
+    def counts(shard_bytes: int) -> set[tuple[int, int]]:
+        found = repeated_windows(in_shards(rows, shard_bytes)[0], 8, 2).collect()
+        return {pair for row in found for pair in zip(row.windows, row.pages)}
+
+    whole = counts(1 << 22)
+    assert whole == counts(1)
+    assert {pages for _, pages in whole} >= {300, 150, 100, 75, 60, 50, 43, 38}
+    assert min(pages for _, pages in whole) == 2
+
+
+def portal() -> list[tuple]:
+    """One host with eight unmarked templates, each on less than a fifth of its pages."""
+    rows = site("flat", 6, 900)
+    for index, pages in enumerate((2, 6, 30, 30, 30, 30, 30)):
+        for number, url, html, text in site("nameless", pages, 100 * index):
+            html = html.replace('class="', f'class="{"x" * index}')
+            html = html.replace(prose(120, 10**6), prose(120, 10**6 + 1 + index))
+            rows.append((number, url, html, text))
+    return [(number, f"https://portal.test/{number}", *rest) for number, _, *rest in rows]
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 22, 1 << 13])
+def test_every_template_of_a_large_host_is_learned(spark, shard_bytes):
+    rows = portal()
+    assert texts(spark, rows, shard_bytes=shard_bytes) == {row[0]: row[3] for row in rows}
+
+
+def test_reprints_and_shared_paragraphs_stay_on_a_large_host(spark):
+    rows, shared = portal(), prose(30, 10**7)
+    number, url, html, text = rows[-1]
+    other_comments = html.replace(prose(30, 10 * number + 9), prose(30, 10**8))
+    rows += [(1000, url, other_comments, text), (1001, *rows[-2][1:])]
+    for at in range(20, 25):
+        number, url, html, text = rows[at]
+        last = text.rpartition("\n")[2]
+        rows[at] = (number, url, html.replace(last, f"{last}<p>{shared}"), f"{text}\n\n{shared}")
+    assert texts(spark, rows) == {row[0]: row[3] for row in rows}
 
 
 def test_odd_pages(spark):

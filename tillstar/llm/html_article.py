@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate, groupby
 
 from tillstar.llm.html_blocks import HEADINGS, Block, Element, Page
@@ -15,27 +15,46 @@ _SIBLING_WEIGHT = 0.25
 _LEAST_ARTICLE_SHARE = 0.15
 # Fewer pages may share a paragraph by chance, which is too little to overrule an <article>.
 _PAGES_TO_OVERRULE_MARKUP = 8
+_EVERYWHERE_SHARE = 0.9
+_EVERYWHERE_PAGES = 3
+
+
+def nearly_all(pages: int) -> float:
+    """On how many of so many pages a block must be to count as being everywhere."""
+    return max(_EVERYWHERE_PAGES, _EVERYWHERE_SHARE * pages)
 
 
 def article_blocks(
-    page: Page, repeated: Sequence[bool], everywhere: Sequence[bool], host_pages: int
+    page: Page,
+    repeated: Sequence[int],
+    everywhere: Sequence[bool],
+    host_pages: int,
+    holder_pages: Mapping[int, int] | None = None,
 ) -> list[Block]:
     """The blocks of the article, given which ones the host has ``repeated`` or has ``everywhere``.
 
+    ``repeated`` has the number of pages that share a block, or 0. ``holder_pages`` has, by path,
+    the number of pages with text in such an element, which tells how many use a template.
+
     Blocks that the markup declares to be furniture go first. The article is then the part with
-    the most unique text. Within it repeated blocks go, unless they are marked up as its running
-    text is; those go only if they are on nearly every page and something else remains.
+    the most unique text, where the copies of an article share the weight of its text. Within it
+    repeated blocks go, unless they are marked up as its running text is; those go only if they are
+    on nearly every page of the host or of the template, and something else remains.
     """
-    blocks = page.blocks
-    is_doubtful = [is_repeated or block.is_link for is_repeated, block in zip(repeated, blocks)]
-    weights = {
-        i: len(blocks[i].text) * (_REPEATED_WEIGHT if is_doubtful[i] else 1)
-        for i in _undeclared(page)
-    }
-    if not weights:
+    blocks, undeclared = page.blocks, _undeclared(page)
+    if not undeclared:
         return []
-    titles = [i for i in weights if blocks[i].element.tag == "h1" and not everywhere[i]]
-    headline = min(titles, key=lambda i: (is_doubtful[i], i), default=None)
+    is_doubtful = [count > 0 or block.is_link for count, block in zip(repeated, blocks)]
+    titles = [i for i in undeclared if blocks[i].element.tag == "h1" and not everywhere[i]]
+    headline = min(titles, key=lambda i: (is_doubtful[i], repeated[i], i), default=None)
+    copies = 0 if headline is None else repeated[headline]
+
+    def weight(i: int) -> float:
+        if 0 < repeated[i] <= copies and not blocks[i].is_link:
+            return max(_REPEATED_WEIGHT, 1 / repeated[i])
+        return _REPEATED_WEIGHT if is_doubtful[i] else 1
+
+    weights = {i: len(blocks[i].text) * weight(i) for i in undeclared}
     scope = _scope(page, weights, titles, headline)
     is_marked = scope.kind == "article"
     inside = [i for i in weights if scope.first <= i < scope.beyond]
@@ -47,6 +66,10 @@ def article_blocks(
     left = [i for i in inside if not is_doubtful[i] or _is_running(blocks[i], model, is_marked)]
     if not is_marked or host_pages >= _PAGES_TO_OVERRULE_MARKUP:
         left = [i for i in left if not everywhere[i]] or left
+    template_pages = (holder_pages or {}).get(model.holder.path) or host_pages
+    if not is_marked or template_pages >= _PAGES_TO_OVERRULE_MARKUP:
+        fixed_from = max(nearly_all(template_pages), copies + 1)
+        left = [i for i in left if repeated[i] < fixed_from] or left
     return [blocks[i] for i in left]
 
 

@@ -5,19 +5,20 @@ then its words. In the suffix array of that stream, a long substring that many p
 as a run of neighbours from distinct pages. Blocks that such substrings cover are boilerplate, and
 the article is looked for among the unique runs that remain.
 
-A host too large for one task is dealt into shards. What is on a given share of all its pages is
-on that share of some shard's pages, so the shards nominate and nothing is missed. Substrings that
-not every shard has nominated are then counted on all pages, which makes the counts exact.
+A host too large for one task is dealt into shards. Their counts are summed by host and substring,
+so a repeat is found even if no shard has it twice. Each shard gets back the sums of its own
+substrings only, so no task holds all that a host repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import (
@@ -27,25 +28,25 @@ from tillstar.llm.arrays import (
     hash_windows,
     offsets_of,
     sorted_distinct,
-    sums_between,
 )
-from tillstar.llm.corpus import Columns, identified, map_texts, workspace
-from tillstar.llm.html_article import article_blocks
+from tillstar.llm.corpus import arrow_schema, identified, workspace
+from tillstar.llm.html_article import article_blocks, nearly_all
 from tillstar.llm.html_blocks import Page
 from tillstar.llm.suffix_array import suffix_array
 from tillstar.llm.urls import host_of
+from tillstar.operators.frames import union_all
 from tillstar.operators.joins import join_spread
-from tillstar.operators.staging import stage, stage_measured
+from tillstar.operators.staging import stage_measured
 
 _COVERED_SHARE = 0.8
-_EVERYWHERE_SHARE = 0.9
-_EVERYWHERE_PAGES = 3
-_LEAST_PAGES_PER_SHARD = 32
-_NOMINATIONS = "host string, host_pages long, searched long, window long, pages long"
+_NO_HOST = ""
+_WAVES = 4
+_COUNTS = "windows array<long>, pages array<long>"
+_ARTICLES = "page_id long, url string, text string, n_blocks long, n_repeated_blocks long"
 
 
 def extract_main_text(
-    pages: DataFrame, *, window: int = 8, min_share: float = 0.2, shard_bytes: int = 4 << 20
+    pages: DataFrame, *, window: int = 8, min_pages: int = 2, shard_bytes: int = 4 << 20
 ) -> DataFrame:
     """``page_id``, ``url``, the article's ``text``, ``n_blocks`` and ``n_repeated_blocks``.
 
@@ -61,115 +62,143 @@ def extract_main_text(
     rows = identified(pages.select("page_id", "url", "html"), "page_id", "html").select(
         "page_id",
         "url",
-        host_of(F.col("url")).alias("host"),
+        F.coalesce(host_of(F.col("url")), F.lit(_NO_HOST)).alias("host"),
         F.coalesce("html", F.lit("")).alias("text"),
     )
-    nearly_all = F.greatest(F.lit(_EVERYWHERE_PAGES), _EVERYWHERE_SHARE * F.col("host_pages"))
+    rows, waves = in_shards(rows, shard_bytes)
     with workspace(pages.sparkSession) as keep:
-        templates = repeated_windows(rows, window, min_share, shard_bytes).groupBy("host")
-        templates = keep(
-            templates.agg(
-                F.max("host_pages").alias("host_pages"),
-                _listed(F.col("window")).alias("repeated"),
-                _listed(F.when(F.col("pages") >= nearly_all, F.col("window"))).alias("everywhere"),
-            )
-        )
-
-    def extract(chunk: pa.RecordBatch, texts: Texts) -> Columns:
-        parsed = list(_parsed(texts))
-        stream, found = _Stream.of(parsed, window), []
-        for number, page in enumerate(parsed):
-            repeated, everywhere = (
-                stream.covered_blocks(number, chunk[name][number].values)
-                for name in ("repeated", "everywhere")
-            )
-            host_pages = chunk["host_pages"][number].as_py() or 0
-            article = article_blocks(page, repeated, everywhere, host_pages)
+        repeats = union_all([keep(repeated_windows(wave, window, min_pages)) for wave in waves])
+    schema = arrow_schema(_ARTICLES)
+
+    def extract(shard: pa.Table, its_repeats: pa.Table) -> pa.Table:
+        parsed, found = list(_parsed(shard)), []
+        stream, counts = _Stream.of(parsed, window), _Counts.of(its_repeats)
+        host_pages = shard["host_pages"][0].as_py()
+        holder_pages = dict(zip(stream.holders.tolist(), counts.pages_of(stream.holders).tolist()))
+        for page, repeated in zip(parsed, stream.block_pages(counts)):
+            everywhere = [count >= nearly_all(host_pages) for count in repeated]
+            article = article_blocks(page, repeated, everywhere, host_pages, holder_pages)
             text = "\n\n".join(block.text for block in article)
-            found.append((text, len(page.blocks), sum(repeated)))
+            found.append((text, len(page.blocks), sum(map(bool, repeated))))
         counted = dict(zip(("text", "n_blocks", "n_repeated_blocks"), zip(*found)))
-        return {"page_id": chunk["page_id"], "url": chunk["url"], **counted}
+        columns = {"page_id": shard["page_id"], "url": shard["url"], **counted}
+        return pa.table(columns, schema=schema)
 
-    columns = "page_id long, url string, text string, n_blocks long, n_repeated_blocks long"
-    return map_texts(join_spread(rows, templates, "host", "page_id"), extract, columns)
+    both = rows.groupBy("host", "shard").cogroup(repeats.groupBy("host", "shard"))
+    return both.applyInArrow(extract, _ARTICLES)
 
 
-def repeated_windows(rows: DataFrame, window: int, min_share: float, shard_bytes: int) -> DataFrame:
-    """The ``window`` tokens that are on at least two ``pages`` and ``min_share`` of their host's.
+def in_shards(rows: DataFrame, shard_bytes: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The rows with ``host_pages``, ``shards`` and their ``shard``, and the same in waves.
 
-    ``rows`` has ``page_id``, ``host`` and the HTML as ``text``. A window is given by its hash.
-    ``shard_bytes`` sets a task's memory and never changes the result.
+    ``rows`` has ``page_id``, ``host`` and the HTML as ``text``. A shard bounds a task's memory.
+    A wave is one very large host or a part of the others, and counting one at a time saves disk.
+    Neither changes the result.
     """
-    rows = rows.where("host IS NOT NULL").select("page_id", "host", "text")
-    by_size = F.ceil(F.sum(F.octet_length("text")) / shard_bytes)
-    shards = F.greatest(F.lit(1), F.least(by_size, F.floor(F.count("*") / _LEAST_PAGES_PER_SHARD)))
-    hosts = rows.groupBy("host").agg(F.count("*").alias("host_pages"), shards.alias("shards"))
-
-    def nominate(key: tuple, shard: pa.Table) -> pa.Table:
-        host, host_pages, _ = key
-        least = max(min_share * len(shard), 2 if len(shard) == host_pages.as_py() else 1)
-        stream = _Stream.of(_parsed(Texts.of(shard["text"].combine_chunks())), window)
-        windows, pages = stream.shared_windows(least)
-        constants = {"host": host, "host_pages": host_pages, "searched": len(shard)}
-        repeated = {name: pa.repeat(value, len(pages)) for name, value in constants.items()}
-        return pa.table({**repeated, "window": windows, "pages": pages})
-
-    nominated = (
-        join_spread(rows, stage(hosts.where("host_pages > 1"), "hosts"), "host", "page_id", "inner")
-        .groupBy("host", "host_pages", F.pmod(F.xxhash64("page_id"), "shards").alias("shard"))
-        .applyInArrow(nominate, _NOMINATIONS)
-        .groupBy("host", "host_pages", "window")
-        .agg(F.sum("pages").alias("pages"), F.sum("searched").alias("searched"))
+    hosts = rows.groupBy("host").agg(
+        F.count("*").alias("host_pages"), F.sum(F.octet_length("text") + 1).alias("bytes")
     )
-    is_open = F.col("searched") < F.col("host_pages")
-    nominated, (open_count,) = stage_measured(nominated, "windows", F.count_if(is_open))
-    counted = nominated.where(~is_open).drop("searched")
-    if open_count:
-        counted = counted.unionByName(_counted_on_all_pages(rows, nominated.where(is_open), window))
-    return counted.where(F.col("pages") >= F.greatest(F.lit(2), min_share * F.col("host_pages")))
-
-
-def _counted_on_all_pages(rows: DataFrame, nominated: DataFrame, window: int) -> DataFrame:
-    wanted = nominated.groupBy("host", "host_pages").agg(_listed(F.col("window")).alias("wanted"))
-
-    def find(chunk: pa.RecordBatch, texts: Texts) -> Columns:
-        stream = _Stream.of(_parsed(texts), window)
-        found = [
-            sorted_distinct(stream.windows[stream.starts_of(number, windows.values)])
-            for number, windows in enumerate(chunk["wanted"])
-        ]
-        return {"host": chunk["host"], "host_pages": chunk["host_pages"], "found": found}
-
-    with_wanted = join_spread(rows, stage(wanted, "windows"), "host", "page_id", "inner")
+    hosts, (total,) = stage_measured(hosts, "hosts", F.sum("bytes"))
+    large = [row.host for row in hosts.where(F.col("bytes") * _WAVES > (total or 0)).collect()]
+    shards = F.least("host_pages", F.ceil(F.col("bytes") / shard_bytes)).alias("shards")
+    rows = join_spread(rows, hosts.select("host", "host_pages", shards), "host", "page_id", "inner")
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("page_id"), "shards"))
+
+    others = rows.where(~F.col("host").isin(large))
+    waves = [rows.where(F.col("host") == host) for host in large]
+    waves += [others.where(F.pmod(F.xxhash64("host"), _WAVES) == wave) for wave in range(_WAVES)]
+    return rows, waves
+
+
+def repeated_windows(rows: DataFrame, window: int, min_pages: int) -> DataFrame:
+    """Per ``host`` and ``shard``: its ``windows`` that ``min_pages`` or more of the host's hold.
+
+    ``rows`` are whole hosts from :func:`in_shards`. A window of ``window`` tokens is given by its
+    hash, and ``pages`` has its count on the whole host. The paths of the elements that hold text
+    are counted along with the windows. The lists of a shard may take several rows.
+    """
+
+    def count(key: tuple, shard: pa.Table) -> pa.Table:
+        host, number, shards = key
+        stream = _Stream.of(_parsed(shard), window)
+        holders = np.unique(stream.holders, return_counts=True)
+        counts = _Counts(*map(np.concatenate, zip(stream.window_pages(), holders)))
+        if shards.as_py() == 1:
+            counts = counts.take(counts.pages >= min_pages)
+        return counts.listed_by("bucket", counts.windows % shards.as_py(), host=host, shard=number)
+
+    def add_up(key: tuple, bucket: pa.Table) -> pa.Table:
+        counts = _Counts.of(bucket)
+        _, same = np.unique(counts.windows, return_inverse=True)
+        sums = _Counts(counts.windows, np.bincount(same, counts.pages).astype(np.int64)[same])
+        lengths = bucket["windows"].combine_chunks().value_lengths().to_numpy()
+        shards = np.repeat(bucket["shard"].to_numpy(), lengths)
+        is_repeated = sums.pages >= min_pages
+        return sums.take(is_repeated).listed_by("shard", shards[is_repeated], host=key[0])
+
     return (
-        map_texts(with_wanted, find, "host string, host_pages long, found array<long>")
-        .select("host", "host_pages", F.explode("found").alias("window"))
-        .groupBy("host", "host_pages", "window")
-        .agg(F.count("*").alias("pages"))
+        rows.where((F.col("host") != _NO_HOST) & (F.col("host_pages") >= min_pages))
+        .select("host", "shard", "shards", "text")
+        .groupBy("host", "shard", "shards")
+        .applyInArrow(count, f"host string, shard long, bucket long, {_COUNTS}")
+        .groupBy("host", "bucket")
+        .applyInArrow(add_up, f"host string, shard long, {_COUNTS}")
     )
 
 
-def _listed(window: Column) -> Column:
-    return F.sort_array(F.collect_list(window))
+def _parsed(shard: pa.Table) -> Iterable[Page]:
+    texts = shard["text"].cast(pa.large_binary()).to_pylist()
+    return (Page(html.decode(errors="replace")) for html in texts)
+
 
+class _Counts(NamedTuple):
+    """Hashes of windows, and the number of pages that hold each."""
 
-def _parsed(texts: Texts) -> Iterable[Page]:
-    return (Page(html.decode(errors="replace")) for html in texts.to_arrow().to_pylist())
+    windows: np.ndarray
+    pages: np.ndarray
+
+    @classmethod
+    def of(cls, lists: pa.Table) -> _Counts:
+        """The counts in rows that :meth:`listed_by` made."""
+        return cls(*(lists[name].combine_chunks().flatten().to_numpy() for name in cls._fields))
+
+    def take(self, chosen: np.ndarray) -> _Counts:
+        return _Counts(self.windows[chosen], self.pages[chosen])
+
+    def listed_by(self, name: str, keys: np.ndarray, **constants: pa.Scalar) -> pa.Table:
+        """A row of lists per distinct key, which is cheaper to shuffle than a row per window."""
+        distinct, sizes = np.unique(keys, return_counts=True)
+        offsets = offsets_of(sizes).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, own) for own in self.take(np.argsort(keys)))
+        columns = {label: pa.repeat(value, len(distinct)) for label, value in constants.items()}
+        return pa.table({**columns, name: distinct, **dict(zip(self._fields, lists))})
+
+    def pages_of(self, wanted: np.ndarray) -> np.ndarray:
+        """The count of each wanted window, or 0 if it has none."""
+        if not self.windows.size:
+            return np.zeros(len(wanted), np.int64)
+        windows, pages = self.take(np.argsort(self.windows))
+        places = np.minimum(windows.searchsorted(wanted), len(windows) - 1)
+        return np.where(windows[places] == wanted, pages[places], 0)
 
 
 class _Stream(NamedTuple):
-    """The tokens of some pages, end to end, and the hash of the window that starts at each."""
+    """The tokens of some pages, end to end, and the hash of the window that starts at each.
+
+    ``holders`` has the path of every element that holds text, once per page.
+    """
 
     window: int
     tokens: np.ndarray
     windows: np.ndarray
     page_offsets: np.ndarray
     block_sizes: list[list[int]]
+    holders: np.ndarray
 
     @classmethod
     def of(cls, pages: Iterable[Page], window: int) -> _Stream:
         """A short block repeats its mark until it fills a window, so it can be found alone."""
-        streams, block_sizes = [], []
+        streams, block_sizes, holders = [], [], []
         for page in pages:
             counts = [block.text.count(" ") + 1 for block in page.blocks]
             block_sizes.append([max(count + 1, window) for count in counts])
@@ -178,13 +207,14 @@ class _Stream(NamedTuple):
                 for block, count, size in zip(page.blocks, counts, block_sizes[-1])
             )
             streams.append(" ".join(marked))
+            holders += {block.element.holder.path for block in page.blocks}
         words = Words.of(Texts.of(pa.array(streams, pa.large_string())), SPACE_SEPARATED)
         tokens = words.hashes()
         windows = hash_windows(tokens, window).view(np.int64)
-        return cls(window, tokens, windows, words.firsts, block_sizes)
+        return cls(window, tokens, windows, words.firsts, block_sizes, np.array(holders, np.int64))
 
-    def shared_windows(self, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """The windows that ``least`` or more distinct pages hold, and the number of those pages."""
+    def window_pages(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct windows, and the number of distinct pages that hold each."""
         _, symbols = np.unique(self.tokens, return_inverse=True)
         pages = np.repeat(np.arange(len(self.block_sizes)), np.diff(self.page_offsets))
         order = suffix_array(symbols, self.window)[1:]
@@ -196,20 +226,20 @@ class _Stream(NamedTuple):
         opens_run = np.ones(len(order), bool)
         opens_run[same] = False
         runs = sorted_distinct(np.cumsum(opens_run) - 1 << 32 | pages[order]) >> 32
-        counts = np.bincount(runs)
-        return self.windows[order[opens_run][counts >= least]], counts[counts >= least]
-
-    def starts_of(self, page: int, wanted: pa.Array) -> np.ndarray:
-        """Where one of the sorted, non-empty ``wanted`` windows starts within a page."""
-        first, beyond = self.page_offsets[page : page + 2]
-        own, wanted = self.windows[first : max(first, beyond - self.window + 1)], wanted.to_numpy()
-        return first + np.flatnonzero(wanted.take(wanted.searchsorted(own), mode="clip") == own)
-
-    def covered_blocks(self, page: int, wanted: pa.Array | None) -> list[bool]:
-        """Per block of a page, whether ``wanted`` windows cover nearly all of its tokens."""
-        sizes = self.block_sizes[page]
-        if not wanted or not (starts := self.starts_of(page, wanted)).size:
-            return [False] * len(sizes)
-        covered = np.zeros(sum(sizes), bool)
-        covered[starts[:, None] - self.page_offsets[page] + np.arange(self.window)] = True
-        return (sums_between(covered, offsets_of(sizes)) / sizes >= _COVERED_SHARE).tolist()
+        return self.windows[order[opens_run]], np.bincount(runs)
+
+    def block_pages(self, counts: _Counts) -> list[list[int]]:
+        """Per page and block, the highest count reached by windows that cover nearly all of it."""
+        ends = np.repeat(self.page_offsets[1:], np.diff(self.page_offsets))
+        pages = counts.pages_of(self.windows)
+        starts = np.flatnonzero(pages)
+        starts = starts[starts + self.window <= ends[starts]]
+        covering = np.zeros(len(self.tokens), np.int64)
+        for step in range(self.window):
+            covering[starts + step] = np.maximum(covering[starts + step], pages[starts])
+
+        sizes = np.fromiter(chain.from_iterable(self.block_sizes), np.int64)
+        falling = covering[np.lexsort((-covering, np.repeat(np.arange(len(sizes)), sizes)))]
+        needed = np.ceil(_COVERED_SHARE * sizes).astype(np.int64)
+        reached = iter(falling[offsets_of(sizes)[:-1] + needed - 1].tolist())
+        return [[next(reached) for _ in own] for own in self.block_sizes]
