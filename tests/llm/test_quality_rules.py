@@ -63,3 +63,21 @@ def test_limits_follow_the_source_and_small_groups_borrow_them(spark):
     verdicts = by_id(apply_quality_rules(small_table(spark, rows, COLUMNS)))
     rejected = {doc_id: row.failed_rules for doc_id, row in verdicts.items() if not row.kept}
     assert rejected == dict.fromkeys((300, 301, 303), ["symbols"])
+
+
+def test_repetition_limits_follow_the_tail_of_the_source(spark):
+    # The repetitive texts are made up for the test.
+    def echoing(words: int, seed: int) -> str:
+        return f"{prose(200 - words, seed)} {prose(words, seed)}"
+
+    def with_refrain(seed: int) -> str:
+        return "".join(f"{prose(20, 10 * seed + verse)}\nrefrain\n" for verse in range(10))
+
+    rows = [(n, prose(200, n), "en", "news" if n < 100 else "songs") for n in range(180)]
+    rows += [(n, echoing(20, n), "en", "songs") for n in range(180, 190)]
+    rows += [(n, with_refrain(n), "en", "songs") for n in range(190, 200)]
+    rows += [(300, echoing(47, 1), "en", "news"), (301, echoing(47, 2), "en", "songs")]
+    rows += [(302, with_refrain(3), "en", "news"), (303, echoing(3, 4), "en", "news")]
+    verdicts = by_id(apply_quality_rules(small_table(spark, rows, COLUMNS)))
+    rejected = {doc_id: row.failed_rules for doc_id, row in verdicts.items() if not row.kept}
+    assert rejected == {300: ["repeated_words"], 302: ["repeated_lines"]}

@@ -20,24 +20,29 @@ from tillstar.operators.staging import scratch_scope, stage
 
 SYMBOL = "[#*$%&|<>]"
 _SKETCH_ACCURACY = 10_000
+# The quartiles, and a tail quantile that a few outliers cannot move.
+_QUANTILES = [0.25, 0.75, 0.95]
 
 
 class Rule(NamedTuple):
     """A measure, as SQL over the counts, and which of its sides are fenced.
 
     ``least_spread`` stands in for the distance of the quartiles where most documents agree.
+    A measure of rare events is 0 at both quartiles and has a ``step`` instead, the SQL for what one
+    event adds. Its spread runs up to the group's tail quantile, and is at least that step.
     """
 
     measure: str
-    least_spread: float
+    least_spread: float = 0.0
     two_sided: bool = False
+    step: str | None = None
 
 
 RULES = {
     "word_length": Rule("ln(word_chars / n_words)", 0.1, two_sided=True),
     "symbols": Rule("n_symbols / n_words", 0.02),
-    "repeated_lines": Rule("n_dup_lines / n_lines", 0.2),
-    "repeated_words": Rule("n_repeat_words / n_words", 0.12),
+    "repeated_lines": Rule("n_dup_lines / n_lines", step="1 / n_lines"),
+    "repeated_words": Rule("n_repeat_words / n_words", step="6 / n_words"),
 }
 
 
@@ -54,10 +59,10 @@ def apply_quality_rules(
 
     ``base_failed`` marks texts with fewer than ``min_words`` words or with more than
     ``max_repeat_percent`` of them in repeated windows. They are never kept and do not shape the
-    limits. The others must lie within ``fence`` quartile distances of the quartiles of their
-    ``lang`` and ``source``; a value on the fence passes. A group with fewer than ``min_group``
-    such documents takes the quartiles of its language, and a language that small takes those of
-    the corpus.
+    limits. The others must lie within ``fence`` spreads (see :class:`Rule`) of the quartiles of
+    their ``lang`` and ``source``; a value on the fence passes. A group with fewer than
+    ``min_group`` such documents takes the quantiles of its language, and a language that small
+    takes those of the corpus.
 
     A null text has no words. A null language or source is a group like any other. Rows count as
     ``corpus.identified`` says, other columns are ignored, and no documents give no rows.
@@ -128,9 +133,9 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
 
 def _quartiles_by_group(measured: DataFrame, names: list[str], min_group: int) -> DataFrame:
-    """Each group's ``quartiles``, from the narrowest level that has enough documents."""
+    """Each group's ``quartiles`` and tail, from the narrowest level with enough documents."""
     sketches = (
-        F.percentile_approx(F.col("measures")[name], [0.25, 0.75], _SKETCH_ACCURACY).alias(name)
+        F.percentile_approx(F.col("measures")[name], _QUANTILES, _SKETCH_ACCURACY).alias(name)
         for name in names
     )
     quartiles = F.struct(*sketches)
@@ -146,6 +151,10 @@ def _quartiles_by_group(measured: DataFrame, names: list[str], min_group: int) -
 
 
 def _is_outside(name: str, rule: Rule, fence: float) -> Column:
-    value, low, high = F.col("measures")[name], *(F.col("quartiles")[name][i] for i in (0, 1))
-    reach = fence * F.greatest(high - low, F.lit(rule.least_spread))
+    value = F.col("measures")[name]
+    low, high, tail = (F.col("quartiles")[name][i] for i in range(len(_QUANTILES)))
+    spreads = [high - low, F.lit(rule.least_spread)]
+    if rule.step:
+        spreads += [tail - low, F.when(value.isNotNull(), F.expr(rule.step))]
+    reach = fence * F.greatest(*spreads)
     return (value > high + reach) | (F.lit(rule.two_sided) & (value < low - reach))
