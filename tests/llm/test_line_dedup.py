@@ -18,14 +18,24 @@ def within_one_edit(a: str, b: str) -> bool:
     return a[at + 1 :] == b[at + 1 :] or a[at:] == b[at + 1 :] or a[at + 1 :] == b[at:]
 
 
-def expected_texts(texts, is_repeat=within_one_edit) -> dict[int, tuple]:
+def distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, own in enumerate(a, 1):
+        above, row = row, [i]
+        for j, other in enumerate(b):
+            row.append(min(above[j] + (own != other), above[j + 1] + 1, row[j] + 1))
+    return row[-1]
+
+
+def expected_texts(texts, is_repeat=within_one_edit, edits=1) -> dict[int, tuple]:
     seen, result = {}, {}
     for doc_id in sorted(texts):
         kept, counted, removed = [], 0, 0
         for line in (texts[doc_id] or "").split("\n"):
             goes = False
             if line.strip(" \t\v\f\r"):
-                rivals = (other for more in (-1, 0, 1) for other in seen.get(len(line) + more, ()))
+                lengths = range(len(line) - edits, len(line) + edits + 1)
+                rivals = (other for length in lengths for other in seen.get(length, ()))
                 goes = any(is_repeat(line, other) for other in rivals)
                 seen.setdefault(len(line), set()).add(line)
                 counted, removed = counted + 1, removed + goes
@@ -68,4 +78,23 @@ def test_without_edits_only_equal_lines_go(odd):
     result = remove_repeated_lines(odd, max_edits=0)
     assert outcomes(result) == expected_texts(ODD_TEXTS, str.__eq__)
     with pytest.raises(ValueError):
-        remove_repeated_lines(odd, max_edits=2)
+        remove_repeated_lines(odd, max_edits=-1)
+
+
+@pytest.mark.parametrize("edits", [2, 3])
+def test_larger_bounds_lose_no_pair(spark, edits):
+    # Made-up lines, and copies of them that are corrupted for the test.
+    rng, lines = random.Random(edits), [" ", ""]
+    for length in (*range(1, 14), 23, 41) * 4:
+        line = "".join(rng.choices("abcdefñ😀", k=length))
+        lines.append(line)
+        for changes in (edits, edits, edits + 1):
+            for _ in range(changes):
+                at = rng.randint(0, len(line))
+                cut, added = rng.choice([(0, "é"), (1, "z"), (1, "")])
+                line = line[:at] + added + line[at + cut :]
+            lines.append(line)
+    rng.shuffle(lines)
+    texts = {number: "\n".join(lines[number::9]) for number in range(9)} | {9: None}
+    expected = expected_texts(texts, lambda a, b: distance(a, b) <= edits, edits)
+    assert outcomes(remove_repeated_lines(documents(spark, texts), max_edits=edits)) == expected

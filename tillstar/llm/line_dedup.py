@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line of the corpus exactly or with one edit.
+"""Remove lines that repeat an earlier line of the corpus exactly or with a few edits.
 
 Two lines are at most one edit apart exactly if they agree around one position, where each has a
 character deleted or nothing. Those deletion variants are hashed and joined. All lines of one
@@ -8,6 +8,9 @@ A line has two variants per character, and nearly none of them has a partner. De
 block tells where a partner is impossible: lines that agree around a position also agree around
 the block that holds it. So halves are deleted first, then ever smaller blocks of those halves
 that found a partner, and single characters last. No pair is lost on the way.
+
+Under a larger bound a line has too many variants. It is cut into one segment more than there may
+be edits instead, so that a close line holds one of them unchanged and nearly in place.
 """
 
 from __future__ import annotations
@@ -28,25 +31,28 @@ def remove_repeated_lines(documents: DataFrame, *, max_edits: int = 1) -> DataFr
     """The documents with repeated lines cut out of ``text``, and ``n_lines`` and ``n_removed``.
 
     Lines end at a line feed. A line goes if an earlier line of the input, by ``doc_id`` and then
-    by position, is at most ``max_edits`` (0 or 1) insertions, deletions or substitutions of a code
+    by position, is at most ``max_edits`` insertions, deletions or substitutions of a code
     point away, whether or not that line stays itself. Lines without a word always stay and are
     not counted. Equal lines are recognised by hashes of at least 128 bits, and edits are verified
-    on the text.
+    on the text. Above one edit, the time grows with the square of the number of lines that share
+    a segment without being close.
 
     A null text stays null, and a text that loses all lines becomes empty. Rows count as
     ``corpus.identified`` says. Other columns are carried along, except for two of the new names,
     which are replaced. No documents give no rows.
     """
-    if max_edits not in (0, 1):
-        raise ValueError("max_edits must be 0 or 1.")
+    if max_edits < 0:
+        raise ValueError("max_edits must not be negative.")
     rows = identified(documents).drop("n_lines", "n_removed").select(F.struct("*").alias("row"))
     texts = rows.select("row.doc_id", "row.text")
 
     with workspace(documents.sparkSession) as keep:
         firsts = stage(_first_occurrences(texts), "lines")
         staying = firsts.select("place")
-        if max_edits:
+        if max_edits == 1:
             staying = staying.join(_edited_repeats(texts, firsts), "place", "left_anti")
+        elif max_edits:
+            staying = staying.join(_repeats_within(texts, firsts, max_edits), "place", "left_anti")
         numbers = F.collect_list("place.line_no").alias("staying")
         staying = keep(staying.groupBy(F.col("place.doc_id").alias("owner")).agg(numbers))
 
@@ -210,3 +216,55 @@ def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
         & (F.right("line", after) == F.right("other", after))
         & (F.levenshtein(*middles, 1) >= 0)
     ).select("place")
+
+
+def _repeats_within(texts: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
+    """The ``place`` of every distinct line that is at most ``edits`` away from an earlier one.
+
+    The earliest line of a segment settles a crowd of near copies at one comparison each. Only the
+    lines that it leaves open meet the segment's other lines.
+    """
+    places = firsts.groupBy("place.doc_id").agg(F.collect_list("place").alias("places"))
+
+    def fetch(own: Column) -> Column:
+        return F.transform("places", lambda place: F.struct(place, own[place.line_no]))
+
+    lines = texts.join(places, "doc_id").select(F.inline(let(F.split("text", "\n"), fetch)))
+    lines = stage(lines.toDF("place", "line"), "lines")
+
+    def close(sought: DataFrame, held: DataFrame) -> DataFrame:
+        pairs = join_spread(sought, held, "key", "place", "inner").where("earlier < place")
+        pairs = stage(pairs.select("place", "earlier").distinct(), "pairs")
+        others = lines.toDF("earlier", "other")
+        both = join_spread(pairs.join(lines, "place"), others, "earlier", "place", probe=pairs)
+        return stage(both.where(F.levenshtein("line", "other", edits) >= 0)[["place"]], "repeats")
+
+    parts = range(edits + 1)
+    # Some intact segment has at most as many edits on either side as it has segments there.
+    moves = [
+        (part, surplus, shift)
+        for part in parts
+        for surplus in range(-edits, edits + 1)
+        for shift in range(-part, part + 1)
+        if abs(surplus - shift) <= edits - part
+    ]
+    held = _segments(lines, len(parts), [(part, 0, 0) for part in parts])
+    held = stage(held.toDF("earlier", "key"), "segments")
+    earliest = stage(held.groupBy("key").agg(F.min("earlier").alias("earlier")), "segments")
+    sought = join_spread(_segments(lines, len(parts), moves), earliest, "key", "place", "inner")
+    sought = stage(sought.where("earlier < place").drop("earlier"), "segments")
+    settled = close(sought, earliest)
+    return settled.union(close(sought.join(settled, "place", "left_anti"), held))
+
+
+def _segments(lines: DataFrame, parts: int, moves: list[tuple[int, int, int]]) -> DataFrame:
+    """Per move, the ``key`` of a part of a line shorter by the surplus, read at the shift."""
+    part, surplus, shift = (F.col("move")[i] for i in range(3))
+    size = (F.col("length") - surplus).cast("long")
+    start, end = (F.floor(size * i / parts).cast("int") for i in (part, part + 1))
+    key = F.xxhash64(size, part, F.substr("line", start + shift + 1, end - start))
+    return (
+        lines.withColumn("length", F.length("line"))
+        .withColumn("move", F.explode(F.lit([list(move) for move in moves])))
+        .select("place", key.alias("key"))
+    )
