@@ -80,6 +80,37 @@ def test_schema_violations(spark):
     assert dict(values.select("value", found).collect()) == cases
 
 
+def test_combined_referenced_and_unchecked_constraints(spark):
+    text, whole, coded = {"type": "string"}, {"type": "integer"}, {"pattern": "("}
+    tree = {"properties": {"n": whole, "kids": {"items": {"$ref": "#"}}}}
+    nested = {"items": {"anyOf": [text, {"oneOf": [whole, {"minimum": 5}]}]}}
+    named = {"$defs": {"a/b": {"allOf": [whole]}}, "$ref": "#/$defs/a~1b/allOf/0"}
+    deep = {"n": "x"}
+    for _ in range(6):
+        deep = {"n": 1, "kids": [deep]}
+    cases = [
+        ({"items": {"const": 1}}, [1, 1.0, "1"], ["$[2]: const"]),
+        ({"items": {"const": None}}, [None, 0], ["$[1]: const"]),
+        ({"items": {"exclusiveMinimum": 0}}, [0, 0.5], ["$[0]: exclusiveMinimum"]),
+        ({"items": {"maximum": 9, "exclusiveMaximum": True}}, [8, 9], ["$[1]: exclusiveMaximum"]),
+        ({"allOf": [whole, {"minimum": 2}]}, 1.5, ["$: minimum", "$: type"]),
+        (nested, ["a", 1, 5.5, 7, 1.5], ["$[3]: anyOf", "$[4]: anyOf"]),
+        ({"oneOf": [whole, True]}, 1, ["$: oneOf"]),
+        ({"items": {"not": text}}, [1, "a"], ["$[1]: not"]),
+        ({"prefixItems": [text], "items": whole}, ["a", 1, "b"], ["$[2]: type"]),
+        (named, "x", ["$: type"]),
+        (tree, deep, ["$" + ".kids[0]" * 6 + ".n: type"]),
+        ({"$ref": "#"}, 1, ["$: unchecked: $ref"]),
+        ({"$ref": "other.json"}, 1, ["$: unchecked: $ref"]),
+        ({"oneOf": [coded, {"not": coded}]}, "a", ["$: unchecked: pattern"]),
+        ({"title": "T", "properties": {"pattern": text}}, {"pattern": "a"}, []),
+    ]
+    rows = [(n, *map(json.dumps, case[:2])) for n, case in enumerate(cases)]
+    found = schema_violations(F.parse_json("value"), F.parse_json("schema"))
+    table = small_table(spark, rows, "n int, schema string, value string")
+    assert dict(table.select("n", found).collect()) == {n: case[2] for n, case in enumerate(cases)}
+
+
 def test_order_problems_and_odd_rows(spark, spread_out):
     long = "long " * 100_000
     rows = [

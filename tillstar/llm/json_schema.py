@@ -2,37 +2,94 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstar.llm.expressions import indices, let
 
+# Constraints that are reported instead of evaluated. Spark would fail the whole job on one pattern
+# that Java cannot compile.
+_UNCHECKED = """$dynamicRef $recursiveRef additionalItems contains dependencies dependentRequired
+    dependentSchemas format if maxProperties minProperties multipleOf pattern patternProperties
+    propertyNames unevaluatedItems unevaluatedProperties uniqueItems""".split()
+_CHOICES = ("anyOf", "oneOf", "not")
+# Most schemas name none of these, and their nodes need not be searched for them.
+_NOT_PLAIN = '"({})":'.format("|".join(map(re.escape, ["$ref", "allOf", *_CHOICES, *_UNCHECKED])))
+_FINDINGS = "array<struct<branch: string, text: string, is_sure: boolean>>"
+_OPEN_CHOICES = "array<struct<id: string, branch: string, path: string, name: string, size: int>>"
+
 
 def schema_violations(value: Column, schema: Column) -> Column:
     """Sorted texts such as ``$.filter.year: type``, for a VARIANT value and a VARIANT schema.
 
-    Schemas nest to any depth. The keywords ``type``, ``enum``, ``minimum``, ``maximum``,
-    ``minLength``, ``maxLength``, ``minItems``, ``maxItems``, ``required``, ``properties``,
-    ``additionalProperties`` and ``items`` are checked, and any others are ignored.
+    Schemas nest to any depth. The keywords ``type``, ``enum``, ``const``, ``minimum``, ``maximum``
+    and their exclusive forms, ``minLength``, ``maxLength``, ``minItems``, ``maxItems``,
+    ``required``, ``properties``, ``additionalProperties``, ``items``, ``prefixItems``, ``allOf``,
+    ``anyOf``, ``oneOf``, ``not`` and a ``$ref`` that points into the schema are checked. Any other
+    constraint on a value gives a text such as ``$.code: unchecked: pattern``.
+
+    The value is walked down level by level. What is found in a ``branch`` of a choice is kept
+    apart, and the choices are then decided from the innermost outwards.
     """
 
-    def descend(state: Column, _: Column) -> Column:
-        found = F.concat(state["found"], F.flatten(F.transform(state["level"], _violations)))
-        level = F.flatten(F.transform(state["level"], _children))
-        return F.struct(level.alias("level"), found.alias("found"))
+    def walk(root: Column, json: Column, is_plain: Column) -> Column:
+        def descend(state: Column, _: Column) -> Column:
+            def gathered(of_node: Callable[..., Column]) -> Column:
+                return F.flatten(F.transform(state["level"], of_node))
+
+            def unless_plain(of_node: Callable[..., Column]) -> Column:
+                return F.when(~is_plain, gathered(of_node)).otherwise(F.array())
+
+            def label(index: Column) -> Column:
+                return F.format_string("%d-%d", F.size(state["choices"]), index)
+
+            applied = unless_plain(lambda node, i: _applied(node, label(i), root))
+            level = F.concat(gathered(_children), applied)
+            unchecked = unless_plain(lambda node: _unchecked(node, root))
+            found = F.concat(gathered(_violations), unchecked)
+            choices = unless_plain(lambda node, i: _choices(node, label(i)))
+            deeper = _state(level, F.concat(state.found, found), F.concat(choices, state.choices))
+            return F.when(F.size(state["level"]) > 0, deeper).otherwise(state)
+
+        # A reference may lead through the whole schema again at each depth of the value.
+        depths = F.when(json.contains('"$ref"'), F.regexp_count(F.to_json(value), F.lit(r"[{\[]")))
+        levels = (F.regexp_count(json, F.lit(r"\{")) + 1) * (F.coalesce(depths, F.lit(0)) + 1)
+        level = F.array(_node(F.lit("$"), value, root, F.lit("")))
+        start = _state(level, F.array().cast(_FINDINGS), F.array().cast(_OPEN_CHOICES))
+        return F.aggregate(indices(levels), start, descend, verdict)
+
+    def verdict(state: Column) -> Column:
+        found = F.aggregate(state["choices"], state["found"], _decided)
+        return F.sort_array(F.array_distinct(F.filter(found, lambda one: one.branch == "")["text"]))
+
+    def begin(root: Column, json: Column) -> Column:
+        return let(~json.rlike(_NOT_PLAIN), lambda is_plain: walk(root, json, is_plain))
 
-    level, found = F.array(_node(F.lit("$"), value, schema)), F.array().cast("array<string>")
-    levels = indices(F.regexp_count(F.to_json(schema), F.lit(r"\{")) + 1)
-    start = F.struct(level.alias("level"), found.alias("found"))
-    return F.aggregate(levels, start, descend, lambda state: F.sort_array(state["found"]))
+    return let(schema, lambda root: let(F.to_json(root), lambda json: begin(root, json)))
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _finding(path: Column, keyword: str) -> Column:
-    return F.concat(path, F.lit(f": {keyword}"))
+def _state(level: Column, found: Column, choices: Column) -> Column:
+    return _struct(level=level, found=found, choices=choices)
+
+
+def _node(
+    path: Column, value: Column, schema: Column, branch: Column, followed: Column | None = None
+) -> Column:
+    """A value and a schema for it. ``followed`` has the references taken since the value began."""
+    followed = F.array().cast("array<string>") if followed is None else followed
+    return _struct(path=path, value=value, schema=schema, branch=branch, followed=followed)
+
+
+def _finding(node: Column, *words: Column, is_sure: bool = True) -> Column:
+    text = F.concat(node["path"], *words)
+    return _struct(branch=node["branch"], text=text, is_sure=F.lit(is_sure))
 
 
 def _keyword(node: Column, name: str, data_type: str) -> Column:
@@ -52,18 +109,103 @@ def _children(node: Column) -> Column:
 
     def member(entry: Column) -> Column:
         declared = F.try_element_at(_keyword(node, "properties", "map<string, variant>"), entry.key)
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties", "variant"))
-        return _node(F.concat(node["path"], F.lit("."), entry.key), entry.value, schema)
+        is_additional = _keyword(node, "patternProperties", "variant").isNull()
+        additional = F.when(is_additional, _keyword(node, "additionalProperties", "variant"))
+        path = F.concat(node["path"], F.lit("."), entry.key)
+        return _node(path, entry.value, F.coalesce(declared, additional), node["branch"])
 
     def item(value: Column, index: Column) -> Column:
         path = F.format_string("%s[%d]", node["path"], index)
-        return _node(path, value, _keyword(node, "items", "variant"))
+        listed = (_keyword(node, name, "array<variant>") for name in ("prefixItems", "items"))
+        schema = F.coalesce(F.get(F.coalesce(*listed), index), _keyword(node, "items", "variant"))
+        return _node(path, value, schema, node["branch"])
 
     members = F.transform(F.map_entries(_members(node)), member)
     children = F.coalesce(members, F.transform(_items(node), item), F.array())
     return F.filter(children, lambda child: child["schema"].isNotNull())
 
 
+def _referenced(node: Column, root: Column) -> Column:
+    """What the ``$ref`` points to, or null if that is not in the schema or leads in a circle."""
+
+    def enter(schema: Column, step: Column) -> Column:
+        name = F.regexp_replace(F.regexp_replace(step, "~1", "/"), "~0", "~")
+        member = F.try_element_at(F.try_variant_get(schema, "$", "map<string, variant>"), name)
+        item = F.get(F.try_variant_get(schema, "$", "array<variant>"), step.try_cast("int"))
+        return F.coalesce(member, item)
+
+    pointer = _keyword(node, "$ref", "string")
+    steps = F.split(pointer, "/")
+    is_new = (steps[0] == "#") & ~F.array_contains(node["followed"], pointer)
+    return F.when(is_new, F.aggregate(F.slice(steps, 2, F.size(steps)), root, enter))
+
+
+def _options(node: Column, name: str) -> Column:
+    if name == "not":
+        negated = _keyword(node, name, "variant")
+        return F.when(negated.isNotNull(), F.array(negated))
+    return _keyword(node, name, "array<variant>")
+
+
+def _applied(node: Column, label: Column, root: Column) -> Column:
+    """The value once more for each further schema that its own refers to or combines."""
+
+    def under(name: str) -> Column:
+        def option(schema: Column, index: Column) -> Column:
+            own = F.format_string(f"%s{name}/%d", label, index)
+            branch = own if name in _CHOICES else node["branch"]
+            return _node(node["path"], node["value"], schema, branch, node["followed"])
+
+        return F.coalesce(F.transform(_options(node, name), option), F.array())
+
+    def referred(schema: Column) -> Column:
+        followed = F.concat(node["followed"], F.array(_keyword(node, "$ref", "string")))
+        return _node(node["path"], node["value"], schema, node["branch"], followed)
+
+    targets = F.filter(F.array(_referenced(node, root)), lambda schema: schema.isNotNull())
+    return F.concat(F.transform(targets, referred), *map(under, ("allOf", *_CHOICES)))
+
+
+def _choices(node: Column, label: Column) -> Column:
+    def choice(name: str) -> Column:
+        where = {"id": F.concat(label, F.lit(name)), "branch": node["branch"], "path": node["path"]}
+        size = F.array_size(_options(node, name))
+        return F.when(size.isNotNull(), _struct(**where, name=F.lit(name), size=size))
+
+    return F.filter(F.array(*map(choice, _CHOICES)), lambda one: one.isNotNull())
+
+
+def _decided(found: Column, choice: Column) -> Column:
+    """Add the outcome of a choice to the findings, and hand up what it left unchecked."""
+    own = F.filter(found, lambda one: F.substring_index(one.branch, "/", 1) == choice["id"])
+    surely_fit, may_fit = (
+        choice["size"] - F.size(F.array_distinct(against["branch"]))
+        for against in (own, F.filter(own, lambda one: one.is_sure))
+    )
+    is_broken = F.when(choice["name"] == "not", surely_fit > 0).otherwise(
+        (may_fit == 0) | (choice["name"] == "oneOf") & (surely_fit > 1)
+    )
+    broken = F.when(is_broken, F.array(_finding(choice, F.lit(": "), choice["name"])))
+    unchecked = F.filter(own, lambda one: ~one.is_sure)
+    handed_up = F.transform(unchecked, lambda one: one.withField("branch", choice["branch"]))
+    return F.concat(found, broken.otherwise(handed_up))
+
+
+def _unchecked(node: Column, root: Column) -> Column:
+    keywords = F.coalesce(F.json_object_keys(F.to_json(node["schema"])), F.array())
+    is_lost = _referenced(node, root).isNull()
+    left = F.filter(keywords, lambda name: name.isin(_UNCHECKED) | (name == "$ref") & is_lost)
+    remark = F.lit(": unchecked: ")
+    return F.transform(left, lambda name: _finding(node, remark, name, is_sure=False))
+
+
+def _exclusive_bound(node: Column, side: str) -> Column:
+    """Older schemas give ``true`` for it, which makes the plain bound exclusive."""
+    given = _keyword(node, f"exclusive{side.title()}", "string")
+    plain = _keyword(node, side, "double")
+    return F.when(given == "true", plain).otherwise(given.try_cast("double"))
+
+
 def _violations(node: Column) -> Column:
     """What is wrong with a value itself, leaving its members and items aside."""
 
@@ -89,19 +231,22 @@ def _violations(node: Column) -> Column:
             "not allowed": F.to_json(node["schema"]) == "false",
             "type": ~F.arrays_overlap(types, own_types),
             "enum": ~F.array_contains(choices, json),
+            "const": F.to_json(_keyword(node, "const", "variant")) != json,
             "minimum": number < _keyword(node, "minimum", "double"),
             "maximum": number > _keyword(node, "maximum", "double"),
+            "exclusiveMinimum": number <= _exclusive_bound(node, "minimum"),
+            "exclusiveMaximum": number >= _exclusive_bound(node, "maximum"),
             "minLength": length < _keyword(node, "minLength", "long"),
             "maxLength": length > _keyword(node, "maxLength", "long"),
             "minItems": _keyword(node, "minItems", "long") > F.array_size(_items(node)),
             "maxItems": _keyword(node, "maxItems", "long") < F.array_size(_items(node)),
         }
-        texts = (F.when(is_so, _finding(node["path"], name)) for name, is_so in broken.items())
-        return F.array_compact(F.array(*texts))
+        names = F.array_compact(F.array(*(F.when(is_so, name) for name, is_so in broken.items())))
+        return F.transform(names, lambda name: _finding(node, F.lit(": "), name))
 
     required = _keyword(node, "required", "array<string>")
     missing = F.transform(
         F.array_except(required, F.map_keys(_members(node))),
-        lambda name: _finding(F.concat_ws(".", node["path"], name), "required"),
+        lambda name: _finding(node, F.lit("."), name, F.lit(": required")),
     )
     return F.concat(let(F.to_json(node["value"]), check), F.coalesce(missing, F.array()))
