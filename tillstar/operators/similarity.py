@@ -1,4 +1,4 @@
-"""Find texts that are at most one edit apart, with an equi-join and no comparison of all pairs.
+"""Find texts that are at most one edit apart, by grouping and with no comparison of all pairs.
 
 Two texts are within one insertion, deletion or replacement exactly if they fit a common
 pattern with one wildcard, which stands for a single code point or for none: ``an?a`` fits
@@ -6,6 +6,9 @@ pattern with one wildcard, which stands for a single code point or for none: ``a
 at most one distinct text per letter of the alphabet, so no pattern is ever crowded. Patterns
 travel as hashes, and every hit is confirmed on the whole texts.
 
+Patterns meet in a window, not in a join. Spark takes them to be no larger than their stored texts,
+so in a join it would broadcast them, and the driver would hold some forty rows for every name.
+
 The inputs have the columns ``id`` and ``text``, and no text twice. They are read more than
 once, so they should be stored tables.
 """
@@ -14,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_lookup
+from tillstar.operators.staging import stage
 
 # The wildcard's place is narrowed down through windows of these widths. The text around a window
 # is hashed once for all places in it, so a long text is not read again for each of them.
@@ -26,8 +30,17 @@ WINDOWS = (4096, 64, 1)
 
 def within_one_edit(probes: DataFrame, texts: DataFrame) -> DataFrame:
     """Every row of ``texts`` at ``distance`` 0 or 1 from a probe, with that ``probe_text``."""
-    wanted = _patterns(probes).withColumnRenamed("id", "probe_id")
-    return _confirmed(wanted.join(_patterns(texts).drop("at"), "pattern"), probes, texts)
+    wanted = probes.selectExpr("text", "id AS probe_id")
+    distinct = wanted.join(texts.select("text", "id"), "text", "full")
+    hits = (
+        _patterns(distinct, ["probe_id"])
+        .withColumn("fitting", F.collect_list("id").over(Window.partitionBy("pattern")))
+        .where("probe_id IS NOT NULL")
+        .selectExpr("probe_id", "at", "id AS equal_id", "explode(fitting) AS id")
+        # An equal text fits every pattern of the probe, and one place is enough to find it.
+        .where("at = 0 OR NOT id <=> equal_id")
+    )
+    return _confirmed(hits, probes, texts)
 
 
 def one_edit_links(texts: DataFrame, block: Sequence[str]) -> DataFrame:
@@ -35,17 +48,12 @@ def one_edit_links(texts: DataFrame, block: Sequence[str]) -> DataFrame:
 
     The texts of a pattern are all neighbours, so linking each to the lowest id is enough.
     """
-    patterns = _patterns(texts, block)
-    hubs = (
-        patterns.groupBy("pattern", *block)
-        .agg(F.min("id").alias("probe_id"), F.max("id").alias("last_id"))
-        .where("probe_id < last_id")
-    )
-    hits = patterns.join(hubs, ["pattern", *block]).where("probe_id < id")
+    hub = F.min("id").over(Window.partitionBy("pattern", *block))
+    hits = _patterns(texts, block).withColumn("probe_id", hub).where("probe_id < id")
     return _confirmed(hits, texts, texts).select("probe_id", "id")
 
 
-def _patterns(texts: DataFrame, block: Sequence[str] = ()) -> DataFrame:
+def _patterns(texts: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Each text's hashed patterns, and how many code points precede the wildcard, ``at``."""
     # The wildcard takes the place of a code point, or stands between two.
     widths = "explode(array(length(text), length(text) + 1)) AS width"
@@ -56,18 +64,18 @@ def _patterns(texts: DataFrame, block: Sequence[str] = ()) -> DataFrame:
         windows = rows.selectExpr("*", f"explode(sequence(0, width - 1, {step})) AS before")
         rows = windows.selectExpr(
             "id",
-            *block,
+            *carried,
             f"substr(text, before + 1, length(text) - before - {after}) AS text",
             f"xxhash64(pattern, width, before, {around}) AS pattern",
             "at + before AS at",
             f"width - before - {after} AS width",
         )
-    return rows.select("id", *block, "pattern", "at")
+    return rows.select("id", *carried, "pattern", "at")
 
 
 def _confirmed(hits: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame:
     """Compare the texts on both sides of the wildcard. Unlike ``levenshtein``, that is linear."""
-    pairs = hits.groupBy("probe_id", "id").agg(F.min("at").alias("at"))
+    pairs = stage(hits.groupBy("probe_id", "id").agg(F.min("at").alias("at")), "pairs")
     probe_texts = probes.selectExpr("id AS probe_id", "text AS probe_text")
     with_probes = join_lookup(pairs, probe_texts, "probe_id", "inner")
     rest = "greatest(length(text), length(probe_text)) - at - 1"
