@@ -16,6 +16,8 @@ An order reads its three scopes, which give exactly the best account and the tot
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from tillstar.models.logistic import DIGITS, LinearScore, fit_binary
 from tillstar.operators.concurrency import for_each
 from tillstar.operators.frames import small_table, union_all
 from tillstar.operators.joins import join_lookup, join_spread
-from tillstar.operators.ranking import number_in_order
+from tillstar.operators.ranking import number_in_order, number_in_place
 from tillstar.operators.similarity import within_one_edit
 from tillstar.operators.staging import scratch_scope, stage
 from tillstar.plans.mart import CleanedMart
@@ -48,6 +50,10 @@ _ACCOUNT_FEATURES = {
     "habit": 1.0,
     "superseded": 0.0,
 }
+# The two accounts of a contest, and what it takes from the profile of each.
+_SIDES = ("own", "rival")
+_RECORD = ("orders", "bulk_orders", "usual_bulk_share", "superseded")
+_SAME_TOWN = "if(home = town, 1, 0)"
 
 
 def learned_customer_linkage(spark: SparkSession, source: str, *, scans: str = "") -> DataFrame:
@@ -62,8 +68,10 @@ def learned_customer_linkage(spark: SparkSession, source: str, *, scans: str = "
     with scratch_scope() as keep:
         cards = _cards(spark, scans or source)
         accounts, orders, towns = _inputs(CleanedTables.open(spark, source), cards)
-        members = number_in_order(_with_alias(accounts), ["alias", "customer_id"], "place").rows
-        orders = stage(_with_buyers(orders, _readings(orders, accounts, members)), "read-orders")
+        members = _with_alias(accounts).select("alias", "customer_id")
+        members = number_in_order(members, members.columns, "place").rows
+        readings = stage(_readings(orders, accounts, members), "readings")
+        orders = stage(_with_buyers(_with_readings(orders, accounts, readings)), "read-orders")
         known, doubtful = orders.where("buyer_id IS NOT NULL"), orders.where("NOT is_certain")
 
         visits = known.groupBy(F.col("buyer_id").alias("customer_id"), "store_id").agg(
@@ -71,10 +79,11 @@ def learned_customer_linkage(spark: SparkSession, source: str, *, scans: str = "
         )
         visits = stage(visits, "visits")
         profiles = stage(_profiles(accounts, visits), "profiles")
-        by_name, by_account = _learn(_contests(known, members, towns), profiles, visits)
+        by_name, by_account = _learn(_contests(known, members, towns, profiles, visits))
 
         in_use = doubtful.select(F.explode("readings.alias").alias("alias")).distinct()
-        aliased = stage(join_lookup(_with_alias(profiles), in_use, "alias", "left_semi"), "aliases")
+        wanted = join_lookup(members.drop("place"), in_use, "alias", "left_semi")
+        aliased = stage(wanted.join(profiles.drop("text"), "customer_id"), "aliases")
         fields = _fields(aliased, visits, towns, by_account)
         return keep(_best_links(doubtful, fields, towns, by_name))
 
@@ -112,6 +121,7 @@ def _cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _inputs(cleaned: CleanedTables, cards: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored accounts, orders and towns. Only orders without a customer have a ``text``."""
     town = lower_case(strip_to_null(F.col("city")))
     is_bulk = (F.col("units") >= F.col("line_count") * BULK_PIECES).eqNullSafe(True)
     tables = {
@@ -123,8 +133,8 @@ def _inputs(cleaned: CleanedTables, cards: DataFrame) -> tuple[DataFrame, DataFr
         "orders": cleaned.table(ORDERS)
         .join(CleanedMart(cleaned).order_sums(), "order_id", "left")
         .join(cards, "order_id", "left")
-        .withColumn("is_bulk", is_bulk)
-        .select("order_id", "customer_id", "store_id", "unmatched_name", "card_id", "is_bulk"),
+        .withColumns({"is_bulk": is_bulk, "text": _plain_name(F.col("unmatched_name"))})
+        .select("order_id", "customer_id", "store_id", "text", "card_id", "is_bulk"),
         "towns": cleaned.table(STORES).select("store_id", town.alias("town")),
     }
     stored = for_each(cleaned.spark, tables, lambda name: stage(tables[name], name))
@@ -133,27 +143,18 @@ def _inputs(cleaned: CleanedTables, cards: DataFrame) -> tuple[DataFrame, DataFr
     names = accounts.groupBy("text").agg(*map(F.expr, ("count(*) namesakes", "max(line_no) last")))
     accounts = join_spread(accounts, names, "text", "customer_id")
     accounts = stage(accounts.withColumn("superseded", F.expr("int(line_no < last)")), "accounts")
-    assigned = accounts.select("customer_id", "text", "namesakes")
-    carded = accounts.selectExpr("customer_id AS card_id", "text AS card_text")
-    named = join_spread(orders, assigned, "customer_id", "order_id")
-    named = join_spread(named, carded, "card_id", "order_id", probe=orders).withColumns(
-        {
-            "text": F.coalesce("text", _plain_name(F.col("unmatched_name"))),
-            "is_certain": F.col("namesakes").eqNullSafe(1) & (F.col("text") != ""),
-        }
-    )
-    return accounts, stage(named.drop("unmatched_name", "namesakes"), "named-orders"), towns
+    return accounts, orders, towns
 
 
 def _readings(orders: DataFrame, accounts: DataFrame, members: DataFrame) -> DataFrame:
-    """Per written name: the ``readings`` it allows, and as ``drill`` one of its abbreviations.
+    """Per name of an order or account: its ``readings``, and as ``drill`` an abbreviation of it.
 
     A reading is an alias, how the name matches it, and the places of its accounts in ``members``.
     """
-    written, names = (
-        stage(rows.where("text != ''").groupBy("text").agg(F.min(key).alias("id")), "names")
-        for rows, key in ((orders, "order_id"), (accounts, "customer_id"))
-    )
+    names = accounts.where("text != ''").groupBy("text").agg(F.min("customer_id").alias("id"))
+    names = stage(names, "names")
+    written = orders.where("text != ''").select("text").union(names.select("text")).distinct()
+    written = number_in_place(written, "id").rows
     spelt = within_one_edit(written, names).selectExpr(
         "probe_text AS text", "text AS alias", "if(distance = 0, 'same', 'mistyped') AS name_match"
     )
@@ -173,8 +174,33 @@ def _readings(orders: DataFrame, accounts: DataFrame, members: DataFrame) -> Dat
     )
 
 
-def _with_buyers(orders: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add each order's readings and, where it is known, its ``buyer_id`` and that one's reading."""
+def _with_readings(orders: DataFrame, accounts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add the readings of each order's name, and the name on its card.
+
+    Most orders have a customer and no card but that one's. They are shuffled once, without text.
+    """
+    is_other_card = F.expr("card_id IS NOT NULL AND NOT card_id <=> customer_id")
+    holders = accounts.selectExpr("customer_id AS card_id", "text AS card_text")
+    carded = join_spread(orders.where(is_other_card), holders, "card_id", "order_id")
+    orders = union_all([orders.where(~is_other_card), stage(carded, "carded")], fill_missing=True)
+
+    assigned = accounts.select("customer_id", "text", "namesakes")
+    assigned = join_spread(assigned, readings, "text", "customer_id")
+    is_matched = F.isnotnull("customer_id")
+    parts = (
+        join_spread(orders.where(is_matched).drop("text"), assigned, "customer_id", "order_id"),
+        join_spread(orders.where(~is_matched), readings, "text", "order_id"),
+    )
+    return union_all(parts, fill_missing=True).withColumns(
+        {
+            "card_text": F.expr("if(card_id = customer_id, text, card_text)"),
+            "is_certain": F.col("namesakes").eqNullSafe(1) & (F.col("text") != ""),
+        }
+    )
+
+
+def _with_buyers(orders: DataFrame) -> DataFrame:
+    """Add, where it is known, each order's ``buyer_id`` and that one's reading."""
 
     def reading_of(aliases: Column) -> Column:
         return F.get(F.filter("readings", lambda one: F.array_contains(aliases, one["alias"])), 0)
@@ -182,8 +208,7 @@ def _with_buyers(orders: DataFrame, readings: DataFrame) -> DataFrame:
     by_card = F.isnotnull("card_reading")
     only_account = F.when(F.col("is_certain"), F.col("customer_id"))
     return (
-        join_spread(orders, stage(readings, "readings"), "text", "order_id")
-        .withColumn("card_reading", reading_of(_aliases(F.col("card_text"))))
+        orders.withColumn("card_reading", reading_of(_aliases(F.col("card_text"))))
         .withColumns(
             {
                 "by_card": by_card,
@@ -191,7 +216,7 @@ def _with_buyers(orders: DataFrame, readings: DataFrame) -> DataFrame:
                 "buyer_reading": F.coalesce("card_reading", reading_of(F.array("text"))),
             }
         )
-        .drop("card_id", "card_text", "card_reading", "text")
+        .drop("card_id", "card_text", "card_reading", "text", "namesakes")
     )
 
 
@@ -208,75 +233,120 @@ def _profiles(accounts: DataFrame, visits: DataFrame) -> DataFrame:
     return join_lookup(profiles, usual, "customer_type")
 
 
-def _with_features(pairs: DataFrame) -> DataFrame:
-    bulk_share = (F.col("bulk_orders") + _PRIOR_ORDERS * F.col("usual_bulk_share")) / (
-        F.col("orders") + _PRIOR_ORDERS
-    )
-    return pairs.withColumns(
-        {
-            "log_orders": F.log1p("orders"),
-            "log_visits": F.log1p(F.coalesce("visits", F.lit(0))),
-            "same_town": F.expr("if(home = town, 1, 0)"),
-            "habit": F.log(F.when(F.col("is_bulk"), bulk_share).otherwise(1 - bulk_share)),
-        }
+def _account_features(record: Callable[[str], Column]) -> dict[str, Column]:
+    """The features of the account whose values ``record`` gives by name, for the row's order."""
+    bulk_share = (record("bulk_orders") + _PRIOR_ORDERS * record("usual_bulk_share")) / (
+        record("orders") + _PRIOR_ORDERS
     )
+    return {
+        "log_orders": F.log1p(record("orders")),
+        "log_visits": F.log1p(F.coalesce(record("visits"), F.lit(0))),
+        "same_town": record("same_town"),
+        "habit": F.log(F.when(F.col("is_bulk"), bulk_share).otherwise(1 - bulk_share)),
+        "superseded": record("superseded"),
+    }
+
+
+def _with_features(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("same_town", F.expr(_SAME_TOWN)).withColumns(_account_features(F.col))
 
 
 def _with_name_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns({n: (F.col("name_match") == n).cast("int") for n in _NAME_FEATURES})
 
 
-def _contests(known: DataFrame, members: DataFrame, towns: DataFrame) -> DataFrame:
-    """Two rows per ``contest``: the order's ``own`` account, and one drawn from a reading."""
+def _draws(known: DataFrame) -> DataFrame:
+    """Per order and reading: the ``place`` of a rival drawn from it, and how both sides are read.
+
+    Half of the contests are told from the rival's side, and so are not ``won``. That gives two
+    outcomes to tell apart. ``lot`` is a small number by which to spread the rows of a hot key.
+    """
     real = "transform(readings, one -> struct(buyer_reading AS own, one AS rival, 1 AS is_real))"
     drill = """CASE WHEN is_certain AND buyer_id = customer_id
         THEN struct(drill AS own, drill AS rival, 0 AS is_real) END"""
-    contest = F.xxhash64("order_id", "rival.alias", "is_real")
-    drawn = (
+    return (
         known.selectExpr("*", f"inline(array_compact(array_append({real}, {drill})))")
-        .withColumn("contest", contest)
-        .withColumn("place", F.expr("rival.first + pmod(contest, rival.size)"))
         .where("own != rival OR own.size > 1")
-        .select("contest", "store_id", "is_bulk", "is_real", "buyer_id", "own", "rival", "place")
-    )
-    rivals = members.selectExpr("place", "customer_id AS rival_id")
-    paired = join_spread(drawn, rivals, "place", "contest").where("rival_id != buyer_id")
-    sides = "stack(2, 1, buyer_id, own, 0, rival_id, rival) AS (own, customer_id, reading)"
-    entrants = join_spread(paired, towns, "store_id", "contest", probe=known).selectExpr(
-        "contest", "store_id", "town", "is_bulk", "is_real", sides
+        .withColumn("contest", F.xxhash64("order_id", "rival.alias", "is_real"))
+        .selectExpr(
+            *("buyer_id", "store_id", "is_bulk", "is_real"),
+            "rival.first + pmod(contest, rival.size) AS place",
+            "pmod(hash(contest), 2) AS won",
+            "shiftrightunsigned(contest, 48) AS lot",
+            *(f"{side}.size AS {side}_size" for side in _SIDES),
+            *(
+                f"int({side}.name_match = '{name}') AS {side}_{name}"
+                for side in _SIDES
+                for name in _NAME_FEATURES
+            ),
+        )
     )
-    return stage(entrants.selectExpr("* EXCEPT (reading)", "reading.*"), "contests")
 
 
-def _learn(
-    contests: DataFrame, profiles: DataFrame, visits: DataFrame
-) -> tuple[LinearScore, LinearScore]:
-    """The scores of readings and of accounts, fitted on how each winner differs from its rival.
+def _contests(
+    known: DataFrame, members: DataFrame, towns: DataFrame, profiles: DataFrame, visits: DataFrame
+) -> DataFrame:
+    """One row per contest, with the records of the order's ``own_`` account and of its ``rival_``.
 
-    An order is hidden from its own account's record. Half of the contests are told from the
-    rival's side, so that there are two outcomes to tell apart.
+    There are more contests than orders, so they travel as small numbers, without any name. An
+    order is hidden from its own account's record.
     """
-    visit = F.struct("customer_id", "store_id").alias("visit")
-    contests, visits = contests.select("*", visit), visits.select(visit, "visits")
-    entrants = join_spread(contests, profiles, "customer_id", "contest")
-    without_own = join_spread(entrants, visits, "visit", "contest", probe=contests).withColumns(
+
+    def visit(account: str) -> Column:
+        return F.struct(F.col(account).alias("customer_id"), "store_id").alias("visit")
+
+    def record(side: str) -> list[Column]:
+        return [F.col(name).alias(f"{side}_{name}") for name in _RECORD]
+
+    at_store = join_lookup(visits.join(profiles, "customer_id"), towns, "store_id")
+    buyers = at_store.select(
+        visit("customer_id"),
+        *record("own"),
+        F.col("visits").alias("own_visits"),
+        F.expr(_SAME_TOWN).alias("own_same_town"),
+    )
+    rivals = members.join(profiles, "customer_id").select(
+        "place", F.col("customer_id").alias("rival_id"), "home", *record("rival")
+    )
+    drawn = _draws(known)
+    paired = join_spread(drawn, rivals, "place", "lot").where("rival_id != buyer_id")
+    paired = join_spread(paired, towns, "store_id", "lot", probe=known)
+    paired = paired.withColumn("rival_same_town", F.expr(_SAME_TOWN))
+    contests = paired = stage(paired.drop("place", "home", "town"), "contests")
+
+    rival_visits = visits.select(visit("customer_id"), F.col("visits").alias("rival_visits"))
+    for account, lookup in (("rival_id", rival_visits), ("buyer_id", buyers)):
+        keyed, probe = (rows.select("*", visit(account)) for rows in (contests, paired))
+        contests = join_spread(keyed, lookup, "visit", "lot", probe=probe).drop("visit")
+    return contests.withColumns(
         {
-            "orders": F.expr("orders - own"),
-            "visits": F.expr("visits - own"),
-            "bulk_orders": F.expr("bulk_orders - own * int(is_bulk)"),
+            "own_orders": F.expr("own_orders - 1"),
+            "own_visits": F.expr("own_visits - 1"),
+            "own_bulk_orders": F.expr("own_bulk_orders - int(is_bulk)"),
+        }
+    )
+
+
+def _learn(contests: DataFrame) -> tuple[LinearScore, LinearScore]:
+    """The scores of readings and of accounts, fitted on how each winner differs from its rival."""
+
+    def features_of(side: str) -> dict[str, Column]:
+        def record(name: str) -> Column:
+            return F.col(f"{side}_{name}")
+
+        return {
+            **{name: record(name) for name in _NAME_FEATURES},
+            **_account_features(record),
             # No buyer in a drill has a namesake, which says nothing about superseded accounts.
-            "superseded": F.expr("superseded * is_real"),
+            "superseded": record("superseded") * F.col("is_real"),
             # A rival is less often drawn from a large field. This corrects for it while fitting.
-            "log_field": F.log("size"),
+            "log_field": F.log(record("size")),
         }
-    )
-    features = (*_NAME_FEATURES, *_ACCOUNT_FEATURES, "log_field")
-    won = F.pmod(F.hash("contest"), 2)
-    sign = F.when(F.col("own") == won, 1).otherwise(-1)
-    differences = (
-        _with_name_features(_with_features(without_own))
-        .groupBy("contest", won.alias("won"))
-        .agg(*(F.sum(sign * F.col(name)).alias(name) for name in features))
+
+    own, rival = map(features_of, _SIDES)
+    features, sign = tuple(own), 2 * F.col("won") - 1
+    differences = contests.select(
+        "won", *((sign * (own[name] - rival[name])).alias(name) for name in features)
     )
     weights = _NAME_FEATURES | _ACCOUNT_FEATURES | fit_binary(differences, features, "won").weights
     # A scope's evidence may only count for an account: that makes the three scopes sufficient.
