@@ -12,6 +12,8 @@ WHITE_SPACE = (
 )
 _NO_LOCALE = "UNICODE"
 _WORD = r"\P{IsWhite_Space}++"
+# Two words of characters below U+1680, the first white space after the no-break space.
+_TWO_WORDS = r"^[!-~\xA1-\u167F]++ [!-~\xA1-\u167F]++\z"
 _ALPHANUMERIC = r"\p{L}\p{Nd}"
 
 
@@ -62,8 +64,15 @@ def words(text: Column) -> Column:
 
 
 def name_key(name: Column) -> Column:
-    """A key under which names match whatever their word order, spacing and case."""
-    return F.array_join(F.sort_array(words(name)), " ")
+    """A key under which names match whatever their word order, spacing and case.
+
+    The usual name of two words is put in order without cutting it into an array.
+    """
+    lowered = lower_case(name)
+    first, last = (F.substring_index(lowered, " ", end) for end in (1, -1))
+    in_order = F.when(first <= last, lowered).otherwise(F.concat(last, F.lit(" "), first))
+    any_name = F.array_join(F.sort_array(words(name)), " ")
+    return F.when(lowered.rlike(_TWO_WORDS), in_order).otherwise(any_name)
 
 
 def title_key(title: Column) -> Column:

@@ -21,6 +21,8 @@ from tillstar.operators.staging import stage, stage_measured
 # monotonically_increasing_id holds the partition above this bit and the row number below it.
 _ROW_BITS = 33
 _MEDIAN_BAND_BITS = 17
+# Stored rows are counted in runs of 2**12, which bounds the list of gaps that a row looks through.
+_RUN_BITS = 12
 
 
 class Ordered(NamedTuple):
@@ -41,6 +43,38 @@ def number_in_place(rows: DataFrame, name: str) -> Ordered:
     return number_in_order(rows, [], name)
 
 
+def number_stored(stored: DataFrame, kept: Column, name: str) -> Ordered:
+    """Number the ``kept`` rows of an unfiltered Parquet scan 1 to N, without copying them.
+
+    A row's number follows from its place in its file, so it is the same however the files are cut
+    into tasks. Only a summary is written: per run of rows, where it starts and which it leaves out.
+    """
+    index = F.col("_metadata.row_index")
+    run = ["_file", "_run"]
+    placed = stored.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.shiftright(index, _RUN_BITS).alias("_run"),
+        index.bitwiseAND(2**_RUN_BITS - 1).cast("int").alias("_at"),
+        kept.eqNullSafe(True).alias("_kept"),
+    )
+    sizes = placed.where("_kept").groupBy(*run).agg(F.count("*").alias("_size"))
+    gaps = placed.where("NOT _kept").select(*run, "_at")
+    runs = (
+        sizes.unionByName(gaps, allowMissingColumns=True)
+        .groupBy(*run)
+        .agg(F.sum("_size").alias("_size"), F.sort_array(F.collect_list("_at")).alias("_gaps"))
+        .where("_size > 0")
+    )
+    runs, count = running_total(runs, run, "_size", "_last")
+    gaps_before = F.expr(
+        "if(size(_gaps) = 0, 0, array_position(sort_array(array_append(_gaps, _at)), _at) - 1)"
+    )
+    number = F.col("_last") - F.col("_size") + F.col("_at") + 1 - gaps_before
+    numbered = placed.where("_kept").join(runs, run, "left")
+    return Ordered(numbered.select(*stored.columns, number.alias(name)), count)
+
+
 def row_in_partition() -> Column:
     """How many rows of its partition this expression has been evaluated for before."""
     return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.concurrency import for_each
 from tillstar.operators.constraints import enforce
 from tillstar.operators.frames import group_by_all_of, union_all
-from tillstar.operators.ranking import Ordered, number_in_place
+from tillstar.operators.ranking import Ordered
 from tillstar.operators.staging import scratch_scope, write_measured
 from tillstar.plans import star_schema
 from tillstar.plans.mart import StarMart
@@ -99,8 +99,7 @@ def refresh_gold(
 def _number_lines(draft: Draft, cleaned: CleanedTables) -> tuple[Ordered, Violations]:
     """Give the lines that become facts their ``sales_key``, and write the others as rejects."""
     order_items = cleaned.materialized(ORDER_ITEMS).table(ORDER_ITEMS)
-    numbered = number_in_place(star_schema.fact_lines(order_items), "sales_key")
-    return numbered, write_rejects(draft, order_items)
+    return star_schema.numbered_fact_lines(order_items), write_rejects(draft, order_items)
 
 
 def _date_orders(draft: Draft, cleaned: CleanedTables) -> DataFrame:

@@ -12,7 +12,7 @@ from tillstar.functions.money import TOTAL
 from tillstar.functions.periods import day_literal, day_name, month_name, month_start
 from tillstar.operators.constraints import Constraints
 from tillstar.operators.joins import join_spread
-from tillstar.operators.ranking import number_in_order
+from tillstar.operators.ranking import Ordered, number_in_order, number_stored
 from tillstar.plans.silver import CleanedTables
 from tillstar.sources.layouts import CUSTOMERS, ORDERS, PRODUCTS, STORES
 
@@ -120,6 +120,12 @@ def fact_lines(order_items: DataFrame) -> DataFrame:
     return order_items.where("oversized_qty IS NULL").withColumnRenamed("price", "unit_price")
 
 
+def numbered_fact_lines(stored_items: DataFrame) -> Ordered:
+    """The :func:`fact_lines` of a whole stored table, with ``sales_key`` from 1."""
+    numbered, count = number_stored(stored_items, F.isnull("oversized_qty"), "sales_key")
+    return Ordered(fact_lines(numbered), count)
+
+
 def oversized_lines(order_items: DataFrame) -> DataFrame:
     """The cleaned lines whose total does not fit the fact table, as rejected rows."""
     details = (f"{value} AS {name}" for name, value in OVERSIZED.items())
