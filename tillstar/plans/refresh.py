@@ -8,9 +8,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import total
+from tillstar.functions.money import TOTAL, total
 from tillstar.operators.concurrency import for_each
-from tillstar.operators.frames import group_by_all_of, small_table, union_all
+from tillstar.operators.frames import small_table, union_all
 from tillstar.plans.bronze import (
     read_exports,
     refresh_staging,
@@ -160,20 +160,18 @@ def inventory_by_name(warehouse: Warehouse) -> DataFrame:
 
 
 def _control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    rows = union_all(
-        table.selectExpr(
-            f"'{name}' AS name", "true AS is_row", f"{_CONTROL_TOTALS.get(name, 'NULL')} AS amount"
+    """Each table is summed on its own, so counting one reads none of its columns."""
+
+    def totals(place: int, name: str) -> DataFrame:
+        layer, _, table = name.partition(".")
+        amount = total(_CONTROL_TOTALS[name]) if name in _CONTROL_TOTALS else F.lit(None)
+        return tables[name].agg(
+            F.lit(place).alias("place"),
+            F.lit(layer).alias("layer"),
+            F.lit(table).alias("table_name"),
+            F.count("*").alias("row_count"),
+            amount.cast(TOTAL).alias("amount"),
         )
-        for name, table in tables.items()
-    )
-    return (
-        group_by_all_of(rows, "name", tables)
-        .agg(
-            F.substring_index("name", ".", 1).alias("layer"),
-            F.substring_index("name", ".", -1).alias("table_name"),
-            F.count("is_row").alias("row_count"),
-            total("amount").alias("amount"),
-        )
-        .orderBy(F.array_position(F.lit(list(tables)), F.col("name")))
-        .drop("name")
-    )
+
+    summed = union_all(totals(place, name) for place, name in enumerate(tables))
+    return summed.repartition(1).sortWithinPartitions("place").drop("place")
