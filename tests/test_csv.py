@@ -41,6 +41,14 @@ def test_line_no_is_the_first_line_of_a_record_at_any_block_size(spark, tmp_path
     assert line_nos == [8 * file + line for file in range(number + 1) for line in (2, 5, 6)]
 
 
+def test_a_session_with_its_own_application_setting_reads_exports(spark, tmp_path):
+    (tmp_path / "stores.csv").write_bytes(b"h\n1,a,,\n")
+    session = spark.newSession()
+    # This is what a builder does with its settings when a session is already running.
+    session._jsparkSession.sessionState().conf().setConfString("spark.driver.memory", "1g")
+    assert tuples(read_export(session, str(tmp_path), STORES).select("title")) == [("a",)]
+
+
 def test_only_records_of_several_lines_are_shuffled(spark, spread_out, tmp_path):
     (tmp_path / "stores.csv").write_bytes(b'h\n1,"a\nb",,\n' + b"2,plain,,\n" * 500)
     plan = executed_plan(_stores(spark, tmp_path, 1000))

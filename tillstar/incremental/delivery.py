@@ -19,6 +19,7 @@ from tillstar.incremental.feeds import rows_with_keys
 from tillstar.incremental.keyed import rows_with_ids
 from tillstar.operators.concurrency import for_each
 from tillstar.operators.constraints import enforce
+from tillstar.operators.frames import union_all
 from tillstar.operators.ranking import number_in_order, number_in_place
 from tillstar.operators.staging import scratch_scope, stage, stage_measured
 from tillstar.plans import bronze, cleaning, gold, silver, star_schema, survivors
@@ -139,7 +140,7 @@ def _merge_cleaned(draft: Draft, staged: Snapshot) -> dict[str, Violations]:
 
     def merge_feed(table: str) -> Violations:
         layout = EXPORTS[table]
-        typed = stage(survivors.drop_resends(arrived.typed(layout), layout), "delivered")
+        typed = stage(arrived.typed(layout), "delivered")
         judged = survivors.judged(_after_known_keys(draft, layout, typed), layout)
         judged = judged.where(F.col("line_no") > _last_line_no(draft, layout))
         rejected = silver.write_judged(draft, layout, judged, append=True)
@@ -184,25 +185,28 @@ def _merge_star_schema(draft: Draft, cleaned: Snapshot) -> dict[str, Violations]
     orders, order_items = (pending(layout.table, layout) for layout in (ORDERS, ORDER_ITEMS))
     _extend_calendar(draft, orders, all_orders)
 
-    lines, added = number_in_place(star_schema.fact_lines(order_items), "sales_key")
+    unkeyed = (column for column in _LINE_COLUMNS if not column.endswith("_key"))
+    lines = star_schema.fact_lines(order_items).select(*unkeyed, "product_id")
+    lines, added = number_in_place(lines, "sales_key")
     lines = lines.withColumn("sales_key", F.col("sales_key") + draft.notes[LAST_SALES_KEY])
     draft.notes[LAST_SALES_KEY] += added
-    lines = star_schema.with_product_keys(lines, draft.read).select(*_LINE_COLUMNS)
+    keyed = star_schema.with_product_keys(lines, draft.read).select(*_LINE_COLUMNS)
 
     # Lines that wait for their order have no date, so only that partition is ever rewritten.
     undated = draft.read(FACTS).where(F.isnull(MONTH))
     waiting = undated.join(orders, "order_id", "left_semi").select(*_LINE_COLUMNS)
-    lines, (count,) = stage_measured(lines.unionByName(waiting), "lines", F.count("*"))
-    their_orders = stage(rows_with_ids(all_orders, lines, "order_id"), "orders")
-    facts = star_schema.with_order_keys(lines, their_orders, draft.read, lines)
-    if count > added:
+    waiting, (completed,) = stage_measured(waiting, "waiting-lines", F.count("*"))
+    ids = union_all(rows.select("order_id", "item_id") for rows in (lines, waiting))
+    their_orders = stage(rows_with_ids(all_orders, ids, "order_id"), "orders")
+    facts = star_schema.with_order_keys(keyed.unionByName(waiting), their_orders, draft.read, ids)
+    if completed:
         draft.keep_partitions(FACTS, f"{MONTH} IS NOT NULL")
         others = undated.join(orders, "order_id", "left_anti")
         facts = facts.unionByName(others, allowMissingColumns=True)
     gold.write_facts(draft, facts, append=True)
 
     touched = {dimension: draft.read(dimension) for dimension in star_schema.DIMENSIONS}
-    touched[FACTS] = rows_with_ids(draft.read(FACTS), lines, "item_id")
+    touched[FACTS] = rows_with_ids(draft.read(FACTS), ids, "item_id")
     enforce(touched.get, star_schema.CONSTRAINTS)
     return {FACTS: gold.write_rejects(draft, order_items, append=True)}
 

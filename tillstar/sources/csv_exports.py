@@ -17,6 +17,7 @@ from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +107,12 @@ def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
     fixed, least_blocks = spark.newSession(), "spark.sql.files.minPartitionNum"
     wanted = {least_blocks: str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
     for name, value in wanted.items() - fixed.conf.getAll.items():
-        fixed.conf.set(name, value)
+        try:
+            fixed.conf.set(name, value)
+        except AnalysisException as error:
+            # A builder can put settings of the whole application into a session. No scan uses them.
+            if error.getCondition() != "CANNOT_MODIFY_CONFIG":
+                raise
     return fixed
 
 

@@ -29,6 +29,8 @@ from tillstar.sources.filesystem import Location, OwnFolder, escape_pattern
 
 # This many appended folders of the same generation are rewritten as one of the next.
 FOLDERS_PER_MERGE = 8
+# At its fastest level Zstandard takes about as long as Snappy, and little over half the space.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 Condense = Callable[[DataFrame], DataFrame]
 
@@ -146,7 +148,8 @@ class Draft(Snapshot):
 
     def _write(self, label: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         path = f"{self._folder.name}/{label}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.root}/data/{path}", partitionBy=list(partition_by) or None)
+        writer = rows.write.options(**_COMPRESSION)
+        writer.parquet(f"{self.root}/data/{path}", partitionBy=list(partition_by) or None)
         return path
 
     def _attach(self, table: str, schema: StructType, path: str, *, append: bool) -> None:
